@@ -30,6 +30,12 @@ def atoms(formula: Column) -> Column:
     )
 
 
+def atom_count(formula: Column) -> Column:
+    """The number of atoms in a valid formula."""
+    start = F.lit(0).cast("bigint")
+    return F.aggregate(atoms(formula), start, lambda so_far, term: so_far + term["atoms"])
+
+
 def composition(formula: Column) -> Column:
     """One spelling for all formulas with the same atoms: `CH3OH` gives `C1H4O1`."""
     terms = F.transform(atoms(formula), lambda term: F.concat(term["element"], term["atoms"]))

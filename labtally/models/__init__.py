@@ -1 +1 @@
-"""Models learned from the experiments. Their per-user and per-compound parameters stay in tables."""
+"""Models learned from the experiments. Parameters per user or compound stay in tables."""

@@ -13,8 +13,10 @@ from labtally.scratch import materialize, materialize_measured
 MAX_PASSES = 200
 
 
-def basket_pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 0.009):
-    """Per `item` of `usage.baskets` that has a partner, its `score`; the scores average 1.
+def basket_pagerank(
+    members: DataFrame, damping: float = 0.85, tolerance: float = 0.009
+) -> DataFrame:
+    """Per `item` of `basket_members` that has a partner, its `score`; the scores average 1.
 
     A link weighs as much as the baskets that hold both items. Every score is within `tolerance`,
     relatively, of the exact one: that holds once no item's residual exceeds `tolerance` times the

@@ -28,24 +28,37 @@ def user_compound_uses(experiments: DataFrame) -> DataFrame:
     )
 
 
-def baskets(
-    experiments: DataFrame, per: Sequence[str] = (), items: Column | None = None
+def distinct_baskets(
+    experiments: DataFrame,
+    per: Sequence[str] = (),
+    items: Column | None = None,
+    measures: Sequence[Column] = (),
 ) -> DataFrame:
-    """The distinct compound sets, as one row per `basket` and `item`.
+    """Fold the rows with the same compound set, and the same `per` columns, into one `basket`.
 
-    Rows with the same set, and the same `per` columns, are folded into one basket first: `weight`
-    is their number, and `size` the number of items. Later work grows with the distinct sets only.
+    A basket has its `items`, their number `size`, its number of rows `weight`, and any further
+    aggregate `measures`. Later work then grows with the distinct sets only.
     """
     items = compound_set() if items is None else items
-    distinct = (
+    # Writing the table fixes the basket numbers, which a recomputation could assign differently.
+    return materialize(
         experiments.groupBy(*per, F.sort_array(items).alias("items"))
-        .agg(F.count("*").alias("weight"))
+        .agg(F.count("*").alias("weight"), *measures)
+        .withColumn("size", F.zeroifnull(F.array_size("items")))
         .withColumn("basket", F.monotonically_increasing_id())
     )
-    # Writing the table fixes the basket numbers, which a recomputation could assign differently.
-    return materialize(distinct).select(
-        *per, "basket", "weight", F.size("items").alias("size"), F.explode("items").alias("item")
-    )
+
+
+def members_of(baskets: DataFrame) -> DataFrame:
+    """One row per basket and `item`, with the basket's other columns."""
+    return baskets.withColumn("item", F.explode("items")).drop("items")
+
+
+def basket_members(
+    experiments: DataFrame, per: Sequence[str] = (), items: Column | None = None
+) -> DataFrame:
+    """One row per `basket` of `distinct_baskets` and `item`, with its `weight` and `size`."""
+    return members_of(distinct_baskets(experiments, per, items))
 
 
 def compound_names(compounds: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from labtally.functions.times import month_of
 from labtally.operators.features import with_user
 from labtally.operators.joins import lookup_join
 from labtally.operators.ordering import ranked
-from labtally.operators.usage import baskets, compound_names, compound_uses
+from labtally.operators.usage import basket_members, compound_names, compound_uses
 from labtally.scratch import materialize
 from labtally.sources.tables import read_compounds, read_experiments
 
@@ -96,8 +96,9 @@ def group_isomers(experiments: DataFrame, compounds: DataFrame) -> DataFrame:
         .where(F.col("compound_count") > 1)
     )
     isomers = lookup_join(members, groups.select("composition"), "composition", "semi")
+    listed = basket_members(experiments, items=F.array_distinct(tokens()))
     usage = (
-        lookup_join(baskets(experiments, items=F.array_distinct(tokens())), isomers, "item")
+        lookup_join(listed, isomers, "item")
         .select("composition", "basket", "weight")
         .distinct()
         .groupBy("composition")
@@ -122,7 +123,7 @@ def element_profiles(experiments: DataFrame, compounds: DataFrame) -> DataFrame:
         .agg(F.min("formula").alias("formula"))
         .select("item", F.inline(atoms(F.col("formula"))))
     )
-    members = baskets(with_user(experiments), per=["user_id"])
+    members = basket_members(with_user(experiments), per=["user_id"])
     per_compound = members.groupBy("user_id", "item").agg(F.sum("weight").alias("weight"))
     by_compounds = (
         lookup_join(per_compound, elements, "item")

@@ -9,13 +9,13 @@ from labtally.operators.centrality import basket_pagerank
 from labtally.operators.components import connected_components
 from labtally.operators.features import with_user
 from labtally.operators.itemsets import frequent_pairs, frequent_sets
-from labtally.operators.usage import baskets
+from labtally.operators.usage import basket_members
 from labtally.sources.tables import read_experiments
 
 
 def pair_lift(experiments: DataFrame, min_together: int = 3) -> DataFrame:
     """The compound pairs on at least `min_together` rows. A lift of 1 is what chance gives."""
-    members = baskets(experiments)
+    members = basket_members(experiments)
     listed_rows = experiments.agg(F.count_if(F.size(compound_set()) > 0)).scalar()
     pairs = frequent_pairs(members, min_together)
     pairs = pairs.toDF("compound_a", "compound_b", "together", "count_a", "count_b")
@@ -30,7 +30,7 @@ def compound_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recurring_sets(experiments: DataFrame, min_support: int = 20, max_size: int = 4) -> DataFrame:
     """The sets of two to `max_size` compounds that at least `min_support` rows include."""
-    return frequent_sets(baskets(experiments), min_support, max_size).select(
+    return frequent_sets(basket_members(experiments), min_support, max_size).select(
         F.array_join("items", SEPARATOR).alias("compound_ids"),
         F.size("items").alias("set_size"),
         "support",
@@ -79,7 +79,7 @@ def families(experiments: DataFrame, min_together: int = 3, one_in: int = 10) ->
     Two compounds are linked if they share `min_together` rows, and one in `one_in` of the rows of
     each. The second condition keeps common reagents from tying everything together.
     """
-    members = baskets(experiments)
+    members = basket_members(experiments)
     close = F.col("support") * one_in >= F.greatest("support_a", "support_b")
     links = frequent_pairs(members, min_together).where(close).select("item_a", "item_b")
     components = connected_components(members.select("item").distinct(), links)
@@ -93,4 +93,5 @@ def compound_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compound_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each compound's weighted PageRank among compounds used together, scaled to a mean of 1."""
-    return basket_pagerank(baskets(read_experiments(spark, data_dir))).toDF("compound_id", "score")
+    members = basket_members(read_experiments(spark, data_dir))
+    return basket_pagerank(members).toDF("compound_id", "score")

@@ -7,8 +7,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from labtally.filesystem import Location, TemporaryFolder
 from labtally.session import runs_locally
@@ -77,14 +76,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """`materialize`, together with whole-table aggregates taken during the same write."""
-    observation = Observation()
+    """`materialize`, together with the named aggregates over the whole table."""
+    stored = materialize(rows)
     named = [measure.alias(name) for name, measure in measures.items()]
-    stored = materialize(rows.observe(observation, *named))
-    return stored, observation.get
+    return stored, stored.agg(*named).first().asDict()
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """`materialize`, together with the number of rows."""
-    stored, measured = materialize_measured(rows, row_count=F.count("*"))
-    return stored, measured["row_count"]
+    stored = materialize(rows)
+    return stored, stored.count()
