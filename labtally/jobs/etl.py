@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labtally.concurrency import together
 from labtally.functions.conversions import is_malformed_date, is_malformed_integer
 from labtally.operators.features import PickPolicy, convert_features, text_features
 from labtally.plans.features import report_unconvertible
@@ -94,9 +95,12 @@ def process_feeds(
     spark = warehouse.spark
     with scratch_scope(spark):
         deliveries = read_feeds(spark, folders)
-        rejects, input_defects = _checked_rejects(all_rejects(deliveries))
         inputs = Inputs(*(delivery.values for delivery in deliveries))
-        rows, row_defects = _checked_rows(text_features(inputs, policy))
+        (rejects, input_defects), (rows, row_defects) = together(
+            spark,
+            lambda: _checked_rejects(all_rejects(deliveries)),
+            lambda: _checked_rows(text_features(inputs, policy)),
+        )
         row_count = row_defects.pop("row_count")
         defects = Defects(**input_defects, **row_defects)
 
@@ -104,8 +108,11 @@ def process_feeds(
             found = ", ".join(f"{name}={count}" for name, count in defects.found().items())
             report = RunReport("refused", row_count, defects, f"Nothing was loaded: {found}")
         else:
-            warehouse.table("rejects").replace(rejects)
-            report_unconvertible(rows, warehouse)
+            together(
+                spark,
+                lambda: warehouse.table("rejects").replace(rejects),
+                lambda: report_unconvertible(warehouse, rows),
+            )
             load = load_if_changed(target or warehouse.features(), convert_features(rows))
             report = RunReport(load.action, load.row_count, defects, load.message)
     log.log(logging.INFO if report.succeeded else logging.ERROR, "%s", report.as_dict())

@@ -10,12 +10,14 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labtally.concurrency import map_together, together
 from labtally.functions.run_times import merged_totals
 from labtally.functions.times import received_before
 from labtally.jobs.etl import all_rejects
 from labtally.jobs.ingest import changed_records, classify_records
 from labtally.operators.features import (
     PickPolicy,
+    activity_of,
     attach_details,
     convert_features,
     token_counts,
@@ -26,7 +28,7 @@ from labtally.operators.features import (
 from labtally.operators.joins import lookup_join
 from labtally.scratch import materialize, scratch_scope
 from labtally.sinks.loading import LoadReport, load_if_changed
-from labtally.sinks.stored_table import Batch
+from labtally.sinks.stored_table import Batch, KeyedTable
 from labtally.sinks.warehouse import Warehouse
 from labtally.sources.feeds import FEEDS, FeedFolders, read_feeds, restore_feeds
 from labtally.sources.tables import INPUT_TABLES, Inputs, read_inputs
@@ -63,11 +65,12 @@ class RunningFeatures:
             return
         with scratch_scope(self.spark):
             new_totals = user_totals(experiments).withColumn("last_batch", F.lit(batch.number))
-            new_totals = materialize(new_totals)
-            self.totals.append(new_totals, batch)
-            self.counts.append(token_counts(experiments), batch)
-
-            touched = new_totals.select("user_id")
+            touched, *_ = together(
+                self.spark,
+                lambda: materialize(new_totals.select("user_id")),
+                lambda: self.totals.append(new_totals, batch),
+                lambda: self.counts.append(token_counts(experiments), batch),
+            )
             totals = _summed_totals(lookup_join(self.totals.read(), touched, "user_id", "semi"))
             counts = _summed_counts(lookup_join(self.counts.read(), touched, "user_id", "semi"))
             self.activity.upsert(user_activity(totals, counts, self.policy), batch=batch)
@@ -126,28 +129,32 @@ class MergedFeatures:
 
     def start_from(self, inputs: Inputs) -> None:
         """Store the starting inputs and their features, as far as that has not happened yet."""
-        for table, rows, feed in zip(self.inputs, inputs, FEEDS):
+
+        def store(table: KeyedTable, rows: DataFrame) -> None:
             if not table.exists():
-                table.replace(rows.select(*feed.columns))
-        if not self.activity.exists():
-            self.activity.replace(self._activity_of(self.experiments.read()))
+                table.replace(rows)
+
+        contents = [rows.select(*feed.columns) for rows, feed in zip(inputs, FEEDS)]
+        contents.append(activity_of(inputs.experiments, self.policy))
+        map_together(self.spark, store, [*self.inputs, self.activity], contents)
         if not self.features.exists():
-            self._load_features()
+            with scratch_scope(self.spark):
+                self._load_features()
 
     def apply(self, folders: FeedFolders) -> LoadReport:
         """Merge a delivery, in which each id's last record replaces all its stored rows."""
         with scratch_scope(self.spark):
             deliveries = read_feeds(self.spark, folders, require_id=True)
-            self.rejects.replace(all_rejects(deliveries))
-            changes = [
-                changed_records(classify_records(delivery, table))
-                for delivery, table in zip(deliveries, self.inputs)
-            ]
+            classified, _ = together(
+                self.spark,
+                lambda: map_together(self.spark, classify_records, deliveries, self.inputs),
+                lambda: self.rejects.replace(all_rejects(deliveries)),
+            )
+            changes = Inputs(*map(changed_records, classified))
             # The activity goes first: once the experiments are merged, a rerun could no longer
             # tell which users the corrected ones were taken from.
-            self._update_activity(changes[-1])
-            for table, records in zip(self.inputs, changes):
-                table.upsert(records)
+            self._update_activity(changes.experiments)
+            map_together(self.spark, KeyedTable.upsert, self.inputs, changes)
             return self._load_features()
 
     def _update_activity(self, records: DataFrame) -> None:
@@ -155,14 +162,12 @@ class MergedFeatures:
         replaced = self.experiments.read(matching=ids)
         touched = materialize(with_user(replaced.union(records)).select("user_id").distinct())
         kept = lookup_join(self.experiments.read(matching=touched), ids, "experiment_id", "anti")
-        self.activity.upsert(self._activity_of(kept.unionByName(records)), deleted=touched)
-
-    def _activity_of(self, experiments: DataFrame) -> DataFrame:
-        return user_activity(user_totals(experiments), token_counts(experiments), self.policy)
+        activity = activity_of(kept.unionByName(records), self.policy)
+        self.activity.upsert(activity, deleted=touched)
 
     def _load_features(self) -> LoadReport:
-        tables = (self.activity, self.users, self.compounds)
-        rows = attach_details(*(materialize(table.read()) for table in tables))
+        tables = [table.read() for table in (self.activity, self.users, self.compounds)]
+        rows = attach_details(*map_together(self.spark, materialize, tables))
         return load_if_changed(self.features, convert_features(rows))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labtally.concurrency import together
 from labtally.operators.versions import current_experiments, last_per_key
 from labtally.scratch import materialize, scratch_scope
 from labtally.sinks.stored_table import KeyedTable, StoredTable
@@ -24,8 +25,11 @@ def land_files(folder: str, feed: Feed, table: StoredTable, rejects: StoredTable
     """Make `table` hold the accepted records of all files in a folder, each with its file name."""
     with scratch_scope(table.spark):
         delivery = read_feed(table.spark, folder, feed)
-        rejects.replace(delivery.rejects)
-        table.replace(delivery.records.select("file_name", *feed.columns))
+        together(
+            table.spark,
+            lambda: rejects.replace(delivery.rejects),
+            lambda: table.replace(delivery.records.select("file_name", *feed.columns)),
+        )
 
 
 def _land_archive(
@@ -87,8 +91,11 @@ def merge_files(folder: str, feed: Feed, table: KeyedTable, rejects: StoredTable
     Only new and changed records are written, and nothing is deleted.
     """
     delivery = read_feed(table.spark, folder, feed, require_id=True)
-    rejects.replace(delivery.rejects)
-    classified = classify_records(delivery, table)
+    classified, _ = together(
+        table.spark,
+        lambda: classify_records(delivery, table),
+        lambda: rejects.replace(delivery.rejects),
+    )
     table.upsert(changed_records(classified))
     return classified.select(feed.key, "action")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from labtally.operators.itemsets import item_supports
 from labtally.operators.joins import HotKeys, lookup_join
-from labtally.operators.usage import basket_members
+from labtally.operators.usage import distinct_baskets, members_of
 from labtally.scratch import materialize
 from labtally.sources.tables import read_experiments
 
@@ -28,9 +28,9 @@ def learn_embeddings(
 
     A compound that never had a partner keeps its random direction, and so resembles nothing.
     """
-    members = basket_members(experiments)
-    partnered = members.where(F.col("size") > 1)
-    hot_items, hot_baskets = HotKeys(partnered, "item"), HotKeys(partnered, "basket")
+    baskets = distinct_baskets(experiments)
+    mixtures = baskets.where(F.col("size") > 1)
+    hot_items = HotKeys(members_of(mixtures), "item")
     axes = [f"axis_{index}" for index in range(dimensions)]
 
     def normalised(rows: DataFrame) -> DataFrame:
@@ -40,15 +40,15 @@ def learn_embeddings(
         return materialize(measured.selectExpr("item", "support", *scaled))
 
     start = {axis: F.xxhash64("item", F.lit(axis), F.lit(seed)) / 2.0**63 for axis in axes}
-    vectors = normalised(item_supports(members).withColumns(start))
+    vectors = normalised(item_supports(members_of(baskets)).withColumns(start))
     for _ in range(passes):
         # A reagent that is on every list says little about its partners, so it is turned down.
-        baskets = (
-            lookup_join(partnered, vectors, "item", hot=hot_items)
+        directions = (
+            lookup_join(members_of(mixtures), vectors, "item", hot=hot_items)
             .groupBy("basket")
             .agg(*[F.expr(f"sum({axis} / sqrt(support)) AS {axis}") for axis in axes])
         )
-        company = lookup_join(partnered, baskets, "basket", hot=hot_baskets).selectExpr(
+        company = members_of(mixtures.join(directions, "basket")).selectExpr(
             "item", "0L AS support", *[f"{axis} * weight / size AS {axis}" for axis in axes]
         )
         # A trace of the old direction is all that a compound without partners has.

@@ -8,55 +8,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labtally.operators.joins import HotKeys, lookup_join
-from labtally.scratch import materialize, materialize_measured
+from labtally.operators.usage import members_of
+from labtally.scratch import materialize_measured
 
 MAX_PASSES = 200
 
 
 def basket_pagerank(
-    members: DataFrame, damping: float = 0.85, tolerance: float = 0.009
+    baskets: DataFrame, damping: float = 0.85, tolerance: float = 0.009
 ) -> DataFrame:
-    """Per `item` of `basket_members` that has a partner, its `score`; the scores average 1.
+    """Per `item` of `distinct_baskets` that has a partner, its `score`; the scores average 1.
 
-    A link weighs as much as the baskets that hold both items. Every score is within `tolerance`,
-    relatively, of the exact one: that holds once no item's residual exceeds `tolerance` times the
-    teleport share. Links are symmetric, so Chebyshev extrapolation applies (Golub and Varga, 1961)
-    and gets there in about a third of the passes of plain power iteration.
+    A link weighs as much as the baskets that hold both items. Links are symmetric, so Chebyshev
+    extrapolation applies (Golub and Varga, 1961), and saves passes over plain power iteration.
+
+    Every score is within `tolerance` of the exact one, relatively. That follows from the residuals:
+    the teleport share carries over into the scores themselves, and the link weights into a multiple
+    of themselves, so residuals below a small mix of the two leave an equally small error.
     """
-    members = members.where(F.col("size") > 1)
-    hot_items, hot_baskets = HotKeys(members, "item"), HotKeys(members, "basket")
-    weight, score = F.col("weight"), F.col("score")
-    state = materialize(
+    baskets = baskets.where(F.col("size") > 1)
+    members = members_of(baskets)
+    hot_items = HotKeys(members, "item")
+    teleport = 1 - damping
+    weight, links, score, plain = map(F.col, ("weight", "links", "score", "plain"))
+
+    state, measured = materialize_measured(
         members.groupBy("item").agg(
-            F.sum(weight * (F.col("size") - 1)).alias("link_weight"),
-            F.sum(weight).alias("basket_weight"),
-            F.lit(1.0).alias("score"),
-            F.lit(1.0).alias("previous"),
-        )
+            F.sum(weight * (F.col("size") - 1)).alias("links"), F.sum(weight).alias("own_weight")
+        ),
+        mean_links=F.avg(links),
     )
-    share = score / F.col("link_weight")
+    links_per_score = (measured["mean_links"] or 1.0) / damping
+    first_guess = teleport + links / links_per_score
+    state = state.withColumns({"score": first_guess, "previous": first_guess})
 
     extrapolation = 1.0
     for passes_done in range(MAX_PASSES):
-        totals = (
-            lookup_join(members, state.select("item", share.alias("share")), "item", hot=hot_items)
-            .groupBy("basket")
-            .agg(F.sum("share").alias("total"))
-        )
+        shares = state.select("item", (score / links).alias("share"))
+        totals = lookup_join(members, shares, "item", hot=hot_items).groupBy("basket")
         received = (
-            lookup_join(members, totals, "basket", hot=hot_baskets)
+            members_of(baskets.join(totals.agg(F.sum("share").alias("total")), "basket"))
             .groupBy("item")
             .agg(F.sum(weight * F.col("total")).alias("received"))
         )
-        plain = 1 - damping + damping * (F.col("received") - F.col("basket_weight") * share)
+        from_partners = F.col("received") - F.col("own_weight") * score / links
         extrapolated = extrapolation * (plain - F.col("previous")) + F.col("previous")
         state, measured = materialize_measured(
             state.join(received, "item")
-            .withColumns({"plain": plain, "score": extrapolated, "previous": score})
+            .withColumn("plain", teleport + damping * from_partners)
+            .withColumns({"score": extrapolated, "previous": score})
             .drop("received"),
-            residual=F.max(F.abs(F.col("plain") - F.col("previous"))),
+            residual=F.max(F.abs(plain - F.col("previous")) / (1 + links / links_per_score)),
+            links_per_score=F.max(links / F.greatest(plain, F.lit(teleport))),
         )
-        if (measured["residual"] or 0.0) <= tolerance * (1 - damping):
-            return state.select("item", F.col("plain").alias("score"))
+        drift = (measured["links_per_score"] or 0.0) / links_per_score
+        if (measured["residual"] or 0.0) / teleport * (1 + drift) <= tolerance:
+            return state.select("item", plain.alias("score"))
+        links_per_score *= drift
         extrapolation = 1 / (1 - damping**2 * (extrapolation if passes_done else 2) / 4)
     raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance}")

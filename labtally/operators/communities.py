@@ -35,32 +35,31 @@ def bipartite_communities(
     total = float(measured["total"] or 1)
     hot = {side: HotKeys(edges, side) for side in (left, right)}
 
-    def choose(side: str, other: str, others: DataFrame) -> tuple[DataFrame, float]:
+    def choose(side: str, other: str, others: DataFrame) -> DataFrame:
         volumes = others.groupBy("community").agg(F.sum("degree").alias("volume"))
-        labels = materialize(lookup_join(others.select(other, "community"), volumes, "community"))
-        ties = (
-            lookup_join(weighted[side], labels, other, hot=hot[other])
+        labels = lookup_join(others.select(other, "community"), volumes, "community")
+        gain = F.col("inside") - F.col("degree") * (F.col("volume") / total)
+        return (
+            lookup_join(with_degree[side], labels, other, hot=hot[other])
             .groupBy(side, "degree", "community", "volume")
             .agg(F.sum(weight).alias("inside"))
+            .groupBy(side, "degree")
+            .agg(F.max(F.struct(gain.alias("gain"), "community", "inside")).alias("best"))
+            .select(side, "degree", "best.*")
         )
-        gain = F.col("inside") - F.col("degree") * (F.col("volume") / total)
-        best = F.max(F.struct(gain.alias("gain"), "community", "inside")).alias("best")
-        chosen = ties.groupBy(side, "degree").agg(best).select(side, "degree", "best.*")
-        chosen, measured = materialize_measured(chosen, gain=F.sum("gain"))
-        return chosen.drop("gain"), (measured["gain"] or 0.0) / total
 
-    degrees = {
-        side: edges.groupBy(side).agg(F.sum(weight).alias("degree")) for side in (left, right)
+    degrees = {side: edges.groupBy(side).agg(F.sum(weight).alias("degree")) for side in hot}
+    with_degree = {
+        side: materialize(lookup_join(edges, degrees[side], side, hot=hot[side])) for side in hot
     }
-    weighted = {
-        side: materialize(lookup_join(edges, degrees[side], side, hot=hot[side])) for side in degrees
-    }
-    right_nodes = materialize(degrees[right].withColumn("community", F.col(right)))
-    reached = float("-inf")
+    right_nodes = degrees[right].withColumn("community", F.col(right))
+    modularity = float("-inf")
     for _ in range(max_passes):
-        left_nodes, _ = choose(left, right, right_nodes)
-        right_nodes, modularity = choose(right, left, left_nodes)
-        if modularity - reached < min_gain:
+        left_nodes = materialize(choose(left, right, right_nodes))
+        right_nodes, measured = materialize_measured(
+            choose(right, left, left_nodes), modularity=F.zeroifnull(F.sum("gain")) / total
+        )
+        previous, modularity = modularity, measured["modularity"]
+        if modularity - previous < min_gain:
             break
-        reached = modularity
-    return Communities(left_nodes, right_nodes, modularity)
+    return Communities(left_nodes.drop("gain"), right_nodes.drop("gain"), modularity)

@@ -4,6 +4,8 @@ The number of passes grows with the logarithm of a chain's length, and each step
 node followed by a lookup, so the neighbours of a hub are never gathered in one task.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +24,10 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         .toDF("high", "low")
         .distinct()
     )
-    while True:
-        edges, moved_by_large_star = _settle(_large_star(edges))
-        edges, moved_by_small_star = _settle(_small_star(edges))
-        if not (moved_by_large_star or moved_by_small_star):
-            break
+    steps, quiet_steps = cycle((_small_star, _large_star)), 0
+    while quiet_steps < 2:
+        edges, moved = _settle(next(steps)(edges))
+        quiet_steps = 0 if moved else quiet_steps + 1
 
     labelled = materialize(
         nodes.toDF("node")

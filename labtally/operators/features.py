@@ -5,6 +5,7 @@ last step, because converting earlier would change which rows join and which id
 """
 
 from enum import Enum
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ FEATURE_COLUMNS = (
     "compound_structure",
 )
 
+_CONVERSIONS = {"user_id": to_integer, "compound_id": to_integer, "signup_date": to_midnight}
+
 
 class PickPolicy(Enum):
     """How a user's most commonly used compounds are picked.
@@ -112,33 +115,38 @@ def attach_details(activity: DataFrame, users: DataFrame, compounds: DataFrame)
     )
 
 
+def activity_of(experiments: DataFrame, policy: PickPolicy) -> DataFrame:
+    """`user_activity` straight from experiment rows."""
+    return user_activity(user_totals(experiments), token_counts(experiments), policy)
+
+
 def text_features(inputs: Inputs, policy: PickPolicy = PickPolicy.COMPATIBLE) -> DataFrame:
     """The feature rows with ids and signup dates still as text."""
-    experiments = inputs.experiments
-    activity = user_activity(user_totals(experiments), token_counts(experiments), policy)
-    return attach_details(materialize(activity), inputs.users, inputs.compounds)
+    activity = materialize(activity_of(inputs.experiments, policy))
+    return attach_details(activity, inputs.users, inputs.compounds)
 
 
 def convert_features(rows: DataFrame) -> DataFrame:
     """Give text feature rows their stored types. A value that does not convert becomes null."""
-    return rows.withColumns(
-        {
-            "user_id": to_integer(F.col("user_id")),
-            "compound_id": to_integer(F.col("compound_id")),
-            "signup_date": to_midnight(F.col("signup_date")),
-        }
-    )
+    return rows.withColumns({name: convert(F.col(name)) for name, convert in _CONVERSIONS.items()})
+
+
+def unconvertible_values(*tables: DataFrame) -> DataFrame:
+    """The distinct values that `convert_features` turns into null, each with a reason.
+
+    Takes text feature rows, or the tables that `attach_details` makes them from: it drops no row,
+    so the values are the same, and no join has to run.
+    """
 
+    def cells(table: DataFrame) -> DataFrame:
+        converted = [name for name in table.columns if name in _CONVERSIONS]
+        return table.unpivot([], converted, "column_name", "value")
 
-def unconvertible_values(rows: DataFrame) -> DataFrame:
-    """The values that `convert_features` turns into null, each with a reason and a row count."""
-    is_date = F.col("column_name") == "signup_date"
-    value = F.col("value")
+    is_date, value = F.col("column_name") == "signup_date", F.col("value")
     return (
-        rows.unpivot([], ["user_id", "compound_id", "signup_date"], "column_name", "value")
+        reduce(DataFrame.union, map(cells, tables))
         .where(F.when(is_date, is_malformed_date(value)).otherwise(is_malformed_integer(value)))
-        .groupBy("column_name", "value")
-        .agg(F.count("*").alias("feature_rows"))
+        .distinct()
         .withColumn("reason", F.when(is_date, "not_a_date").otherwise("not_an_integer"))
     )
 

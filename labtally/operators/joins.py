@@ -17,8 +17,25 @@ MAX_SALTS = 1000
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= _broadcast_limit(rows)
+
+
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all tables behind `rows` together are within that threshold.
+
+    This also recognises a small result of earlier joins, for which Spark's estimate is far too high.
+    """
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (_estimated_bytes(tables.apply(index)) for index in range(tables.size()))
+    return sum(sizes) <= _broadcast_limit(rows)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
 
 
 class HotKeys:
@@ -46,15 +63,15 @@ def lookup_join(
 ) -> DataFrame:
     """Join possibly skewed `rows` to a `lookup` that has few rows per key.
 
-    The result is that of `rows.join(lookup, on, how)`. If either side is small, so is the plan.
-    Otherwise the rows of each hot key are salted, and only those keys' lookup rows are copied
-    once per salt. Finding the hot keys reads the key columns of `rows` once more, so pass a scan
-    or a materialized table, or pass as `hot` those of a cheaper table with the same keys.
+    The result is that of `rows.join(lookup, on, how)`, and so is the plan if there are few rows or
+    Spark will broadcast the lookup. Otherwise the rows of each hot key are salted, and only those
+    keys' lookup rows are copied once per salt. Finding the hot keys reads the key columns of `rows`
+    once more, so pass a scan or a materialized table, or as `hot` the keys of a cheaper table.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A lookup join cannot be {how!r}: it would repeat unmatched lookup rows")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup) or fits_broadcast(rows):
+    if reads_little(rows) or fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
     hot_hashes = (hot or HotKeys(rows, *keys)).hashes
     if not hot_hashes:

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from labtally.concurrency import map_together
 from labtally.functions.conversions import is_decimal, to_integer
 from labtally.sinks.loading import SQL_TYPES
 from labtally.sources.feeds import (
@@ -28,7 +29,7 @@ def _for_each_feed(
         delivered = archived_files(read_table(spark, data_dir, feed.name))
         return report(delivered, feed).select(F.lit(feed.name).alias("feed"), "*")
 
-    return reduce(DataFrame.union, map(labelled, FEEDS))
+    return reduce(DataFrame.union, map_together(spark, labelled, FEEDS))
 
 
 def account_for_lines(delivered: FileLines, feed: Feed) -> DataFrame:

@@ -5,15 +5,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labtally.concurrency import map_together
 from labtally.functions.conversions import to_integer
 from labtally.functions.lists import tokens
 from labtally.functions.run_times import positive_run_time
 from labtally.operators.diff import row_differences
 from labtally.operators.features import (
     PickPolicy,
+    activity_of,
+    attach_details,
     convert_features,
     derive_features,
-    text_features,
     unconvertible_values,
     user_figures,
     user_totals,
@@ -30,10 +32,10 @@ from labtally.sources.tables import Inputs, read_experiments, read_inputs, read_
 log = logging.getLogger(__name__)
 
 
-def report_unconvertible(rows: DataFrame, warehouse: Warehouse) -> None:
+def report_unconvertible(warehouse: Warehouse, *tables: DataFrame) -> None:
     """Keep the ids and dates that conversion will lose in `unconvertible_values`, and warn."""
     table = warehouse.table("unconvertible_values")
-    table.replace(unconvertible_values(rows))
+    table.replace(unconvertible_values(*tables))
     if count := table.read().count():
         log.warning("%d distinct ids and dates do not convert; see %s", count, table.folder.path)
 
@@ -49,9 +51,10 @@ def user_features(
     Idle users and unpicked compounds keep a row of their own. Ids and dates that do not convert
     become null, and are listed in the warehouse's `unconvertible_values`.
     """
-    rows = text_features(read_inputs(spark, data_dir), policy)
-    report_unconvertible(rows, warehouse or Warehouse.scratch(spark))
-    return convert_features(rows)
+    users, compounds, experiments = read_inputs(spark, data_dir)
+    activity = materialize(activity_of(experiments, policy))
+    report_unconvertible(warehouse or Warehouse.scratch(spark), activity, users, compounds)
+    return convert_features(attach_details(activity, users, compounds))
 
 
 def user_features_most_frequent(
@@ -64,7 +67,8 @@ def user_features_most_frequent(
 def table_diff(spark: SparkSession, data_dir: str, stored_as_of: str = "2025-10-01") -> DataFrame:
     """The feature rows that a run on all experiments would remove or add since an earlier run."""
     inputs = read_inputs(spark, data_dir)
-    return row_differences(derive_features(inputs.as_of(stored_as_of)), derive_features(inputs))
+    stored, new = map_together(spark, derive_features, [inputs.as_of(stored_as_of), inputs])
+    return row_differences(stored, new)
 
 
 def users_with_figures(users: DataFrame, experiments: DataFrame) -> DataFrame:

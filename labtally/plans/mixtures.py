@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labtally.functions.evaluation import computed_once
 from labtally.functions.lists import SEPARATOR, compound_set
 from labtally.functions.run_times import mean_run_time, run_totals
 from labtally.operators.centrality import basket_pagerank
 from labtally.operators.components import connected_components
 from labtally.operators.features import with_user
 from labtally.operators.itemsets import frequent_pairs, frequent_sets
-from labtally.operators.usage import basket_members
+from labtally.operators.usage import basket_members, distinct_baskets
 from labtally.sources.tables import read_experiments
 
 
@@ -47,9 +48,9 @@ def shared_mixtures(experiments: DataFrame) -> DataFrame:
     run_time = F.col("experiment_run_time")
     return (
         with_user(experiments)
-        .withColumn("mixture", F.array_join(F.sort_array(compound_set()), SEPARATOR))
-        .where(F.size(compound_set()) > 1)
-        .groupBy("mixture")
+        .withColumn("compounds", computed_once(compound_set()))
+        .where(F.size("compounds") > 1)
+        .groupBy(F.array_join(F.sort_array("compounds"), SEPARATOR).alias("mixture"))
         .agg(
             *run_totals(),
             F.count_distinct("user_id").alias("user_count"),
@@ -93,5 +94,5 @@ def compound_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compound_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each compound's weighted PageRank among compounds used together, scaled to a mean of 1."""
-    members = basket_members(read_experiments(spark, data_dir))
-    return basket_pagerank(members).toDF("compound_id", "score")
+    baskets = distinct_baskets(read_experiments(spark, data_dir))
+    return basket_pagerank(baskets).toDF("compound_id", "score")

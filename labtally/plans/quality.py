@@ -7,15 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.functions.conversions import is_malformed_date, is_malformed_integer, to_integer
+from labtally.functions.evaluation import computed_once
 from labtally.functions.lists import compound_set, sorted_join, tokens
 from labtally.functions.times import day_of, seconds_between
-from labtally.operators.features import (
-    PickPolicy,
-    token_counts,
-    user_activity,
-    user_totals,
-    with_user,
-)
+from labtally.operators.features import PickPolicy, activity_of, with_user
 from labtally.operators.joins import lookup_join, without_match
 from labtally.operators.quantiles import quartiles
 from labtally.scratch import materialize
@@ -42,8 +37,7 @@ def orphan_keys(inputs: Inputs, policy: PickPolicy = PickPolicy.COMPATIBLE) -> D
     experiments all lack a list.
     """
     users, compounds, experiments = inputs
-    activity = user_activity(user_totals(experiments), token_counts(experiments), policy)
-    activity = materialize(activity.select("user_id", "compound_id"))
+    activity = materialize(activity_of(experiments, policy).select("user_id", "compound_id"))
     experimenters = activity.groupBy("user_id").agg(F.count("compound_id").alias("picks"))
     all_users = _stack(
         [
@@ -104,8 +98,8 @@ def spelling_collisions(inputs: Inputs) -> DataFrame:
         _id_occurrences(inputs)
         .groupBy("kind", "value")
         .count()
-        # A plain null filter would be pushed below the count, and convert every single occurrence.
-        .withColumn("id", F.explode(F.array_compact(F.array(to_integer(F.col("value"))))))
+        .withColumn("id", computed_once(to_integer(F.col("value"))))
+        .dropna(subset="id")
         .groupBy("kind", "id")
         .agg(
             F.count("*").alias("spelling_count"),

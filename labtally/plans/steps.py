@@ -7,6 +7,7 @@ from labtally.functions.conversions import to_midnight
 from labtally.functions.times import epoch_millis
 from labtally.operators.features import (
     PickPolicy,
+    activity_of,
     pick_compounds,
     text_features,
     token_counts,
@@ -44,8 +45,9 @@ def join_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unconvertible_feature_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids and dates that become null in the feature table, and how many rows each affects."""
-    return unconvertible_values(join_features(spark, data_dir))
+    """The ids and dates that become null in the feature table, each with the reason."""
+    users, compounds, experiments = read_inputs(spark, data_dir)
+    return unconvertible_values(activity_of(experiments, PickPolicy.COMPATIBLE), users, compounds)
 
 
 def parse_signup_date(spark: SparkSession, data_dir: str) -> DataFrame:

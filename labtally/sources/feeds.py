@@ -5,13 +5,16 @@ cleaning then removes every comma, also one inside a value.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from labtally.concurrency import map_together
 from labtally.functions.conversions import is_malformed_integer, to_integer
+from labtally.functions.evaluation import computed_once
 from labtally.scratch import scratch_path
 from labtally.sources.files import FileLines, is_data_line, read_files, restore_files
 from labtally.sources.tables import read_table
@@ -123,7 +126,7 @@ def parse_feed(delivered: FileLines, feed: Feed, require_id: bool = False) -> De
     integers = [field.name for field in feed.schema if field.dataType == LongType()]
     lines = (
         delivered.lines.where(has_expected_header(feed) & is_data_line())
-        .withColumn("fields", split_fields("line"))
+        .withColumn("fields", computed_once(split_fields("line")))
         .withColumns(cells)
     )
     too_long = F.size("fields") > len(feed.columns)
@@ -154,7 +157,7 @@ def read_feed(spark: SparkSession, folder: str, feed: Feed, require_id: bool = F
 def read_feeds(
     spark: SparkSession, folders: FeedFolders, require_id: bool = False
 ) -> list[Delivery]:
-    return [read_feed(spark, folder, feed, require_id) for folder, feed in zip(folders, FEEDS)]
+    return map_together(spark, partial(read_feed, spark, require_id=require_id), folders, FEEDS)
 
 
 def restore_feed(spark: SparkSession, data_dir: str, feed: Feed) -> str:
@@ -165,4 +168,4 @@ def restore_feed(spark: SparkSession, data_dir: str, feed: Feed) -> str:
 
 
 def restore_feeds(spark: SparkSession, data_dir: str) -> FeedFolders:
-    return FeedFolders(*(restore_feed(spark, data_dir, feed) for feed in FEEDS))
+    return FeedFolders(*map_together(spark, partial(restore_feed, spark, data_dir), FEEDS))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from labtally.concurrency import map_together
 from labtally.functions.lists import list_digest, tokens
 from labtally.functions.times import epoch_micros
 from labtally.operators.joins import HotKeys, lookup_join, without_match
@@ -24,6 +25,12 @@ ACCEPTED = "accepted_experiments"
 QUARANTINE = "quarantined_experiments"
 
 
+def _append_all(warehouse: Warehouse, batch: Batch, tables: dict[str, DataFrame]) -> None:
+    map_together(
+        warehouse.spark, lambda name: warehouse.table(name).append(tables[name], batch), tables
+    )
+
+
 def start_file_ingest(
     folder: str, warehouse: Warehouse, every: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
@@ -40,8 +47,8 @@ def start_file_ingest(
 
     def ingest(scanned: DataFrame, batch: Batch) -> None:
         records, rejects = parse_feed(number_lines(scanned, folder), feed)
-        warehouse.table(INGEST_REJECTS).append(rejects, batch)
-        warehouse.table(INGESTED).append(records.select("file_name", *feed.columns), batch)
+        records = records.select("file_name", *feed.columns)
+        _append_all(warehouse, batch, {INGESTED: records, INGEST_REJECTS: rejects})
 
     return start_batches(scan_lines(reader, folder), warehouse, INGESTED, ingest, every)
 
@@ -129,9 +136,8 @@ def start_validation(
 
     def route(rows: DataFrame, batch: Batch) -> None:
         judged = materialize(judge_experiments(rows, users, compounds))
-        accepted = F.col("verdict") == "accepted"
-        warehouse.table(ACCEPTED).append(judged.where(accepted), batch)
-        warehouse.table(QUARANTINE).append(judged.where(~accepted), batch)
+        ok = F.col("verdict") == "accepted"
+        _append_all(warehouse, batch, {ACCEPTED: judged.where(ok), QUARANTINE: judged.where(~ok)})
 
     return start_batches(experiments, warehouse, ACCEPTED, route, every)
 
