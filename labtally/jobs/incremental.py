@@ -159,9 +159,10 @@ class MergedFeatures:
 
     def _update_activity(self, records: DataFrame) -> None:
         ids = records.select("experiment_id")
-        replaced = self.experiments.read(matching=ids)
+        replaced = self.experiments.rows_like(records)
         touched = materialize(with_user(replaced.union(records)).select("user_id").distinct())
-        kept = lookup_join(self.experiments.read(matching=touched), ids, "experiment_id", "anti")
+        theirs = self.experiments.read(matching=touched) if self.experiments.exists() else replaced
+        kept = lookup_join(theirs, ids, "experiment_id", "anti")
         activity = activity_of(kept.unionByName(records), self.policy)
         self.activity.upsert(activity, deleted=touched)
 

@@ -71,7 +71,7 @@ def classify_records(delivery: Delivery, table: KeyedTable) -> DataFrame:
     columns = delivery.values.columns
     latest = materialize(last_per_key(delivery.records, key, DELIVERY_ORDER).select(*columns))
     stored = (
-        table.read(matching=latest.select(key))
+        table.rows_like(latest)
         .groupBy(key)
         .agg(F.count("*").alias("stored_rows"), F.min(F.struct(*columns)).alias("stored_row"))
     )

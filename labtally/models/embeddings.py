@@ -22,11 +22,12 @@ def dot(one: Column, other: Column) -> Column:
 
 
 def learn_embeddings(
-    experiments: DataFrame, dimensions: int = 32, passes: int = 3, seed: int = 0
+    experiments: DataFrame, dimensions: int = 64, passes: int = 5, seed: int = 0
 ) -> DataFrame:
     """Per used compound, its `experiment_count` and a `vector` of length 1.
 
-    A compound that never had a partner keeps its random direction, and so resembles nothing.
+    Each distinct list counts once, so that a routine mixture does not drown out a compound's other
+    company. A compound that never had a partner keeps its random direction.
     """
     baskets = distinct_baskets(experiments)
     mixtures = baskets.where(F.col("size") > 1)
@@ -49,7 +50,7 @@ def learn_embeddings(
             .agg(*[F.expr(f"sum({axis} / sqrt(support)) AS {axis}") for axis in axes])
         )
         company = members_of(mixtures.join(directions, "basket")).selectExpr(
-            "item", "0L AS support", *[f"{axis} * weight / size AS {axis}" for axis in axes]
+            "item", "0L AS support", *[f"{axis} / size AS {axis}" for axis in axes]
         )
         # A trace of the old direction is all that a compound without partners has.
         trace = vectors.selectExpr("item", "support", *[f"{axis} * 1e-9" for axis in axes])

@@ -18,7 +18,7 @@ from labtally.functions.conversions import (
 )
 from labtally.functions.lists import tokens
 from labtally.functions.run_times import TOTALS, mean_run_time, run_totals
-from labtally.operators.joins import lookup_join, without_match
+from labtally.operators.joins import HotKeys, full_join, lookup_join, without_match
 from labtally.operators.ordering import leaders
 from labtally.scratch import materialize
 from labtally.sources.tables import Inputs
@@ -101,16 +101,14 @@ def attach_details(activity: DataFrame, users: DataFrame, compounds: DataFrame)
     compound picked by many users would land in one task; one-sided joins can be both. `activity`
     is read several times and should be a stored or materialized table.
     """
-    described = lookup_join(activity, compounds, "compound_id", "left")
-    registered = lookup_join(users, described, "user_id", "left")
-    unregistered = lookup_join(
-        without_match(activity, users, "user_id"), compounds, "compound_id", "left"
-    )
-    unpicked = without_match(compounds, activity, "compound_id")
+    with_users = full_join(users, activity, "user_id")
+    # Idle users make null a frequent key too.
+    keys = activity.select("compound_id").union(users.select(F.lit(None)))
+    hot_picks = HotKeys(keys, "compound_id")
     extra_columns = [name for name in activity.columns if name not in FEATURE_COLUMNS]
     return (
-        registered.unionByName(unregistered, allowMissingColumns=True)
-        .unionByName(unpicked, allowMissingColumns=True)
+        lookup_join(with_users, compounds, "compound_id", "left", hot_picks)
+        .unionByName(without_match(compounds, activity, "compound_id"), allowMissingColumns=True)
         .select(*FEATURE_COLUMNS, *extra_columns)
     )
 

@@ -27,12 +27,6 @@ def json_values(rows: DataFrame) -> DataFrame:
     )
 
 
-def json_records(rows: DataFrame) -> DataFrame:
-    """One `record` per row, with its keys in column order and its nulls written out."""
-    record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    return json_values(rows).select(record.alias("record"))
-
-
 def export_json(table: Target, folder: str) -> StructType:
     """Write a stored table to a new folder of JSON files, and return the records' schema."""
     values = json_values(table.read())

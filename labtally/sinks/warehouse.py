@@ -1,6 +1,7 @@
 """A folder of stored tables, of which some are published under a name in Spark's catalog."""
 
 from collections.abc import Sequence
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,8 @@ from labtally.sinks.stored_table import KeyedTable, StoredTable, Version
 DEFAULT_SCHEMA = "sandbox"
 FEATURES = "features"
 
+_catalog_lock = RLock()
+
 
 class PublishedTable(StoredTable):
     """A table that is always replaced whole, and that SQL users query as `<schema>.<name>`.
@@ -28,9 +31,10 @@ class PublishedTable(StoredTable):
     def commit(self, version: Version) -> None:
         if len(version.parts) != 1:
             raise ValueError(f"{self.name} can only be replaced, not appended to")
-        self._refuse_foreign_entry()
-        super().commit(version)
-        self.publish()
+        with _catalog_lock:
+            self._refuse_foreign_entry()
+            super().commit(version)
+            self.publish()
 
     def publish(self) -> None:
         """Point the catalog at the current version, creating schema and table if absent."""
@@ -93,7 +97,8 @@ class Warehouse:
         """Open a published table, and catch its catalog entry up if a stop left that behind."""
         table = PublishedTable(self.spark, self.folder, self.schema, name)
         if table.exists():
-            table.publish()
+            with _catalog_lock:
+                table.publish()
         return table
 
     def features(self) -> PublishedTable:

@@ -10,6 +10,7 @@ from labtally.concurrency import map_together
 from labtally.functions.lists import list_digest, tokens
 from labtally.functions.times import epoch_micros
 from labtally.operators.joins import HotKeys, lookup_join, without_match
+from labtally.reporting import report_frame
 from labtally.scratch import materialize, scratch_path
 from labtally.sinks.stored_table import Batch
 from labtally.sinks.warehouse import Warehouse
@@ -39,7 +40,9 @@ def start_file_ingest(
     Refused files and lines go to `INGEST_REJECTS`. Files must land whole, for example by a rename.
     Leave `files_per_batch` unset for restored files, whose pieces belong in one batch.
     """
-    feed = EXPERIMENT_FEED
+    feed, table = EXPERIMENT_FEED, warehouse.table(INGESTED)
+    if not table.exists():
+        table.replace(report_frame(warehouse.spark, [], f"file_name string, {feed.schema.toDDL()}"))
     # By default Spark skips files that are a week older than the newest it has seen.
     reader = warehouse.spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -39,3 +39,8 @@ def _close(value: object, expected: object) -> bool:
     if isinstance(value, float) and isinstance(expected, float):
         return math.isclose(value, expected, rel_tol=1e-10, abs_tol=1e-10)
     return value == expected
+
+
+def compounds_of(row: Row) -> set[str]:
+    """An experiment row's distinct, non-empty compounds."""
+    return set((row.experiment_compound_ids or "").split(";")) - {""}
