@@ -18,8 +18,19 @@ from labtally.sinks.json_records import export_json
 from labtally.sinks.loading import Target
 from labtally.sinks.warehouse import DEFAULT_SCHEMA, Warehouse
 from labtally.sources.feeds import FeedFolders
-from labtally.sources.tables import read_inputs
-from labtally.streaming.intake import start_file_ingest
+from labtally.sources.tables import read_compounds, read_inputs, read_users
+from labtally.streaming import features, intake, sessions
+from labtally.streaming.runner import watch_experiments
+
+# Each streaming job, with the readers of the registers that it needs.
+STREAMS = {
+    "features": (features.start_user_features, (read_users, read_compounds)),
+    "corrected-stats": (features.start_corrected_stats, ()),
+    "daily-usage": (features.start_daily_usage, (read_compounds,)),
+    "deduplicate": (intake.start_deduplication, ()),
+    "validate": (intake.start_validation, (read_users, read_compounds)),
+    "sessions": (sessions.start_sessions, ()),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -59,14 +70,28 @@ def _export(options: argparse.Namespace) -> None:
 
 def _watch(options: argparse.Namespace) -> None:
     """Append the records of experiment files to a table as the files land."""
-    start_file_ingest(options.experiments, _warehouse(options), options.every).awaitTermination()
+    warehouse = _warehouse(options)
+    intake.start_file_ingest(
+        options.inbox, warehouse, options.every, options.files_per_batch
+    ).awaitTermination()
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Keep a table current from the Parquet files of experiments that land in a folder."""
+    start, readers = STREAMS[options.job]
+    if readers and not options.data:
+        raise SystemExit(f"{options.job} needs --data, the folder with the registers")
+    warehouse = _warehouse(options)
+    experiments = watch_experiments(warehouse.spark, options.inbox, options.files_per_batch)
+    registers = [read(warehouse.spark, options.data) for read in readers]
+    start(experiments, *registers, warehouse, options.every).awaitTermination()
 
 
 def _query(options: argparse.Namespace) -> None:
     """Run a report or job on a folder of Parquet tables."""
     query = available_queries()[options.name]
     if options.warehouse and "warehouse" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{options.name} stores nothing, and takes no --warehouse")
+        raise SystemExit(f"{options.name} takes no --warehouse")
     stored_in = {"warehouse": _warehouse(options)} if options.warehouse else {}
     result = query(_session(options), options.data, **stored_in)
     if options.output:
@@ -120,9 +145,10 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    etl, merge, export, watch, query = map(command, (_etl, _merge, _export, _watch, _query))
+    storing = [command(run) for run in (_etl, _merge, _export, _watch, _stream, _query)]
+    etl, merge, export, watch, stream, query = storing
     command(_list)
-    for each in (etl, merge, export, watch, query):
+    for each in storing:
         each.add_argument("--warehouse", required=each is not query, help="folder of stored tables")
         each.add_argument("--schema", default=DEFAULT_SCHEMA, help="default: %(default)s")
     for each in (etl, merge):
@@ -134,11 +160,15 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument(
             "--database", action="store_true", help=f"features lie in the {OPTION_PREFIX}* database"
         )
+    for each in (watch, stream):
+        each.add_argument("--inbox", required=True, help="folder to watch")
+        each.add_argument("--every", help="such as '1 minute'; otherwise stop once caught up")
+        each.add_argument("--files-per-batch", type=int, help="otherwise all waiting files")
     etl.add_argument("--strict", action="store_true", help="write nothing if any input is bad")
     merge.add_argument("--start-from", metavar="DATA", help="Parquet tables for the first run")
     export.add_argument("--output", required=True, help="folder to create")
-    watch.add_argument("--experiments", required=True, help="folder to watch")
-    watch.add_argument("--every", help="such as '1 minute'; otherwise stop once caught up")
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--data", help="folder of Parquet tables with the registers")
     query.add_argument("name", choices=available_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of Parquet tables")
     query.add_argument("--output", help="Parquet folder to create; otherwise show the first rows")

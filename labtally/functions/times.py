@@ -31,14 +31,19 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(20,6)")
 
 
+def epoch_seconds(timestamp: Column) -> Column:
+    """The exact seconds since 1970-01-01 00:00."""
+    return seconds_between(moment("1970-01-01"), timestamp)
+
+
 def epoch_millis(timestamp: Column) -> Column:
     """Whole milliseconds since 1970-01-01 00:00."""
-    return F.floor(seconds_between(moment("1970-01-01"), timestamp) * 1000).cast("bigint")
+    return F.floor(epoch_seconds(timestamp) * 1000).cast("bigint")
 
 
 def epoch_micros(timestamp: Column) -> Column:
     """Microseconds since 1970-01-01 00:00."""
-    return (seconds_between(moment("1970-01-01"), timestamp) * 1_000_000).cast("bigint")
+    return (epoch_seconds(timestamp) * 1_000_000).cast("bigint")
 
 
 def from_epoch_micros(micros: Column) -> Column:

@@ -10,7 +10,9 @@ new_experiments AS (
   FROM records WHERE feed = 'experiment_lines'
 ),
 users AS (FROM lab_users ANTI JOIN new_users USING (user_id) UNION ALL FROM new_users),
-register AS (FROM compounds ANTI JOIN new_compounds USING (compound_id) UNION ALL FROM new_compounds),
+register AS (
+  FROM compounds ANTI JOIN new_compounds USING (compound_id) UNION ALL FROM new_compounds
+),
 experiments AS (
   SELECT * EXCLUDE (started_at, received_at)
   FROM user_experiments ANTI JOIN new_experiments USING (experiment_id)

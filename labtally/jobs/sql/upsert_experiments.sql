@@ -3,7 +3,8 @@ WITH stored AS (
   FROM (${latest_experiments})
 ),
 delivered (experiment_id, user_id, experiment_compound_ids, experiment_run_time) AS (
-  SELECT cells[1], cells[2], cells[3], run_time FROM (${last_records}) WHERE feed = 'experiment_lines'
+  SELECT cells[1], cells[2], cells[3], run_time
+  FROM (${last_records}) WHERE feed = 'experiment_lines'
 )
 SELECT *, 'kept' AS action FROM stored ANTI JOIN delivered USING (experiment_id)
 UNION ALL SELECT *, 'inserted' FROM delivered ANTI JOIN stored USING (experiment_id)

@@ -52,7 +52,8 @@ def lapse_probabilities(
     Only rows received before `as_of` are read.
     """
     history = with_user(experiments).where(received_before(as_of.isoformat()))
-    active_days = materialize(history.groupBy("user_id", day_of("received_at").alias("day")).count())
+    day = day_of("received_at").alias("day")
+    active_days = materialize(history.groupBy("user_id", day).count())
     signups = users.groupBy("user_id").agg(F.min(to_day(F.col("signup_date"))).alias("signed_up"))
 
     earlier = as_of - (until - as_of)

@@ -60,7 +60,9 @@ class RunTimeModel:
         with_both = lookup_join(with_user, per_list, "list", "left", HotKeys(rows, "list"))
         log_time = self.trend.at(F.zeroifnull("size"))
         log_time += F.zeroifnull("user_effect") + F.zeroifnull("list_effect")
-        return with_both.select(*experiments.columns, F.exp(log_time).alias("predicted_run_time"))
+        # No run time is below 1, and six places hide bits that vary with the order of summation.
+        predicted = F.round(F.exp(F.greatest(log_time, F.lit(0.0))), 6)
+        return with_both.select(*experiments.columns, predicted.alias("predicted_run_time"))
 
 
 def fit_run_time_model(
@@ -99,22 +101,33 @@ def fit_run_time_model(
 
     users = fit_users(fitted)
     for _ in range(passes):
-        residual, share = unexplained - F.zeroifnull("user_effect"), weight / F.col("size")
-        evidence = F.zeroifnull("error") + F.zeroifnull("share") * F.zeroifnull("effect")
-        updated = (evidence + shrinkage * F.zeroifnull("guess")) / (F.zeroifnull("share") + shrinkage)
-        effects = materialize(
-            members_of(lookup_join(fitted, users, "user_id", "left", hot_users))
-            .groupBy("item")
-            .agg(F.sum(share * residual).alias("error"), F.sum(share).alias("share"))
-            .join(effects, "item", "full")
-            .join(first_guesses, "item", "left")
-            .select("item", updated.alias("effect"))
+        residuals = lookup_join(fitted, users, "user_id", "left", hot_users).withColumn(
+            "residual", unexplained - F.zeroifnull("user_effect")
         )
+        effects = materialize(_refit_compounds(residuals, effects, first_guesses, shrinkage))
         fitted = with_list_effect(effects)
         users = fit_users(fitted)
     return RunTimeModel(trend, users, effects)
 
 
+def _refit_compounds(
+    residuals: DataFrame, effects: DataFrame, first_guesses: DataFrame, shrinkage: float
+) -> DataFrame:
+    """Move each effect by the mean residual of its baskets, where short lists count for more."""
+    share = F.col("weight") / F.col("size")
+    evidence = F.col("error") + F.col("share") * F.col("effect")
+    effect = (evidence + shrinkage * F.col("guess")) / (F.col("share") + shrinkage)
+    return (
+        members_of(residuals)
+        .groupBy("item")
+        .agg(F.sum(share * F.col("residual")).alias("error"), F.sum(share).alias("share"))
+        .join(effects, "item", "full")
+        .join(first_guesses, "item", "left")
+        .fillna(0.0)
+        .select("item", effect.alias("effect"))
+    )
+
+
 def _size_terms(size: Column) -> tuple[Column, Column]:
     return F.log(F.greatest(size, F.lit(1))), (size == 0).cast("double")
 

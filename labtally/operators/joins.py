@@ -23,7 +23,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def reads_little(rows: DataFrame) -> bool:
     """Whether all tables behind `rows` together are within that threshold.
 
-    This also recognises a small result of earlier joins, for which Spark's estimate is far too high.
+    This also recognises a small result of earlier joins, which Spark estimates far too high.
     """
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (_estimated_bytes(tables.apply(index)) for index in range(tables.size()))

@@ -30,17 +30,16 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
 
     ordered = _rarest_first(materialize(members.toDF("owner", "item")), min_size)
     size, remaining = F.col("size"), F.col("remaining")
-    # If an item is the first shared one, at most `remaining` items are shared. The union is then at
-    # least the set itself, and for the smaller of two sets also as many other items as it passed.
+    # If an item is the first shared one, at most `remaining` items are shared. The union is at
+    # least the set itself, and at least `2 * size - remaining` if the other set is no smaller.
     as_larger = ordered.where(reaches(remaining, size))
     as_smaller = ordered.where(reaches(remaining, 2 * size - remaining))
+    as_smaller = as_smaller.toDF("small_owner", "item", "small_size", "small_remaining")
 
     at_most_shared = F.least("remaining", "small_remaining")
     both_sizes = size + F.col("small_size")
     candidates = materialize(
-        lookup_join(
-            as_larger, as_smaller.toDF("small_owner", "item", "small_size", "small_remaining"), "item"
-        )
+        lookup_join(as_larger, as_smaller, "item")
         .where(_precedes("small_size", "small_owner", "size", "owner"))
         .where(reaches(at_most_shared, both_sizes - at_most_shared))
         .select("small_owner", "owner", both_sizes.alias("both_sizes"))

@@ -24,7 +24,9 @@ def features_per_compound(experiments: DataFrame, compounds: DataFrame) -> DataF
         .groupBy("compound_id", "user_id")
         .agg(*run_totals())
         .groupBy("compound_id")
-        .agg(top_user.alias("top_user_id"), F.count("user_id").alias("user_count"), *merged_totals())
+        .agg(
+            top_user.alias("top_user_id"), F.count("user_id").alias("user_count"), *merged_totals()
+        )
     )
     return (
         compound_names(compounds)
@@ -50,8 +52,9 @@ def compound_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_chart(experiments: DataFrame, length: int = 20) -> DataFrame:
     """Each month's `length` most used compounds, and where they stood a month earlier."""
+    month = month_of("started_at").alias("month")
     counts = (
-        compound_uses(experiments.dropna(subset="started_at"), month_of("started_at").alias("month"))
+        compound_uses(experiments.dropna(subset="started_at"), month)
         .groupBy("month", "compound_id")
         .agg(F.count("*").alias("experiment_count"))
     )

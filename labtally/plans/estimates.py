@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from labtally.functions.times import day_of
 from labtally.operators.features import with_user
 from labtally.operators.quantiles import order_statistics
-from labtally.operators.usage import compound_uses
-from labtally.plans.history import dated
+from labtally.operators.usage import compound_uses, dated
 from labtally.sources.tables import read_experiments
 
 # 2^13 HyperLogLog buckets give a standard error of about 1.2%.

@@ -15,16 +15,11 @@ from labtally.functions.times import day_of, month_of
 from labtally.operators.features import user_figures, with_user
 from labtally.operators.joins import HotKeys, lookup_join
 from labtally.operators.ordering import prior_totals
-from labtally.operators.usage import compound_uses
+from labtally.operators.usage import compound_uses, dated
 from labtally.scratch import materialize
 from labtally.sources.tables import read_experiments, read_users
 
 
-def dated(experiments: DataFrame) -> DataFrame:
-    """The experiments that have both a user and a start time."""
-    return experiments.where(F.col("user_id").isNotNull() & F.col("started_at").isNotNull())
-
-
 def month_end_features(experiments: DataFrame) -> DataFrame:
     """Each user's three features as of the end of every month in which they were active."""
     rows = dated(experiments).withColumn("month", month_of("started_at"))

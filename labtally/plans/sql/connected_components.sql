@@ -3,7 +3,8 @@ WITH RECURSIVE reachable AS (
   SELECT node, node AS origin FROM nodes
   UNION
   SELECT other, origin
-  FROM reachable JOIN (SELECT one, other FROM links UNION SELECT other, one FROM links) ON node = one
+  FROM reachable
+  JOIN (SELECT one, other FROM links UNION SELECT other, one FROM links) ON node = one
   WHERE other > origin
 )
 SELECT node, min(origin) AS component, count(*) OVER (PARTITION BY min(origin)) AS size

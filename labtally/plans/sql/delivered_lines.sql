@@ -18,5 +18,6 @@ headers AS (
   WHERE NOT blank
   GROUP BY feed, file_name
 )
-SELECT *, coalesce(names = expected, false) AS header_ok, NOT blank AND line_no > header_no AS is_data
+SELECT *, coalesce(names = expected, false) AS header_ok,
+       NOT blank AND line_no > header_no AS is_data
 FROM marked LEFT JOIN headers USING (feed, file_name)

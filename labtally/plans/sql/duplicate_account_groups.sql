@@ -6,5 +6,7 @@ addresses AS (
   FROM lab_users
   WHERE user_id IS NOT NULL AND contains(email, '@')
 ),
-links AS (SELECT a.user_id AS one, b.user_id AS other FROM addresses a JOIN addresses b USING (address))
+links AS (
+  SELECT a.user_id AS one, b.user_id AS other FROM addresses a JOIN addresses b USING (address)
+)
 SELECT node AS user_id, component AS group_id, size AS group_size FROM (${connected_components})

@@ -20,6 +20,7 @@ evidence AS (
   GROUP BY ALL
 )
 SELECT columns.*,
-       CASE WHEN integers THEN 'bigint' WHEN numbers THEN 'double' ELSE 'string' END AS inferred_type,
+       CASE WHEN integers THEN 'bigint' WHEN numbers THEN 'double' ELSE 'string' END
+         AS inferred_type,
        CASE WHEN integers THEN 'INTEGER' WHEN numbers THEN 'NUMERIC' ELSE 'TEXT' END AS sql_type
 FROM columns LEFT JOIN evidence USING (feed, file_name, position)

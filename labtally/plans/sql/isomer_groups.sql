@@ -4,7 +4,8 @@ WITH members AS (
   GROUP BY compound_id, formula
 ),
 pieces AS (
-  SELECT row_no, unnest(split(experiment_compound_ids, ';')) AS compound_id FROM (${experiment_sets})
+  SELECT row_no, unnest(split(experiment_compound_ids, ';')) AS compound_id
+  FROM (${experiment_sets})
 )
 SELECT composition, count(DISTINCT compound_id) AS compound_count,
        string_agg(DISTINCT compound_id, ';' ORDER BY compound_id) AS compound_ids,

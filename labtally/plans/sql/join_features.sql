@@ -1,3 +1,4 @@
-WITH users AS (FROM lab_users), register AS (FROM compounds), experiments AS (FROM user_experiments),
+WITH users AS (FROM lab_users), register AS (FROM compounds),
+     experiments AS (FROM user_experiments),
      picks AS (${compatible_picks})
 FROM (${joined_features})

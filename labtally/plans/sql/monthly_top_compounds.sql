@@ -10,7 +10,8 @@ chart AS (
          compound_id, experiment_count
   FROM counts
 )
-SELECT chart.*, coalesce(earlier.experiment_count, 0) AS previous_count, earlier.rank AS previous_rank
+SELECT chart.*, coalesce(earlier.experiment_count, 0) AS previous_count,
+       earlier.rank AS previous_rank
 FROM chart LEFT JOIN chart earlier
   ON earlier.compound_id = chart.compound_id AND earlier.month + INTERVAL 1 MONTH = chart.month
 WHERE chart.rank <= 20

@@ -1,6 +1,9 @@
-WITH scored AS (SELECT *, max(use_count) OVER (PARTITION BY user_id) AS top FROM (${compound_counts})),
+WITH scored AS (
+  SELECT *, max(use_count) OVER (PARTITION BY user_id) AS top FROM (${compound_counts})
+),
 per_user AS (
-  SELECT user_id, top, min(compound_id) AS coded_pick, arg_min(use_count, compound_id) AS coded_count,
+  SELECT user_id, top, min(compound_id) AS coded_pick,
+         arg_min(use_count, compound_id) AS coded_count,
          list(compound_id ORDER BY compound_id) FILTER (use_count = top) AS best
   FROM scored
   WHERE top > 1

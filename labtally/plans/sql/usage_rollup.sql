@@ -7,7 +7,8 @@ WITH institutes AS (
   GROUP BY ALL
 ),
 placed AS (
-  SELECT *, coalesce(domain, 'unknown') AS own_institute, strftime(received_at, '%Y-%m') AS own_month
+  SELECT *, coalesce(domain, 'unknown') AS own_institute,
+         strftime(received_at, '%Y-%m') AS own_month
   FROM user_experiments LEFT JOIN institutes USING (user_id)
 ),
 levels AS (

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from labtally.filesystem import Location
-from labtally.operators.joins import lookup_join
+from labtally.operators.joins import HotKeys, lookup_join
 
 MAX_PARTS = 12
 
@@ -154,12 +154,14 @@ class KeyedTable(StoredTable):
             for index, part in enumerate(parts)
         ]
         rows = reduce(DataFrame.union, scans)
+        hot = HotKeys(rows, *self.key)
         if matching is not None:
-            rows = lookup_join(rows, matching, matching.columns, "semi")
+            on = matching.columns
+            rows = lookup_join(rows, matching, on, "semi", hot if on == self.key else None)
         if len(scans) > 1:
             changes = reduce(DataFrame.union, scans[1:])
             newest = changes.groupBy(*self.key).agg(F.max("_part").alias("_newest"))
-            rows = lookup_join(rows, newest, self.key, "left")
+            rows = lookup_join(rows, newest, self.key, "left", hot)
             rows = rows.where(F.col("_part") == F.coalesce("_newest", "_part"))
         return rows.where(F.col("_deleted").isNull()).select(*schema.names)
 

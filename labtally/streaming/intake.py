@@ -17,7 +17,7 @@ from labtally.sinks.warehouse import Warehouse
 from labtally.sources.feeds import EXPERIMENT_FEED, parse_feed
 from labtally.sources.files import number_lines, restore_files, scan_lines
 from labtally.sources.tables import read_compounds, read_experiments, read_table, read_users
-from labtally.streaming.runner import REPLAY_BATCHES, replay, start_batches
+from labtally.streaming.runner import REPLAY_BATCHES, file_watcher, replay, start_batches
 
 INGESTED = "ingested_experiments"
 INGEST_REJECTS = "ingested_experiments_rejects"
@@ -43,17 +43,14 @@ def start_file_ingest(
     feed, table = EXPERIMENT_FEED, warehouse.table(INGESTED)
     if not table.exists():
         table.replace(report_frame(warehouse.spark, [], f"file_name string, {feed.schema.toDDL()}"))
-    # By default Spark skips files that are a week older than the newest it has seen.
-    reader = warehouse.spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    landing = scan_lines(file_watcher(warehouse.spark, files_per_batch), folder)
 
     def ingest(scanned: DataFrame, batch: Batch) -> None:
         records, rejects = parse_feed(number_lines(scanned, folder), feed)
         records = records.select("file_name", *feed.columns)
         _append_all(warehouse, batch, {INGESTED: records, INGEST_REJECTS: rejects})
 
-    return start_batches(scan_lines(reader, folder), warehouse, INGESTED, ingest, every)
+    return start_batches(landing, warehouse, INGESTED, ingest, every)
 
 
 def delivery_waves(archive: DataFrame, waves: int = REPLAY_BATCHES) -> list[DataFrame]:
@@ -104,10 +101,10 @@ def stream_dedup_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judge_experiments(experiments: DataFrame, users: DataFrame, compounds: DataFrame) -> DataFrame:
-    """Each row with its number of distinct `unknown_compounds`, and the first `verdict` that fits."""
+    """Each row with its number of distinct `unknown_compounds` and the first fitting `verdict`."""
     rows = experiments.select(*EXPERIMENT_FEED.columns, list_digest().alias("list"))
     pieces = rows.select("list", F.explode(tokens()).alias("compound_id"))
-    unknown = (
+    unknown = materialize(
         without_match(pieces, compounds, "compound_id")
         .groupBy("list")
         .agg(F.count_distinct("compound_id").alias("unknown_compounds"))
@@ -121,7 +118,7 @@ def judge_experiments(experiments: DataFrame, users: DataFrame, compounds: DataF
         .when(F.col("unknown_compounds") > 0, "unknown_compound")
         .otherwise("accepted")
     )
-    return lookup_join(with_user, materialize(unknown), "list", "left", HotKeys(rows, "list")).select(
+    return lookup_join(with_user, unknown, "list", "left", HotKeys(rows, "list")).select(
         *EXPERIMENT_FEED.columns,
         F.zeroifnull("unknown_compounds").alias("unknown_compounds"),
         verdict.alias("verdict"),

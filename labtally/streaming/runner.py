@@ -5,11 +5,13 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from labtally.scratch import materialize, scratch_path, scratch_scope
+from labtally.session import runs_locally
 from labtally.sinks.stored_table import Batch
 from labtally.sinks.warehouse import Warehouse
+from labtally.sources.tables import SCHEMAS
 
 REPLAY_BATCHES = 3
 
@@ -54,9 +56,13 @@ def start_batches(
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset state settings while a query starts and takes its own copy of them."""
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = dict(STATE_DEFAULTS)
+    if runs_locally(spark):
+        # Each partition opens its own state store, and adaptive execution cannot merge them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
@@ -64,11 +70,23 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def file_watcher(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file; by default Spark skips those that look a week old."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def watch_experiments(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The stream of experiment rows in the Parquet files that land in a folder."""
+    return file_watcher(spark, files_per_batch).schema(SCHEMAS["user_experiments"]).parquet(folder)
+
+
 def replay(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stream that delivers all of a table's rows, in about `batches` micro-batches."""
     spark = rows.sparkSession
     folder = scratch_path(spark, "replay")
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
     files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    reader = spark.readStream.option("maxFilesPerTrigger", math.ceil(files / batches))
-    return reader.schema(rows.schema).parquet(folder)
+    return file_watcher(spark, math.ceil(files / batches)).schema(rows.schema).parquet(folder)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from labtally.functions.times import moment, seconds_between
-from labtally.plans.history import dated
+from labtally.functions.times import epoch_seconds, seconds_between
+from labtally.operators.usage import dated
 from labtally.scratch import materialize
-from labtally.sinks.stored_table import Batch, KeyedTable
+from labtally.sinks.stored_table import Batch
 from labtally.sinks.warehouse import Warehouse
 from labtally.sources.tables import read_experiments
 from labtally.streaming.runner import replay, start_batches
@@ -23,7 +23,7 @@ class Sessions:
     """The stored sessions of all users. A pause of more than `gap_seconds` ends a session."""
 
     def __init__(self, warehouse: Warehouse, gap_seconds: int = GAP_SECONDS):
-        self.table: KeyedTable = warehouse.keyed("user_sessions", ["user_id", "session_start"])
+        self.table = warehouse.keyed("user_sessions", ["user_id", "session_start"])
         self.gap_seconds = gap_seconds
 
     def read(self) -> DataFrame:
@@ -57,7 +57,7 @@ class Sessions:
 
         However many rows a user has, the window that follows sees one per slot at most.
         """
-        slot = F.floor(seconds_between(moment("1970-01-01"), F.col("started_at")) / self.gap_seconds)
+        slot = F.floor(epoch_seconds(F.col("started_at")) / self.gap_seconds)
         run_time = F.zeroifnull("experiment_run_time").cast("decimal(38,0)")
         return (
             dated(experiments)

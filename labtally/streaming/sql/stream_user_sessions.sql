@@ -5,7 +5,8 @@ WITH marked AS (
   WINDOW in_order AS (PARTITION BY user_id ORDER BY started_at)
 ),
 numbered AS (
-  SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY started_at) AS session_no
+  SELECT *,
+         count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY started_at) AS session_no
   FROM marked
 )
 SELECT user_id, min(started_at) AS session_start, max(started_at) AS session_end,

@@ -19,7 +19,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as sorted tuples, with nulls first and floats deciding last."""
     arrow = table.toArrow() if isinstance(table, DataFrame) else table
-    order = sorted(range(arrow.num_columns), key=lambda i: pa.types.is_floating(arrow.field(i).type))
+    is_float = [pa.types.is_floating(field.type) for field in arrow.schema]
+    order = sorted(range(arrow.num_columns), key=lambda index: is_float[index])
     rows = zip(*(column.to_pylist() for column in arrow.columns))
     return sorted(rows, key=lambda row: [(row[i] is not None, row[i]) for i in order])
 
@@ -31,7 +32,7 @@ def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None
     assert columns == expected_columns, f"{columns} != {expected_columns}"
     rows, expected_rows = map(rows_of, tables)
     for row, expected_row in zip(rows, expected_rows):
-        assert row == expected_row or all(map(_close, row, expected_row)), f"{row} != {expected_row}"
+        assert all(map(_close, row, expected_row)), f"{row} != {expected_row}"
     assert len(rows) == len(expected_rows), f"{len(rows)} rows instead of {len(expected_rows)}"
 
 

@@ -18,6 +18,7 @@ def stopped_before_commit(table_name: str) -> Iterator[None]:
             raise RuntimeError("stopped on purpose")
         commit(table, version)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(StoredTable, "commit", failing_commit)
-        yield
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield

@@ -102,7 +102,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         pieces = sometimes([plate, ["1", "2", "3", "10", "4"], ["3", "2", "1", "10"]], pieces)
         run_time = sometimes(ODD_RUN_TIMES, rng.randint(5, 40), 0.15)
         who = sometimes(["42"], some_id(rng.choice([20, 60])), 0.35)
-        listed, started = sometimes([None], ";".join(pieces), 0.1), sometimes([None], some_time(), 0.1)
+        listed = sometimes([None], ";".join(pieces), 0.1)
+        started = sometimes([None], some_time(), 0.1)
         return (some_id(300), who, listed, run_time, started, some_time())
 
     def with_copies(make, count: int) -> list[tuple]:
@@ -142,11 +143,12 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         sent = [sometimes([None], field, 0.4) for field in fields]
         return (next(edit_ids), user_id, verb, *sent, START + timedelta(days=rng.randrange(3)))
 
+    makers = (user, compound, run)
     return {
         "lab_users": with_copies(user, 60),
         "compounds": with_copies(compound, 50),
         "user_experiments": with_copies(run, 400),
         "user_edits": with_copies(edit, 120),
         "lineitem": [(1, 1, START + timedelta(minutes=150)), (2, None, None), (2, None, None)],
-        **{feed.name: files(feed.columns, make) for feed, make in zip(FEEDS, (user, compound, run))},
+        **{feed.name: files(feed.columns, make) for feed, make in zip(FEEDS, makers)},
     }

@@ -4,6 +4,9 @@ import gzip
 import os
 from datetime import datetime
 
+import pytest
+
+from labtally.sources.delimited import read_delimited
 from labtally.sources.feeds import EXPERIMENT_FEED, read_feed
 from labtally.sources.files import read_files, restore_files
 from tests.comparison import assert_same_table, rows_of
@@ -13,7 +16,8 @@ HEADER = line(*EXPERIMENT_FEED.columns)
 
 
 def test_bad_files_and_lines_are_set_aside_with_reasons(spark, tmp_path):
-    lines = ["", HEADER, "1,\t,\t4;5,\t1,250", "2,\t7", "3,\t7,\t4,\t9 min", "4,\t7,\t4,\t9\t", "\t7"]
+    accepted = ["1,\t,\t4;5,\t1,250", "2,\t7", "3,\t7,\t4,\t9 min"]
+    lines = ["", HEADER, *accepted, "4,\t7,\t4,\t9\t", "\t7"]
     (tmp_path / "good.csv").write_text("\n".join(lines))
     (tmp_path / "commas.csv").write_text("experiment_id,user_id\n1,2")
     (tmp_path / "blank.csv").write_text(" \n")
@@ -48,10 +52,10 @@ def test_a_file_read_by_many_tasks_keeps_its_line_numbers_and_header(spark, tmp_
 
 def test_files_are_named_by_their_path_and_dated_by_their_modification(spark, tmp_path):
     folder = tmp_path / "in box"
-    files = {"site 1/a+b%20.csv": str.encode, "site 2/a.csv.gz": lambda t: gzip.compress(t.encode())}
-    for name, encode in files.items():
+    files = {"site 1/a+b%20.csv": bytes, "site 2/a.csv.gz": gzip.compress}
+    for name, pack in files.items():
         (folder / name).parent.mkdir(parents=True)
-        (folder / name).write_bytes(encode(f"{HEADER}\n1"))
+        (folder / name).write_bytes(pack(f"{HEADER}\n1".encode()))
         os.utime(folder / name, (0, 86_400))
     records = read_feed(spark, str(folder), EXPERIMENT_FEED).records
     expected = [(name, datetime(1970, 1, 2)) for name in files]
@@ -63,3 +67,18 @@ def test_files_restored_in_pieces_read_back_exactly(spark_as_if_large, tmp_path)
     restore_files(archive, str(tmp_path), lines_per_piece=7)
     lines = read_files(spark_as_if_large, str(tmp_path)).lines
     assert_same_table(lines.select(*archive.columns), archive)
+
+
+@pytest.mark.parametrize(
+    "last_field, data_type, values",
+    [("9", "bigint", (5, 9)), ("NA", "double", (5.0, None)), ("1,250", "string", ("5", "1250"))],
+)
+def test_an_undeclared_file_is_typed_before_it_is_cleaned(
+    spark, tmp_path, last_field, data_type, values
+):
+    records = [line("007", 'Doe, "Jo"', 5), line(8, "", last_field)]
+    lines = ["", line("id", "full.name", "size"), *records]
+    (tmp_path / "new.csv").write_text("\n".join(lines))
+    rows = read_delimited(spark, str(tmp_path / "new.csv"))
+    assert rows.dtypes == [("id", "string"), ("full.name", "string"), ("size", data_type)]
+    assert rows_of(rows) == [("007", 'Doe "Jo"', values[0]), ("8", "", values[1])]

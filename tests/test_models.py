@@ -72,7 +72,8 @@ def test_run_time_predictions_are_finite_and_positive_on_odd_rows(spark, history
     tables = odd_tables()
     compounds = frame(spark, "compounds", tables["compounds"])
     model = fit_run_time_model(frame(spark, "user_experiments", history), compounds, passes=1)
-    predicted = model.predict(frame(spark, "user_experiments", tables["user_experiments"])).collect()
+    odd_rows = frame(spark, "user_experiments", tables["user_experiments"])
+    predicted = model.predict(odd_rows).collect()
     assert len(predicted) == len(tables["user_experiments"])
     assert all(0 < row.predicted_run_time < math.inf for row in predicted)
 
@@ -152,7 +153,8 @@ def test_segments_are_compact_and_users_lie_nearest_their_own(spark, medium_data
 def test_rare_kinds_of_user_get_their_own_segments(spark, kinds):
     profiles = [(1, 0.1, 1)] * 3000 + [(10**n, 0.1, 1) for n in range(1, kinds)]
     schema = "experiment_count bigint, avg_run_time double, compound_count bigint"
-    assert assign_segments(frame(spark, schema, profiles)).select("segment").distinct().count() == kinds
+    segmented = assign_segments(frame(spark, schema, profiles))
+    assert segmented.select("segment").distinct().count() == kinds
 
 
 def test_planted_teams_are_found(planted_teams):

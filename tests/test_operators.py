@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from functools import partial
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -39,7 +40,8 @@ def lists_frame(spark, lists):
 
 def random_lists(seed: int) -> list[list[str]]:
     rng = random.Random(seed)
-    lists = [rng.choices("aaaabbbccdefghijklmnopqrst", k=rng.choice([1, 3, 4, 25])) for _ in range(50)]
+    items = "aaaabbbccdefghijklmnopqrst"
+    lists = [rng.choices(items, k=rng.choice([1, 3, 4, 25])) for _ in range(50)]
     return lists + rng.choices(lists, k=15)
 
 
@@ -52,8 +54,8 @@ def test_salted_join_equals_a_plain_join(skewed, how):
     rows = skewed.replace("a", None, "key")
     labels = [("hot", 1), ("hot", 2), ("b", 3), (None, 4), ("unused", 5)]
     lookup = frame(rows.sparkSession, "key string, label bigint", labels)
-    joined = full_join(rows, lookup, "key") if how == "full" else lookup_join(rows, lookup, "key", how)
-    assert_same_table(joined, rows.join(lookup, "key", how))
+    join = full_join if how == "full" else partial(lookup_join, how=how)
+    assert_same_table(join(rows, lookup, "key"), rows.join(lookup, "key", how))
 
 
 def test_salting_spreads_exact_copies_over_the_tasks(spark_as_if_large):
