@@ -114,7 +114,7 @@ def upsert_experiments(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     feed = EXPERIMENT_FEED
-    table = warehouse.keyed("current_experiments", [feed.key])
+    table = warehouse.keyed("current_experiments", [feed.key], unique=True)
     if not table.exists():
         table.replace(latest_experiments(spark, data_dir).select(*feed.columns))
     rejects = warehouse.table("current_experiments_rejects")

@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labtally.operators.joins import lookup_join
+from labtally.operators.joins import HotKeys, lookup_join
 from labtally.operators.ordering import ranked
 from labtally.scratch import materialize
 
@@ -28,16 +28,23 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     def reaches(shared: Column, union: Column) -> Column:
         return shared * exact.denominator >= union * exact.numerator
 
-    ordered = _rarest_first(materialize(members.toDF("owner", "item")), min_size)
+    members = materialize(members.toDF("owner", "item"))
+    ordered = _rarest_first(members, min_size)
     size, remaining = F.col("size"), F.col("remaining")
     # If an item is the first shared one, at most `remaining` items are shared. The union is at
     # least the set itself, and at least `2 * size - remaining` if the other set is no smaller.
     as_larger = ordered.where(reaches(remaining, size))
     as_smaller = ordered.where(reaches(remaining, 2 * size - remaining))
-    as_smaller = as_smaller.toDF("small_owner", "item", "small_size", "small_remaining")
+    as_smaller = as_smaller.withColumnsRenamed(
+        {name: f"small_{name}" for name in ordered.columns if name != "item"}
+    )
 
-    at_most_shared = F.least("remaining", "small_remaining")
     both_sizes = size + F.col("small_size")
+    # Each bit in which two bitmaps differ stands for an item that only one of the sets has.
+    at_least_unshared = F.bit_count(F.col("bitmap").bitwiseXOR(F.col("small_bitmap")))
+    at_most_shared = F.least(
+        "remaining", "small_remaining", F.floor((both_sizes - at_least_unshared) / 2)
+    )
     candidates = materialize(
         lookup_join(as_larger, as_smaller, "item")
         .where(_precedes("small_size", "small_owner", "size", "owner"))
@@ -46,11 +53,10 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
         .distinct()
     )
 
-    items = ordered.select("owner", "item")
     shared, union = F.col("shared"), F.col("both_sizes") - F.col("shared")
     return (
-        lookup_join(items.toDF("small_owner", "item"), candidates, "small_owner")
-        .join(items, ["owner", "item"], "semi")
+        lookup_join(members.toDF("small_owner", "item"), candidates, "small_owner")
+        .join(members, ["owner", "item"], "semi")
         .groupBy("small_owner", "owner", "both_sizes")
         .agg(F.count("*").alias("shared"))
         .where(reaches(shared, union))
@@ -64,15 +70,22 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
 
 
 def _rarest_first(members: DataFrame, min_size: int) -> DataFrame:
-    """Each member with its set's `size` and the number of items `remaining` from it onwards."""
+    """Each member with its set's `size` and `bitmap`, and the items `remaining` from it onwards.
+
+    Every item flips one of the bitmap's 64 bits (Sandes, Teodoro and Melo, 2020).
+    """
     frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
-    with_frequency = lookup_join(members, frequencies, "item")
+    bit = F.expr("shiftleft(1L, pmod(hash(item), 64))")
+    bitmaps = members.groupBy("owner").agg(F.bit_xor(bit).alias("bitmap"))
+    in_order = ranked(
+        lookup_join(members, frequencies, "item"), ["owner"], ["frequency", "item"], "position"
+    )
     size = F.col("group_size")
     return materialize(
-        ranked(with_frequency, ["owner"], ["frequency", "item"], "position")
+        lookup_join(in_order, bitmaps, "owner", hot=HotKeys(members, "owner"))
         .where(size >= min_size)
-        .select("owner", "item", size, size - F.col("position") + 1)
-        .toDF("owner", "item", "size", "remaining")
+        .select("owner", "item", size, "bitmap", size - F.col("position") + 1)
+        .toDF("owner", "item", "size", "bitmap", "remaining")
     )
 
 

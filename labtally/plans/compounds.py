@@ -136,18 +136,39 @@ def element_profiles(experiments: DataFrame, compounds: DataFrame) -> DataFrame:
             F.sum(F.col("weight") * F.col("atoms")).alias("atom_count"),
         )
     )
-    by_experiments = (
-        lookup_join(members, elements, "item")
-        .select("user_id", "element", "basket", "weight")
-        .distinct()
-        .groupBy("user_id", "element")
-        .agg(F.sum("weight").alias("experiment_count"))
-    )
+    by_experiments = _rows_per_element(members, elements)
     return by_compounds.join(by_experiments, ["user_id", "element"]).select(
         "user_id", "element", "compound_count", "experiment_count", "atom_count"
     )
 
 
+def _rows_per_element(members: DataFrame, elements: DataFrame) -> DataFrame:
+    """Per user and element, the experiment rows that have it in at least one compound.
+
+    Elements are bits in 64-bit words, so that a list shuffles as one row, not one per element.
+    """
+    # A symbol is a capital and at most one small letter, so there are 702 at most.
+    symbols = sorted(row.element for row in elements.select("element").distinct().collect())
+    numbered = F.lit(symbols).cast("array<string>")
+    number = (F.array_position(numbered, F.col("element")) - 1).cast("int")
+    masks = (
+        elements.withColumn("number", number)
+        .groupBy("item", F.shiftright("number", 6).alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, number % 64)")).alias("mask"))
+    )
+    return (
+        lookup_join(members, materialize(masks), "item")
+        .groupBy("user_id", "basket", "weight", "word")
+        .agg(F.bit_or("mask").alias("mask"))
+        .groupBy("user_id", "word", "mask")
+        .agg(F.sum("weight").alias("weight"))
+        .select("*", F.posexplode(F.slice(numbered, F.col("word") * 64 + 1, 64)))
+        .where(F.bit_get("mask", "pos") == 1)
+        .groupBy("user_id", F.col("col").alias("element"))
+        .agg(F.sum("weight").alias("experiment_count"))
+    )
+
+
 def user_element_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's chemistry, described by the elements in the compounds they use."""
     return element_profiles(read_experiments(spark, data_dir), read_compounds(spark, data_dir))

@@ -118,27 +118,45 @@ def features_before_start(experiments: DataFrame) -> DataFrame:
         .groupBy("user_id", "compound_id")
         .agg(F.min("started_at").alias("started_at"))
     )
-    new_on_list = (
-        lookup_join(compound_uses(rows, *moment, "list"), first_uses, first_uses.columns, "semi")
-        .groupBy(*moment, "list")
-        .agg(F.count_distinct("compound_id").alias("new_compounds"))
-    )
     moments = (
         rows.groupBy(*moment)
         .agg(*run_totals())
         .join(first_uses.groupBy(*moment).agg(F.count("*").alias("compounds")), moment, "left")
         .fillna({"compounds": 0})
     )
-    past = prior_totals(moments, ["user_id"], "started_at", [*TOTALS, "compounds"]).select(
+    moments = materialize(
+        prior_totals(moments, ["user_id"], "started_at", [*TOTALS, "compounds"]).select(
+            *moment,
+            F.col("prior_experiment_count").alias("prior_count"),
+            mean_run_time("prior_").alias("prior_avg_run_time"),
+            "prior_compounds",
+            "compounds",
+            ((F.col("experiment_count") > 1) & (F.col("compounds") > 0)).alias("shared"),
+        )
+    )
+
+    # A row that is alone in its moment owns all compounds first used then. Only the lists that
+    # share a moment have to be looked at one by one.
+    shared_moments = materialize(moments.where("shared").select(*moment))
+    sharing = lookup_join(rows, shared_moments, moment, "semi")
+    new_on_list = materialize(
+        compound_uses(sharing, *moment, "list")
+        .distinct()
+        .join(first_uses, first_uses.columns)
+        .groupBy(*moment, "list")
+        .agg(F.count("*").alias("own_compounds"))
+    )
+    new_compounds = F.when(F.col("shared"), F.zeroifnull("own_compounds"))
+    own = lookup_join(
+        rows.select("experiment_id", *moment, "list"), new_on_list, [*moment, "list"], "left"
+    )
+    return lookup_join(own, moments, moment, hot=HotKeys(rows, *moment)).select(
+        "experiment_id",
         *moment,
-        F.col("prior_experiment_count").alias("prior_count"),
-        mean_run_time("prior_").alias("prior_avg_run_time"),
+        "prior_count",
+        "prior_avg_run_time",
         "prior_compounds",
-    )
-    with_past = lookup_join(rows.select("experiment_id", *moment, "list"), past, moment)
-    hot_lists = HotKeys(rows, *moment, "list")
-    return lookup_join(with_past, new_on_list, hot_lists.keys, "left", hot_lists).select(
-        "experiment_id", *past.columns, F.zeroifnull("new_compounds").alias("new_compounds")
+        new_compounds.otherwise(F.col("compounds")).alias("new_compounds"),
     )
 
 

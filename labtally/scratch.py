@@ -14,7 +14,7 @@ from labtally.session import runs_locally
 
 _PREFIX = "labtally"
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
-_application_folders: dict[str, TemporaryFolder] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -33,18 +33,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, cleared with the enclosing scope or application."""
     folder = _scope.get()
     if folder is None:
-        application = spark.sparkContext.applicationId
+        shared = shared_folder(spark)
+        application = (spark.sparkContext.applicationId, shared.path)
         if application not in _application_folders:
-            made = shared_folder(spark).new_temporary_folder(_PREFIX)
-            _application_folders.setdefault(application, made)
+            _application_folders.setdefault(application, shared.new_temporary_folder(_PREFIX))
         folder = _application_folders[application]
     return (folder / f"{label}-{uuid4().hex}").path
 
 
 def is_scratch(location: Location) -> bool:
     """Whether a location lies in the scratch folder of this or any other application."""
-    prefix = (shared_folder(location.spark).qualified() / f"{_PREFIX}-").path
-    return re.match(re.escape(prefix) + "[0-9a-f]{32}/", location.qualified().path) is not None
+    return re.search(f"/{_PREFIX}-[0-9a-f]{{32}}/", location.path) is not None
 
 
 @contextmanager

@@ -136,14 +136,21 @@ class KeyedTable(StoredTable):
     """A table in which a write replaces all rows of the keys that it names.
 
     An upsert writes only the changed rows, so it costs as much as the change, not the table.
-    Readers let the newest write of each key win, and `compact` folds the changes in.
+    Readers let the newest write of each key win, and `compact` folds the changes in. Declaring
+    the keys `unique` spares readers the search for hot ones.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str], partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        partition_by: Sequence[str] = (),
+        unique: bool = False,
     ):
         super().__init__(spark, folder, partition_by)
         self.key = list(key)
+        self.unique = unique
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with one of the distinct `matching` rows."""
@@ -155,13 +162,20 @@ class KeyedTable(StoredTable):
         ]
         rows = reduce(DataFrame.union, scans)
         hot = HotKeys(rows, *self.key)
+
+        def join(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
+            if on != self.key:
+                return lookup_join(left, right, on, how)
+            if self.unique:
+                return left.join(right, on, how)
+            return lookup_join(left, right, on, how, hot)
+
         if matching is not None:
-            on = matching.columns
-            rows = lookup_join(rows, matching, on, "semi", hot if on == self.key else None)
+            rows = join(rows, matching, matching.columns, "semi")
         if len(scans) > 1:
             changes = reduce(DataFrame.union, scans[1:])
             newest = changes.groupBy(*self.key).agg(F.max("_part").alias("_newest"))
-            rows = lookup_join(rows, newest, self.key, "left", hot)
+            rows = join(rows, newest, self.key, "left")
             rows = rows.where(F.col("_part") == F.coalesce("_newest", "_part"))
         return rows.where(F.col("_deleted").isNull()).select(*schema.names)
 

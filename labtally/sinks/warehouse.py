@@ -90,8 +90,8 @@ class Warehouse:
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, self.path(name))
 
-    def keyed(self, name: str, key: Sequence[str], partition_by: Sequence[str] = ()) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), key, partition_by)
+    def keyed(self, name: str, key: Sequence[str], **options) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), key, **options)
 
     def published(self, name: str) -> PublishedTable:
         """Open a published table, and catch its catalog entry up if a stop left that behind."""

@@ -47,8 +47,8 @@ class CorrectedStats:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.versions = warehouse.keyed("experiment_versions", ["experiment_id"])
-        self.totals = warehouse.keyed("corrected_user_totals", ["user_id"])
+        self.versions = warehouse.keyed("experiment_versions", ["experiment_id"], unique=True)
+        self.totals = warehouse.keyed("corrected_user_totals", ["user_id"], unique=True)
 
     def read(self) -> DataFrame:
         return user_figures(self.totals.read())
@@ -92,7 +92,7 @@ def stream_corrected_user_stats(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def daily_usage_table(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed("daily_compound_usage", ["day", "compound_id"])
+    return warehouse.keyed("daily_compound_usage", ["day", "compound_id"], unique=True)
 
 
 def start_daily_usage(

@@ -56,6 +56,13 @@ def test_another_warehouse_cannot_take_over_a_catalog_name(spark, warehouse, tmp
     assert rows_of(spark.table(rival.name)) == [(0,)]
 
 
+def test_a_cleared_scratch_warehouse_gives_up_its_catalog_name(spark):
+    for size in (1, 2):
+        with scratch_scope(spark):
+            Warehouse.scratch(spark).features().replace(spark.range(size))
+            assert spark.table("sandbox.features").count() == size
+
+
 def test_names_that_need_quoting_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="plain identifier"):
         Warehouse(spark, str(tmp_path), "a; b")
