@@ -22,6 +22,8 @@ from labtally.sources.tables import read_compounds, read_inputs, read_users
 from labtally.streaming import features, intake, sessions
 from labtally.streaming.runner import watch_experiments
 
+log = logging.getLogger(__name__)
+
 # Each streaming job, with the readers of the registers that it needs.
 STREAMS = {
     "features": (features.start_user_features, (read_users, read_compounds)),
@@ -34,10 +36,15 @@ STREAMS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command, and return the exit status."""
+    """Run one command, and return the exit status. A failure also prints a JSON report."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    return options.run(options) or 0
+    try:
+        return options.run(options) or 0
+    except Exception as error:
+        log.exception("The command failed")
+        print(json.dumps({"status": "error", "status_code": 500, "message": str(error)}))
+        return 1
 
 
 def _etl(options: argparse.Namespace) -> int:
@@ -102,8 +109,8 @@ def _query(options: argparse.Namespace) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     """Name and describe everything that `query` can run."""
-    for name, query in available_queries().items():
-        print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
+    queries = available_queries().items()
+    print("\n".join(f"{name:30} {query.__doc__.splitlines()[0]}" for name, query in queries))
 
 
 def _session(options: argparse.Namespace) -> SparkSession:

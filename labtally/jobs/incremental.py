@@ -30,12 +30,21 @@ from labtally.scratch import materialize, scratch_scope
 from labtally.sinks.loading import LoadReport, load_if_changed
 from labtally.sinks.stored_table import Batch, KeyedTable
 from labtally.sinks.warehouse import Warehouse
-from labtally.sources.feeds import FEEDS, FeedFolders, read_feeds, restore_feeds
+from labtally.sources.feeds import FEEDS, REJECTS_KEY, FeedFolders, read_feeds, restore_feeds
 from labtally.sources.tables import INPUT_TABLES, Inputs, read_inputs
 
 MONTHLY_CUTOFFS = ("2025-10-01", "2025-11-01", "2025-12-01")
 
 
+def _activity_table(warehouse: Warehouse, job: str, policy: PickPolicy) -> KeyedTable:
+    """Untouched users keep their stored picks, so the policy cannot change between runs."""
+    tables = {p: warehouse.keyed(f"{job}_activity_{p.value}", ["user_id"]) for p in PickPolicy}
+    for other, table in tables.items():
+        if other is not policy and table.exists():
+            raise ValueError(f"{warehouse.folder.path} holds picks of the {other.value} policy")
+    return tables[policy]
+
+
 class RunningFeatures:
     """Features from batches of experiments in which every row adds to the totals.
 
@@ -57,7 +66,7 @@ class RunningFeatures:
         self.policy, self.track_batches = policy, track_batches
         self.totals = warehouse.table("running_totals")
         self.counts = warehouse.table("running_compound_counts")
-        self.activity = warehouse.keyed("running_activity", ["user_id"])
+        self.activity = _activity_table(warehouse, "running", policy)
         self.features = warehouse.features()
 
     def apply(self, experiments: DataFrame, batch: Batch) -> None:
@@ -123,8 +132,8 @@ class MergedFeatures:
         self.policy = policy
         self.inputs = [warehouse.keyed(name, [feed.key]) for name, feed in zip(INPUT_TABLES, FEEDS)]
         self.users, self.compounds, self.experiments = self.inputs
-        self.activity = warehouse.keyed("merged_activity", ["user_id"])
-        self.rejects = warehouse.table("rejects")
+        self.activity = _activity_table(warehouse, "merged", policy)
+        self.rejects = warehouse.keyed("merge_rejects", REJECTS_KEY)
         self.features = warehouse.features()
 
     def start_from(self, inputs: Inputs) -> None:
@@ -148,7 +157,7 @@ class MergedFeatures:
             classified, _ = together(
                 self.spark,
                 lambda: map_together(self.spark, classify_records, deliveries, self.inputs),
-                lambda: self.rejects.replace(all_rejects(deliveries)),
+                lambda: self.rejects.upsert(all_rejects(deliveries)),
             )
             changes = Inputs(*map(changed_records, classified))
             # The activity goes first: once the experiments are merged, a rerun could no longer

@@ -12,6 +12,7 @@ from labtally.sources.feeds import (
     COMPOUND_FEED,
     DELIVERY_ORDER,
     EXPERIMENT_FEED,
+    REJECTS_KEY,
     USER_FEED,
     Delivery,
     Feed,
@@ -85,7 +86,7 @@ def changed_records(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("action") != "unchanged").drop("action")
 
 
-def merge_files(folder: str, feed: Feed, table: KeyedTable, rejects: StoredTable) -> DataFrame:
+def merge_files(folder: str, feed: Feed, table: KeyedTable, rejects: KeyedTable) -> DataFrame:
     """Merge a folder's files into `table` by id, and return each delivered id's `action`.
 
     Only new and changed records are written, and nothing is deleted.
@@ -94,7 +95,7 @@ def merge_files(folder: str, feed: Feed, table: KeyedTable, rejects: StoredTable
     classified, _ = together(
         table.spark,
         lambda: classify_records(delivery, table),
-        lambda: rejects.replace(delivery.rejects),
+        lambda: rejects.upsert(delivery.rejects),
     )
     table.upsert(changed_records(classified))
     return classified.select(feed.key, "action")
@@ -117,6 +118,6 @@ def upsert_experiments(
     table = warehouse.keyed("current_experiments", [feed.key], unique=True)
     if not table.exists():
         table.replace(latest_experiments(spark, data_dir).select(*feed.columns))
-    rejects = warehouse.table("current_experiments_rejects")
+    rejects = warehouse.keyed("current_experiments_rejects", REJECTS_KEY)
     actions = merge_files(restore_feed(spark, data_dir, feed), feed, table, rejects)
     return table.read().join(actions, feed.key, "left").fillna({"action": "kept"})

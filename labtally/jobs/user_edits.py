@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from labtally.operators.joins import lookup_join
 from labtally.scratch import materialize, scratch_scope
-from labtally.sinks.stored_table import KeyedTable, StoredTable
+from labtally.sinks.stored_table import KeyedTable
 from labtally.sinks.warehouse import Warehouse
 from labtally.sources.tables import read_table, read_users
 
@@ -54,14 +54,14 @@ def net_effects(edits: DataFrame) -> DataFrame:
     )
 
 
-def merge_edits(edits: DataFrame, users: KeyedTable, rejects: StoredTable) -> None:
+def merge_edits(edits: DataFrame, users: KeyedTable, rejects: KeyedTable) -> None:
     """Apply a request log to `users`, writing only the users that it names.
 
     PUT replaces all rows of an id or creates it, PATCH writes its non-null values into every
     existing row, and DELETE removes them all.
     """
     with scratch_scope(users.spark):
-        rejects.replace(rejected_requests(edits))
+        rejects.upsert(rejected_requests(edits))
         effects = materialize(net_effects(edits))
         puts, patches, deletes = (effects.where(F.col("verb") == verb) for verb in VERBS)
         patches = patches.select("user_id", F.struct(*FIELDS).alias("patch"))
@@ -79,5 +79,6 @@ def apply_user_edits(
     users = warehouse.keyed("lab_users", ["user_id"])
     if not users.exists():
         users.replace(read_users(spark, data_dir))
-    merge_edits(read_table(spark, data_dir, "user_edits"), users, warehouse.table("rejected_edits"))
+    rejects = warehouse.keyed("rejected_edits", ["edit_id"], unique=True)
+    merge_edits(read_table(spark, data_dir, "user_edits"), users, rejects)
     return users.read()

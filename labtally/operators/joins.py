@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_SHARE = 0.001
-MAX_SALTS = 1000
+# Salts are hashed onto partitions, so it takes several per partition to load those evenly.
+SALTS_PER_PARTITION = 8
+MAX_SALTS = 4000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -77,12 +79,13 @@ def lookup_join(
     if not hot_hashes:
         return rows.join(lookup, keys, how)
 
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = min(partitions * SALTS_PER_PARTITION, MAX_SALTS)
     salt_count = F.when(F.xxhash64(*keys).isin(hot_hashes), salts).otherwise(1)
-    # The partition number spreads exact copies. Unlike a random number or a row's position, it
-    # gives the same salt again when a lost task is repeated.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salt_count)
-    copies = F.explode(F.sequence(F.lit(0).cast("bigint"), salt_count - 1))
+    # The partition number spreads even exact copies. Unlike a random number or a row's position,
+    # it gives the same salt again when a lost task is repeated.
+    salt = F.spark_partition_id() % salt_count
+    copies = F.explode(F.sequence(F.lit(0), salt_count - 1))
     salted = rows.withColumn("_salt", salt)
     return salted.join(lookup.withColumn("_salt", copies), [*keys, "_salt"], how).drop("_salt")
 

@@ -26,6 +26,9 @@ NULL_TOKENS = ("", "NA", "N/A", "NaN", "NULL", "null")
 
 DELIVERY_ORDER = ("delivered_at", "file_name", "line_no")
 
+# Rejects stored under this key add up over deliveries, yet a repeated delivery adds none.
+REJECTS_KEY = ("feed", "file_name")
+
 MISSING_HEADER = "missing_header"
 WRONG_HEADER = "wrong_header"
 EXTRA_FIELDS = "extra_fields"

@@ -74,11 +74,12 @@ def number_lines(scanned: DataFrame, folder: str) -> FileLines:
         )
         .withColumns(_file_identity(Location(scanned.sparkSession, folder)))
         .withColumn("shift", lines_before - F.col("first") + 1)
-        .select("path", "block", "file_name", "delivered_at", "shift", header.alias("header"))
+        .withColumn("header", header)
+        .select("path", "block", "file_name", "delivered_at", "first", "shift", "header")
     )
     line_no = (F.col("sequence") + F.col("shift")).alias("line_no")
     return FileLines(
-        files=blocks.select("file_name", "header").distinct(),
+        files=blocks.where(F.col("first") + F.col("shift") == 1).select("file_name", "header"),
         lines=lookup_join(raw, blocks, ["path", "block"]).select(
             "file_name", "header", "delivered_at", line_no, "line"
         ),
@@ -92,7 +93,8 @@ def read_files(spark: SparkSession, folder: str) -> FileLines:
     # A file of zero bytes has no lines, so only the listing that Spark has made shows it.
     listing = spark.createDataFrame(pa.table({"path": pa.array(scanned.inputFiles(), pa.string())}))
     file_name = _file_identity(Location(spark, folder))["file_name"].alias("file_name")
-    return FileLines(listing.select(file_name).distinct().join(files, "file_name", "left"), lines)
+    empty_files = listing.select(file_name).join(files, "file_name", "anti")
+    return FileLines(files.unionByName(empty_files, allowMissingColumns=True), lines)
 
 
 def archived_files(archive: DataFrame) -> FileLines:

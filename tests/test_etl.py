@@ -94,6 +94,7 @@ def test_the_command_line_runs_and_exports(clean, dirty, warehouse, tmp_path, ca
 
     assert strict_run(clean) == (0, "success")
     assert strict_run(dirty) == (1, "error")
+    assert strict_run(clean._replace(users=str(tmp_path / "absent"))) == (1, "error")
     assert main(["export", f"--output={tmp_path / 'json'}", *place]) == 0
 
     texts = "".join(file.read_text() for file in (tmp_path / "json").glob("*.json")).splitlines()

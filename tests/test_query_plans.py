@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from labtally.jobs.backfill import backfill, history_table
 from labtally.jobs.incremental import MONTHLY_CUTOFFS, split_by_arrival
 from labtally.operators.features import PickPolicy, activity_of, derive_features
+from labtally.operators.joins import lookup_join
 from labtally.plans.picks import top_compounds_per_user
 from labtally.sources.feeds import EXPERIMENT_FEED, parse_feed
 from labtally.sources.files import archived_files
@@ -47,6 +48,14 @@ def test_registers_are_broadcast_only_while_small(spark, spark_as_if_large, smal
     assert not re.search("FullOuter|Cartesian|NestedLoop|Python|SinglePartition", small + large)
 
 
+def test_a_salted_join_still_prunes_columns(spark_as_if_large, small_data, plan_of):
+    users, _, experiments = read_inputs(spark_as_if_large, small_data)
+    plan = plan_of(lookup_join(experiments, users, "user_id").select("name"))
+    assert "_salt" in plan
+    read = set(re.findall(r"ReadSchema: struct<(.*)>", plan))
+    assert read == {"user_id:string", "user_id:string,name:string"}
+
+
 def test_a_line_is_split_once(spark, small_data, plan_of):
     delivered = archived_files(read_table(spark, small_data, EXPERIMENT_FEED.name))
     tree = plan_of(parse_feed(delivered, EXPERIMENT_FEED, require_id=True).rejects)

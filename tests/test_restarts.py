@@ -9,9 +9,9 @@ from labtally.jobs.backfill import backfill, history_table
 from labtally.jobs.incremental import MergedFeatures, RunningFeatures
 from labtally.jobs.ingest import land_files, merge_files
 from labtally.jobs.user_edits import merge_edits
-from labtally.operators.features import derive_features
+from labtally.operators.features import PickPolicy, derive_features
 from labtally.sinks.stored_table import Batch
-from labtally.sources.feeds import EXPERIMENT_FEED
+from labtally.sources.feeds import EXPERIMENT_FEED, REJECTS_KEY
 from labtally.sources.tables import Inputs
 from tests.comparison import assert_same_table, rows_of
 from tests.faults import stopped_before_commit
@@ -37,7 +37,7 @@ def test_a_batch_counts_once_wherever_it_is_stopped(spark, inputs, warehouse):
     later = frame(spark, "user_experiments", [experiment("1", "2", 30), experiment("3", "3")])
     apply(inputs.experiments, 0)
     before = rows_of(warehouse.features().read())
-    for table in ("running_totals", "running_activity", "features"):
+    for table in ("running_totals", "running_activity_compatible", "features"):
         with stopped_before_commit(table):
             apply(later, 1)
         assert rows_of(warehouse.features().read()) == before
@@ -73,10 +73,21 @@ def test_a_first_delivery_needs_no_starting_tables(warehouse, tmp_path):
     assert rows_of(warehouse.features().read().select(*PICKED)) == [(1, 1, 2)]
 
 
+def test_later_deliveries_keep_earlier_rejects_and_the_pick_policy(warehouse, tmp_path):
+    too_long = [(1, 2, 3, 4, 5)]
+    merged = MergedFeatures(warehouse)
+    merged.apply(write_feeds(tmp_path / "first", users=too_long, compounds=too_long))
+    merged.apply(write_feeds(tmp_path / "second", compounds=too_long, experiments=too_long))
+    feeds = [row.feed for row in merged.rejects.read().collect()]
+    assert sorted(feeds) == ["compound_lines", "experiment_lines", "user_lines"]
+    with pytest.raises(ValueError, match="compatible policy"):
+        MergedFeatures(warehouse, PickPolicy.MOST_FREQUENT)
+
+
 def test_landing_or_merging_the_same_files_again_adds_nothing(inputs, warehouse, tmp_path):
     records = [("a", 1, "1;2", 10), ("b", 2, 3, None), ("c", 2, 3, 1)]
     folder = write_feeds(tmp_path / "in", experiments=records).experiments
-    landed, rejects = warehouse.table("landed"), warehouse.table("rejects")
+    landed, rejects = warehouse.table("landed"), warehouse.keyed("rejects", REJECTS_KEY)
     merged = warehouse.keyed("merged", ["experiment_id"])
     merged.replace(inputs.experiments.select(*EXPERIMENT_FEED.columns))
 
@@ -101,7 +112,7 @@ def test_edits_equal_a_replay_of_the_requests_one_by_one(spark, warehouse):
         expected = [row for row in expected if row[0] != user_id]
         expected += [(user_id, *row) for row in outcome]
 
-    users, rejects = warehouse.keyed("users", ["user_id"]), warehouse.table("rejects")
+    users, rejects = warehouse.keyed("users", ["user_id"]), warehouse.keyed("rejects", ["edit_id"])
     users.replace(frame(spark, "lab_users", tables["lab_users"]))
     for _ in range(2):
         merge_edits(frame(spark, "user_edits", tables["user_edits"]), users, rejects)
