@@ -17,6 +17,7 @@ from labtally.sinks.database import OPTION_PREFIX, DatabaseTable, configured_dat
 from labtally.sinks.json_records import export_json
 from labtally.sinks.loading import Target
 from labtally.sinks.warehouse import DEFAULT_SCHEMA, Warehouse
+from labtally.sources.delimited import read_delimited
 from labtally.sources.feeds import FeedFolders
 from labtally.sources.tables import read_compounds, read_inputs, read_users
 from labtally.streaming import features, intake, sessions
@@ -107,6 +108,13 @@ def _query(options: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _peek(options: argparse.Namespace) -> None:
+    """Show the columns, inferred types and first cleaned rows of any delivered file."""
+    rows = read_delimited(_session(options), options.file)
+    rows.printSchema()
+    rows.show(truncate=40)
+
+
 def _list(_: argparse.Namespace) -> None:
     """Name and describe everything that `query` can run."""
     queries = available_queries().items()
@@ -154,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
 
     storing = [command(run) for run in (_etl, _merge, _export, _watch, _stream, _query)]
     etl, merge, export, watch, stream, query = storing
+    command(_peek).add_argument("file")
     command(_list)
     for each in storing:
         each.add_argument("--warehouse", required=each is not query, help="folder of stored tables")

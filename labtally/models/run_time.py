@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from labtally.functions.formulas import atom_count, is_formula
 from labtally.functions.lists import list_digest
+from labtally.functions.run_times import positive_run_time
 from labtally.functions.times import received_before
 from labtally.operators.joins import HotKeys, lookup_join
 from labtally.operators.usage import compound_uses, distinct_baskets, members_of
@@ -160,3 +161,14 @@ def predict_run_time(spark: SparkSession, data_dir: str, as_of: str = "2025-07-0
     known = received_before(as_of)
     model = fit_run_time_model(experiments.where(known), read_compounds(spark, data_dir))
     return model.predict(experiments.where(~known).select(*EXPERIMENT_FEED.columns))
+
+
+def estimate_unmeasured(experiments: DataFrame, compounds: DataFrame) -> DataFrame:
+    """The rows whose run time is null, zero or negative, with a prediction from all the others."""
+    unmeasured = experiments.where(positive_run_time().isNull()).select(*EXPERIMENT_FEED.columns)
+    return fit_run_time_model(experiments, compounds).predict(unmeasured)
+
+
+def fill_missing_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A likely run time for each experiment without a usable one, which usage totals leave out."""
+    return estimate_unmeasured(read_experiments(spark, data_dir), read_compounds(spark, data_dir))

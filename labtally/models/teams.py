@@ -13,6 +13,7 @@ from labtally.sources.tables import read_experiments
 
 # Suggestions stop improving after this many passes, well before the last users have settled.
 RECOMMENDER_PASSES = 3
+POSITIONS_PER_ROW = 10_000
 
 
 def _communities(uses: DataFrame, **options) -> Communities:
@@ -77,10 +78,8 @@ def suggest_compounds(history: DataFrame, count: int = 5) -> DataFrame:
         "circle", "position", "compound_id", score
     )
 
-    positions = F.sequence(F.lit(1).cast("bigint"), F.col("tried") + count)
-    needed = circles.select("user_id", "circle", F.explode(positions).alias("position"))
     untried = (
-        lookup_join(needed, rankings, ["circle", "position"])
+        lookup_join(_needed_positions(circles, count), rankings, ["circle", "position"])
         .groupBy("user_id", "compound_id")
         .agg(F.max("score").alias("score"))
         .join(uses, ["user_id", "compound_id"], "anti")
@@ -89,6 +88,17 @@ def suggest_compounds(history: DataFrame, count: int = 5) -> DataFrame:
     return best.select("user_id", "rank", "compound_id", "score")
 
 
+def _needed_positions(circles: DataFrame, count: int) -> DataFrame:
+    """Positions 1 to `tried` + `count` per user and circle, dealt out to tasks in stretches."""
+    last, start = F.col("tried") + count, F.col("start")
+    stretch = F.sequence(start, F.least(start + POSITIONS_PER_ROW - 1, last))
+    return (
+        circles.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(POSITIONS_PER_ROW))))
+        .repartition("user_id", "start")
+        .select("user_id", "circle", F.explode(stretch).alias("position"))
+    )
+
+
 def recommend_compounds(spark: SparkSession, data_dir: str, as_of: str = "2025-07-01") -> DataFrame:
     """Five compounds for each user to try, learned from the rows received before `as_of`."""
     return suggest_compounds(read_experiments(spark, data_dir).where(received_before(as_of)))

@@ -43,10 +43,14 @@ class Inputs(NamedTuple):
 INPUT_TABLES = ("lab_users", "compounds", "user_experiments")
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, or with the files' own if it has none here."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from labtally.operators.versions import EXPERIMENT_VERSION_ORDER, current_experi
 from labtally.scratch import materialize
 from labtally.sinks.stored_table import Batch, KeyedTable
 from labtally.sinks.warehouse import FEATURES, Warehouse
-from labtally.sources.tables import read_compounds, read_experiments, read_users
+from labtally.sources.tables import read_compounds, read_users
 from labtally.streaming.runner import replay, start_batches
 
 
@@ -33,7 +33,7 @@ def start_user_features(
 def stream_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the experiments while keeping the feature table current, and return that table."""
     warehouse = Warehouse.scratch(spark)
-    experiments = replay(read_experiments(spark, data_dir))
+    experiments = replay(spark, data_dir)
     registers = read_users(spark, data_dir), read_compounds(spark, data_dir)
     start_user_features(experiments, *registers, warehouse).awaitTermination()
     return warehouse.features().read()
@@ -86,7 +86,7 @@ def start_corrected_stats(
 def stream_corrected_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the experiments into per-user figures where a correction replaces its original."""
     warehouse = Warehouse.scratch(spark)
-    experiments = replay(read_experiments(spark, data_dir))
+    experiments = replay(spark, data_dir)
     start_corrected_stats(experiments, warehouse).awaitTermination()
     return CorrectedStats(warehouse).read()
 
@@ -122,6 +122,6 @@ def start_daily_usage(
 def stream_daily_compound_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the experiments into a table of daily use and mean run time per compound."""
     warehouse = Warehouse.scratch(spark)
-    experiments = replay(read_experiments(spark, data_dir))
+    experiments = replay(spark, data_dir)
     start_daily_usage(experiments, read_compounds(spark, data_dir), warehouse).awaitTermination()
     return daily_usage_table(warehouse).read()

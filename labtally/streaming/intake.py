@@ -16,7 +16,7 @@ from labtally.sinks.stored_table import Batch
 from labtally.sinks.warehouse import Warehouse
 from labtally.sources.feeds import EXPERIMENT_FEED, parse_feed
 from labtally.sources.files import number_lines, restore_files, scan_lines
-from labtally.sources.tables import read_compounds, read_experiments, read_table, read_users
+from labtally.sources.tables import read_compounds, read_table, read_users
 from labtally.streaming.runner import REPLAY_BATCHES, file_watcher, replay, start_batches
 
 INGESTED = "ingested_experiments"
@@ -95,7 +95,7 @@ def start_deduplication(
 def stream_dedup_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the experiments and drop re-sent rows, so that each version is stored once."""
     warehouse = Warehouse.scratch(spark)
-    experiments = replay(read_experiments(spark, data_dir))
+    experiments = replay(spark, data_dir)
     start_deduplication(experiments, warehouse).awaitTermination()
     return warehouse.table(DISTINCT).read()
 
@@ -146,6 +146,6 @@ def stream_validate_experiments(spark: SparkSession, data_dir: str) -> DataFrame
     """Replay the experiments through the register checks; return all rows with their verdicts."""
     warehouse = Warehouse.scratch(spark)
     registers = read_users(spark, data_dir), read_compounds(spark, data_dir)
-    experiments = replay(read_experiments(spark, data_dir))
+    experiments = replay(spark, data_dir)
     start_validation(experiments, *registers, warehouse).awaitTermination()
     return warehouse.table(ACCEPTED).read().union(warehouse.table(QUARANTINE).read())

@@ -11,7 +11,7 @@ from labtally.scratch import materialize, scratch_path, scratch_scope
 from labtally.session import runs_locally
 from labtally.sinks.stored_table import Batch
 from labtally.sinks.warehouse import Warehouse
-from labtally.sources.tables import SCHEMAS
+from labtally.sources.tables import SCHEMAS, read_experiments, table_path
 
 REPLAY_BATCHES = 3
 
@@ -83,10 +83,15 @@ def watch_experiments(
     return file_watcher(spark, files_per_batch).schema(SCHEMAS["user_experiments"]).parquet(folder)
 
 
-def replay(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stream that delivers all of a table's rows, in about `batches` micro-batches."""
-    spark = rows.sparkSession
-    folder = scratch_path(spark, "replay")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return file_watcher(spark, math.ceil(files / batches)).schema(rows.schema).parquet(folder)
+def replay(spark: SparkSession, tables: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """All experiments in a folder of tables, as a stream of about `batches` micro-batches.
+
+    The table is streamed in place, unless it has too few files and must be cut up first.
+    """
+    rows, folder = read_experiments(spark, tables), table_path(tables, "user_experiments")
+    files = len(rows.inputFiles())
+    if files < max(batches, 2):
+        folder = scratch_path(spark, "replay")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    return watch_experiments(spark, folder, math.ceil(files / batches))

@@ -13,7 +13,6 @@ from labtally.operators.usage import dated
 from labtally.scratch import materialize
 from labtally.sinks.stored_table import Batch
 from labtally.sinks.warehouse import Warehouse
-from labtally.sources.tables import read_experiments
 from labtally.streaming.runner import replay, start_batches
 
 GAP_SECONDS = 30 * 60
@@ -95,6 +94,6 @@ def start_sessions(
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the experiments into working sessions, which a pause of over 30 minutes ends."""
     warehouse = Warehouse.scratch(spark)
-    experiments = replay(read_experiments(spark, data_dir))
+    experiments = replay(spark, data_dir)
     start_sessions(experiments, warehouse).awaitTermination()
     return Sessions(warehouse).read()

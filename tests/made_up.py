@@ -24,6 +24,7 @@ ARROW_TYPES = {
 
 ODD_IDS = [None, "", "007", " 7", "+7", "-3", "x", "1.0", "7\t", "9" * 19, "￮", "😀"]
 ODD_DATES = [None, "", "2023-02-30", "2023-1-5", "01/02/2023", " 2023-01-05", "0000-01-01"]
+ODD_DATES += ["0001-01-01", "1582-10-10", "9999-12-31"]
 ODD_TEXTS = [None, "", 'say "hi" \\ ', "Zoë 😀", "n" * 3000]
 ODD_EMAILS = [None, "", "nobody", "a@b@c", "a@", "a@ ALL ", "É@lab.example", "é@lab.example"]
 FORMULAS = ["CH3OH", "CH4O", "OCH4", "C2H6O", "HOC2H5", "CCl4", "Cl4C", "CO", "Co", "NaCl"]

@@ -112,3 +112,8 @@ def test_the_command_line_lists_and_runs_queries(spark, small_data, tmp_path, ca
     output = str(tmp_path / "profile")
     assert main(["query", "profile_input_columns", "--data", small_data, "--output", output]) == 0
     assert spark.read.parquet(output).count() == 11
+
+
+def test_the_command_line_shows_a_file(spark, clean, capsys):
+    assert main(["peek", clean.experiments]) == 0
+    assert "experiment_run_time: long" in capsys.readouterr().out

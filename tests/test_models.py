@@ -11,7 +11,7 @@ import pytest
 from labtally.functions.times import received_before
 from labtally.models.embeddings import learn_embeddings, related_compounds
 from labtally.models.lapse import lapse_probabilities, predict_user_lapse
-from labtally.models.run_time import fit_run_time_model, predict_run_time
+from labtally.models.run_time import estimate_unmeasured, fit_run_time_model, predict_run_time
 from labtally.models.segments import MEASURES, assign_segments, segment_users
 from labtally.models.teams import find_teams, recommend_compounds, suggest_compounds
 from labtally.sources.tables import read_experiments, read_users
@@ -78,6 +78,17 @@ def test_run_time_predictions_are_finite_and_positive_on_odd_rows(spark, history
     assert all(0 < row.predicted_run_time < math.inf for row in predicted)
 
 
+def test_withheld_run_times_are_recovered(spark):
+    true = {(str(u), str(c)): 10 * u * c for u in range(1, 6) for c in range(1, 6)}
+    withheld = {("1", "5"): None, ("2", "2"): 0, ("5", "4"): -1}
+    runs = [experiment(*pair, withheld.get(pair, time)) for pair, time in true.items()] * 20
+    filled = estimate_unmeasured(
+        frame(spark, "user_experiments", runs), frame(spark, "compounds", [])
+    ).collect()
+    assert Counter(row[1:3] for row in filled) == dict.fromkeys(withheld, 20)
+    assert all(row[4] == pytest.approx(true[row[1:3]], rel=0.05) for row in filled)
+
+
 def test_suggestions_beat_the_most_popular_compounds(spark, medium_data, rows):
     tried = compounds_by_user(row for row in rows if row.received_at < JULY)
     later = compounds_by_user(row for row in rows if row.received_at >= JULY)
