@@ -53,12 +53,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is an error."""
         draft = Location(self.spark, f"{self.path}.{uuid4().hex}.draft")._hadoop_path
         store = self._store
         stream = store.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not store.rename(draft, self._hadoop_path):

@@ -27,9 +27,13 @@ def reads_little(rows: DataFrame) -> bool:
 
     This also recognises a small result of earlier joins, which Spark estimates far too high.
     """
+    return input_bytes(rows) <= _broadcast_limit(rows)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of all tables behind `rows`; huge where Spark cannot tell."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (_estimated_bytes(tables.apply(index)) for index in range(tables.size()))
-    return sum(sizes) <= _broadcast_limit(rows)
+    return sum(_estimated_bytes(tables.apply(index)) for index in range(tables.size()))
 
 
 def _broadcast_limit(rows: DataFrame) -> int:

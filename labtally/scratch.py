@@ -2,10 +2,12 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -15,6 +17,7 @@ from labtally.session import runs_locally
 _PREFIX = "labtally"
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -68,10 +71,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     Like a reliable checkpoint, this cuts the lineage and survives lost executors. It also lets
     later reads skip columns, and tells Spark the true size when it decides what to broadcast.
     """
+    return _store(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_folders[table] = TemporaryFolder(spark, path)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that `materialize` returned and that nothing will read again."""
+    for table in tables:
+        _table_folders.pop(table).remove()
+
+
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of DataFrames materialize its result and free all its other scratch data."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        path = scratch_path(rows.sparkSession, "rows")
+        with scratch_scope(rows.sparkSession):
+            return _store(operator(rows, *arguments, **options), path)
+
+    return run
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
