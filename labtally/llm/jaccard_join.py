@@ -148,16 +148,15 @@ def _verified_links(sets: DataFrame, similarity: Similarity, block_shingles: int
             "set_id long, size long, own_band boolean, signature long, subset array<long>",
         )
     )
-    reach = _lists_in_reach(postings)
-    probes = materialize(_allocate(postings, reach, similarity))
-    probed = probes.select("list", "leader").distinct()
-    listed = postings.select("set_id", "size", F.col("signature").alias("list")).join(probed, "list")
+    probes = _probes(postings, similarity)
+    probed = probes.select("list", "home").distinct()
+    listed = postings.withColumnRenamed("signature", "list").join(probed, "list")
     roles = materialize(
         probes.withColumn("probing", F.lit(True))
-        .unionByName(listed.withColumn("probing", F.lit(False)))
+        .union(listed.select(*probes.columns, F.lit(False)))
         .groupBy("set_id", "size", "probing")
-        .agg(F.collect_set(F.struct("list", "leader")).alias("entries"))
-        .withColumns({"lists": F.col("entries.list"), "leaders": F.col("entries.leader")})
+        .agg(F.collect_set(F.struct("list", "home")).alias("entries"))
+        .withColumns({"lists": F.col("entries.list"), "homes": F.col("entries.home")})
         .drop("entries")
     )
     contents = roles.drop("size").join(sets.select("set_id", "copies", "shingles"), "set_id")
@@ -170,7 +169,7 @@ def _verified_links(sets: DataFrame, similarity: Similarity, block_shingles: int
         .join(contents, ["set_id", "probing"])
         .select("*", F.inline("cells"))
         .drop("cells")
-        .groupBy("leader", "probing_block", "listed_block")
+        .groupBy("home", "probing_block", "listed_block")
         .applyInArrow(verify, "set_id long, root long, links long")
     )
 
@@ -207,10 +206,43 @@ def _lists_in_reach(postings: DataFrame) -> DataFrame:
     )
 
 
-def _allocate(postings: DataFrame, reach: DataFrame, similarity: Similarity) -> DataFrame:
-    """Spend each set's points at the least cost: `set_id`, `size`, and each `list` it probes."""
-    prices = materialize(reach.groupBy("signature").pivot("point", [1, 2]).sum("cost"))
-    first, second = F.zeroifnull("1"), F.zeroifnull("2")
+@keeps_only_result
+def _probes(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """`set_id` and `size` with each `list` that the set probes, and that list's `home`.
+
+    Near copies meet in a great many lists. So that they travel once for all of them, lists are
+    handled by homes: a list goes to the set that leads most of its own leader's shared lists.
+    """
+    reach = _lists_in_reach(postings)
+    is_first = F.col("point") == 1
+    prices = materialize(
+        reach.groupBy("signature").agg(
+            F.sum(F.when(is_first, F.col("cost"))).alias("first_price"),
+            F.sum(F.when(~is_first, F.col("cost"))).alias("second_price"),
+            F.min(F.when(is_first, F.col("leader"))).alias("leader"),
+        )
+    )
+    own = postings.where("own_band").select("set_id", "size", "signature")
+    priced = materialize(own.join(prices, "signature", "left"))
+    homes = materialize(
+        priced.dropna(subset="leader")
+        .groupBy("set_id", "leader")
+        .count()
+        .groupBy("set_id")
+        .agg(F.min_by("leader", F.struct(-F.col("count"), "leader")))
+        .toDF("leader", "home")
+    )
+    return (
+        _allocate(priced, similarity)
+        .join(reach, ["signature", "point"])
+        .join(homes, "leader", "left")
+        .select("set_id", "size", "list", F.coalesce("home", "leader").alias("home"))
+    )
+
+
+def _allocate(priced: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set's cheapest points, without those that hit no other set."""
+    first, second = F.zeroifnull("first_price"), F.zeroifnull("second_price")
     # A second point needs the first. Where it is the cheaper one, the two are ranked as a pair.
     mean = (first + second) / 2
     offers = ((1, first, F.least(first, mean)), (2, second, F.greatest(second, mean)))
@@ -220,33 +252,27 @@ def _allocate(postings: DataFrame, reach: DataFrame, similarity: Similarity) ->
     ]
     by_price = Window.partitionBy("set_id").orderBy("rank", "signature", "point")
     return (
-        postings.where("own_band")
-        .select("set_id", "size", "signature")
-        .join(prices, "signature", "left")
-        .repartition("set_id")
+        priced.repartition("set_id")
         .select("set_id", "size", "signature", F.inline(F.array(*points)))
         .withColumn("place", F.row_number().over(by_price))
         .where((F.col("place") <= _points_needed(F.col("size"), similarity)) & (F.col("price") > 0))
-        .join(reach, ["signature", "point"])
-        .select("set_id", "size", "list", "leader")
     )
 
 
 def _cells(roles: DataFrame, block_shingles: int) -> DataFrame:
-    """The `cells` to which each set goes, per role and `leader`.
+    """The `cells` to which each set goes, per role and `home`.
 
-    Near copies share many lists, so lists with the same leader are handled together and a set
-    travels once for all of them. Both roles are cut into blocks, and a cell pairs two blocks.
+    A home's probing and listed sets are each cut into blocks, and a cell pairs two blocks.
     """
     attendance = roles.select(
-        "set_id", "size", "probing", F.explode(F.array_distinct("leaders")).alias("leader")
+        "set_id", "size", "probing", F.explode(F.array_distinct("homes")).alias("home")
     )
     probing = F.col("probing")
 
     def blocks(role: Column) -> Column:
         return F.ceil(F.sum(F.when(role, F.col("size") + SET_OVERHEAD)) / block_shingles)
 
-    counts = attendance.groupBy("leader").agg(
+    counts = attendance.groupBy("home").agg(
         blocks(probing).alias("probing_blocks"), blocks(~probing).alias("listed_blocks")
     )
 
@@ -259,7 +285,7 @@ def _cells(roles: DataFrame, block_shingles: int) -> DataFrame:
 
     sides = ("probing_block", "listed_block")
     own_cells = F.when(probing, cells(*sides)).otherwise(cells(*reversed(sides)))
-    return lookup_join(attendance, counts, "leader").select(
+    return lookup_join(attendance, counts, "home").select(
         *attendance.columns, own_cells.alias("cells")
     )
 

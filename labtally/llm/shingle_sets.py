@@ -158,19 +158,19 @@ def verify_cell(similarity: Similarity, cell: pa.Table) -> pa.Table:
     """Compare a block of probing sets with those of a block of listed sets that they hit.
 
     A pair is compared once in the whole join: when the smaller set probes, and under the smallest
-    leader of the lists that bring the two together. Pairs don't leave the task. Each linked set
+    home of the lists that bring the two together. Pairs don't leave the task. Each linked set
     gets one row: `set_id`, the `root` of its group in this cell, and its linked documents.
     """
     ids, sizes, copies = (cell[name].to_numpy() for name in ("set_id", "size", "copies"))
-    probing, leader = cell["probing"].to_numpy(), cell["leader"][0].as_py()
+    probing, home = cell["probing"].to_numpy(), cell["home"][0].as_py()
     lists, shingles = _CodedRows(cell["lists"]), _CodedRows(cell["shingles"])
     roots, links = ids.copy(), np.zeros(len(ids), np.int64)
     for row in np.flatnonzero(probing):
-        size, leaders = sizes[row], cell["leaders"][row].values.to_numpy()
+        size, homes = sizes[row], cell["homes"][row].values.to_numpy()
         larger = (sizes > size) | (sizes == size) & (ids > ids[row])
         others = np.flatnonzero(~probing & larger & (sizes * similarity.percent <= 100 * size))
-        others = others[lists.overlaps(lists.row(row)[leaders < leader], others) == 0]
-        others = others[lists.overlaps(lists.row(row)[leaders == leader], others) > 0]
+        others = others[lists.overlaps(lists.row(row)[homes < home], others) == 0]
+        others = others[lists.overlaps(lists.row(row)[homes == home], others) > 0]
         common = shingles.overlaps(shingles.row(row), others)
         linked = others[100 * common >= similarity.percent * (size + sizes[others] - common)]
         if len(linked):
