@@ -10,8 +10,9 @@ deletion away on a segment with two. The join spends the points where the index
 3. Each set allocates its points by cost, and probes the lists that they stand for.
 4. Sets meet in cells of bounded size and are compared exactly there. No table holds their pairs.
 
-Exact copies cost linear work, however many there are. The links among n different near copies
-number up to n^2, and so does the work of counting them; it is spread over as many cells as needed.
+Exact copies cost linear work, however many there are. So do near copies that all lie close to one
+centre, because the triangle inequality proves their links. The pairs of a large and loose group
+have to be compared; that work is spread over as many cells as it needs.
 """
 
 from functools import partial
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from labtally.llm.batches import ship_library
 from labtally.llm.frames import annotate, document_key, or_empty, unused_name
 from labtally.llm.shingle_sets import (
+    NO_CORE,
     Similarity,
     set_segments,
     text_sets,
@@ -32,12 +34,14 @@ from labtally.llm.shingle_sets import (
 from labtally.operators.components import connected_components
 from labtally.operators.joins import lookup_join
 from labtally.operators.ordering import top_per_group
-from labtally.scratch import keeps_only_result, materialize
+from labtally.scratch import keeps_only_result, materialize, release
 from labtally.session import setting
 
 # A block holds about this many shingles. Each set adds an overhead, which bounds their number too.
 BLOCK_SHINGLES = 250_000
 SET_OVERHEAD = 200
+# With fewer sets than this, comparing them is cheaper than finding their centre.
+MIN_CORE_SETS = 50
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -141,24 +145,27 @@ def _distinct_sets(suspects: DataFrame, members: DataFrame) -> DataFrame:
 
 @keeps_only_result
 def _verified_links(sets: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
-    """The rows of `verify_cell` for all cells."""
+    """Rows of `set_id`, a `root` that it is connected to, and a part of its number of `links`."""
     postings = materialize(
         sets.select("set_id", "shingles").mapInArrow(
             partial(set_segments, similarity),
             "set_id long, size long, own_band boolean, signature long, subset array<long>",
         )
     )
-    probes = _probes(postings, similarity)
-    probed = probes.select("list", "home").distinct()
-    listed = postings.withColumnRenamed("signature", "list").join(probed, "list")
-    roles = materialize(
-        probes.withColumn("probing", F.lit(True))
-        .union(listed.select(*probes.columns, F.lit(False)))
-        .groupBy("set_id", "size", "probing")
-        .agg(F.collect_set(F.struct("list", "home")).alias("entries"))
-        .withColumns({"lists": F.col("entries.list"), "homes": F.col("entries.home")})
-        .drop("entries")
+    reach = _lists_in_reach(postings)
+    priced = _priced_segments(postings, reach)
+    homes = materialize(_homes(priced))
+    probes = materialize(
+        _allocate(priced, similarity)
+        .join(reach, ["signature", "point"])
+        .join(homes.toDF("leader", "home"), "leader", "left")
+        .select("set_id", "size", "list", F.coalesce("home", "leader").alias("home"))
     )
+    roles = materialize(_roles(probes, postings))
+    release(postings, reach, priced, probes)
+
+    cores = _cores(sets, homes, similarity)
+    roles = roles.join(cores.select("set_id", "core"), "set_id", "left").fillna({"core": NO_CORE})
     contents = roles.drop("size").join(sets.select("set_id", "copies", "shingles"), "set_id")
 
     def verify(cell: pa.Table) -> pa.Table:
@@ -171,6 +178,7 @@ def _verified_links(sets: DataFrame, similarity: Similarity, block_shingles: int
         .drop("cells")
         .groupBy("home", "probing_block", "listed_block")
         .applyInArrow(verify, "set_id long, root long, links long")
+        .unionByName(cores.drop("core"))
     )
 
 
@@ -207,13 +215,8 @@ def _lists_in_reach(postings: DataFrame) -> DataFrame:
 
 
 @keeps_only_result
-def _probes(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """`set_id` and `size` with each `list` that the set probes, and that list's `home`.
-
-    Near copies meet in a great many lists. So that they travel once for all of them, lists are
-    handled by homes: a list goes to the set that leads most of its own leader's shared lists.
-    """
-    reach = _lists_in_reach(postings)
+def _priced_segments(postings: DataFrame, reach: DataFrame) -> DataFrame:
+    """Each set's own segments, with the prices of both points and, if shared, their `leader`."""
     is_first = F.col("point") == 1
     prices = materialize(
         reach.groupBy("signature").agg(
@@ -223,20 +226,21 @@ def _probes(postings: DataFrame, similarity: Similarity) -> DataFrame:
         )
     )
     own = postings.where("own_band").select("set_id", "size", "signature")
-    priced = materialize(own.join(prices, "signature", "left"))
-    homes = materialize(
+    return own.join(prices, "signature", "left")
+
+
+def _homes(priced: DataFrame) -> DataFrame:
+    """Per `set_id`, its `home`: the set that leads most of its shared lists.
+
+    Near copies meet in a great many lists, but have few homes. Each list is handled at its
+    leader's home, so that a set travels once for all of them.
+    """
+    return (
         priced.dropna(subset="leader")
         .groupBy("set_id", "leader")
         .count()
         .groupBy("set_id")
-        .agg(F.min_by("leader", F.struct(-F.col("count"), "leader")))
-        .toDF("leader", "home")
-    )
-    return (
-        _allocate(priced, similarity)
-        .join(reach, ["signature", "point"])
-        .join(homes, "leader", "left")
-        .select("set_id", "size", "list", F.coalesce("home", "leader").alias("home"))
+        .agg(F.min_by("leader", F.struct(-F.col("count"), "leader")).alias("home"))
     )
 
 
@@ -259,34 +263,85 @@ def _allocate(priced: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _roles(probes: DataFrame, postings: DataFrame) -> DataFrame:
+    """Per set, the `lists` and their `homes`: once as `probing` them, once as listed in them."""
+    probed = probes.select("list", "home").distinct()
+    listed = postings.withColumnRenamed("signature", "list").join(probed, "list")
+    return (
+        probes.withColumn("probing", F.lit(True))
+        .union(listed.select(*probes.columns, F.lit(False)))
+        .groupBy("set_id", "size", "probing")
+        .agg(F.collect_set(F.struct("list", "home")).alias("entries"))
+        .withColumns({"lists": F.col("entries.list"), "homes": F.col("entries.home")})
+        .drop("entries")
+    )
+
+
+@keeps_only_result
+def _cores(sets: DataFrame, homes: DataFrame, similarity: Similarity) -> DataFrame:
+    """`set_id`, `core`, `root` and `links` of the sets whose mutual links need no comparison.
+
+    A home's centre holds the shingles that most of its sets have. The Jaccard distance is a metric,
+    so all sets within half the allowed distance of the centre link with each other.
+    """
+    crowded = homes.groupBy("home").agg(F.count("*").alias("sets")).where(f"sets >= {MIN_CORE_SETS}")
+    members = materialize(sets.join(materialize(lookup_join(homes, crowded, "home")), "set_id"))
+    centres = materialize(
+        members.select("home", "sets", F.explode("shingles").alias("shingle"))
+        .groupBy("home", "sets", "shingle")
+        .count()
+        .where(2 * F.col("count") > F.col("sets"))
+        .groupBy("home")
+        .agg(F.collect_list("shingle").alias("centre"))
+    )
+    union = F.size(F.array_union("shingles", "centre")).cast("long")
+    differing = 2 * union - F.col("size") - F.size("centre")
+    close = materialize(
+        members.join(centres, "home")
+        .where(200 * differing <= (100 - similarity.percent) * union)
+        .select("set_id", "copies", F.col("home").alias("core"))
+    )
+    totals = close.groupBy("core").agg(F.min("set_id").alias("root"), F.sum("copies").alias("all"))
+    others = (F.col("all") - F.col("copies")).alias("links")
+    return lookup_join(close, totals, "core").select("set_id", "core", "root", others)
+
+
 def _cells(roles: DataFrame, block_shingles: int) -> DataFrame:
     """The `cells` to which each set goes, per role and `home`.
 
-    A home's probing and listed sets are each cut into blocks, and a cell pairs two blocks.
+    A home's probing and listed sets are each cut into blocks, and a cell pairs two blocks. Those
+    of the home's own core are numbered below zero, and are not paired with each other.
     """
-    attendance = roles.select(
-        "set_id", "size", "probing", F.explode(F.array_distinct("homes")).alias("home")
+    attendance = materialize(
+        roles.select(
+            "set_id", "size", "probing", "core", F.explode(F.array_distinct("homes")).alias("home")
+        )
     )
-    probing = F.col("probing")
+    probing, inner = F.col("probing"), F.col("core") == F.col("home")
 
     def blocks(role: Column) -> Column:
-        return F.ceil(F.sum(F.when(role, F.col("size") + SET_OVERHEAD)) / block_shingles)
+        weights = (F.when(role & part, F.col("size") + SET_OVERHEAD) for part in (inner, ~inner))
+        counts = (F.zeroifnull(F.ceil(F.sum(weight) / block_shingles)) for weight in weights)
+        return F.struct(*[count.alias(name) for count, name in zip(counts, ("inner", "outer"))])
 
-    counts = attendance.groupBy("home").agg(
-        blocks(probing).alias("probing_blocks"), blocks(~probing).alias("listed_blocks")
-    )
+    def cells(own_side: str, other_side: str) -> Column:
+        own, other, draw = F.col(f"{own_side}s"), F.col(f"{other_side}s"), F.xxhash64("set_id")
+        block = F.when(inner, -1 - F.pmod(draw, own["inner"])).otherwise(F.pmod(draw, own["outer"]))
+        first, last = F.when(inner, 0).otherwise(-other["inner"]), other["outer"] - 1
 
-    def cells(own: str, other: str) -> Column:
-        def cell(block: Column) -> Column:
-            numbers = {own: F.pmod(F.xxhash64("set_id"), f"{own}s"), other: block}
+        def cell(other_block: Column) -> Column:
+            numbers = {own_side: block, other_side: other_block}
             return F.struct(*[numbers[name].alias(name) for name in sorted(numbers)])
 
-        return F.transform(F.sequence(F.lit(0), F.col(f"{other}s") - 1), cell)
+        return F.when(first <= last, F.transform(F.sequence(first, last), cell))
 
     sides = ("probing_block", "listed_block")
     own_cells = F.when(probing, cells(*sides)).otherwise(cells(*reversed(sides)))
+    counts = attendance.groupBy("home").agg(
+        blocks(probing).alias("probing_blocks"), blocks(~probing).alias("listed_blocks")
+    )
     return lookup_join(attendance, counts, "home").select(
-        *attendance.columns, own_cells.alias("cells")
+        "set_id", "size", "probing", "home", own_cells.alias("cells")
     )
 
 

@@ -12,6 +12,7 @@ from labtally.llm.batches import offsets_of, ranges, row_sums, slices
 SLICE_BYTES = 2 << 20
 # Segments beyond the pigeonhole minimum, so that a set can pass over its most common ones.
 SPARE_SEGMENTS_PERCENT = 15
+NO_CORE = -1
 
 
 @dataclass(frozen=True)
@@ -157,11 +158,11 @@ class _CodedRows:
 def verify_cell(similarity: Similarity, cell: pa.Table) -> pa.Table:
     """Compare a block of probing sets with those of a block of listed sets that they hit.
 
-    A pair is compared once in the whole join: when the smaller set probes, and under the smallest
-    home of the lists that bring the two together. Pairs don't leave the task. Each linked set
-    gets one row: `set_id`, the `root` of its group in this cell, and its linked documents.
+    A pair is compared at most once in the whole join: when the smaller set probes, at the smallest
+    home of the lists that bring the two together, and not if they share a core. Pairs don't leave
+    the task. Each linked set gets a row: `set_id`, the `root` of its group here, and its `links`.
     """
-    ids, sizes, copies = (cell[name].to_numpy() for name in ("set_id", "size", "copies"))
+    ids, sizes, copies, cores = (cell[n].to_numpy() for n in ("set_id", "size", "copies", "core"))
     probing, home = cell["probing"].to_numpy(), cell["home"][0].as_py()
     lists, shingles = _CodedRows(cell["lists"]), _CodedRows(cell["shingles"])
     roots, links = ids.copy(), np.zeros(len(ids), np.int64)
@@ -169,6 +170,8 @@ def verify_cell(similarity: Similarity, cell: pa.Table) -> pa.Table:
         size, homes = sizes[row], cell["homes"][row].values.to_numpy()
         larger = (sizes > size) | (sizes == size) & (ids > ids[row])
         others = np.flatnonzero(~probing & larger & (sizes * similarity.percent <= 100 * size))
+        if cores[row] != NO_CORE:
+            others = others[cores[others] != cores[row]]
         others = others[lists.overlaps(lists.row(row)[homes < home], others) == 0]
         others = others[lists.overlaps(lists.row(row)[homes == home], others) > 0]
         common = shingles.overlaps(shingles.row(row), others)

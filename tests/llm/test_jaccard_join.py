@@ -9,6 +9,7 @@ from labtally.llm.queries import near_duplicate_groups
 from labtally.llm.shingle_sets import Similarity
 from labtally.sources.tables import read_table
 from tests.comparison import rows_of
+from tests.events import recorded_events, rows_read_by_task
 from tests.llm.corpus import (
     DOCUMENTS,
     ODD_TEXTS,
@@ -63,6 +64,17 @@ def test_groups_of_near_copies_split_over_many_cells(spark_as_if_large, similari
     assert_exact(spark_as_if_large, texts, similarity, block_shingles=3000)
 
 
+def test_a_huge_group_of_close_copies_is_linked_without_comparing_its_pairs(spark, tmp_path):
+    count, page = 20_000, prose("page", 80) + " {} " + prose("rest", 80)
+    texts = [page.format(f"visit{number}") for number in range(count)] + [prose(1, 160)]
+    with recorded_events(spark, tmp_path) as events:
+        groups = jaccard_groups(documents(spark, texts), block_shingles=20_000)
+    sizes = rows_of(groups.groupBy("component_id", "n_links").count())
+    assert sizes == [(0, count - 1, count), (count, 0, 1)]
+    # Pairing all of its blocks would send each set to hundreds of cells in each role.
+    assert max(map(sum, rows_read_by_task(events))) < 200 * count
+
+
 @pytest.mark.parametrize("percent", [30, 70, 85])
 def test_sets_from_a_small_universe_need_one_deletion_probes(spark, percent):
     chance = random.Random(percent)
