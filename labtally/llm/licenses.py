@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from labtally.llm.frames import annotate, document_key, let, literal_table, words_of
 from labtally.scratch import materialize
 
-# Runs of ASCII letters, digits and anything beyond ASCII.
-LICENSE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Every ASCII character that is no letter or digit ends a word. Java looks single characters up in
+# a table, which is several times faster than testing their ranges one after the other.
+_SEPARATORS = "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+LICENSE_WORD = f"[^{_SEPARATORS}]+"
 # The templates' k-grams are broadcast, so their number is bounded.
 MAX_TEMPLATE_WORDS = 500_000
 
