@@ -6,10 +6,10 @@ stream with its own level array. Texts are tokenized where they are read, and no
 """
 
 import zlib
-from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from labtally.llm.batches import offsets_of, ranges, slices, valid_text
 from labtally.llm.tokenizing import (
+    NEVER_IN_A_WORD,
     SLICE_BYTES,
     WordMemo,
     broadcast_tokenizer,
@@ -31,6 +32,7 @@ PIECE_FIGURES = ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "o
 # Every stream leaves some windows unfilled at its end, so very small partitions are merged.
 MIN_STREAM_BYTES = 4 << 20
 _WINDOW_BITS = 32
+_WORDS_PER_CALL = 200
 
 
 def pack_documents(
@@ -153,7 +155,15 @@ def _document_ids(
 @lru_cache(maxsize=1)
 def _word_encoder(definition: str) -> WordMemo:
     """The packed ids of words. A worker keeps this from one task to the next."""
-    encode = load_tokenizer(definition).encode
-    return WordMemo(
-        lambda words: [array("i", encode(w, add_special_tokens=False).ids).tobytes() for w in words]
-    )
+    tokenizer = load_tokenizer(definition)
+    tokenizer.add_special_tokens([NEVER_IN_A_WORD])
+    separator = tokenizer.token_to_id(NEVER_IN_A_WORD)
+
+    def encode(words: list[str]) -> Iterator[bytes]:
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            joined = NEVER_IN_A_WORD.join(["", *words[start : start + _WORDS_PER_CALL], ""])
+            ids = np.array(tokenizer.encode(joined, add_special_tokens=False).ids, np.int32)
+            packed, marks = ids.tobytes(), np.flatnonzero(ids == separator) * ids.itemsize
+            yield from (packed[a + ids.itemsize : b] for a, b in pairwise(marks.tolist()))
+
+    return WordMemo(encode)

@@ -5,7 +5,7 @@ that a worker has not met before are tokenized.
 """
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from pathlib import Path
 from typing import NamedTuple
 
@@ -20,7 +20,9 @@ from labtally.llm.batches import ship_library
 SLICE_BYTES = 4 << 20
 MEMO_WORDS = 500_000
 MEMO_WORD_LENGTH = 32
-_PROBE = "It's  1,024 words,\n \tgrößer über ¡sí!   end "
+# `cut_into_words` always cuts this text in two, so no word holds it.
+NEVER_IN_A_WORD = "~\n"
+_PROBE = "It's  1,024 words,\n \tgrößer über ¡sí! \u00a0 e.g. the end.\n\nNext "
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
@@ -59,7 +61,11 @@ class Words(NamedTuple):
 
 
 def cut_into_words(texts: pa.Array) -> Words:
-    """Cut non-null texts before each space that follows a character that surely is no space."""
+    """Cut non-null texts where a token surely ends.
+
+    That is before a space or line feed that follows no white space, and before a comma or full stop
+    that follows an ASCII letter.
+    """
     texts = texts.cast(pa.large_string())
     _, offsets, content = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -69,8 +75,11 @@ def cut_into_words(texts: pa.Array) -> Words:
     # Neither printable ASCII nor the two-byte characters from U+00C0 on hold any white space.
     ends_visibly = (data > 0x20) & (data < 0x7F)
     ends_visibly[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    before, after = data[:-1] | 0x20, data[1:]
+    ends_in_letter = (before >= ord("a")) & (before <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ends_visibly[:-1] & (data[1:] == 0x20)
+    is_cut[1:-1] = ends_visibly[:-1] & ((after == ord(" ")) | (after == ord("\n")))
+    is_cut[1:-1] |= ends_in_letter & ((after == ord(",")) | (after == ord(".")))
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -84,7 +93,7 @@ class WordMemo:
     The first words met stay for good, and frequent words are met first.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Sequence]):
+    def __init__(self, compute: Callable[[list[str]], Iterable]):
         self.compute = compute
         self.known: dict[str, object] = {}
 
