@@ -1,9 +1,10 @@
 """Small file operations on any store that Spark can read: local disk, HDFS or an object store."""
 
+import re
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -16,6 +17,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @property
     def _hadoop_path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -34,16 +39,26 @@ class Location:
     def exists(self) -> bool:
         return self._store.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._store.getContentSummary(self._hadoop_path).getLength()
+
     def names(self, pattern: str = "*") -> list[str]:
-        """The names in this folder that match a glob pattern, in ascending order."""
-        return [entry.getPath().getName() for entry in self._glob(pattern)]
+        """The paths below this folder that match a glob pattern, in ascending order."""
+        depth = pattern.count("/") + 1
+        paths = (entry.getPath().toString() for entry in self._glob(pattern))
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+    def has_any(self, pattern: str) -> bool:
+        return len(self._glob(pattern)) > 0
 
     def last_name(self, pattern: str = "*") -> str | None:
         entries = self._glob(pattern)
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
     def _glob(self, pattern: str):
-        return self._store.globStatus((self / pattern)._hadoop_path) or []
+        literal = Location(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path))
+        return self._store.globStatus((literal / pattern)._hadoop_path) or []
 
     def read_text(self) -> str:
         stream = self._store.open(self._hadoop_path)
@@ -52,10 +67,10 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        self.create_bytes(text.encode())
+    def create_text(self, text: str) -> "OwnLocation":
+        return self.create_bytes(text.encode())
 
-    def create_bytes(self, content: bytes) -> None:
+    def create_bytes(self, content: bytes) -> "OwnLocation":
         """Create a file that appears whole or not at all. An existing file is an error."""
         draft = Location(self.spark, f"{self.path}.{uuid4().hex}.draft")._hadoop_path
         store = self._store
@@ -66,18 +81,36 @@ class Location:
             stream.close()
         if self.exists() or not store.rename(draft, self._hadoop_path):
             raise FileExistsError(self.path)
+        return OwnLocation(self.spark, self.path)
+
+    def unused_child(self, prefix: str) -> "OwnLocation":
+        """A new, unique name in this folder, for something that is about to be written."""
+        return OwnLocation(self.spark, (self / f"{prefix}-{uuid4().hex}").path)
 
-    def new_temporary_folder(self, prefix: str) -> "TemporaryFolder":
+    def new_temporary_folder(self, prefix: str) -> "OwnLocation":
         """Make a uniquely named subfolder, which lasts until the application ends at most."""
-        folder = TemporaryFolder(self.spark, (self / f"{prefix}-{uuid4().hex}").path)
+        folder = self.unused_child(prefix)
         folder._store.mkdirs(folder._hadoop_path)
         folder._store.deleteOnExit(folder._hadoop_path)
         return folder
 
 
-class TemporaryFolder(Location):
-    """A folder that this application made for itself; the only kind that can be removed."""
+class OwnLocation(Location):
+    """A file or folder that this very application made; the only kind that can be removed."""
 
     def remove(self) -> None:
         self._store.delete(self._hadoop_path, True)
         self._store.cancelDeleteOnExit(self._hadoop_path)
+
+
+def count_input_files(rows: DataFrame) -> int:
+    """The number of files behind `rows`. Spark's listing is not copied into Python."""
+    return len(rows._jdf.inputFiles())
+
+
+def input_files(rows: DataFrame) -> DataFrame:
+    """The `path` of each file behind `rows`. Spark's listing is not copied into Python."""
+    spark = rows.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    texts = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, texts).toDF(), spark).toDF("path")

@@ -5,22 +5,17 @@ direction and repeatedly takes on the mean direction of its list partners. The v
 table throughout, whereas MLlib's Word2Vec holds the whole vocabulary in every process.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labtally.functions.vectors import dot
 from labtally.operators.itemsets import item_supports
 from labtally.operators.joins import HotKeys, lookup_join
 from labtally.operators.usage import distinct_baskets, members_of
-from labtally.scratch import materialize
+from labtally.scratch import materialize, release
 from labtally.sources.tables import read_experiments
 
 
-def dot(one: Column, other: Column) -> Column:
-    """The inner product of two arrays; for unit vectors, their cosine."""
-    products = F.zip_with(one, other, lambda x, y: x * y)
-    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
-
-
 def learn_embeddings(
     experiments: DataFrame, dimensions: int = 64, passes: int = 5, seed: int = 0
 ) -> DataFrame:
@@ -55,7 +50,8 @@ def learn_embeddings(
         # A trace of the old direction is all that a compound without partners has.
         trace = vectors.selectExpr("item", "support", *[f"{axis} * 1e-9" for axis in axes])
         summed = company.union(trace).groupBy("item").sum("support", *axes)
-        vectors = normalised(summed.toDF("item", "support", *axes))
+        finished, vectors = vectors, normalised(summed.toDF("item", "support", *axes))
+        release(finished)
 
     return vectors.select(
         F.col("item").alias("compound_id"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from labtally.functions.conversions import to_day
 from labtally.functions.times import day_of, received_before
+from labtally.functions.vectors import dot
 from labtally.operators.features import with_user
 from labtally.scratch import materialize, materialize_measured
 from labtally.sources.tables import read_experiments, read_users
@@ -68,8 +69,11 @@ def lapse_probabilities(
 
     scored = _profiles(active_days, signups, as_of)
     if 0 < seen["lapsed"] < seen["users"]:
-        scored = LogisticRegression(regParam=1e-3, maxIter=30).fit(examples).transform(scored)
-        probability = vector_to_array(F.col("probability"))[1]
+        # Only the weights go to the tasks. The model would bring its training summary and session.
+        model = LogisticRegression(regParam=1e-3, maxIter=30).fit(examples)
+        weights = F.lit(model.coefficients.toArray().tolist())
+        margin = dot(vector_to_array(F.col("features")), weights) + model.intercept
+        probability = 1 / (1 + F.exp(-margin))
     else:
         # With one kind of outcome or none, there is nothing to tell users apart by.
         probability = F.lit((seen["lapsed"] + 1) / (seen["users"] + 2))

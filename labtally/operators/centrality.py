@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from labtally.operators.joins import HotKeys, lookup_join
 from labtally.operators.usage import members_of
-from labtally.scratch import materialize_measured
+from labtally.scratch import materialize_measured, release
 
 MAX_PASSES = 200
 
@@ -32,7 +32,7 @@ def basket_pagerank(
     teleport = 1 - damping
     weight, links, score, plain = map(F.col, ("weight", "links", "score", "plain"))
 
-    state, measured = materialize_measured(
+    stored, measured = materialize_measured(
         members.groupBy("item").agg(
             F.sum(weight * (F.col("size") - 1)).alias("links"), F.sum(weight).alias("own_weight")
         ),
@@ -40,7 +40,7 @@ def basket_pagerank(
     )
     links_per_score = (measured["mean_links"] or 1.0) / damping
     first_guess = teleport + links / links_per_score
-    state = state.withColumns({"score": first_guess, "previous": first_guess})
+    state = stored.withColumns({"score": first_guess, "previous": first_guess})
 
     extrapolation = 1.0
     for passes_done in range(MAX_PASSES):
@@ -61,6 +61,8 @@ def basket_pagerank(
             residual=F.max(F.abs(plain - F.col("previous")) / (1 + links / links_per_score)),
             links_per_score=F.max(links / F.greatest(plain, F.lit(teleport))),
         )
+        release(stored)
+        stored = state
         drift = (measured["links_per_score"] or 0.0) / links_per_score
         if (measured["residual"] or 0.0) / teleport * (1 + drift) <= tolerance:
             return state.select("item", plain.alias("score"))

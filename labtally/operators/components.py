@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labtally.operators.joins import lookup_join
-from labtally.scratch import materialize, materialize_measured
+from labtally.scratch import materialize, materialize_measured, release
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -26,14 +26,17 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     )
     steps, quiet_steps = cycle((_small_star, _large_star)), 0
     while quiet_steps < 2:
-        edges, moved = _settle(next(steps)(edges))
+        finished = edges
+        edges, moved = _settle(next(steps)(edges.select("high", "low")))
+        release(finished)
         quiet_steps = 0 if moved else quiet_steps + 1
 
     labelled = materialize(
         nodes.toDF("node")
-        .join(edges.toDF("node", "component"), "node", "left")
+        .join(edges.select("high", "low").toDF("node", "component"), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
+    release(edges)
     sizes = labelled.groupBy("component").agg(F.count("*").alias("size"))
     return lookup_join(labelled, sizes, "component").select("node", "component", "size")
 
@@ -65,4 +68,4 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _settle(step: DataFrame) -> tuple[DataFrame, bool]:
     distinct = step.groupBy("high", "low").agg(F.max("moved").alias("moved"))
     edges, measured = materialize_measured(distinct, moved=F.max("moved"))
-    return edges.drop("moved"), bool(measured["moved"])
+    return edges, bool(measured["moved"])

@@ -6,18 +6,18 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
-from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from labtally.filesystem import Location, TemporaryFolder
+from labtally.filesystem import Location, OwnLocation
 from labtally.session import runs_locally
 
 _PREFIX = "labtally"
-_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
-_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
-_table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_scope: ContextVar[OwnLocation | None] = ContextVar("scratch_scope", default=None)
+_application_folders: dict[tuple[str, str], OwnLocation] = {}
+_table_folders: WeakKeyDictionary[DataFrame, OwnLocation] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -34,6 +34,10 @@ def shared_folder(spark: SparkSession) -> Location:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, cleared with the enclosing scope or application."""
+    return _scratch_location(spark, label).path
+
+
+def _scratch_location(spark: SparkSession, label: str) -> OwnLocation:
     folder = _scope.get()
     if folder is None:
         shared = shared_folder(spark)
@@ -41,7 +45,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         if application not in _application_folders:
             _application_folders.setdefault(application, shared.new_temporary_folder(_PREFIX))
         folder = _application_folders[application]
-    return (folder / f"{label}-{uuid4().hex}").path
+    return folder.unused_child(label)
 
 
 def is_scratch(location: Location) -> bool:
@@ -71,14 +75,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     Like a reliable checkpoint, this cuts the lineage and survives lost executors. It also lets
     later reads skip columns, and tells Spark the true size when it decides what to broadcast.
     """
-    return _store(rows, scratch_path(rows.sparkSession, "rows"))
+    return _store(rows, _scratch_location(rows.sparkSession, "rows"))
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    spark = rows.sparkSession
-    rows.write.parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path)
-    _table_folders[table] = TemporaryFolder(spark, path)
+def _store(rows: DataFrame, folder: OwnLocation) -> DataFrame:
+    rows.write.parquet(folder.path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _table_folders[table] = folder
     return table
 
 
@@ -93,21 +96,21 @@ def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataF
 
     @wraps(operator)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
-        path = scratch_path(rows.sparkSession, "rows")
+        folder = _scratch_location(rows.sparkSession, "rows")
         with scratch_scope(rows.sparkSession):
-            return _store(operator(rows, *arguments, **options), path)
+            return _store(operator(rows, *arguments, **options), folder)
 
     return run
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """`materialize`, together with the named aggregates over the whole table."""
-    stored = materialize(rows)
+    """`materialize`, together with the named aggregates, which are taken during the write."""
+    observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return stored, stored.agg(*named).first().asDict()
+    return materialize(rows.observe(observation, *named)), observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """`materialize`, together with the number of rows."""
-    stored = materialize(rows)
-    return stored, stored.count()
+    stored, measured = materialize_measured(rows, row_count=F.count("*"))
+    return stored, measured["row_count"]
