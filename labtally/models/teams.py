@@ -11,15 +11,13 @@ from labtally.operators.usage import user_compound_uses
 from labtally.scratch import materialize
 from labtally.sources.tables import read_experiments
 
-# Suggestions stop improving after this many passes, well before the last users have settled.
-RECOMMENDER_PASSES = 3
 POSITIONS_PER_ROW = 10_000
 
 
-def _communities(uses: DataFrame, **options) -> Communities:
+def _communities(uses: DataFrame) -> Communities:
     # The logarithm rewards repeated use without letting one routine outweigh everything else.
     weight = F.round(100 * F.log1p("experiment_count")).cast("bigint").alias("weight")
-    return bipartite_communities(uses.select("user_id", "compound_id", weight), **options)
+    return bipartite_communities(uses.select("user_id", "compound_id", weight))
 
 
 def find_teams(experiments: DataFrame) -> DataFrame:
@@ -58,7 +56,7 @@ def suggest_compounds(history: DataFrame, count: int = 5) -> DataFrame:
     n + `count` entries, so the best are found without scoring every compound for every user.
     """
     uses = materialize(user_compound_uses(history))
-    teams = _communities(uses, max_passes=RECOMMENDER_PASSES).left
+    teams = _communities(uses).left
     own_circles = F.array(F.lit("everyone"), F.concat(F.lit("team "), "community"))
     circles = materialize(
         uses.groupBy("user_id")

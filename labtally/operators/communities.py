@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labtally.operators.joins import HotKeys, lookup_join
-from labtally.scratch import materialize, materialize_measured
+from labtally.scratch import materialize, materialize_measured, release
 
 
 class Communities(NamedTuple):
@@ -23,12 +23,13 @@ class Communities(NamedTuple):
 
 
 def bipartite_communities(
-    edges: DataFrame, max_passes: int = 10, min_gain: float = 0.005
+    edges: DataFrame, max_passes: int = 200, min_gain: float = 0.005
 ) -> Communities:
     """Group the nodes of `edges`: distinct rows of left node, right node and integer weight.
 
-    Stops when a pass over both sides adds less than `min_gain` to the modularity. Integer weights
-    sum exactly, so the result does not depend on how the edges are partitioned.
+    Runs until a pass over both sides adds less than `min_gain` to the modularity, and raises if
+    that takes over `max_passes`. Integer weights sum exactly, so the result does not depend on how
+    the edges are partitioned.
     """
     left, right, weight = edges.columns
     edges, measured = materialize_measured(edges, total=F.sum(weight))
@@ -53,13 +54,15 @@ def bipartite_communities(
         side: materialize(lookup_join(edges, degrees[side], side, hot=hot[side])) for side in hot
     }
     right_nodes = degrees[right].withColumn("community", F.col(right))
-    modularity = float("-inf")
+    modularity, finished = float("-inf"), ()
     for _ in range(max_passes):
         left_nodes = materialize(choose(left, right, right_nodes))
         right_nodes, measured = materialize_measured(
             choose(right, left, left_nodes), modularity=F.zeroifnull(F.sum("gain")) / total
         )
+        release(*finished)
+        finished = left_nodes, right_nodes
         previous, modularity = modularity, measured["modularity"]
         if modularity - previous < min_gain:
-            break
-    return Communities(left_nodes.drop("gain"), right_nodes.drop("gain"), modularity)
+            return Communities(left_nodes.drop("gain"), right_nodes.drop("gain"), modularity)
+    raise ArithmeticError(f"The communities did not settle within {max_passes} passes")

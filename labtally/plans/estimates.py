@@ -5,16 +5,14 @@ from pyspark.sql import functions as F
 
 from labtally.functions.times import day_of
 from labtally.operators.features import with_user
-from labtally.operators.quantiles import order_statistics
 from labtally.operators.usage import compound_uses, dated
 from labtally.sources.tables import read_experiments
 
 # 2^13 HyperLogLog buckets give a standard error of about 1.2%.
 HLL_BUCKET_BITS = 13
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# The reciprocal of the largest error in rank, as a share of the values.
-QUANTILE_ACCURACY = 1000
-LARGEST_EXACT_DOUBLE = 2**53
+# A KLL sketch of this size errs by under 0.3% in rank, and holds 64-bit values unaltered.
+QUANTILE_SKETCH_SIZE = 1000
 
 
 def _user_sketch() -> Column:
@@ -72,17 +70,12 @@ def run_time_quantiles(experiments: DataFrame) -> DataFrame:
     """Per compound, `run_count` and `QUANTILES` of its run times, each a value that occurs."""
     run_time = F.col("experiment_run_time")
     uses = compound_uses(experiments.where(run_time.isNotNull()), run_time)
-    # The sketch holds doubles, and would return huge run times altered. Parquet statistics usually
-    # answer this check without reading any rows.
-    if experiments.where(~run_time.between(-LARGEST_EXACT_DOUBLE, LARGEST_EXACT_DOUBLE)).isEmpty():
-        found = F.percentile_approx(run_time, list(QUANTILES.values()), QUANTILE_ACCURACY)
-        return uses.groupBy("compound_id").agg(
-            F.count("*").alias("run_count"),
-            *[found[index].alias(name) for index, name in enumerate(QUANTILES)],
-        )
-    places = {name: lambda n, q=q: F.ceil(n * q) - 1 for name, q in QUANTILES.items()}
-    exact = order_statistics(uses, "compound_id", "experiment_run_time", places)
-    return exact.withColumnRenamed("value_count", "run_count")
+    sketches = uses.groupBy("compound_id").agg(
+        F.count("*").alias("run_count"),
+        F.kll_sketch_agg_bigint(run_time, QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    found = [F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)) for q in QUANTILES.values()]
+    return sketches.withColumns(dict(zip(QUANTILES, found))).drop("sketch")
 
 
 def approx_run_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

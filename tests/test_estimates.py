@@ -81,6 +81,15 @@ def test_quantiles_of_huge_run_times_are_values_that_occur(spark):
     assert rows_of(estimates.run_time_quantiles(runs)) == expected
 
 
+def test_quantiles_of_many_huge_run_times_stay_close_and_occur(spark):
+    runs = spark.range(200_000).selectExpr(
+        "'1' experiment_compound_ids", f"{2**62} + id * 7919 % 200000 * 3 experiment_run_time"
+    )
+    [(_, _, *found)] = estimates.run_time_quantiles(runs).collect()
+    for value, q in zip(found, estimates.QUANTILES.values()):
+        assert divmod(value - 2**62, 3) == (pytest.approx(q * 200_000, abs=2000), 0)
+
+
 def test_the_sample_holds_a_tenth_of_the_users_whole(spark, data_dir, rows, warehouse):
     users, compounds, _ = (table.collect() for table in read_inputs(spark, data_dir))
     user_rows, experiment_rows = (Counter(row.user_id for row in t) for t in (users, rows))

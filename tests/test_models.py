@@ -14,6 +14,7 @@ from labtally.models.lapse import lapse_probabilities, predict_user_lapse
 from labtally.models.run_time import estimate_unmeasured, fit_run_time_model, predict_run_time
 from labtally.models.segments import MEASURES, assign_segments, segment_users
 from labtally.models.teams import find_teams, recommend_compounds, suggest_compounds
+from labtally.operators.communities import bipartite_communities
 from labtally.sources.tables import read_experiments, read_users
 from tests.comparison import assert_same_table, compounds_of, rows_of
 from tests.made_up import experiment, frame, odd_tables
@@ -187,13 +188,22 @@ def test_embeddings_foresee_compounds_that_meet_only_later(spark, medium_data, r
     assert np.allclose([np.linalg.norm(vector) for vector in vectors.values()], 1, atol=1e-5)
 
     ((robot, _),) = Counter(row.user_id for row in rows).most_common(1)
-    met = {True: set(), False: set()}
+    earlier, later, later_by_people = set(), set(), set()
     for row in rows:
         listed = compounds_of(row) & vectors.keys()
-        # The robot screens compounds at random, so the pairs it forms later cannot be foreseen.
-        if len(listed) <= 10 and (row.received_at < JULY or row.user_id != robot):
-            met[row.received_at < JULY].update((a, b) for a in listed for b in listed if a < b)
+        pairs = {(a, b) for a in listed for b in listed if a < b} if len(listed) <= 10 else set()
+        (earlier if row.received_at < JULY else later).update(pairs)
+        if row.received_at >= JULY and row.user_id != robot:
+            later_by_people.update(pairs)
     rng, compounds = random.Random(0), sorted(vectors)
-    new_pairs = [vectors[a] @ vectors[b] for a, b in met[False] - met[True]]
     any_pairs = [np.dot(*(vectors[c] for c in rng.sample(compounds, 2))) for _ in range(2000)]
-    assert share_ordered_rightly(new_pairs, any_pairs) >= 0.7
+    # The robot screens compounds at random, so its half of the new pairs cannot be foreseen.
+    for pairs, floor in ((later, 0.58), (later_by_people, 0.7)):
+        new_pairs = [vectors[a] @ vectors[b] for a, b in pairs - earlier]
+        assert share_ordered_rightly(new_pairs, any_pairs) >= floor
+
+
+def test_communities_that_have_not_settled_are_an_error(spark):
+    edges = frame(spark, "user string, compound string, weight bigint", [("a", "x", 1)])
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        bipartite_communities(edges, max_passes=1)
