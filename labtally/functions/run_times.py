@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 TOTALS = ("experiment_count", "timed_count", "run_time_sum")
 
 
-def run_totals(weight: Column | None = None) -> list[Column]:
-    """Aggregate experiment rows into `TOTALS`. A weight of -1 takes a row back."""
-    run_time = F.col("experiment_run_time").cast("decimal(19,0)")
+def run_totals(weight: Column | None = None, scale: int = 0) -> list[Column]:
+    """Aggregate experiment rows into `TOTALS`, keeping `scale` digits after the point.
+
+    A weight of -1 takes a row back.
+    """
+    run_time = F.col("experiment_run_time").cast(f"decimal({19 + scale},{scale})")
     if weight is None:
         rows, timed, summed = F.count("*"), F.count("experiment_run_time"), F.sum(run_time)
     else:
         rows = F.sum(weight)
         timed = F.sum(F.when(run_time.isNotNull(), weight).otherwise(0))
         summed = F.sum(run_time * weight)
-    summed = F.coalesce(summed, F.lit(0)).cast("decimal(38,0)")
+    summed = F.coalesce(summed, F.lit(0)).cast(f"decimal(38,{scale})")
     return [total.alias(name) for total, name in zip((rows, timed, summed), TOTALS)]
 
 

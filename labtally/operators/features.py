@@ -18,8 +18,13 @@ from labtally.functions.conversions import (
 )
 from labtally.functions.lists import tokens
 from labtally.functions.run_times import TOTALS, mean_run_time, run_totals
-from labtally.operators.joins import HotKeys, full_join, lookup_join, without_match
-from labtally.operators.ordering import leaders
+from labtally.operators.joins import (
+    HotKeys,
+    full_join,
+    lookup_join,
+    stored_unless_small,
+    without_match,
+)
 from labtally.scratch import materialize
 from labtally.sources.tables import Inputs
 
@@ -57,7 +62,8 @@ def with_user(experiments: DataFrame) -> DataFrame:
 
 def user_totals(experiments: DataFrame) -> DataFrame:
     """One row per user, with the additive totals behind experiment count and mean run time."""
-    return with_user(experiments).groupBy("user_id").agg(*run_totals())
+    scale = getattr(experiments.schema["experiment_run_time"].dataType, "scale", 0)
+    return with_user(experiments).groupBy("user_id").agg(*run_totals(scale=scale))
 
 
 def user_figures(totals: DataFrame) -> DataFrame:
@@ -75,23 +81,37 @@ def token_counts(experiments: DataFrame) -> DataFrame:
     )
 
 
-def pick_compounds(counts: DataFrame, policy: PickPolicy) -> DataFrame:
+def pick_compounds(counts: DataFrame, policy: PickPolicy, *keep: str) -> DataFrame:
     """Choose each user's compounds from `token_counts`, without building a list per user."""
-    most_used = leaders(counts, ["user_id"], "use_count")
-    if policy is PickPolicy.MOST_FREQUENT:
-        return most_used.select("user_id", "compound_id")
-    never_repeated = most_used.where(F.col("use_count") == 1)
-    smallest = (
-        counts.groupBy("user_id")
-        .agg(F.min("compound_id").alias("compound_id"), F.max("use_count").alias("use_count"))
-        .where(F.col("use_count") > 1)
-    )
-    return never_repeated.unionByName(smallest).select("user_id", "compound_id")
+    counts = stored_unless_small(counts)
+    return _picks(counts, _pick_rules(counts, policy)).select("user_id", "compound_id", *keep)
 
 
 def user_activity(totals: DataFrame, counts: DataFrame, policy: PickPolicy) -> DataFrame:
     """One row per experimenter and pick; `compound_id` is null for a user without any list."""
-    return user_figures(totals).join(pick_compounds(counts, policy), "user_id", "left")
+    counts = stored_unless_small(counts)
+    figures = user_figures(totals)
+    rules = stored_unless_small(figures.join(_pick_rules(counts, policy), "user_id", "left"))
+    without_list = rules.where(F.col("top_count").isNull()).select(*figures.columns)
+    picks = _picks(counts, rules).select(*figures.columns, "compound_id")
+    return picks.unionByName(without_list, allowMissingColumns=True)
+
+
+def _pick_rules(counts: DataFrame, policy: PickPolicy) -> DataFrame:
+    """Per user, the `top_count` that picks reach, or else the `sole_pick`."""
+    top_count = F.max("use_count")
+    by_name = F.lit(policy is PickPolicy.COMPATIBLE) & (top_count > 1)
+    return counts.groupBy("user_id").agg(
+        top_count.alias("top_count"), F.when(by_name, F.min("compound_id")).alias("sole_pick")
+    )
+
+
+def _picks(counts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Bring each user's one rule to their counts, which may all tie and so must stay spread out."""
+    is_picked = F.coalesce(
+        F.col("compound_id") == F.col("sole_pick"), F.col("use_count") == F.col("top_count")
+    )
+    return lookup_join(counts, rules, "user_id").where(is_picked).drop("top_count", "sole_pick")
 
 
 def attach_details(activity: DataFrame, users: DataFrame, compounds: DataFrame) -> DataFrame:
@@ -101,7 +121,7 @@ def attach_details(activity: DataFrame, users: DataFrame, compounds: DataFrame)
     compound picked by many users would land in one task; one-sided joins can be both. `activity`
     is read several times and should be a stored or materialized table.
     """
-    with_users = full_join(users, activity, "user_id")
+    with_users = full_join(activity, users, "user_id")
     # Idle users make null a frequent key too.
     keys = activity.select("compound_id").union(users.select(F.lit(None)))
     hot_picks = HotKeys(keys, "compound_id")

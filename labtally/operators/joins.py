@@ -5,17 +5,23 @@ execution splits such a partition only if both sides of the join come straight f
 which is not so in the usual case of joining rows to their own per-key aggregate.
 """
 
+import re
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labtally.scratch import materialize
+
 HOT_SHARE = 0.001
 # Salts are hashed onto partitions, so it takes several per partition to load those evenly.
 SALTS_PER_PARTITION = 8
 MAX_SALTS = 4000
 
+# The plan nodes that give a repeated task its rows in the same order again.
+_ORDERLY_NODES = "LogicalRelation LocalRelation Range Project Filter Generate Union".split()
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -30,6 +36,11 @@ def reads_little(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _broadcast_limit(rows)
 
 
+def stored_unless_small(rows: DataFrame) -> DataFrame:
+    """Materialize rows that will be read several times, unless computing them again is cheaper."""
+    return rows if reads_little(rows) else materialize(rows)
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of all tables behind `rows`; huge where Spark cannot tell."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -86,14 +97,30 @@ def lookup_join(
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = min(partitions * SALTS_PER_PARTITION, MAX_SALTS)
     salt_count = F.when(F.xxhash64(*keys).isin(hot_hashes), salts).otherwise(1)
-    # The partition number spreads even exact copies. Unlike a random number or a row's position,
-    # it gives the same salt again when a lost task is repeated.
-    salt = F.spark_partition_id() % salt_count
+    salt = F.pmod(_scatter(rows), salt_count).cast("int")
     copies = F.explode(F.sequence(F.lit(0), salt_count - 1))
     salted = rows.withColumn("_salt", salt)
     return salted.join(lookup.withColumn("_salt", copies), [*keys, "_salt"], how).drop("_salt")
 
 
+def _scatter(rows: DataFrame) -> Column:
+    """A number that differs between a key's rows, even if they all start in one partition.
+
+    A repeated task must get the same numbers again, or rows would be lost and doubled. Straight
+    from a scan, a row's position does that. After a shuffle the order can change, and with it sums
+    of floats and collected lists, so the partition number and the other values are hashed instead.
+    """
+    if _is_orderly(rows._jdf.queryExecution().optimizedPlan()):
+        return F.xxhash64(F.monotonically_increasing_id())
+    stable = [name for name, kind in rows.dtypes if not re.search("float|double|array|map", kind)]
+    return F.xxhash64(F.spark_partition_id(), *[f"`{name}`" for name in stable])
+
+
+def _is_orderly(plan) -> bool:
+    children = (plan.children().apply(index) for index in range(plan.children().size()))
+    return plan.nodeName() in _ORDERLY_NODES and all(map(_is_orderly, children))
+
+
 def without_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key is null or absent from `others`. Both sides may be skewed."""
     return lookup_join(rows, others.select(key).distinct(), key, "anti")
@@ -102,7 +129,14 @@ def without_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 def full_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """A full outer join made of one-sided joins, which can be broadcast or salted.
 
-    Both tables are read twice, and should be scans or materialized.
+    The hot keys of `rows` are salted. A large `lookup` is joined by an inner join, in which
+    adaptive execution can split its hot keys as well. Both tables are read several times, and
+    should be scans or materialized.
     """
-    unmatched = without_match(lookup, rows, key)
-    return lookup_join(rows, lookup, key, "left").unionByName(unmatched, allowMissingColumns=True)
+    if fits_broadcast(lookup):
+        kept = lookup_join(rows, lookup, key, "left")
+    else:
+        hot = HotKeys(rows, key)
+        alone = lookup_join(rows, lookup.select(key).distinct(), key, "anti", hot)
+        kept = lookup_join(rows, lookup, key, hot=hot).unionByName(alone, allowMissingColumns=True)
+    return kept.unionByName(without_match(lookup, rows, key), allowMissingColumns=True)

@@ -61,12 +61,6 @@ def top_per_group(
     return rows.withColumn(name, position).where(F.col(name) <= count)
 
 
-def leaders(rows: DataFrame, group: Sequence[str], score: str) -> DataFrame:
-    """All rows that tie for their group's highest score. Others drop out before the shuffle."""
-    position = F.rank().over(Window.partitionBy(*group).orderBy(F.desc(score)))
-    return rows.withColumn("_rank", position).where(F.col("_rank") == 1).drop("_rank")
-
-
 def prior_totals(
     rows: DataFrame, group: Sequence[str], order: str, values: Sequence[str]
 ) -> DataFrame:

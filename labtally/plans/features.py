@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.concurrency import map_together
@@ -25,7 +25,7 @@ from labtally.operators.joins import full_join
 from labtally.operators.ordering import top_per_group
 from labtally.operators.usage import with_compound_name
 from labtally.operators.versions import current_experiments
-from labtally.scratch import materialize
+from labtally.scratch import is_scratch, materialize
 from labtally.sinks.warehouse import Warehouse
 from labtally.sources.tables import Inputs, read_experiments, read_inputs, read_users
 
@@ -34,10 +34,16 @@ log = logging.getLogger(__name__)
 
 def report_unconvertible(warehouse: Warehouse, *tables: DataFrame) -> None:
     """Keep the ids and dates that conversion will lose in `unconvertible_values`, and warn."""
-    table = warehouse.table("unconvertible_values")
-    table.replace(unconvertible_values(*tables))
-    if count := table.read().count():
-        log.warning("%d distinct ids and dates do not convert; see %s", count, table.folder.path)
+    table, seen = warehouse.table("unconvertible_values"), Observation()
+    example = F.max(F.concat_ws(" ", "column_name", F.left("value", F.lit(40))))
+    lost = unconvertible_values(*tables)
+    table.replace(lost.observe(seen, F.count("*").alias("values"), example.alias("example")))
+    if seen.get["values"]:
+        log.warning(
+            "%d distinct ids and dates do not convert, such as %r; %s",
+            *seen.get.values(),
+            "give a warehouse to keep them" if is_scratch(table.folder) else table.folder.path,
+        )
 
 
 def user_features(

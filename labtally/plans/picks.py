@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.functions.lists import sorted_join, tokens
-from labtally.operators.features import token_counts, with_user
-from labtally.operators.ordering import leaders, numbered, top_per_group
+from labtally.operators.features import PickPolicy, pick_compounds, token_counts, with_user
+from labtally.operators.ordering import numbered, top_per_group
 from labtally.operators.usage import user_compound_uses, with_compound_name
 from labtally.sources.tables import read_compounds, read_experiments
 
@@ -52,13 +52,11 @@ def collect_user_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_modes(counts: DataFrame) -> DataFrame:
     """From `token_counts`, the smallest of each user's most used compounds, and how many tie."""
     return (
-        leaders(counts, ["user_id"], "use_count")
+        counts.groupBy("user_id", "use_count")
+        .agg(F.min("compound_id").alias("compound_id"), F.count("*").alias("tied_compounds"))
         .groupBy("user_id")
-        .agg(
-            F.min("compound_id").alias("compound_id"),
-            F.max("use_count").alias("use_count"),
-            F.count("*").alias("tied_compounds"),
-        )
+        .agg(F.max(F.struct("use_count", "compound_id", "tied_compounds")).alias("top"))
+        .select("user_id", "top.compound_id", "top.use_count", "top.tied_compounds")
     )
 
 
@@ -78,8 +76,7 @@ def compare_pick_policies(counts: DataFrame) -> DataFrame:
         F.min_by("use_count", "compound_id").alias("coded_count"),
     )
     most_frequent = (
-        leaders(counts, ["user_id"], "use_count")
-        .where(F.col("use_count") > 1)
+        pick_compounds(counts.where(F.col("use_count") > 1), PickPolicy.MOST_FREQUENT, "use_count")
         .groupBy("user_id")
         .agg(
             sorted_join("compound_id").alias("top_compounds"),

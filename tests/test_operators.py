@@ -58,8 +58,11 @@ def test_salted_join_equals_a_plain_join(skewed, how):
     assert_same_table(join(rows, lookup, "key"), rows.join(lookup, "key", how))
 
 
-def test_salting_spreads_exact_copies_over_the_tasks(spark_as_if_large):
-    rows = spark_as_if_large.range(0, 6400, 1, 64).select(F.least("id", F.lit(1)).alias("key"))
+@pytest.mark.parametrize("layout", ["many partitions", "one partition", "shuffled into one"])
+def test_salting_spreads_a_key_over_the_tasks(spark_as_if_large, layout):
+    rows = spark_as_if_large.range(0, 6400, 1, 64 if layout == "many partitions" else 1)
+    rows = rows.withColumn("key", F.least("id", F.lit(1)))
+    rows = rows.repartition("key") if layout == "shuffled into one" else rows.drop("id")
     joined = lookup_join(rows, spark_as_if_large.range(2).toDF("key"), "key")
     per_task = dict(joined.groupBy(F.spark_partition_id()).count().collect())
     assert sum(per_task.values()) == 6400
