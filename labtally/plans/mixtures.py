@@ -9,8 +9,10 @@ from labtally.functions.run_times import mean_run_time, run_totals
 from labtally.operators.centrality import basket_pagerank
 from labtally.operators.components import connected_components
 from labtally.operators.features import with_user
-from labtally.operators.itemsets import frequent_pairs, frequent_sets
+from labtally.operators.itemsets import frequent_pairs, frequent_sets, item_supports
+from labtally.operators.joins import lookup_join
 from labtally.operators.usage import basket_members, distinct_baskets
+from labtally.scratch import materialize
 from labtally.sources.tables import read_experiments
 
 
@@ -74,6 +76,26 @@ def repeated_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_mixtures(read_experiments(spark, data_dir))
 
 
+def family_links(members: DataFrame, min_together: int, one_in: int) -> DataFrame:
+    """Enough of the links among `basket_members` to connect every family.
+
+    A list that was run often enough links all its less common members by itself. Those are tied
+    to the smallest of them, and their pairs are never formed.
+    """
+    weight = F.col("weight")
+    settled = (weight >= min_together) & (weight * one_in >= F.col("support"))
+    marked = materialize(
+        lookup_join(members, item_supports(members), "item")
+        .withColumn("settled", settled)
+        .drop("support")
+    )
+    hubs = marked.where("settled").groupBy("basket").agg(F.min("item").alias("hub"))
+    stars = lookup_join(marked.where("settled"), hubs, "basket").where("item != hub")
+    close = F.col("support") * one_in >= F.greatest("support_a", "support_b")
+    others = frequent_pairs(marked, min_together).where(close)
+    return others.select("item_a", "item_b").union(stars.select("item", "hub"))
+
+
 def families(experiments: DataFrame, min_together: int = 3, one_in: int = 10) -> DataFrame:
     """Each used compound with the smallest id and the size of its family.
 
@@ -81,8 +103,7 @@ def families(experiments: DataFrame, min_together: int = 3, one_in: int = 10) ->
     each. The second condition keeps common reagents from tying everything together.
     """
     members = basket_members(experiments)
-    close = F.col("support") * one_in >= F.greatest("support_a", "support_b")
-    links = frequent_pairs(members, min_together).where(close).select("item_a", "item_b")
+    links = family_links(members, min_together, one_in)
     components = connected_components(members.select("item").distinct(), links)
     return components.toDF("compound_id", "family_id", "family_size")
 
