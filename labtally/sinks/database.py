@@ -4,7 +4,7 @@ The database needs transactional DDL, as PostgreSQL and Derby have.
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,9 +99,9 @@ class DatabaseTable:
         staging = f"load_{uuid4().hex}"
         try:
             rows.write.jdbc(self.url, f"{self.schema}.{staging}", properties=self.options)
-            if self._read(f"{self.schema}.{staging}").count() != row_count:
-                return False
             with self._transaction() as database:
+                if database.count_rows(self.schema, staging) != row_count:
+                    return False
                 database.drop_if_exists(self.schema, self.table)
                 database.rename(self.schema, staging, self.table)
             return True
@@ -112,8 +112,8 @@ class DatabaseTable:
     def _read(self, name: str, predicates: list[str] | None = None) -> DataFrame:
         return self.spark.read.jdbc(self.url, name, predicates=predicates, properties=self.options)
 
-    @contextmanager
-    def _transaction(self) -> Iterator["_Statements"]:
+    def connect(self):
+        """A new JDBC connection from the session's own process."""
         jvm = self.spark._jvm
         if "driver" in self.options:
             registry = jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry
@@ -121,7 +121,11 @@ class DatabaseTable:
         properties = jvm.java.util.Properties()
         for name, value in self.options.items():
             properties.setProperty(name, value)
-        connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        return jvm.java.sql.DriverManager.getConnection(self.url, properties)
+
+    @contextmanager
+    def _transaction(self) -> Iterator["_Statements"]:
+        connection = self.connect()
         try:
             connection.setAutoCommit(False)
             yield _Statements(connection)
@@ -144,6 +148,12 @@ class _Statements:
         found = self.catalog.getTables(None, self._pattern(schema), self._pattern(table), None)
         return self._any(found)
 
+    def count_rows(self, schema: str, table: str) -> int:
+        with closing(self.connection.createStatement()) as statement:
+            result = statement.executeQuery(f"SELECT COUNT(*) FROM {schema}.{table}")
+            result.next()
+            return result.getLong(1)
+
     def ensure_schema(self, schema: str) -> None:
         if not self._any(self.catalog.getSchemas(None, self._pattern(schema))):
             self._execute(f"CREATE SCHEMA {schema}")
@@ -164,18 +174,13 @@ class _Statements:
         return stored.replace("_", self.catalog.getSearchStringEscape() + "_")
 
     def _execute(self, sql: str) -> None:
-        statement = self.connection.createStatement()
-        try:
+        with closing(self.connection.createStatement()) as statement:
             statement.executeUpdate(sql)
-        finally:
-            statement.close()
 
     @staticmethod
     def _any(results) -> bool:
-        try:
+        with closing(results):
             return results.next()
-        finally:
-            results.close()
 
 
 def _quoted(column: str) -> str:

@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -72,6 +73,33 @@ def test_rows_that_a_repeated_task_inserts_twice_never_reach_the_table(spark, mo
     assert not DatabaseTable(spark, options, *attempts[0].split(".")).exists()
 
 
+def test_postgresql_is_counted_and_swapped_in_one_transaction(spark, monkeypatch):
+    # A made-up connection and address; no database is involved.
+    connection, loaded = Mock(), []
+    catalog, statement = connection.getMetaData(), connection.createStatement()
+    catalog.getDatabaseProductName.return_value = "PostgreSQL"
+    catalog.storesUpperCaseIdentifiers.return_value = False
+    catalog.getSearchStringEscape.return_value = "\\"
+    catalog.getTables.side_effect = lambda _, __, name, ___: Mock(next=lambda: name == "features")
+    statement.executeQuery().getLong.return_value = 2
+    connection.reset_mock()
+    monkeypatch.setattr(DatabaseTable, "connect", lambda _: connection)
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda _, url, name, **__: loaded.append(name))
+
+    DatabaseTable(spark, {"url": "jdbc:postgresql://db.example/lab"}).replace(spark.range(2))
+
+    sent = ("executeQuery", "executeUpdate", "commit", "rollback")
+    steps = [(*given, name)[0] for name, given, _ in connection.mock_calls if name.endswith(sent)]
+    assert steps == [
+        "commit",
+        f"SELECT COUNT(*) FROM {loaded[0]}",
+        "DROP TABLE sandbox.features",
+        f"ALTER TABLE {loaded[0]} RENAME TO features",
+        "commit",
+        "commit",
+    ]
+
+
 def test_a_failed_connection_is_an_error(spark):
     session = spark.newSession()
     session.conf.set("spark.labtally.jdbc.url", embedded_database(spark)["url"].split(";")[0])
