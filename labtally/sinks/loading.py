@@ -58,14 +58,18 @@ def conform_types(rows: DataFrame) -> DataFrame:
     return rows.toDF(*names).select(*columns).toDF(*rows.columns)
 
 
-def load_if_changed(target: Target, rows: DataFrame) -> LoadReport:
-    """Make `target` hold exactly `rows`, in storable types. A failed write raises."""
+def load_if_changed(target: Target, rows: DataFrame, row_count: int | None = None) -> LoadReport:
+    """Make `target` hold exactly `rows`, in storable types. A failed write raises.
+
+    Give the `row_count` of rows that are stored already, and they are not stored and counted again.
+    """
     offered = conform_types(rows)
     if not target.exists():
         target.replace(offered)
-        return LoadReport("created", target.read().count())
+        return LoadReport("created", target.read().count() if row_count is None else row_count)
     with scratch_scope(rows.sparkSession):
-        offered, row_count = materialize_counted(offered)
+        if row_count is None:
+            offered, row_count = materialize_counted(offered)
         stored = target.read()
         if stored.count() == row_count and same_contents(stored, offered):
             return LoadReport("unchanged", row_count)

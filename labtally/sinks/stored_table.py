@@ -3,23 +3,33 @@
 Overwriting a Parquet folder deletes the old rows before the new ones exist, and appending to one
 doubles rows when a job is repeated. Here each write goes to a fresh subfolder, and counts only
 once a small version file lists it. A job that stops half-way leaves the table as it was.
+
+An application removes the versions that it has written itself once they are outdated. It never
+removes what another one wrote; `unused_folders` lists that.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from typing import NamedTuple
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from labtally.filesystem import Location
+from labtally.filesystem import Location, OwnLocation
 from labtally.operators.joins import HotKeys, lookup_join
 
 MAX_PARTS = 12
+# A reader that has started can finish while this many further versions are committed.
+EARLIER_VERSIONS_KEPT = 2
+BUCKETS_SETTING = "spark.labtally.buckets"
+DEFAULT_BUCKETS = 16
+
+# Per application and table: what it wrote there, each with the last version that needed it.
+_written: dict[tuple[str, str], dict[OwnLocation, int]] = defaultdict(dict)
 
 
 class MissingTableError(LookupError):
@@ -41,23 +51,43 @@ class Version:
     schema: dict
     parts: list[str]
     batches: dict[str, int]
+    buckets: int = 0
+
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema).toNullable()
+
+    def next_batch(self, job: str) -> Batch:
+        return Batch(job, self.batches.get(job, -1) + 1)
 
     def includes(self, batch: Batch | None) -> bool:
         if batch is None:
             return False
-        expected = self.batches.get(batch.job, -1) + 1
+        expected = self.next_batch(batch.job).number
         if batch.number > expected:
             raise ValueError(f"{batch.job}: got batch {batch.number} before batch {expected}")
         return batch.number < expected
 
 
 class StoredTable:
-    """A table that is replaced whole or appended to, by one writer at a time."""
+    """A table that is replaced whole or appended to, by one writer at a time.
 
-    def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str] = ()):
+    With `bucket_by`, rows are filed by a hash of that column, and a read for a few of its values
+    opens only their buckets.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        partition_by: Sequence[str] = (),
+        bucket_by: str | None = None,
+    ):
         self.spark = spark
         self.folder = Location(spark, folder).qualified()
         self.partition_by = list(partition_by)
+        self.bucket_by = bucket_by
+        self._own = _written[spark.sparkContext.applicationId, self.folder.path]
 
     def version(self) -> Version:
         """The current version; its number is 0 while the table does not exist."""
@@ -73,30 +103,46 @@ class StoredTable:
     def includes(self, batch: Batch) -> bool:
         return self.version().includes(batch)
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not affect the returned DataFrame."""
-        schema, parts = self._contents()
-        if self.partition_by:
-            return reduce(DataFrame.union, (self._scan(schema, [part]) for part in parts))
-        return self._scan(schema, parts)
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that agree with one of the distinct `matching` rows.
+
+        The result stays readable, and the same, through `EARLIER_VERSIONS_KEPT` later writes.
+        """
+        return self._rows(self._existing_version(), matching)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make `rows` the table's columns and contents."""
-        self._write(rows, rows.schema, batch, keep_parts=False)
+        self._write(rows, batch, kept_parts=0)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add `rows`, creating the table if it is absent."""
-        self._write(rows, rows.schema, batch, keep_parts=True)
+        self._write(rows, batch, kept_parts=None)
 
     def compact(
         self, fold: Callable[[DataFrame], DataFrame] | None = None, max_parts: int = MAX_PARTS
     ) -> None:
-        """Rewrite the table once it has more than `max_parts` parts, through `fold` if given."""
-        if len(self.version().parts) > max_parts:
-            self.replace(fold(self.read()) if fold else self.read())
+        """Merge the newer parts once there are over `max_parts`, through `fold` if given.
+
+        A part that is larger than all later ones together stays as it is, so a row is rewritten
+        only about as often as the table doubles.
+        """
+        version = self.version()
+        if len(version.parts) <= max_parts:
+            return
+        sizes = [(self.folder / part).size() for part in version.parts]
+        kept = 0
+        while kept < max_parts - 1 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        rows = self._rows(replace(version, parts=version.parts[kept:]), as_changes=kept > 0)
+        self._write(fold(rows) if fold else rows, None, kept)
+
+    def purge(self) -> list[str]:
+        """Remove this application's outdated versions now; return the `unused_folders` left."""
+        self._remove_outdated(self.version(), versions_kept=0)
+        return self.unused_folders()
 
     def unused_folders(self) -> list[str]:
-        """Subfolders of earlier versions and unfinished writes, for a retention job to remove."""
+        """Subfolders of earlier versions and unfinished writes."""
         in_use = set(self.version().parts)
         names = self.folder.names("rows-*")
         return [(self.folder / name).path for name in names if name not in in_use]
@@ -104,32 +150,72 @@ class StoredTable:
     def commit(self, version: Version) -> None:
         """The one step that changes what readers see. It fails if another writer came first."""
         version_file = self.folder / "_versions" / f"{version.number:012d}.json"
-        version_file.create_text(json.dumps(asdict(version)))
+        if self.version().number >= version.number:
+            raise FileExistsError(version_file.path)
+        self._own[version_file.create_text(json.dumps(asdict(version)))] = version.number
 
-    def _write(
-        self, rows: DataFrame, schema: StructType, batch: Batch | None, keep_parts: bool
-    ) -> None:
+    def _write(self, rows: DataFrame, batch: Batch | None, kept_parts: int | None) -> None:
+        """Commit a version of the first `kept_parts` parts, or of all, followed by `rows`."""
         current = self.version()
         if current.includes(batch):
             return
-        kept = current.parts if keep_parts else []
-        if kept and StructType.fromJson(current.schema).simpleString() != schema.simpleString():
+        schema = StructType([field for field in rows.schema if field.name != "_deleted"])
+        kept = current.parts[:kept_parts]
+        if kept and current.columns.simpleString() != schema.simpleString():
             raise ValueError(f"{schema.simpleString()} does not fit {self.folder.path}")
+        configured = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        buckets = current.buckets if kept else configured if self.bucket_by else 0
+        folders = self.partition_by
+        if buckets:
+            folders = [*folders, "_bucket"]
+            rows = rows.withColumn("_bucket", self._bucket(buckets)).hint("rebalance", *folders)
+
         number = current.number + 1
-        part = f"rows-{number:06d}-{uuid4().hex[:12]}"
-        rows.write.partitionBy(*self.partition_by).parquet((self.folder / part).path)
+        part = self.folder.unused_child(f"rows-{number:06d}")
+        self._own[part] = number
+        rows.write.partitionBy(*folders).parquet(part.path)
         batches = current.batches | ({batch.job: batch.number} if batch else {})
-        self.commit(Version(number, schema.jsonValue(), [*kept, part], batches))
-
-    def _contents(self) -> tuple[StructType, list[str]]:
+        version = Version(number, schema.jsonValue(), [*kept, part.name], batches, buckets)
+        self.commit(version)
+        self._remove_outdated(version, EARLIER_VERSIONS_KEPT)
+
+    def _remove_outdated(self, version: Version, versions_kept: int) -> None:
+        needed = {*version.parts, f"{version.number:012d}.json"}
+        for written, last_needed in list(self._own.items()):
+            if written.name in needed:
+                self._own[written] = version.number
+            elif not versions_kept or version.number - last_needed > versions_kept:
+                written.remove()
+                del self._own[written]
+
+    def _existing_version(self) -> Version:
         version = self.version()
         if not version.number:
             raise MissingTableError(f"No table has been stored at {self.folder.path}")
-        return StructType.fromJson(version.schema).toNullable(), version.parts
-
-    def _scan(self, schema: StructType, parts: Sequence[str]) -> DataFrame:
-        paths = [(self.folder / part).path for part in parts]
-        return self.spark.read.schema(schema).parquet(*paths).to(schema)
+        return version
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(buckets)).cast("int")
+
+    def _scans(
+        self, version: Version, schema: StructType, matching: DataFrame | None
+    ) -> list[DataFrame]:
+        """One scan per part, of only those buckets that `matching` can name."""
+        stored, wanted = StructType(list(schema)), F.lit(True)
+        if version.buckets and matching is not None and self.bucket_by in matching.columns:
+            # At most one number per bucket.
+            touched = matching.select(self._bucket(version.buckets)).distinct().collect()
+            stored.add("_bucket", "integer")
+            wanted = F.col("_bucket").isin([bucket for (bucket,) in touched])
+        paths = ((self.folder / part).path for part in version.parts)
+        return [self.spark.read.schema(stored).parquet(p).where(wanted).to(schema) for p in paths]
+
+    def _rows(
+        self, version: Version, matching: DataFrame | None = None, as_changes: bool = False
+    ) -> DataFrame:
+        """The rows of a version's parts; `as_changes`, in the form that follows earlier parts."""
+        rows = reduce(DataFrame.union, self._scans(version, version.columns, matching))
+        return rows if matching is None else lookup_join(rows, matching, matching.columns, "semi")
 
 
 class KeyedTable(StoredTable):
@@ -141,25 +227,40 @@ class KeyedTable(StoredTable):
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        key: Sequence[str],
-        partition_by: Sequence[str] = (),
-        unique: bool = False,
+        self, spark: SparkSession, folder: str, key: Sequence[str], unique: bool = False, **layout
     ):
-        super().__init__(spark, folder, partition_by)
+        super().__init__(spark, folder, **layout)
         self.key = list(key)
         self.unique = unique
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with one of the distinct `matching` rows."""
-        schema, parts = self._contents()
-        marked = StructType(list(schema)).add("_deleted", "boolean")
-        scans = [
-            self._scan(marked, [part]).withColumn("_part", F.lit(index))
-            for index, part in enumerate(parts)
-        ]
+    def rows_like(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """The stored rows that share their key, or the `on` columns, with rows about to be merged.
+
+        A table that does not exist yet has none.
+        """
+        if not self.exists():
+            return rows.where(F.lit(False))
+        return self.read(matching=rows.select(*(on or self.key)).distinct())
+
+    def upsert(
+        self, rows: DataFrame, deleted: DataFrame | None = None, batch: Batch | None = None
+    ) -> None:
+        """Drop the stored rows of every key in `rows` or `deleted`, and add `rows`.
+
+        A null key matches nothing: stored rows with one stay, and new ones are added.
+        """
+        changes = rows.withColumn("_deleted", F.lit(None).cast("boolean"))
+        if deleted is not None and self.exists():
+            markers = deleted.select(*self.key, F.lit(True).alias("_deleted"))
+            changes = changes.unionByName(markers, allowMissingColumns=True)
+        self.append(changes, batch)
+        self.compact()
+
+    def _rows(
+        self, version: Version, matching: DataFrame | None = None, as_changes: bool = False
+    ) -> DataFrame:
+        scans = self._scans(version, version.columns.add("_deleted", "boolean"), matching)
+        scans = [scan.withColumn("_part", F.lit(index)) for index, scan in enumerate(scans)]
         rows = reduce(DataFrame.union, scans)
         hot = HotKeys(rows, *self.key)
 
@@ -177,27 +278,12 @@ class KeyedTable(StoredTable):
             newest = changes.groupBy(*self.key).agg(F.max("_part").alias("_newest"))
             rows = join(rows, newest, self.key, "left")
             rows = rows.where(F.col("_part") == F.coalesce("_newest", "_part"))
-        return rows.where(F.col("_deleted").isNull()).select(*schema.names)
-
-    def rows_like(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """The stored rows that share their key, or the `on` columns, with rows about to be merged.
-
-        A table that does not exist yet has none.
-        """
-        if not self.exists():
-            return rows.where(F.lit(False))
-        return self.read(matching=rows.select(*(on or self.key)).distinct())
+        columns = map(quoted, version.columns.names)
+        if as_changes:
+            return rows.select(*columns, "_deleted")
+        return rows.where(F.col("_deleted").isNull()).select(*columns)
 
-    def upsert(
-        self, rows: DataFrame, deleted: DataFrame | None = None, batch: Batch | None = None
-    ) -> None:
-        """Drop the stored rows of every key in `rows` or `deleted`, and add `rows`.
 
-        A null key matches nothing: stored rows with one stay, and new ones are added.
-        """
-        changes = rows
-        if deleted is not None:
-            markers = deleted.select(*self.key, F.lit(True).alias("_deleted"))
-            changes = rows.unionByName(markers, allowMissingColumns=True)
-        self._write(changes, rows.schema, batch, keep_parts=True)
-        self.compact()
+def quoted(name: str) -> str:
+    """A name or path as Spark SQL spells it."""
+    return "`" + name.replace("`", "``") + "`"

@@ -1,73 +1,95 @@
 """A folder of stored tables, of which some are published under a name in Spark's catalog."""
 
+import re
 from collections.abc import Sequence
 from threading import RLock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from labtally.filesystem import Location
 from labtally.scratch import is_scratch, scratch_path
 from labtally.sinks.loading import checked_identifier
-from labtally.sinks.stored_table import KeyedTable, StoredTable, Version
+from labtally.sinks.stored_table import KeyedTable, StoredTable, Version, quoted
 
 DEFAULT_SCHEMA = "sandbox"
 FEATURES = "features"
+OWNER = "_owner"
 
 _catalog_lock = RLock()
 
 
-class PublishedTable(StoredTable):
-    """A table that is always replaced whole, and that SQL users query as `<schema>.<name>`.
+class PublishedTable(KeyedTable):
+    """A table that SQL users query as `<schema>.<name>`.
 
-    The catalog entry is an external table, which is pointed at each new version in turn.
+    The catalog entry is a view, which one statement switches to each new version, columns and all.
+    If the rows were stored with a column `OWNER`, which readers don't see, they can be upserted by
+    it. Otherwise the table can only be replaced.
     """
 
     def __init__(self, spark: SparkSession, schema_folder: Location, schema: str, name: str):
-        super().__init__(spark, (schema_folder / name).path)
+        super().__init__(spark, (schema_folder / name).path, [OWNER])
         self.schema_folder = schema_folder
         self.schema_name = checked_identifier(schema)
         self.name = f"{schema}.{checked_identifier(name)}"
 
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        return super().read(matching).drop(OWNER)
+
     def commit(self, version: Version) -> None:
-        if len(version.parts) != 1:
+        if len(version.parts) != 1 and OWNER not in version.columns.names:
             raise ValueError(f"{self.name} can only be replaced, not appended to")
         with _catalog_lock:
-            self._refuse_foreign_entry()
+            self._own_entry()
             super().commit(version)
             self.publish()
 
     def publish(self) -> None:
-        """Point the catalog at the current version, creating schema and table if absent."""
-        schema, (part,) = self._contents()
-        path = (self.folder / part).path
-        published = self._refuse_foreign_entry()
-        if published and published.qualified().path == path:
+        """Point the catalog at the current version, creating schema and entry if absent."""
+        query, entry = self._query(self._existing_version()), self._own_entry()
+        if entry.get("View Text") == query:
             return
-        if published and self.spark.table(self.name).dtypes == self.read().dtypes:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :path", {"path": path})
-            self.spark.catalog.refreshTable(self.name)
+        if entry.get("Type") == "VIEW":
+            self.spark.sql(f"ALTER VIEW {self.name} AS {query}")
             return
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS {self.schema_name} LOCATION :path",
             {"path": self.schema_folder.path},
         )
-        if published:
+        if entry:
+            # An external table over this folder gives way once; dropping it deletes no file.
             self.spark.sql(f"DROP TABLE {self.name}")
-        self.spark.catalog.createTable(self.name, path, "parquet", schema)
+        self.spark.sql(f"CREATE VIEW {self.name} AS {query}")
+
+    def _query(self, version: Version) -> str:
+        """What `read` returns, in SQL."""
+        columns = ", ".join(quoted(name) for name in version.columns.names if name != OWNER)
+        base, *later = (f"parquet.{quoted((self.folder / part).path)}" for part in version.parts)
+        if not later:
+            return f"SELECT {columns} FROM {base}"
+        changes = " UNION ALL ".join(f"SELECT *, {n} _part FROM {p}" for n, p in enumerate(later))
+        return (
+            f"WITH changes AS ({changes}), "
+            f"newest AS (SELECT {OWNER}, max(_part) _part FROM changes GROUP BY {OWNER}) "
+            f"SELECT {columns} FROM {base} ANTI JOIN newest USING ({OWNER}) UNION ALL "
+            f"SELECT {columns} FROM changes JOIN newest USING ({OWNER}, _part) "
+            "WHERE _deleted IS NULL"
+        )
 
-    def _refuse_foreign_entry(self) -> Location | None:
-        """Where the catalog entry points, if there is one and this table may take it over.
+    def _own_entry(self) -> dict[str, str]:
+        """The details of the catalog entry, if there is one. It must be this table's to take over.
 
         That holds for its own earlier versions and for what a scratch warehouse left behind.
         """
         if not self.spark.catalog.tableExists(self.name):
-            return None
+            return {}
         description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}")
         details = {row.col_name: row.data_type for row in description.collect()}
+        paths = re.findall(r"parquet\.`([^`]+)`", details.get("View Text", ""))
         if details.get("Type") == "EXTERNAL":
-            location = Location(self.spark, details["Location"])
-            if self.folder.contains(location) or is_scratch(location):
-                return location
+            paths = [details["Location"]]
+        locations = [Location(self.spark, path) for path in paths]
+        if locations and all(self.folder.contains(at) or is_scratch(at) for at in locations):
+            return details
         raise ValueError(f"{self.name} already names a table outside {self.folder.path}")
 
 
@@ -87,8 +109,8 @@ class Warehouse:
     def path(self, name: str) -> str:
         return (self.folder / name).path
 
-    def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, self.path(name))
+    def table(self, name: str, **layout) -> StoredTable:
+        return StoredTable(self.spark, self.path(name), **layout)
 
     def keyed(self, name: str, key: Sequence[str], **options) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), key, **options)

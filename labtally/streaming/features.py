@@ -47,8 +47,11 @@ class CorrectedStats:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.versions = warehouse.keyed("experiment_versions", ["experiment_id"], unique=True)
-        self.totals = warehouse.keyed("corrected_user_totals", ["user_id"], unique=True)
+        def keyed(name: str, key: str) -> KeyedTable:
+            return warehouse.keyed(name, [key], unique=True, bucket_by=key)
+
+        self.versions = keyed("experiment_versions", "experiment_id")
+        self.totals = keyed("corrected_user_totals", "user_id")
 
     def read(self) -> DataFrame:
         return user_figures(self.totals.read())

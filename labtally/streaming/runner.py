@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from labtally.filesystem import count_input_files
 from labtally.scratch import materialize, scratch_path, scratch_scope
 from labtally.session import runs_locally
 from labtally.sinks.stored_table import Batch
@@ -14,6 +15,7 @@ from labtally.sinks.warehouse import Warehouse
 from labtally.sources.tables import SCHEMAS, read_experiments, table_path
 
 REPLAY_BATCHES = 3
+FILE_AGE_SETTING = "spark.labtally.maxFileAge"
 
 # Without a watermark, state only grows, so it belongs on disk rather than in the executors' heap.
 STATE_DEFAULTS = {
@@ -71,8 +73,12 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 
 
 def file_watcher(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes every new file; by default Spark skips those that look a week old."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    """A reader that takes every new file; by default Spark skips those that look a week old.
+
+    The stream then remembers every file's name. Where files land with a current modification time,
+    set `FILE_AGE_SETTING`, for example to `30d`, and older names are forgotten.
+    """
+    reader = spark.readStream.option("maxFileAge", spark.conf.get(FILE_AGE_SETTING, "36500d"))
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
@@ -89,9 +95,9 @@ def replay(spark: SparkSession, tables: str, batches: int = REPLAY_BATCHES) -> D
     The table is streamed in place, unless it has too few files and must be cut up first.
     """
     rows, folder = read_experiments(spark, tables), table_path(tables, "user_experiments")
-    files = len(rows.inputFiles())
+    files = count_input_files(rows)
     if files < max(batches, 2):
         folder = scratch_path(spark, "replay")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-        files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+        files = count_input_files(spark.read.schema(rows.schema).parquet(folder))
     return watch_experiments(spark, folder, math.ceil(files / batches))

@@ -22,7 +22,8 @@ class Sessions:
     """The stored sessions of all users. A pause of more than `gap_seconds` ends a session."""
 
     def __init__(self, warehouse: Warehouse, gap_seconds: int = GAP_SECONDS):
-        self.table = warehouse.keyed("user_sessions", ["user_id", "session_start"], unique=True)
+        key = ["user_id", "session_start"]
+        self.table = warehouse.keyed("user_sessions", key, unique=True, bucket_by="user_id")
         self.gap_seconds = gap_seconds
 
     def read(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Stored tables, their catalog entries and the scratch folder."""
 
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from labtally.concurrency import together
 from labtally.filesystem import Location
-from labtally.scratch import materialize, scratch_scope, shared_folder
-from labtally.sinks.stored_table import Batch, MissingTableError
+from labtally.operators.components import connected_components
+from labtally.scratch import materialize, scratch_path, scratch_scope, shared_folder
+from labtally.sinks.stored_table import EARLIER_VERSIONS_KEPT, Batch, MissingTableError
 from labtally.sinks.warehouse import PublishedTable, Warehouse
 from tests.comparison import rows_of
 from tests.faults import stopped_before_commit
@@ -47,6 +49,56 @@ def test_a_catalog_entry_left_behind_by_a_stop_is_caught_up(spark, warehouse, mo
     assert rows_of(spark.table(warehouse.features().name)) == [("a", 1)]
 
 
+def test_a_stop_at_any_statement_of_a_column_change_leaves_the_table_readable(
+    spark, warehouse, monkeypatch
+):
+    table, run = warehouse.features(), spark.sql
+    table.replace(spark.range(1))
+    seen = []
+
+    def watched(statement, *arguments):
+        result = run(statement, *arguments)
+        seen.append(tuple(rows_of(spark.table(table.name))))
+        return result
+
+    monkeypatch.setattr(spark, "sql", watched)
+    table.replace(frame(spark, PAIRS, [("a", 1)]))
+    assert list(dict.fromkeys(seen)) == [((0,),), (("a", 1),)]
+
+
+def test_an_external_table_over_the_same_folder_is_taken_over(spark, warehouse):
+    table = warehouse.features()
+    table.replace(spark.range(1))
+    spark.sql(f"DROP VIEW {table.name}")
+    spark.catalog.createTable(table.name, (table.folder / table.version().parts[0]).path)
+    table.replace(spark.range(5, 6))
+    assert rows_of(spark.table(table.name)) == [(5,)]
+
+
+def test_an_application_removes_only_its_own_outdated_versions(spark, warehouse):
+    table = warehouse.table("numbers")
+    foreign = (table.folder / "rows-000000-earlier").path
+    spark.range(1).write.parquet(foreign)
+    for size in range(6):
+        table.replace(spark.range(size))
+    assert len(table.unused_folders()) == EARLIER_VERSIONS_KEPT + 1
+    assert table.purge() == [foreign]
+    assert table.read().count() == 5
+    with pytest.raises(FileExistsError):
+        table.commit(replace(table.version(), number=1))
+
+
+def test_merging_only_the_newer_parts_keeps_their_deletions(spark, warehouse):
+    table = warehouse.keyed("large", ["id"], bucket_by="id")
+    table.replace(spark.range(50_000))
+    (base,) = table.version().parts
+    for gone in (1, 2):
+        table.upsert(spark.range(-gone, 1 - gone), deleted=spark.range(gone, gone + 1))
+    table.compact(max_parts=2)
+    assert len(table.version().parts) == 2 and base in table.version().parts
+    assert rows_of(table.read(matching=spark.range(-3, 4))) == [(-2,), (-1,), (0,), (3,)]
+
+
 def test_another_warehouse_cannot_take_over_a_catalog_name(spark, warehouse, tmp_path):
     warehouse.features().replace(spark.range(1))
     rival = Warehouse(spark, str(tmp_path / "rival"), warehouse.schema).features()
@@ -111,6 +163,15 @@ def test_a_scope_clears_only_what_was_made_inside_it(spark):
     assert outside.count() == 3
 
 
+def test_a_loop_releases_its_finished_passes(spark):
+    with scratch_scope(spark):
+        chain = spark.range(40)
+        components = connected_components(chain, chain.selectExpr("id", "abs(id - 1)"))
+        scope = Location(spark, scratch_path(spark, "any").rpartition("/")[0])
+        assert len(scope.names()) == 1
+        assert components.where("component = 0").count() == 40
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
