@@ -1,11 +1,15 @@
 """Strict conversions from text. What does not convert becomes null instead of failing a job."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_PATTERN = r"\A *[+-]?[0-9]+ *\z"
 DECIMAL_PATTERN = r"\A *[+-]?([0-9]++(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DATE_PARTS = ("yyyy", "MM", "dd")
 
 
 def to_integer(text: Column) -> Column:
@@ -13,6 +17,11 @@ def to_integer(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
 
 
+def to_decimal(text: Column) -> Column:
+    """A number with an optional point and exponent, to 19 digits before the point and 9 after."""
+    return F.when(is_decimal(text), text.try_cast("decimal(28,9)"))
+
+
 def to_day(text: Column) -> Column:
     """Exactly `yyyy-MM-dd`, naming a day that exists, as a date."""
     return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
@@ -23,6 +32,23 @@ def to_midnight(text: Column) -> Column:
     return to_day(text).cast("timestamp_ntz")
 
 
+def with_iso_dates(text: Column, formats: Sequence[str]) -> Column:
+    """Respell a day as `yyyy-MM-dd` if it is valid in one of `formats`; the first such one counts.
+
+    A format holds `yyyy`, `MM` and `dd` once each. Other text, and a day that is spelled in that
+    way already, stays as it is.
+    """
+    readings = [text]
+    for spelling in formats:
+        if any(spelling.count(part) != 1 for part in _DATE_PARTS):
+            raise ValueError(f"The date format {spelling!r} must hold yyyy, MM and dd once each")
+        digits = re.escape(spelling)
+        for part in _DATE_PARTS:
+            digits = digits.replace(part, f"(?<{part}>[0-9]{{{len(part)}}})")
+        readings.append(F.regexp_replace(text, rf"\A{digits}\z", "${yyyy}-${MM}-${dd}"))
+    return F.coalesce(*[F.when(to_day(reading).isNotNull(), reading) for reading in readings], text)
+
+
 def is_decimal(text: Column) -> Column:
     """Whether the text is a number of any size, with an optional point and exponent."""
     return text.rlike(DECIMAL_PATTERN)

@@ -1,7 +1,7 @@
 """The whole job: read three folders of delivered files, derive the features, store them."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -18,10 +18,12 @@ from labtally.sinks.loading import Target, load_if_changed
 from labtally.sinks.warehouse import Warehouse
 from labtally.sources.feeds import (
     EXTRA_FIELDS,
-    MISSING_HEADER,
+    FEEDS,
+    FILE_DEFECTS,
+    NOT_A_NUMBER,
     NOT_AN_INTEGER,
-    WRONG_HEADER,
     Delivery,
+    Dialect,
     FeedFolders,
     read_feeds,
     restore_feeds,
@@ -53,12 +55,16 @@ class Defects:
 
 @dataclass(frozen=True)
 class RunReport:
-    """The outcome of a run. `action` is that of the load, or `refused` after a failed check."""
+    """The outcome of a run. `action` is that of the load, or `refused` after a failed check.
+
+    `accepted_files` has a count for each feed.
+    """
 
     action: str
     row_count: int
-    defects: Defects
     message: str
+    defects: Defects
+    accepted_files: dict[str, int]
 
     @property
     def succeeded(self) -> bool:
@@ -70,12 +76,14 @@ class RunReport:
             "status_code": 200 if self.succeeded else 500,
             "action": self.action,
             "row_count": self.row_count,
+            "accepted_files": sum(self.accepted_files.values()),
+            "unusable_feeds": list(self.accepted_files.values()).count(0),
             **asdict(self.defects),
             "message": self.message,
         }
 
 
-def all_rejects(deliveries: Iterable[Delivery]) -> DataFrame:
+def all_rejects(deliveries: Sequence[Delivery]) -> DataFrame:
     return reduce(DataFrame.union, (delivery.rejects for delivery in deliveries))
 
 
@@ -85,48 +93,67 @@ def process_feeds(
     target: Target | None = None,
     policy: PickPolicy = PickPolicy.COMPATIBLE,
     strict: bool = False,
+    dialect: Dialect = Dialect(),
+    require_all_feeds: bool = True,
 ) -> RunReport:
     """Derive the features from all files in `folders`, and load them if they have changed.
 
     The `target` is the warehouse's feature table unless another is given. Refused input goes to
     the warehouse's `rejects`, and ids and dates that become null to its `unconvertible_values`.
-    A `strict` run writes nothing at all if it finds any defect. A failed write raises.
+
+    With `require_all_feeds`, a feed whose folder is absent, empty or wholly refused fails the run,
+    which then stores only the rejects. A `strict` run writes nothing at all if it finds any defect.
+    A failed write raises.
     """
     spark = warehouse.spark
     with scratch_scope(spark):
-        deliveries = read_feeds(spark, folders)
+        deliveries = read_feeds(spark, folders, dialect=dialect)
         inputs = Inputs(*(delivery.values for delivery in deliveries))
         (rejects, input_defects), (rows, row_defects) = together(
             spark,
-            lambda: _checked_rejects(all_rejects(deliveries)),
+            lambda: _checked_input(deliveries),
             lambda: _checked_rows(text_features(inputs, policy)),
         )
+        accepted = {feed.name: input_defects.pop(feed.name) for feed in FEEDS}
         row_count = row_defects.pop("row_count")
         defects = Defects(**input_defects, **row_defects)
 
-        if strict and defects.found():
-            found = ", ".join(f"{name}={count}" for name, count in defects.found().items())
-            report = RunReport("refused", row_count, defects, f"Nothing was loaded: {found}")
+        objections = [f"{name}={count}" for name, count in defects.found().items() if strict]
+        if require_all_feeds and (unusable := [name for name in accepted if not accepted[name]]):
+            objections.append(f"no accepted file in {', '.join(unusable)}")
+        if objections:
+            if not strict:
+                warehouse.table("rejects").replace(rejects)
+            outcome = "refused", row_count, f"Nothing was loaded: {', '.join(objections)}"
         else:
             together(
                 spark,
                 lambda: warehouse.table("rejects").replace(rejects),
                 lambda: report_unconvertible(warehouse, rows),
             )
-            load = load_if_changed(target or warehouse.features(), convert_features(rows))
-            report = RunReport(load.action, load.row_count, defects, load.message)
+            features = convert_features(rows)
+            load = load_if_changed(target or warehouse.features(), features, row_count)
+            outcome = *load, load.message
+    report = RunReport(*outcome, defects, accepted)
     log.log(logging.INFO if report.succeeded else logging.ERROR, "%s", report.as_dict())
     return report
 
 
-def _checked_rejects(rejects: DataFrame) -> tuple[DataFrame, dict]:
+def _checked_input(deliveries: Sequence[Delivery]) -> tuple[DataFrame, dict]:
+    """All rejects, their numbers by kind, and under each feed's name its accepted files."""
+    verdicts = all_rejects(deliveries)
+    for feed, delivery in zip(FEEDS, deliveries):
+        accepted = delivery.accepted_files.withColumn("feed", F.lit(feed.name))
+        verdicts = verdicts.unionByName(accepted, allowMissingColumns=True)
     reason = F.col("reason")
-    return materialize_measured(
-        rejects,
-        rejected_files=F.count_if(reason.isin(MISSING_HEADER, WRONG_HEADER)),
+    verdicts, counts = materialize_measured(
+        verdicts,
+        rejected_files=F.count_if(reason.isin(*FILE_DEFECTS)),
         rejected_lines=F.count_if(reason == EXTRA_FIELDS),
-        bad_run_times=F.count_if(reason == NOT_AN_INTEGER),
+        bad_run_times=F.count_if(reason.isin(NOT_AN_INTEGER, NOT_A_NUMBER)),
+        **{feed.name: F.count_if(reason.isNull() & (F.col("feed") == feed.name)) for feed in FEEDS},
     )
+    return verdicts.dropna(subset="reason"), counts
 
 
 def _checked_rows(rows: DataFrame) -> tuple[DataFrame, dict]:
@@ -141,9 +168,12 @@ def _checked_rows(rows: DataFrame) -> tuple[DataFrame, dict]:
 
 
 def run_etl(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Run the whole job on the archived files of the three feeds, and return the stored table."""
+    """Run the whole job on the archived files of the three feeds, and return the stored table.
+
+    The archive is the complete record, so a feed without files counts as empty here.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
-    process_feeds(restore_feeds(spark, data_dir), warehouse)
+    process_feeds(restore_feeds(spark, data_dir), warehouse, require_all_feeds=False)
     return warehouse.features().read()
 
 
@@ -152,5 +182,6 @@ def run_etl_strict(
 ) -> DataFrame:
     """Run the whole job all or nothing, and return one row with its status and defect counts."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    report = process_feeds(restore_feeds(spark, data_dir), warehouse, strict=True)
+    folders = restore_feeds(spark, data_dir)
+    report = process_feeds(folders, warehouse, strict=True, require_all_feeds=False)
     return report_frame(spark, [report.as_dict()], REPORT_SCHEMA)

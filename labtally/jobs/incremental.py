@@ -7,14 +7,15 @@ together from that table and the registers, all of which are far smaller than th
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.concurrency import map_together, together
+from labtally.filesystem import Location
 from labtally.functions.run_times import merged_totals
 from labtally.functions.times import received_before
 from labtally.jobs.etl import all_rejects
-from labtally.jobs.ingest import changed_records, classify_records
+from labtally.jobs.ingest import Merge, plan_merge
 from labtally.operators.features import (
     PickPolicy,
     activity_of,
@@ -29,16 +30,19 @@ from labtally.operators.joins import lookup_join
 from labtally.scratch import materialize, scratch_scope
 from labtally.sinks.loading import LoadReport, load_if_changed
 from labtally.sinks.stored_table import Batch, KeyedTable
-from labtally.sinks.warehouse import Warehouse
+from labtally.sinks.warehouse import OWNER, Warehouse
 from labtally.sources.feeds import FEEDS, REJECTS_KEY, FeedFolders, read_feeds, restore_feeds
 from labtally.sources.tables import INPUT_TABLES, Inputs, read_inputs
 
 MONTHLY_CUTOFFS = ("2025-10-01", "2025-11-01", "2025-12-01")
 
 
-def _activity_table(warehouse: Warehouse, job: str, policy: PickPolicy) -> KeyedTable:
+def _activity_table(warehouse: Warehouse, job: str, policy: PickPolicy, **layout) -> KeyedTable:
     """Untouched users keep their stored picks, so the policy cannot change between runs."""
-    tables = {p: warehouse.keyed(f"{job}_activity_{p.value}", ["user_id"]) for p in PickPolicy}
+    tables = {
+        each: warehouse.keyed(f"{job}_activity_{each.value}", ["user_id"], **layout)
+        for each in PickPolicy
+    }
     for other, table in tables.items():
         if other is not policy and table.exists():
             raise ValueError(f"{warehouse.folder.path} holds picks of the {other.value} policy")
@@ -51,6 +55,10 @@ class RunningFeatures:
     A batch appends its own totals per user and per user and compound. No experiment is kept, and
     none is read twice. Each table records the batches it has taken, so after a stop the same batch
     is simply applied again. With `track_batches`, the feature table gets a `last_batch` column.
+
+    A batch reads only the buckets of its own users, and writes only the feature rows that it
+    changes. The first one after a start or a failure writes the feature table whole, which also
+    takes in any change of the registers.
     """
 
     def __init__(
@@ -64,14 +72,18 @@ class RunningFeatures:
         self.spark = warehouse.spark
         self.users, self.compounds = users, compounds
         self.policy, self.track_batches = policy, track_batches
-        self.totals = warehouse.table("running_totals")
-        self.counts = warehouse.table("running_compound_counts")
-        self.activity = _activity_table(warehouse, "running", policy)
+        self.totals = warehouse.table("running_totals", bucket_by="user_id")
+        self.counts = warehouse.table("running_compound_counts", bucket_by="user_id")
+        self.activity = _activity_table(warehouse, "running", policy, bucket_by="user_id")
+        self.pickers = warehouse.table("running_pickers", bucket_by="compound_id")
         self.features = warehouse.features()
+        self._in_step = False
 
     def apply(self, experiments: DataFrame, batch: Batch) -> None:
         if self.features.includes(batch):
             return
+        store = self._revise if self._in_step else self._rebuild
+        self._in_step = False
         with scratch_scope(self.spark):
             new_totals = user_totals(experiments).withColumn("last_batch", F.lit(batch.number))
             touched, *_ = together(
@@ -80,16 +92,62 @@ class RunningFeatures:
                 lambda: self.totals.append(new_totals, batch),
                 lambda: self.counts.append(token_counts(experiments), batch),
             )
-            totals = _summed_totals(lookup_join(self.totals.read(), touched, "user_id", "semi"))
-            counts = _summed_counts(lookup_join(self.counts.read(), touched, "user_id", "semi"))
-            self.activity.upsert(user_activity(totals, counts, self.policy), batch=batch)
+            totals = _summed_totals(self.totals.read(matching=touched))
+            counts = _summed_counts(self.counts.read(matching=touched))
+            store(materialize(user_activity(totals, counts, self.policy)), batch)
             self.totals.compact(_summed_totals)
             self.counts.compact(_summed_counts)
-
-            activity = self.activity.read()
-            activity = activity if self.track_batches else activity.drop("last_batch")
-            rows = attach_details(materialize(activity), self.users, self.compounds)
-            self.features.replace(convert_features(rows), batch)
+            self.pickers.compact(_summed_pickers)
+        self._in_step = True
+
+    def _rebuild(self, activity: DataFrame, batch: Batch) -> None:
+        self.activity.upsert(activity, batch=batch)
+        everyone = materialize(self.activity.read())
+        rows = attach_details(everyone, self.users, self.compounds)
+        together(
+            self.spark,
+            lambda: self.pickers.replace(_summed_pickers(_picks(everyone, sign=1))),
+            lambda: self.features.replace(self._stored_form(rows), batch),
+        )
+
+    def _revise(self, activity: DataFrame, batch: Batch) -> None:
+        """Replace the rows of the batch's users, and of compounds that gain or lose pickers."""
+        touched = activity.select("user_id").distinct()
+        before = _picks(self.activity.read(matching=touched), sign=-1)
+        shifts = materialize(_summed_pickers(before.union(_picks(activity, sign=1))))
+        together(
+            self.spark,
+            lambda: self.pickers.append(shifts),
+            lambda: self.activity.upsert(activity, batch=batch),
+        )
+        shifted = shifts.select("compound_id")
+        picked = _summed_pickers(self.pickers.read(matching=shifted))
+        unpicked = shifted.join(picked, "compound_id", "anti")
+        users = materialize(lookup_join(self.users, touched, "user_id", "semi"))
+        rows = with_user(attach_details(activity, users, self.compounds)).unionByName(
+            lookup_join(self.compounds, unpicked, "compound_id", "semi"), allowMissingColumns=True
+        )
+        outdated = shifted.select(_owner(F.lit(None)))
+        self.features.upsert(self._stored_form(rows), outdated, batch)
+
+    def _stored_form(self, rows: DataFrame) -> DataFrame:
+        rows = convert_features(rows.select("*", _owner(F.col("user_id"))))
+        return rows if self.track_batches else rows.drop("last_batch")
+
+
+def _owner(user_id: Column) -> Column:
+    """Whose feature row it is: a user's, or else that of a compound that nobody picks."""
+    compound = F.concat(F.lit("compound "), "compound_id")
+    return F.coalesce(F.concat(F.lit("user "), user_id), compound).alias(OWNER)
+
+
+def _picks(activity: DataFrame, sign: int) -> DataFrame:
+    return activity.select("compound_id", F.lit(sign).alias("pickers")).dropna()
+
+
+def _summed_pickers(pickers: DataFrame) -> DataFrame:
+    summed = pickers.groupBy("compound_id").agg(F.sum("pickers").alias("pickers"))
+    return summed.where(F.col("pickers") != 0)
 
 
 def _summed_totals(totals: DataFrame) -> DataFrame:
@@ -148,34 +206,41 @@ class MergedFeatures:
         map_together(self.spark, store, [*self.inputs, self.activity], contents)
         if not self.features.exists():
             with scratch_scope(self.spark):
-                self._load_features()
+                self.load_features()
 
     def apply(self, folders: FeedFolders) -> LoadReport:
-        """Merge a delivery, in which each id's last record replaces all its stored rows."""
+        """Merge a delivery, in which each id's last record replaces all its stored rows.
+
+        A feed may have nothing new, but its folder must exist.
+        """
+        if absent := [folder for folder in folders if not Location(self.spark, folder).exists()]:
+            raise FileNotFoundError(", ".join(absent))
         with scratch_scope(self.spark):
             deliveries = read_feeds(self.spark, folders, require_id=True)
-            classified, _ = together(
+            merges, _ = together(
                 self.spark,
-                lambda: map_together(self.spark, classify_records, deliveries, self.inputs),
+                lambda: map_together(self.spark, plan_merge, deliveries, self.inputs),
                 lambda: self.rejects.upsert(all_rejects(deliveries)),
             )
-            changes = Inputs(*map(changed_records, classified))
             # The activity goes first: once the experiments are merged, a rerun could no longer
             # tell which users the corrected ones were taken from.
-            self._update_activity(changes.experiments)
+            self._update_activity(merges[-1])
+            changes = [merge.changes for merge in merges]
             map_together(self.spark, KeyedTable.upsert, self.inputs, changes)
-            return self._load_features()
+            return self.load_features()
 
-    def _update_activity(self, records: DataFrame) -> None:
+    def _update_activity(self, merge: Merge) -> None:
+        records = merge.changes
         ids = records.select("experiment_id")
-        replaced = self.experiments.rows_like(records)
+        replaced = lookup_join(merge.stored, ids, "experiment_id", "semi")
         touched = materialize(with_user(replaced.union(records)).select("user_id").distinct())
         theirs = self.experiments.read(matching=touched) if self.experiments.exists() else replaced
-        kept = lookup_join(theirs, ids, "experiment_id", "anti")
+        kept = lookup_join(materialize(theirs), ids, "experiment_id", "anti")
         activity = activity_of(kept.unionByName(records), self.policy)
         self.activity.upsert(activity, deleted=touched)
 
-    def _load_features(self) -> LoadReport:
+    def load_features(self) -> LoadReport:
+        """Put the feature table together from the stored activity and registers."""
         tables = [table.read() for table in (self.activity, self.users, self.compounds)]
         rows = attach_details(*map_together(self.spark, materialize, tables))
         return load_if_changed(self.features, convert_features(rows))

@@ -1,5 +1,7 @@
 """Land delivered files as a table, either whole or merged by id."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,27 +65,33 @@ def ingest_compound_files(
     return _land_archive(spark, data_dir, warehouse, COMPOUND_FEED, "landed_compounds")
 
 
-def classify_records(delivery: Delivery, table: KeyedTable) -> DataFrame:
-    """Each id's last delivered record, with the `action` that merging it into `table` takes.
+class Merge(NamedTuple):
+    """What merging a delivery would do: each id's last record, and the `stored` rows of those ids.
 
-    The action is `inserted`, `updated`, or `unchanged` if the id's only stored row equals it.
+    A record's `action` is `inserted`, `updated`, or `unchanged` if its only stored row equals it.
     """
+
+    records: DataFrame
+    stored: DataFrame
+
+    @property
+    def changes(self) -> DataFrame:
+        return self.records.where(F.col("action") != "unchanged").drop("action")
+
+
+def plan_merge(delivery: Delivery, table: KeyedTable) -> Merge:
+    """Compare a delivery with `table`, which is read once."""
     (key,) = table.key
     columns = delivery.values.columns
     latest = materialize(last_per_key(delivery.records, key, DELIVERY_ORDER).select(*columns))
-    stored = (
-        table.rows_like(latest)
-        .groupBy(key)
-        .agg(F.count("*").alias("stored_rows"), F.min(F.struct(*columns)).alias("stored_row"))
+    stored = materialize(table.rows_like(latest))
+    per_id = stored.groupBy(key).agg(
+        F.count("*").alias("stored_rows"), F.min(F.struct(*columns)).alias("stored_row")
     )
     same = (F.col("stored_rows") == 1) & F.col("stored_row").eqNullSafe(F.struct(*columns))
     action = F.when(F.col("stored_rows").isNull(), "inserted").when(same, "unchanged")
-    compared = latest.join(stored, key, "left")
-    return materialize(compared.select(*columns, action.otherwise("updated").alias("action")))
-
-
-def changed_records(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("action") != "unchanged").drop("action")
+    compared = latest.join(per_id, key, "left").withColumn("action", action.otherwise("updated"))
+    return Merge(materialize(compared.select(*columns, "action")), stored)
 
 
 def merge_files(folder: str, feed: Feed, table: KeyedTable, rejects: KeyedTable) -> DataFrame:
@@ -92,13 +100,13 @@ def merge_files(folder: str, feed: Feed, table: KeyedTable, rejects: KeyedTable)
     Only new and changed records are written, and nothing is deleted.
     """
     delivery = read_feed(table.spark, folder, feed, require_id=True)
-    classified, _ = together(
+    merge, _ = together(
         table.spark,
-        lambda: classify_records(delivery, table),
+        lambda: plan_merge(delivery, table),
         lambda: rejects.upsert(delivery.rejects),
     )
-    table.upsert(changed_records(classified))
-    return classified.select(feed.key, "action")
+    table.upsert(merge.changes)
+    return merge.records.select(feed.key, "action")
 
 
 def latest_experiments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.functions.conversions import is_decimal, to_integer
-from labtally.sources.feeds import DELIMITER, clean_cell, is_missing
+from labtally.sources.feeds import clean_cell, is_missing
+from labtally.sources.files import DELIMITER
 
 
 def read_delimited(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
@@ -24,13 +25,8 @@ def clean_headers(rows: DataFrame) -> DataFrame:
 
 def clean_cells(rows: DataFrame) -> DataFrame:
     """In every text column, make missing values null and remove commas and TABs from the rest."""
-    return rows.withColumns(
-        {
-            name: F.replace(clean_cell(rows[f"`{name}`"]), F.lit(DELIMITER), F.lit(""))
-            for name, data_type in rows.dtypes
-            if data_type == "string"
-        }
-    )
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    return rows.withColumns({name: clean_cell(rows[f"`{name}`"]) for name in texts})
 
 
 def with_inferred_types(raw: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The three file feeds: their declared columns, and the rules that turn lines into records.
 
-Fields are separated by a comma and a TAB, and are never quoted. Lines are split on the TAB, and
-cleaning then removes every comma, also one inside a value.
+Fields are separated by a comma and a TAB, and are not quoted. Lines are split on the TAB, and
+cleaning then removes every comma, also one inside a value. A `Dialect` admits other tools' exports.
 """
 
 from dataclasses import dataclass
@@ -13,14 +13,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from labtally.concurrency import map_together
-from labtally.functions.conversions import is_malformed_integer, to_integer
+from labtally.functions.conversions import to_decimal, to_integer, with_iso_dates
 from labtally.functions.evaluation import computed_once
+from labtally.operators.joins import lookup_join
 from labtally.scratch import scratch_path
-from labtally.sources.files import FileLines, is_data_line, read_files, restore_files
+from labtally.sources.files import (
+    DELIMITER,
+    FIELDS,
+    FileLines,
+    read_files,
+    read_folders,
+    restore_files,
+    with_fields,
+)
 from labtally.sources.tables import read_table
 
-DELIMITER = "\t"
-
 # The ways in which a missing value is written in a field.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "NULL", "null")
 
@@ -29,11 +36,35 @@ DELIVERY_ORDER = ("delivered_at", "file_name", "line_no")
 # Rejects stored under this key add up over deliveries, yet a repeated delivery adds none.
 REJECTS_KEY = ("feed", "file_name")
 
+HIDDEN_NAME = "hidden_name"
 MISSING_HEADER = "missing_header"
 WRONG_HEADER = "wrong_header"
+MISSING_COLUMN = "missing_column"
 EXTRA_FIELDS = "extra_fields"
 NOT_AN_INTEGER = "not_an_integer"
+NOT_A_NUMBER = "not_a_number"
 MISSING_ID = "missing_id"
+FILE_DEFECTS = (HIDDEN_NAME, MISSING_HEADER, WRONG_HEADER, MISSING_COLUMN)
+
+# A field and its TAB. Only a field that is quoted from end to end can hold TABs.
+_QUOTED = r'"((?:[^"]++|"")*+)"(,?)'
+_FIELD = rf"({_QUOTED}|[^\t]*)\t"
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """The ways in which files may depart from the usual layout; by default, none.
+
+    `quoted`: a field may be in double quotes, with inner quotes doubled, and may then hold TABs.
+    `by_name`: each file's header says where the columns are; further columns are ignored.
+    `fractional`: run times may have a fraction, and become decimals.
+    `date_formats`: the spellings of signup dates, such as `MM/dd/yyyy`, to try after `yyyy-MM-dd`.
+    """
+
+    quoted: bool = False
+    by_name: bool = False
+    fractional: bool = False
+    date_formats: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -82,10 +113,12 @@ class Delivery(NamedTuple):
     `records` has the feed's columns and `DELIVERY_ORDER`. `rejects` has `feed`, `file_name`,
     `line_no`, `line` and `reason`: one row per refused file (showing its header), per refused
     line, and per line that was accepted with null in place of a malformed number.
+    `accepted_files` has the `file_name` of every other file, with or without records.
     """
 
     records: DataFrame
     rejects: DataFrame
+    accepted_files: DataFrame
 
     @property
     def values(self) -> DataFrame:
@@ -93,8 +126,16 @@ class Delivery(NamedTuple):
         return self.records.drop(*DELIVERY_ORDER)
 
 
-def split_fields(line: Column | str) -> Column:
-    return F.split(line, DELIMITER)
+def split_fields(line: Column | str, quoted: bool = False) -> Column:
+    if not quoted:
+        return F.split(line, DELIMITER)
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.regexp_replace(field, _QUOTED, "$1$2"), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(line, F.lit(DELIMITER)), F.lit(_FIELD), 1)
+    return F.transform(fields, unquoted)
 
 
 def without_commas(text: Column) -> Column:
@@ -106,61 +147,92 @@ def is_missing(field: Column) -> Column:
 
 
 def clean_cell(field: Column) -> Column:
-    """Null for a missing value; otherwise the field without commas, keeping spaces and case."""
-    return F.when(~is_missing(field), without_commas(field))
+    """Null for a missing value; otherwise the field without commas and TABs."""
+    return F.when(~is_missing(field), F.replace(without_commas(field), F.lit(DELIMITER), F.lit("")))
 
 
-def header_names() -> Column:
+def header_names(quoted: bool = False) -> Column:
     """The cleaned column names in a file's header."""
-    return split_fields(without_commas(F.col("header.line")))
+    return split_fields(without_commas(F.col("header.line")), quoted)
+
+
+def has_expected_header(feed: Feed, dialect: Dialect = Dialect()) -> Column:
+    names, expected = header_names(dialect.quoted), F.lit(feed.columns)
+    return (F.array_intersect(expected, names) if dialect.by_name else names).eqNullSafe(expected)
 
 
-def has_expected_header(feed: Feed) -> Column:
-    return header_names().eqNullSafe(F.lit(feed.columns))
+def refused_files(files: DataFrame, feed: Feed, dialect: Dialect = Dialect()) -> DataFrame:
+    """The rows of `Delivery.rejects` for whole files."""
+    reason = (
+        F.when(F.col("hidden"), HIDDEN_NAME)
+        .when(F.col("header").isNull(), MISSING_HEADER)
+        .otherwise(MISSING_COLUMN if dialect.by_name else WRONG_HEADER)
+    )
+    return files.where(~has_expected_header(feed, dialect)).select(
+        F.lit(feed.name).alias("feed"), "file_name", "header.*", reason.alias("reason")
+    )
 
 
-def parse_feed(delivered: FileLines, feed: Feed, require_id: bool = False) -> Delivery:
-    """Validate, split, clean and type the lines of a feed. Repeated records are kept.
+def parse_feed(
+    delivered: FileLines, feed: Feed, require_id: bool = False, dialect: Dialect = Dialect()
+) -> Delivery:
+    """Validate, clean and type the lines of a feed. Repeated records are kept.
 
-    A file is refused unless its header names the feed's columns in order, and a line if it has
-    too many fields. With `require_id`, so is a line whose first field is missing.
+    A file is refused if its name is hidden or its header doesn't name the feed's columns, and a
+    line if it has too many fields. With `require_id`, so is a line whose id is missing.
     """
-    cells = {name: clean_cell(F.get("fields", index)) for index, name in enumerate(feed.columns)}
-    integers = [field.name for field in feed.schema if field.dataType == LongType()]
-    lines = (
-        delivered.lines.where(has_expected_header(feed) & is_data_line())
-        .withColumn("fields", computed_once(split_fields("line")))
-        .withColumns(cells)
-    )
-    too_long = F.size("fields") > len(feed.columns)
-    lacks_id = F.lit(require_id) & F.col(feed.key).isNull()
-    records = (
-        lines.where(~too_long & ~lacks_id)
-        .withColumns({name: to_integer(F.col(name)) for name in integers})
-        .select(*feed.columns, *DELIVERY_ORDER)
+    lines = _data_lines(delivered, feed, dialect)
+    lines = lines.withColumns({name: clean_cell(F.col(name)) for name in feed.columns})
+    to_number = to_decimal if dialect.fractional else to_integer
+    typed = {f.name: to_number(F.col(f.name)) for f in feed.schema if f.dataType == LongType()}
+
+    too_long, lacks_id = F.col("too_long"), F.lit(require_id) & F.col(feed.key).isNull()
+    defect = F.when(too_long, EXTRA_FIELDS).when(lacks_id, MISSING_ID)
+    for name, number in typed.items():
+        is_lost = F.col(name).isNotNull() & number.isNull()
+        defect = defect.when(is_lost, NOT_A_NUMBER if dialect.fractional else NOT_AN_INTEGER)
+    judged = lines.select(F.lit(feed.name), "file_name", "line_no", "line", defect.alias("reason"))
+
+    if dialect.date_formats and "signup_date" in feed.columns:
+        typed["signup_date"] = with_iso_dates(F.col("signup_date"), dialect.date_formats)
+    records = lines.where(~too_long & ~lacks_id).withColumns(typed)
+    return Delivery(
+        records.select(*feed.columns, *DELIVERY_ORDER),
+        refused_files(delivered.files, feed, dialect).union(judged.dropna(subset="reason")),
+        delivered.files.where(has_expected_header(feed, dialect)).select("file_name"),
     )
 
-    line_defect = F.when(too_long, EXTRA_FIELDS).when(lacks_id, MISSING_ID)
-    for name in integers:
-        line_defect = line_defect.when(is_malformed_integer(F.col(name)), NOT_AN_INTEGER)
-    file_defect = F.when(F.col("header").isNull(), MISSING_HEADER).otherwise(WRONG_HEADER)
-    bad_lines = lines.select("file_name", "line_no", "line", line_defect.alias("reason"))
-    bad_files = delivered.files.where(~has_expected_header(feed)).select(
-        "file_name", "header.*", file_defect.alias("reason")
+
+def _data_lines(delivered: FileLines, feed: Feed, dialect: Dialect) -> DataFrame:
+    """The data lines of accepted files, with `too_long` and the feed's columns as written."""
+    is_data = ~F.col("blank") & (F.col("line_no") > F.col("header.line_no"))
+    lines = with_fields(delivered.lines).where(is_data)
+    accepted = has_expected_header(feed, dialect)
+    if not (dialect.quoted or dialect.by_name):
+        too_long = F.col(FIELDS[len(feed.columns)]).isNotNull()
+        cells = dict(zip(feed.columns, map(F.col, FIELDS)))
+        return lines.where(accepted).withColumns({**cells, "too_long": too_long})
+
+    names = header_names(dialect.quoted).alias("names")
+    layouts = delivered.files.where(accepted).select("file_name", names)
+    places = {name: F.array_position("names", name).cast("int") for name in feed.columns}
+    return (
+        lookup_join(lines, layouts, "file_name")
+        .withColumn("fields", computed_once(split_fields("line", dialect.quoted)))
+        .withColumns({name: F.try_element_at("fields", place) for name, place in places.items()})
+        .withColumn("too_long", F.size("fields") > F.size("names"))
     )
-    rejects = bad_files.unionByName(bad_lines.dropna(subset="reason"))
-    return Delivery(records, rejects.select(F.lit(feed.name).alias("feed"), "*"))
 
 
-def read_feed(spark: SparkSession, folder: str, feed: Feed, require_id: bool = False) -> Delivery:
-    """Read and parse all of a feed's files in a folder."""
-    return parse_feed(read_files(spark, folder), feed, require_id)
+def read_feed(spark: SparkSession, folder: str, feed: Feed, **options) -> Delivery:
+    """Read and parse all of a feed's files in a folder. Takes the options of `parse_feed`."""
+    return parse_feed(read_files(spark, folder), feed, **options)
 
 
-def read_feeds(
-    spark: SparkSession, folders: FeedFolders, require_id: bool = False
-) -> list[Delivery]:
-    return map_together(spark, partial(read_feed, spark, require_id=require_id), folders, FEEDS)
+def read_feeds(spark: SparkSession, folders: FeedFolders, **options) -> list[Delivery]:
+    """The deliveries of all `FEEDS`, read in one pass. An absent folder counts as empty."""
+    delivered = read_folders(spark, folders)
+    return [parse_feed(files, feed, **options) for files, feed in zip(delivered, FEEDS)]
 
 
 def restore_feed(spark: SparkSession, data_dir: str, feed: Feed) -> str:

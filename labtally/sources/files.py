@@ -1,32 +1,47 @@
 """Folders of delivered text files, read as numbered lines and restored from archived lines.
 
 Spark's CSV reader cannot reject one file for its header, keeps no line numbers and hides a
-surplus field that is empty. Files are therefore read as lines here and split in `feeds`.
+surplus field that is empty. Files are therefore read as lines here and interpreted in `feeds`.
 """
 
+import re
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from labtally.filesystem import Location
+from labtally.filesystem import Location, count_input_files, input_files
+from labtally.functions.evaluation import computed_once
 from labtally.functions.times import epoch_micros, from_epoch_micros
 from labtally.operators.joins import lookup_join
-from labtally.scratch import materialize
+from labtally.reporting import report_frame
+from labtally.scratch import materialize, materialize_measured
 
+DELIMITER = "\t"
 LINES_PER_PIECE = 2_000_000
+# A line's first fields, followed by all the rest of it. Those that it lacks are null.
+FIELDS = ("field_1", "field_2", "field_3", "field_4", "surplus")
 
-# A restored file lies in folders named `piece=<delivery time>_<piece number>_<file name>`.
-_PIECE_PATTERN = r"\Apiece=(-?[0-9]+)_(-?[0-9]+)_([^/]*)/[^/]+\z"
+# Spark does not read files or folders with such names.
+_HIDDEN_NAMES = "[_.]*"
+# The hidden names that tools leave beside data, and that hold none.
+_MARKER = re.compile(r"_SUCCESS|_temporary|_(started|committed)_\d+|\..*\.crc|\.DS_Store")
+
+# A restored file lies in folders named `piece=<delivery time>_<piece number>_<digest of its name>`.
+# Each piece opens with a title line: that folder's name, a space and the encoded file name.
+_PIECE_PATTERN = r"/(piece=(-?[0-9]+)_(-?[0-9]+)_[0-9a-f]{64})/[^/]+\z"
+_SCANNED_SCHEMA = "folder int, path string, block bigint, modified bigint, line string"
+_FILES_SCHEMA = "file_name string, header struct<line_no: bigint, line: string>, hidden boolean"
 
 
 class FileLines(NamedTuple):
     """Delivered files. A file's header is its first line that is not blank.
 
-    `files` has one row per file: `file_name`, and `header` as (line_no, line) or null.
-    `lines` has one row per line: the same two columns, `delivered_at`, `line_no` and `line`.
+    `files` has one row per file: `file_name`, `header` as (line_no, line) or null, and `hidden`.
+    `lines` has one row per line: `file_name`, `header`, `delivered_at`, `line_no` and `line`.
     """
 
     files: DataFrame
@@ -41,10 +56,22 @@ def is_data_line() -> Column:
     return ~is_blank() & (F.col("line_no") > F.col("header.line_no"))
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add `blank` and the `FIELDS`. Lines that were read from files are stored with them."""
+    if "blank" in lines.columns:
+        return lines
+    split = lines.withColumn("split", computed_once(F.split("line", DELIMITER, len(FIELDS))))
+    fields = {name: F.get("split", index) for index, name in enumerate(FIELDS)}
+    return split.withColumns({"blank": is_blank(), **fields}).drop("split")
+
+
+def scan_lines(
+    reader: DataFrameReader | DataStreamReader, folder: str, folder_no: int = 0
+) -> DataFrame:
     """The lines of all files below a folder, in batch or as a stream, for `number_lines`."""
     lines = reader.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
     return lines.select(
+        F.lit(folder_no).alias("folder"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.unix_micros("_metadata.file_modification_time").alias("modified"),
@@ -52,98 +79,175 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     )
 
 
-def number_lines(scanned: DataFrame, folder: str) -> FileLines:
-    """Number the lines from `scan_lines` within their files, and find each file's header.
+def number_lines(scanned: DataFrame, folders: Sequence[str]) -> list[tuple[FileLines, int]]:
+    """Per folder of `scan_lines`: its numbered lines, and the number of paths that had any.
 
-    A large file is read in blocks by many tasks. Each task numbers its own lines, and a table with
-    one row per block shifts those numbers, so the lines themselves are never sorted.
+    A large file is read in blocks by many tasks. Each task splits and numbers its own lines, and a
+    table with one row per block shifts those numbers, so the lines themselves are never sorted.
     """
-    raw = materialize(scanned.withColumn("sequence", F.monotonically_increasing_id()))
-    whole_file = Window.partitionBy("file_name")
+    raw = _stored_lines(scanned)
+    whole_file = Window.partitionBy("folder", "file")
     lines_before = F.sum("length").over(whole_file.orderBy("piece", "block")) - F.col("length")
     opening_line = F.struct(
         (F.col("opening.sequence") + F.col("shift")).alias("line_no"), F.col("opening.line")
     )
+    is_content = F.col("title").isNull()
+    opening = F.min(F.when(is_content & ~F.col("blank"), F.struct("sequence", "line")))
     header = F.min(F.when(F.col("opening").isNotNull(), opening_line)).over(whole_file)
-    blocks = materialize(
-        raw.groupBy("path", "block", "modified")
+    title = F.url_decode(F.max("title").over(whole_file))
+    blocks, paths = materialize_measured(
+        raw.groupBy("folder", "path", "block", "modified")
         .agg(
-            F.min("sequence").alias("first"),
-            F.count("*").alias("length"),
-            F.min(F.when(~is_blank(), F.struct("sequence", "line"))).alias("opening"),
+            F.max("title").alias("title"),
+            F.min(F.when(is_content, F.col("sequence"))).alias("first"),
+            F.count_if(is_content).alias("length"),
+            opening.alias("opening"),
         )
-        .withColumns(_file_identity(Location(scanned.sparkSession, folder)))
+        .withColumns(_file_identity(scanned.sparkSession, folders))
         .withColumn("shift", lines_before - F.col("first") + 1)
-        .withColumn("header", header)
-        .select("path", "block", "file_name", "delivered_at", "first", "shift", "header")
-    )
-    line_no = (F.col("sequence") + F.col("shift")).alias("line_no")
-    return FileLines(
-        files=blocks.where(F.col("first") + F.col("shift") == 1).select("file_name", "header"),
-        lines=lookup_join(raw, blocks, ["path", "block"]).select(
-            "file_name", "header", "delivered_at", line_no, "line"
+        .select(
+            "folder",
+            "path",
+            "block",
+            "delivered_at",
+            "shift",
+            (F.col("first") + F.col("shift") == 1).alias("opens_file"),
+            F.coalesce(title, "file").alias("file_name"),
+            header.alias("header"),
         ),
+        **{
+            f"folder_{number}": F.count_if((F.col("folder") == number) & (F.col("block") == 0))
+            for number in range(len(folders))
+        },
+    )
+
+    def of_folder(number: int) -> tuple[FileLines, int]:
+        own_lines, own_blocks = (rows.where(F.col("folder") == number) for rows in (raw, blocks))
+        line_no = (F.col("sequence") + F.col("shift")).alias("line_no")
+        files = own_blocks.where("opens_file").select("file_name", "header")
+        lines = lookup_join(own_lines.where(is_content), own_blocks, ["path", "block"]).select(
+            "file_name", "header", "delivered_at", line_no, "line", "blank", *FIELDS
+        )
+        return FileLines(files.withColumn("hidden", F.lit(False)), lines), paths[f"folder_{number}"]
+
+    return [of_folder(number) for number in range(len(folders))]
+
+
+def _stored_lines(scanned: DataFrame) -> DataFrame:
+    """Store lines as their `FIELDS`, so that later steps read just the ones they need.
+
+    A delivered line may end in CRLF. Archived lines have no line end, so a restored CR is content.
+    """
+    line, piece = F.col("line"), F.col("piece")
+    piece_folder = F.substring_index(F.substring_index("path", "/", -2), "/", 1)
+    is_title = line.startswith("piece=") & line.startswith(F.concat(piece, F.lit(" ")))
+    has_line_end = line.endswith("\r") & ~F.col("path").rlike(_PIECE_PATTERN)
+    marked = scanned.withColumn("piece", piece_folder).select(
+        *scanned.drop("line").columns,
+        F.monotonically_increasing_id().alias("sequence"),
+        F.when(is_title, F.substring_index(line, " ", -1)).alias("title"),
+        F.when(has_line_end, F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
     )
+    stored = materialize(with_fields(marked).drop("line"))
+    return stored.withColumn("line", F.concat_ws(DELIMITER, *FIELDS))
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str]) -> list[FileLines]:
+    """Account for every file below each folder, in one pass. An absent folder has no files.
+
+    A file's delivery time is its modification time in UTC.
+    """
+    scans = [
+        scan_lines(spark.read, folder, number)
+        if Location(spark, folder).exists()
+        else report_frame(spark, [], _SCANNED_SCHEMA)
+        for number, folder in enumerate(folders)
+    ]
+    delivered = []
+    numbered = number_lines(reduce(DataFrame.union, scans), folders)
+    for number, ((files, lines), paths_with_lines) in enumerate(numbered):
+        # A file of zero bytes has no lines, so only the listing that Spark has made shows it.
+        if paths_with_lines < count_input_files(scans[number]):
+            listing = input_files(scans[number]).where(~F.col("path").rlike(_PIECE_PATTERN))
+            names = listing.withColumn("folder", F.lit(number)).select(
+                _file_identity(spark, folders)["file"].alias("file_name"),
+                F.lit(False).alias("hidden"),
+            )
+            files = files.unionByName(names.join(files, "file_name", "anti"), True)
+        delivered.append(FileLines(files.union(hidden_files(spark, folders[number])), lines))
+    return delivered
 
 
 def read_files(spark: SparkSession, folder: str) -> FileLines:
-    """Read all files below a folder. A file's delivery time is its modification time in UTC."""
-    scanned = scan_lines(spark.read, folder)
-    files, lines = number_lines(scanned, folder)
-    # A file of zero bytes has no lines, so only the listing that Spark has made shows it.
-    listing = spark.createDataFrame(pa.table({"path": pa.array(scanned.inputFiles(), pa.string())}))
-    file_name = _file_identity(Location(spark, folder))["file_name"].alias("file_name")
-    empty_files = listing.select(file_name).join(files, "file_name", "anti")
-    return FileLines(files.unionByName(empty_files, allowMissingColumns=True), lines)
+    """Account for every file below a folder, which must exist."""
+    if not Location(spark, folder).exists():
+        raise FileNotFoundError(folder)
+    return read_folders(spark, [folder])[0]
+
+
+def hidden_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A row of `FileLines.files` for each file or subfolder that Spark skips, bar markers."""
+
+    def names() -> Iterator[str]:
+        place, level = Location(spark, folder), ""
+        while place.has_any(f"{level}*"):
+            yield from place.names(level + _HIDDEN_NAMES)
+            level += "[!_.]*/"
+
+    found = (name for name in names() if not _MARKER.fullmatch(name.rpartition("/")[2]))
+    rows = ({"file_name": name, "hidden": True} for name in found)
+    return report_frame(spark, rows, _FILES_SCHEMA)
 
 
 def archived_files(archive: DataFrame) -> FileLines:
     """The files of an archive table with `file_name`, `line_no`, `line` and `delivered_at`."""
     header = F.min(F.when(~is_blank(), F.struct("line_no", "line")))
     files = materialize(archive.groupBy("file_name").agg(header.alias("header")))
-    return FileLines(files, lookup_join(archive, files, "file_name"))
+    lines = lookup_join(archive, files, "file_name")
+    return FileLines(files.withColumn("hidden", F.lit(False)), lines)
 
 
 def restore_files(archive: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Add the files of an archive table to a folder, so that a delivery can be processed again.
 
     Each file is written in pieces of bounded length, so no task has to write a large file alone.
-    The readers in this module put the pieces together under the original name and delivery time.
+    The readers in this module put the pieces together under the original name and delivery time,
+    and give back every line exactly: behind the title, not even a byte-order mark is dropped.
     """
     piece_no = F.floor(F.col("line_no") / lines_per_piece)
-    piece = F.concat_ws(
-        "_", epoch_micros(F.col("delivered_at")), piece_no, _escape(F.col("file_name"))
-    )
+    delivered = epoch_micros(F.col("delivered_at"))
+    piece = F.concat_ws("_", delivered, piece_no, F.sha2("file_name", 256))
+    title = F.format_string("piece=%s %s", "piece", F.url_encode("file_name"))
+    opens_piece = F.row_number().over(Window.partitionBy("piece").orderBy("line_no")) == 1
+    written = F.when(opens_piece, F.array(title, "line")).otherwise(F.array("line"))
     (
-        archive.select(piece.alias("piece"), "line_no", "line")
-        .repartition("piece")
-        .sortWithinPartitions("piece", "line_no")
-        .drop("line_no")
+        archive.withColumn("piece", piece)
+        .withColumn("written", written)
+        .select("piece", "line_no", F.posexplode("written").alias("place", "line"))
+        .sortWithinPartitions("piece", "line_no", "place")
+        .select("piece", "line")
         .write.mode("append")
+        .option("maxRecordsPerFile", 0)
         .partitionBy("piece")
         .text(folder, lineSep="\n")
     )
 
 
-def _file_identity(folder: Location) -> dict[str, Column]:
-    """`file_name`, `piece` and `delivered_at`, from a scanned row's `path` and `modified`."""
-    depth = len([part for part in folder.qualified().path.split("/") if part])
-    below_folder = F.regexp_replace("path", rf"\A([^/]+/+){{{depth}}}", "")
+def _file_identity(spark: SparkSession, folders: Sequence[str]) -> dict[str, Column]:
+    """`file`, `piece` and `delivered_at`, from a scanned row's `folder`, `path` and `modified`.
+
+    `file` is the path below the folder, or for a restored piece the digest of its file's name.
+    """
+    roots = (Location(spark, folder).qualified().path for folder in folders)
+    depths = [len([part for part in root.split("/") if part]) for root in roots]
+    prefix = F.lit([rf"\A([^/]+/+){{{depth}}}" for depth in depths])[F.col("folder")]
+    below_folder = F.regexp_replace("path", prefix, F.lit(""))
     relative = F.url_decode(F.replace(below_folder, F.lit("+"), F.lit("%2B")))
-    restored = relative.rlike(_PIECE_PATTERN)
-    delivered, piece, name = (F.regexp_extract(relative, _PIECE_PATTERN, n) for n in (1, 2, 3))
+    restored = F.col("path").rlike(_PIECE_PATTERN)
+    name, delivered, piece = (F.regexp_extract("path", _PIECE_PATTERN, n) for n in (1, 2, 3))
     micros = F.when(restored, delivered.cast("bigint")).otherwise(F.col("modified"))
     return {
-        "file_name": F.when(restored, _unescape(name)).otherwise(relative),
+        "file": F.when(restored, F.substring_index(name, "_", -1)).otherwise(relative),
         "piece": F.when(restored, piece.cast("bigint")).otherwise(0),
         "delivered_at": from_epoch_micros(micros),
     }
-
-
-def _escape(name: Column) -> Column:
-    """Percent-encode with `~` for `%`, which leaves nothing that a path would escape again."""
-    return F.translate(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), "%", "~")
-
-
-def _unescape(name: Column) -> Column:
-    return F.url_decode(F.translate(name, "~", "%"))

@@ -14,8 +14,8 @@ from labtally.reporting import report_frame
 from labtally.scratch import materialize, scratch_path
 from labtally.sinks.stored_table import Batch
 from labtally.sinks.warehouse import Warehouse
-from labtally.sources.feeds import EXPERIMENT_FEED, parse_feed
-from labtally.sources.files import number_lines, restore_files, scan_lines
+from labtally.sources.feeds import EXPERIMENT_FEED, HIDDEN_NAME, parse_feed, refused_files
+from labtally.sources.files import hidden_files, number_lines, restore_files, scan_lines
 from labtally.sources.tables import read_compounds, read_table, read_users
 from labtally.streaming.runner import REPLAY_BATCHES, file_watcher, replay, start_batches
 
@@ -24,12 +24,27 @@ INGEST_REJECTS = "ingested_experiments_rejects"
 DISTINCT = "distinct_experiments"
 ACCEPTED = "accepted_experiments"
 QUARANTINE = "quarantined_experiments"
+DEDUPLICATION_SALTS = 1024
 
 
-def _append_all(warehouse: Warehouse, batch: Batch, tables: dict[str, DataFrame]) -> None:
-    map_together(
-        warehouse.spark, lambda name: warehouse.table(name).append(tables[name], batch), tables
-    )
+def _append_all(warehouse: Warehouse, batch: Batch | None, tables: dict[str, DataFrame]) -> None:
+    def append(name: str) -> None:
+        table = warehouse.table(name)
+        table.append(tables[name], batch)
+        table.compact()
+
+    map_together(warehouse.spark, append, tables)
+
+
+def _reject_hidden_files(folder: str, warehouse: Warehouse) -> None:
+    """List each hidden file once among the rejects. The stream itself never sees them."""
+    found = refused_files(hidden_files(warehouse.spark, folder), EXPERIMENT_FEED)
+    rejects = warehouse.table(INGEST_REJECTS)
+    if rejects.exists():
+        listed = rejects.read().where(F.col("reason") == HIDDEN_NAME)
+        found = found.join(listed, ["feed", "file_name"], "anti")
+    if not found.isEmpty():
+        _append_all(warehouse, None, {INGEST_REJECTS: found})
 
 
 def start_file_ingest(
@@ -37,18 +52,22 @@ def start_file_ingest(
 ) -> StreamingQuery:
     """Append the cleaned records of each file that lands in `folder` to `INGESTED`, once.
 
-    Refused files and lines go to `INGEST_REJECTS`. Files must land whole, for example by a rename.
-    Leave `files_per_batch` unset for restored files, whose pieces belong in one batch.
+    Refused files and lines go to `INGEST_REJECTS`; files with hidden names are looked for at the
+    start and with each batch. Files must land whole, for example by a rename. Leave
+    `files_per_batch` unset for restored files, whose pieces belong in one batch.
     """
     feed, table = EXPERIMENT_FEED, warehouse.table(INGESTED)
     if not table.exists():
         table.replace(report_frame(warehouse.spark, [], f"file_name string, {feed.schema.toDDL()}"))
     landing = scan_lines(file_watcher(warehouse.spark, files_per_batch), folder)
+    _reject_hidden_files(folder, warehouse)
 
     def ingest(scanned: DataFrame, batch: Batch) -> None:
-        records, rejects = parse_feed(number_lines(scanned, folder), feed)
-        records = records.select("file_name", *feed.columns)
-        _append_all(warehouse, batch, {INGESTED: records, INGEST_REJECTS: rejects})
+        [(delivered, _)] = number_lines(scanned, [folder])
+        delivery = parse_feed(delivered, feed)
+        records = delivery.records.select("file_name", *feed.columns)
+        _append_all(warehouse, batch, {INGESTED: records, INGEST_REJECTS: delivery.rejects})
+        _reject_hidden_files(folder, warehouse)
 
     return start_batches(landing, warehouse, INGESTED, ingest, every)
 
@@ -76,20 +95,18 @@ def start_deduplication(
 ) -> StreamingQuery:
     """Append to `DISTINCT` the first of all rows that differ only in `received_at`.
 
-    `dropDuplicates` would shuffle every copy of a row to one task. This aggregate folds copies
-    first, and knows a row is new because the first batch that held it is also the latest.
+    A single `dropDuplicates` would shuffle every copy of a row to one task. The copies are first
+    reduced to one per salt, so the task that decides sees `DEDUPLICATION_SALTS` of them at most.
     """
     content = [*EXPERIMENT_FEED.columns, "started_at"]
-    sightings = (
-        experiments.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*content)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), "received_at"), F.lit(DEDUPLICATION_SALTS))
+    salted = experiments.select(*content, salt.alias("salt")).dropDuplicates()
 
     def append(rows: DataFrame, batch: Batch) -> None:
-        warehouse.table(DISTINCT).append(rows.where("is_new").select(*content), batch)
+        _append_all(warehouse, batch, {DISTINCT: rows})
 
-    return start_batches(sightings, warehouse, DISTINCT, append, every, aggregated=True)
+    first_seen = salted.drop("salt").dropDuplicates()
+    return start_batches(first_seen, warehouse, DISTINCT, append, every, aggregated=True)
 
 
 def stream_dedup_experiments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,18 @@
 import gzip
 import os
 from datetime import datetime
+from functools import partial
 
 import pytest
 
+from labtally.jobs.ingest import ingest_experiment_files
+from labtally.plans.deliveries import audit_feed_files, preview_feed_rejects
 from labtally.sources.delimited import read_delimited
-from labtally.sources.feeds import EXPERIMENT_FEED, read_feed
-from labtally.sources.files import read_files, restore_files
+from labtally.sources.feeds import EXPERIMENT_FEED, USER_FEED, Dialect, read_feed
+from labtally.sources.files import hidden_files, read_files, restore_files
+from labtally.streaming.intake import stream_ingest_files
 from tests.comparison import assert_same_table, rows_of
-from tests.made_up import frame, line, odd_tables
+from tests.made_up import START, frame, line, odd_tables, write_feeds, write_tables
 
 HEADER = line(*EXPERIMENT_FEED.columns)
 
@@ -69,6 +73,89 @@ def test_files_restored_in_pieces_read_back_exactly(spark_as_if_large, tmp_path)
     assert_same_table(lines.select(*archive.columns), archive)
 
 
+def test_hidden_files_are_refused_and_markers_ignored(spark, tmp_path):
+    folder = tmp_path / "in [1]"
+    markers = ["_SUCCESS", "site/_SUCCESS", "site/_temporary/0/part", "site/.gone.csv.crc"]
+    for name in ["a.csv", "_march.csv", ".march.csv", "site/deep/_b.csv", "_old/c.csv", *markers]:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(f"{HEADER}\n1")
+    found = [row.file_name for row in hidden_files(spark, str(folder)).collect()]
+    assert sorted(found) == [".march.csv", "_march.csv", "_old", "site/deep/_b.csv"]
+
+    delivery = read_feed(spark, str(tmp_path), EXPERIMENT_FEED)
+    assert rows_of(delivery.accepted_files) == [("in [1]/a.csv",)]
+    assert rows_of(delivery.rejects.select("reason")) == [("hidden_name",)] * 4
+
+
+def test_long_names_and_byte_order_marks_get_one_verdict_everywhere(spark, warehouse, tmp_path):
+    long_name = "ж" * 125 + "1.csv"
+    files = {long_name: [HEADER, "\ufeff1", "piece=1 x"], "marked.csv": ["\ufeff" + HEADER, "2"]}
+    lines = [(name, n, text, START) for name in files for n, text in enumerate(files[name], 1)]
+    data_dir = write_tables(tmp_path / "data", {"experiment_lines": lines})
+
+    for landed in (
+        ingest_experiment_files(spark, data_dir, warehouse),
+        stream_ingest_files(spark, data_dir),
+    ):
+        ids = rows_of(landed.select("file_name", "experiment_id"))
+        assert ids == [(long_name, "piece=1 x"), (long_name, "\ufeff1")]
+    audit = audit_feed_files(spark, data_dir).select("file_name", "header_ok")
+    assert rows_of(audit) == [("marked.csv", False), (long_name, True)]
+    refused = warehouse.table("landed_experiments_rejects").read()
+    assert_same_table(refused, preview_feed_rejects(spark, data_dir))
+
+
+@pytest.mark.parametrize(
+    "dialect, lines, usually, expected",
+    [
+        (
+            Dialect(quoted=True),
+            [HEADER, '"a ""b""\tc",\t"",\t5" disk,\t"7"', '"' + 'x""' * 9000 + '"\t""\t"NA"'],
+            1,
+            [('a "b"c', "", '5" disk', 7), ('x"' * 9000, None, None, None)],
+        ),
+        (
+            Dialect(by_name=True),
+            [line("note", *EXPERIMENT_FEED.columns[::-1]), line("n", 7, 3, 2, 1), "n", "\t" * 5],
+            0,
+            [(None, None, None, None), ("1", "2", "3", 7)],
+        ),
+        (
+            Dialect(fractional=True),
+            [HEADER, line(1, 2, 3, 12.5), line(2, 2, 3, "9 min")],
+            2,
+            [("1", "2", "3", 12.5), ("2", "2", "3", None)],
+        ),
+    ],
+)
+def test_each_dialect_option_is_opt_in(spark, tmp_path, dialect, lines, usually, expected):
+    (tmp_path / "export.tsv").write_text("\n".join(lines))
+    read = partial(read_feed, spark, str(tmp_path), EXPERIMENT_FEED)
+    assert rows_of(read(dialect=dialect).values) == expected
+    by_default = rows_of(read().values)
+    assert len(by_default) == usually and by_default != expected
+
+
+def test_matching_by_name_refuses_a_file_that_lacks_a_column(spark, tmp_path):
+    (tmp_path / "short.tsv").write_text(line(*EXPERIMENT_FEED.columns[1:]) + "\n1")
+    delivery = read_feed(spark, str(tmp_path), EXPERIMENT_FEED, dialect=Dialect(by_name=True))
+    assert delivery.records.isEmpty() and delivery.rejects.first().reason == "missing_column"
+
+
+def test_the_first_valid_date_format_counts(spark, tmp_path):
+    dates = ["01/02/2023", "13/02/2023", "2023-03-04", "30/02/2023", "1/2/2023"]
+    folder = write_feeds(tmp_path, [(n, "", "", text) for n, text in enumerate(dates)]).users
+
+    def read(*formats):
+        users = read_feed(spark, folder, USER_FEED, dialect=Dialect(date_formats=formats))
+        return [row[-1] for row in rows_of(users.values)]
+
+    assert read() == dates
+    assert read("MM/dd/yyyy", "dd/MM/yyyy") == ["2023-01-02", "2023-02-13", *dates[2:]]
+    with pytest.raises(ValueError, match="once each"):
+        read("d/M/yy")
+
+
 @pytest.mark.parametrize(
     "last_field, data_type, values",
     [("9", "bigint", (5, 9)), ("NA", "double", (5.0, None)), ("1,250", "string", ("5", "1250"))],

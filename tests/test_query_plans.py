@@ -11,7 +11,7 @@ from labtally.jobs.incremental import MONTHLY_CUTOFFS, split_by_arrival
 from labtally.operators.features import PickPolicy, activity_of, derive_features
 from labtally.operators.joins import lookup_join
 from labtally.plans.picks import top_compounds_per_user
-from labtally.sources.feeds import EXPERIMENT_FEED, parse_feed
+from labtally.sources.feeds import EXPERIMENT_FEED, parse_feed, read_feed, restore_feed
 from labtally.sources.files import archived_files
 from labtally.sources.tables import read_experiments, read_inputs, read_table
 
@@ -33,7 +33,7 @@ def test_picks_read_few_columns_and_shrink_before_the_shuffle(spark, small_data,
         "user_id:string,experiment_compound_ids:string",
     }
     assert "PushedFilters: [IsNotNull(user_id)]" in plan
-    assert re.search(r"rank\(use_count#\d+L\), 1, Partial", plan)
+    assert "partial_max(use_count" in plan and "Window" not in plan
 
 
 def test_the_top_compounds_are_limited_before_the_shuffle(spark, small_data, plan_of):
@@ -62,6 +62,12 @@ def test_a_line_is_split_once(spark, small_data, plan_of):
     assert len(re.findall(r"split\(line#", tree)) == 1
 
 
+def test_lines_from_files_are_stored_split_and_read_by_column(spark, small_data, plan_of):
+    folder = restore_feed(spark, small_data, EXPERIMENT_FEED)
+    plan = plan_of(read_feed(spark, folder, EXPERIMENT_FEED).records.select("user_id"))
+    assert set(re.findall(r"field_\d", plan)) == {"field_2"} and "split(line" not in plan
+
+
 def test_a_monthly_batch_pushes_both_bounds_into_the_scan(spark, small_data, plan_of):
     october = split_by_arrival(read_experiments(spark, small_data), MONTHLY_CUTOFFS)[1]
     (pushed,) = re.findall(r"PushedFilters: .*", plan_of(october))
