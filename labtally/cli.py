@@ -4,12 +4,15 @@ import argparse
 import inspect
 import json
 import logging
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from labtally.jobs.erasure import erase_accounts
 from labtally.jobs.etl import process_feeds
 from labtally.jobs.incremental import MergedFeatures
+from labtally.jobs.run_log import process_and_log
 from labtally.operators.features import PickPolicy
 from labtally.queries import available_queries
 from labtally.session import build_session
@@ -18,8 +21,8 @@ from labtally.sinks.json_records import export_json
 from labtally.sinks.loading import Target
 from labtally.sinks.warehouse import DEFAULT_SCHEMA, Warehouse
 from labtally.sources.delimited import read_delimited
-from labtally.sources.feeds import FeedFolders
-from labtally.sources.tables import read_compounds, read_inputs, read_users
+from labtally.sources.feeds import Dialect, FeedFolders
+from labtally.sources.tables import read_compounds, read_inputs, read_table, read_users
 from labtally.streaming import features, intake, sessions
 from labtally.streaming.runner import watch_experiments
 
@@ -35,6 +38,15 @@ STREAMS = {
     "sessions": (sessions.start_sessions, ()),
 }
 
+ETL_SWITCHES = {
+    "--strict": "load nothing if any input is bad",
+    "--allow-missing-feeds": "take a feed without any accepted file as empty",
+    "--log": "append the outcome to the table run_log",
+    "--quoted": "fields may be in double quotes",
+    "--by-name": "find the columns by each file's header",
+    "--fractional": "run times may have fractions",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status. A failure also prints a JSON report."""
@@ -51,15 +63,22 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _etl(options: argparse.Namespace) -> int:
     """Derive the features from three folders of files, and store them if they changed."""
     warehouse = _warehouse(options)
-    report = process_feeds(
-        _folders(options),
-        warehouse,
-        _target(options, warehouse),
-        PickPolicy(options.policy),
-        options.strict,
-    )
-    print(json.dumps(report.as_dict()))
-    return 0 if report.succeeded else 1
+    while True:
+        report = (process_and_log if options.log else process_feeds)(
+            _folders(options),
+            warehouse,
+            _target(options, warehouse),
+            policy=PickPolicy(options.policy),
+            strict=options.strict,
+            dialect=Dialect(
+                options.quoted, options.by_name, options.fractional, tuple(options.date_format)
+            ),
+            require_all_feeds=not options.allow_missing_feeds,
+        )
+        print(json.dumps(report.as_dict()), flush=True)
+        if options.repeat_after is None:
+            return 0 if report.succeeded else 1
+        time.sleep(options.repeat_after)
 
 
 def _merge(options: argparse.Namespace) -> None:
@@ -71,6 +90,14 @@ def _merge(options: argparse.Namespace) -> None:
     print(json.dumps({**report._asdict(), "message": report.message}))
 
 
+def _erase(options: argparse.Namespace) -> int:
+    """Erase deleted accounts from the tables of `merge`. Fails while old copies are left."""
+    merged = MergedFeatures(_warehouse(options), PickPolicy(options.policy))
+    report = erase_accounts(merged, read_table(merged.spark, options.data, "user_edits"))
+    print(json.dumps(report._asdict()))
+    return 1 if report.old_copies else 0
+
+
 def _export(options: argparse.Namespace) -> None:
     """Write the stored features to a new folder of JSON files."""
     export_json(_target(options, _warehouse(options)), options.output)
@@ -98,8 +125,12 @@ def _stream(options: argparse.Namespace) -> None:
 def _query(options: argparse.Namespace) -> None:
     """Run a report or job on a folder of Parquet tables."""
     query = available_queries()[options.name]
-    if options.warehouse and "warehouse" not in inspect.signature(query).parameters:
+    stores_tables = "warehouse" in inspect.signature(query).parameters
+    if options.warehouse and not stores_tables:
         raise SystemExit(f"{options.name} takes no --warehouse")
+    if stores_tables and options.output and not options.warehouse:
+        # Side tables, such as the list of values that do not convert, are kept beside the output.
+        options.warehouse = f"{options.output.rstrip('/')}_tables"
     stored_in = {"warehouse": _warehouse(options)} if options.warehouse else {}
     result = query(_session(options), options.data, **stored_in)
     if options.output:
@@ -160,8 +191,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    storing = [command(run) for run in (_etl, _merge, _export, _watch, _stream, _query)]
-    etl, merge, export, watch, stream, query = storing
+    storing = [command(run) for run in (_etl, _merge, _erase, _export, _watch, _stream, _query)]
+    etl, merge, erase, export, watch, stream, query = storing
     command(_peek).add_argument("file")
     command(_list)
     for each in storing:
@@ -170,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     for each in (etl, merge):
         for feed in FeedFolders._fields:
             each.add_argument(f"--{feed}", required=True, help="folder of delivered files")
+    for each in (etl, merge, erase):
         policies = [policy.value for policy in PickPolicy]
         each.add_argument("--policy", choices=policies, default=PickPolicy.COMPATIBLE.value)
     for each in (etl, export):
@@ -180,7 +212,11 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--inbox", required=True, help="folder to watch")
         each.add_argument("--every", help="such as '1 minute'; otherwise stop once caught up")
         each.add_argument("--files-per-batch", type=int, help="otherwise all waiting files")
-    etl.add_argument("--strict", action="store_true", help="write nothing if any input is bad")
+    for switch, meaning in ETL_SWITCHES.items():
+        etl.add_argument(switch, action="store_true", help=meaning)
+    etl.add_argument("--date-format", action="append", default=[], help="such as MM/dd/yyyy")
+    etl.add_argument("--repeat-after", type=float, metavar="SECONDS", help="keep running")
+    erase.add_argument("--data", required=True, help="folder with the Parquet table user_edits")
     merge.add_argument("--start-from", metavar="DATA", help="Parquet tables for the first run")
     export.add_argument("--output", required=True, help="folder to create")
     stream.add_argument("job", choices=STREAMS)

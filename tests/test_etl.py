@@ -1,6 +1,7 @@
 """The whole job, from files to the stored table. The people and compounds are made up."""
 
 import json
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -8,8 +9,10 @@ import pytest
 
 from labtally.cli import main
 from labtally.jobs.etl import Defects, process_feeds
+from labtally.jobs.run_log import RUN_LOG, process_and_log
 from labtally.operators.features import PickPolicy
 from labtally.sinks.database import DatabaseTable, embedded_database
+from labtally.sinks.warehouse import Warehouse
 from tests.comparison import rows_of
 from tests.faults import stopped_before_commit
 from tests.made_up import write_feeds
@@ -84,6 +87,57 @@ def test_a_lenient_run_keeps_what_it_refuses(dirty, warehouse):
     assert rows_of(lost) == [("signup_date", "soon", "not_a_date")]
 
 
+def test_files_with_crlf_give_the_same_features(clean, warehouse):
+    for folder in clean:
+        file = Path(folder, "delivery.csv")
+        file.write_bytes(file.read_bytes().replace(b"\n", b"\r\n") + b"\r\n\r\n")
+    assert process_feeds(clean, warehouse, strict=True).succeeded
+    assert rows_of(warehouse.features().read()) == expected_features(1)
+
+
+def test_a_hidden_file_fails_a_strict_run(clean, warehouse):
+    shutil.copy(Path(clean.experiments, "delivery.csv"), Path(clean.experiments, "_march.csv"))
+    report = process_feeds(clean, warehouse, strict=True)
+    assert (report.succeeded, report.defects.found()) == (False, {"rejected_files": 1})
+
+
+def test_an_unusable_feed_fails_keeps_the_table_and_is_logged(clean, warehouse, tmp_path):
+    place = [f"--warehouse={tmp_path / 'warehouse'}", f"--schema={warehouse.schema}"]
+    for name in ("empty", "refused"):
+        (tmp_path / name).mkdir()
+    (tmp_path / "refused" / "notes.txt").write_text("not a header")
+
+    def run(users: object) -> int:
+        feeds = [f"--{feed}={path}" for feed, path in clean._replace(users=users)._asdict().items()]
+        return main(["etl", "--log", *feeds, *place])
+
+    folders = [tmp_path / "absent", clean.users, tmp_path / "empty", tmp_path / "refused"]
+    assert list(map(run, folders)) == [1, 0, 1, 1]
+    assert rows_of(warehouse.features().read()) == expected_features(1)
+    assert warehouse.table("rejects").read().first().file_name == "notes.txt"
+    refusal = "Nothing was loaded: no accepted file in user_lines"
+    assert rows_of(warehouse.table(RUN_LOG).read()) == [
+        (1, "error", 500, 2, 0, 1, "none", None, refusal),
+        (2, "success", 200, 3, 0, 0, "created", 20, "ETL process completed for 20 rows"),
+        (3, "error", 500, 2, 0, 1, "none", 20, refusal),
+        (4, "error", 500, 2, 1, 1, "none", 20, refusal),
+    ]
+
+
+def test_a_run_that_raises_is_logged_too(clean, warehouse):
+    with stopped_before_commit("features"):
+        process_and_log(clean, warehouse)
+    logged = warehouse.table(RUN_LOG).read().select("status", "message")
+    assert rows_of(logged) == [("error", "stopped on purpose")]
+
+
+def test_the_conversion_report_is_kept_beside_the_output(spark, small_data, warehouse, tmp_path):
+    options = [f"--data={small_data}", f"--schema={warehouse.schema}"]
+    assert main(["query", "user_features", f"--output={tmp_path / 'out'}", *options]) == 0
+    beside = Warehouse(spark, str(tmp_path / "out_tables"), warehouse.schema)
+    assert beside.table("unconvertible_values").read().count() > 0
+
+
 def test_the_command_line_runs_and_exports(clean, dirty, warehouse, tmp_path, capsys):
     place = [f"--warehouse={tmp_path / 'warehouse'}", f"--schema={warehouse.schema}"]
 
