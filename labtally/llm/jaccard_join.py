@@ -161,7 +161,7 @@ def _verified_links(sets: DataFrame, similarity: Similarity, block_shingles: int
         .join(homes.toDF("leader", "home"), "leader", "left")
         .select("set_id", "size", "list", F.coalesce("home", "leader").alias("home"))
     )
-    roles = materialize(_roles(probes, postings))
+    roles = materialize(_roles(probes, postings, reach))
     release(postings, reach, priced, probes)
 
     cores = _cores(sets, homes, similarity)
@@ -186,6 +186,8 @@ def _verified_links(sets: DataFrame, similarity: Similarity, block_shingles: int
 def _lists_in_reach(postings: DataFrame) -> DataFrame:
     """For a segment's `signature` and its first or second `point`: each `list` to be probed.
 
+    List s holds the sets with segment s, and list ~s those that get s by one deletion. The first
+    point probes s. The second probes ~s, and the list of each of the segment's own deletions.
     `leader` is the list's smallest set, and `cost` the number of other sets in it.
     """
     lists = materialize(
@@ -195,23 +197,19 @@ def _lists_in_reach(postings: DataFrame) -> DataFrame:
             F.first("subset").alias("subset"),
         )
     )
-    entry = F.struct(F.col("signature").alias("list"), "leader", F.col("length").alias("cost"))
+    entry = F.struct("signature", "leader", "length")
     deletions = lists.select(entry.alias("larger"), F.explode("subset").alias("shingle")).select(
-        "larger", F.col("larger.list").bitwiseXOR(F.col("shingle")).alias("signature")
+        "larger", F.col("larger.signature").bitwiseXOR(F.col("shingle")).alias("signature")
     )
-    neighbours = deletions.join(lists.select("signature", entry.alias("smaller")), "signature")
-    both_ways = [
-        F.struct(F.col(source)["list"].alias("signature"), F.col(target).alias("target"))
-        for source, target in (("larger", "smaller"), ("smaller", "larger"))
-    ]
-    first_points = lists.where("length > 1").select(
+    neighbours = materialize(deletions.join(lists.drop("subset"), "signature"))
+    equal = lists.where("length > 1").select(
         "signature", F.lit(1), "signature", "leader", F.col("length") - 1
     )
-    return (
-        neighbours.select(F.inline(F.array(*both_ways)))
-        .select("signature", F.lit(2).alias("point"), "target.*")
-        .union(first_points)
+    smaller = neighbours.select("larger.signature", F.lit(2), "signature", "leader", "length")
+    larger = neighbours.groupBy("signature").agg(
+        F.lit(2), F.bitwise_not("signature"), F.min("larger.leader"), F.sum("larger.length")
     )
+    return equal.union(smaller).union(larger).toDF("signature", "point", "list", "leader", "cost")
 
 
 @keeps_only_result
@@ -263,10 +261,15 @@ def _allocate(priced: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _roles(probes: DataFrame, postings: DataFrame) -> DataFrame:
+def _roles(probes: DataFrame, postings: DataFrame, reach: DataFrame) -> DataFrame:
     """Per set, the `lists` and their `homes`: once as `probing` them, once as listed in them."""
     probed = probes.select("list", "home").distinct()
-    listed = postings.withColumnRenamed("signature", "list").join(probed, "list")
+    deletion_list = F.bitwise_not("list").alias("list")
+    by_deletion = reach.where("point = 2 AND list != ~signature").select("signature", deletion_list)
+    entries = materialize(
+        by_deletion.join(probed, "list").unionByName(probed.withColumn("signature", F.col("list")))
+    )
+    listed = postings.join(entries, "signature")
     return (
         probes.withColumn("probing", F.lit(True))
         .union(listed.select(*probes.columns, F.lit(False)))
