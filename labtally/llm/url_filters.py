@@ -116,20 +116,22 @@ def mine_block_rules(
         .select(F.struct("url", "blocked").alias("example"), url_tokens(F.col("url")).alias("all"))
     )
     needed = max(min_urls, math.ceil(min_support * count), 1)
-    candidates = materialize(_frequent_when_blocked(examples, needed, max_tokens))
+    confident = materialize(_confident_combinations(examples, needed, min_confidence, max_tokens))
+    implied = _contained_rules(confident.select("tokens", "tokens"), confident)
+    redundant = implied.where("owner != tokens").select(F.col("owner").alias("tokens"))
     blocked = F.count_if("owner.blocked")
-    rules = materialize(
-        _contained_rules(examples, candidates)
+    return (
+        _contained_rules(examples, materialize(confident.join(redundant, "tokens", "anti")))
         .groupBy("tokens")
         .agg((blocked / F.count("*")).alias("confidence"), (blocked / count).alias("support"))
         .where(F.col("confidence") >= min_confidence)
     )
-    implied = _contained_rules(rules.select("tokens", "tokens"), rules).where("owner != tokens")
-    return rules.join(implied.select(F.col("owner").alias("tokens")), "tokens", "anti")
 
 
-def _frequent_when_blocked(examples: DataFrame, needed: int, max_tokens: int) -> DataFrame:
-    """The sets of `tokens` that at least `needed` blocked examples hold."""
+def _confident_combinations(
+    examples: DataFrame, needed: int, min_confidence: float, max_tokens: int
+) -> DataFrame:
+    """The `tokens` of FP-growth's association rules that lead to the item `BLOCK`."""
     uses = examples.select("example", F.explode("all").alias("token"))
     blocked = F.count_if("example.blocked")
     frequent = materialize(
@@ -138,16 +140,18 @@ def _frequent_when_blocked(examples: DataFrame, needed: int, max_tokens: int) ->
         .where(F.col("blocked") >= needed)
     )
     by_strength = F.sort_array(F.collect_list(F.struct("allowed_share", "token")))["token"]
+    label = F.when(F.col("example.blocked"), F.lit([BLOCK])).otherwise(F.array())
     baskets, count = materialize_counted(
-        lookup_join(uses.where("example.blocked"), frequent, "token")
+        lookup_join(uses, frequent, "token")
         .groupBy("example")
-        .agg(F.slice(by_strength, 1, max_tokens).alias("items"))
-        .select("items")
+        .agg(F.slice(by_strength, 1, max_tokens).alias("tokens"))
+        .select(F.concat("tokens", label).alias("items"))
     )
     if not count:
         return baskets.toDF("tokens")
-    model = FPGrowth(minSupport=(needed - 0.5) / count).fit(baskets)
-    return model.freqItemsets.select(F.sort_array("items").alias("tokens"))
+    miner = FPGrowth(minSupport=(needed - 0.5) / count, minConfidence=min_confidence)
+    rules = miner.fit(baskets).associationRules.where(F.array_contains("consequent", BLOCK))
+    return rules.select(F.sort_array("antecedent").alias("tokens"))
 
 
 def _contained_rules(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
