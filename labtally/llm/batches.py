@@ -14,11 +14,19 @@ from pyspark.sql import functions as F
 from labtally.llm.frames import or_empty
 from labtally.scratch import shared_folder
 
+# Spark's own default of 64 MiB a batch is held several times over, outside the executor's heap.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipped_to: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, whether or not it is installed there."""
+    """Make this library importable on the executors, whether or not it is installed there.
+
+    Unless the session has its own limit for Arrow batches, it gets that of `BATCH_BYTES`.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     if context.applicationId in _shipped_to:
         return

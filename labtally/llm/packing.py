@@ -9,7 +9,6 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labtally.llm.batches import offsets_of, ranges, slices, valid_text
+from labtally.llm.batches import offsets_of, slices, valid_text
 from labtally.llm.tokenizing import (
     NEVER_IN_A_WORD,
     SLICE_BYTES,
@@ -32,7 +31,6 @@ PIECE_FIGURES = ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "o
 # Every stream leaves some windows unfilled at its end, so very small partitions are merged.
 MIN_STREAM_BYTES = 4 << 20
 _WINDOW_BITS = 32
-_WORDS_PER_CALL = 200
 
 
 def pack_documents(
@@ -143,12 +141,8 @@ def _document_ids(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts as a ragged array, each row closed by `end_id`."""
     words = cut_into_words(texts)
-    encoded = ids_per_word(words.distinct)
-    known = np.frombuffer(b"".join(encoded), np.int32)
-    lengths = np.fromiter(map(len, encoded), np.int64) // known.itemsize
-    used = lengths[words.occurrences]
-    ids = known[ranges(offsets_of(lengths)[words.occurrences], used)]
-    offsets = offsets_of(used)[words.offsets]
+    encoded = ids_per_word(words.distinct).take(words.occurrences)
+    ids, offsets = encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[words.offsets]
     return np.insert(ids, offsets[1:], end_id).astype("<i4"), offsets + np.arange(len(offsets))
 
 
@@ -159,11 +153,10 @@ def _word_encoder(definition: str) -> WordMemo:
     tokenizer.add_special_tokens([NEVER_IN_A_WORD])
     separator = tokenizer.token_to_id(NEVER_IN_A_WORD)
 
-    def encode(words: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            joined = NEVER_IN_A_WORD.join(["", *words[start : start + _WORDS_PER_CALL], ""])
-            ids = np.array(tokenizer.encode(joined, add_special_tokens=False).ids, np.int32)
-            packed, marks = ids.tobytes(), np.flatnonzero(ids == separator) * ids.itemsize
-            yield from (packed[a + ids.itemsize : b] for a, b in pairwise(marks.tolist()))
+    def encode(words: list[str]) -> pa.Array:
+        joined = NEVER_IN_A_WORD.join(["", *words, ""])
+        ids = np.array(tokenizer.encode(joined, add_special_tokens=False).ids, np.int32)
+        marks = np.flatnonzero(ids == separator)
+        return pa.ListArray.from_arrays(marks - np.arange(len(marks)), ids[ids != separator])
 
-    return WordMemo(encode)
+    return WordMemo(encode, batch_words=500)

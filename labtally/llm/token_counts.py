@@ -40,7 +40,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         counts = np.zeros(len(texts), np.int64)
         for part in slices(texts, SLICE_BYTES):
             words = cut_into_words(texts[part])
-            per_word = np.array(tokens_per_word(words.distinct), np.int64)
+            per_word = tokens_per_word(words.distinct).to_numpy()
             counts[part] = row_sums(per_word[words.occurrences], words.offsets)
         return pa.array(counts)
 
@@ -120,7 +120,7 @@ def _word_counter(definition: str) -> WordMemo:
     alphabet = {ord(token): symbol for token, symbol in vocabulary.items() if len(token) == 1}
     symbol_of = np.array([alphabet.get(code, -1) for code in range(max(alphabet) + 1)], np.int64)
 
-    def count(words: list[str]) -> list[int]:
+    def count(words: list[str]) -> pa.Array:
         counts = np.zeros(len(words), np.int64)
         pre_tokens, owners = [], []
         for index, word in enumerate(words):
@@ -134,6 +134,6 @@ def _word_counter(definition: str) -> WordMemo:
         lengths = np.fromiter(map(len, pre_tokens), np.int64)
         survivors = merges.surviving_symbols(symbol_of[codes], lengths)
         np.add.at(counts, np.array(owners, np.int64), survivors)
-        return counts.tolist()
+        return pa.array(counts)
 
-    return WordMemo(count)
+    return WordMemo(count, batch_words=20_000)

@@ -5,12 +5,13 @@ that a worker has not met before are tokenized.
 """
 
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -18,8 +19,7 @@ from tokenizers import Tokenizer
 from labtally.llm.batches import ship_library
 
 SLICE_BYTES = 4 << 20
-MEMO_WORDS = 500_000
-MEMO_WORD_LENGTH = 32
+MEMO_BYTES = 24 << 20
 # `cut_into_words` always cuts this text in two, so no word holds it.
 NEVER_IN_A_WORD = "~\n"
 _PROBE = "It's  1,024 words,\n \tgrößer über ¡sí! \u00a0 e.g. the end.\n\nNext "
@@ -37,7 +37,7 @@ def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     probe = " ".join([*added, _PROBE])
     words = cut_into_words(pa.array([probe]))
-    pieces = [words.distinct[index] for index in words.occurrences]
+    pieces = words.distinct.take(words.occurrences).to_pylist()
     whole, *parts = (tokenizer.encode(t, add_special_tokens=False).ids for t in [probe, *pieces])
     if whole != [token for part in parts for token in part]:
         raise ValueError(f"The tokenizer {path} does not tokenize words independently")
@@ -55,7 +55,7 @@ def load_tokenizer(definition: str) -> Tokenizer:
 class Words(NamedTuple):
     """Text `i` is the concatenation of the words `occurrences[offsets[i]:offsets[i + 1]]`."""
 
-    distinct: list[str]
+    distinct: pa.Array
     occurrences: np.ndarray
     offsets: np.ndarray
 
@@ -84,25 +84,31 @@ def cut_into_words(texts: pa.Array) -> Words:
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     coded = words.dictionary_encode()
-    return Words(coded.dictionary.to_pylist(), coded.indices.to_numpy(), cuts.searchsorted(bounds))
+    return Words(coded.dictionary, coded.indices.to_numpy(), cuts.searchsorted(bounds))
 
 
 class WordMemo:
-    """Remembers what a batch function gave for up to `MEMO_WORDS` short words.
+    """Remembers what a function of up to `batch_words` words gave, in `MEMO_BYTES` at most.
 
     The first words met stay for good, and frequent words are met first.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable]):
-        self.compute = compute
-        self.known: dict[str, object] = {}
-
-    def __call__(self, words: list[str]) -> list:
-        values = list(map(self.known.get, words))
-        missing = [index for index, value in enumerate(values) if value is None]
-        new_words = [words[index] for index in missing]
-        for index, word, value in zip(missing, new_words, self.compute(new_words), strict=True):
-            values[index] = value
-            if len(self.known) < MEMO_WORDS and len(word) <= MEMO_WORD_LENGTH:
-                self.known[word] = value
-        return values
+    def __init__(self, compute: Callable[[list[str]], pa.Array], batch_words: int):
+        self.compute, self.batch_words = compute, batch_words
+        self.words, self.values = pa.array([], pa.large_string()), compute([])
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        """The value of each of these distinct words."""
+        places = pc.index_in(self.words, distinct)
+        known = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct)), known)
+        new_words = distinct.take(missing)
+        new_values = [
+            self.compute(new_words.slice(start, self.batch_words).to_pylist())
+            for start in range(0, len(new_words), self.batch_words)
+        ]
+        values = pa.concat_arrays([self.values.filter(places.is_valid()), *new_values])
+        if sum(held.nbytes for held in (self.words, self.values, new_words, values)) <= MEMO_BYTES:
+            self.words = pa.concat_arrays([self.words, new_words])
+            self.values = pa.concat_arrays([self.values, *new_values])
+        return values.take(np.argsort(np.concatenate([known, missing])))
