@@ -31,10 +31,10 @@ def integer_vectors(rows: DataFrame, id_column: str, vector_column: str, scale:
     """
     components = F.col(vector_column).cast("array<double>")
     finite = F.forall(components, lambda x: F.abs(x) < math.inf)
+    scaled = F.transform(components, lambda x: F.floor(x * scale))
     return (
         rows.where(finite & F.col(id_column).isNotNull())
-        .select(F.col(id_column).cast("long"), F.transform(components, lambda x: F.floor(x * scale)))
-        .toDF("vec_id", "vector")
+        .select(F.col(id_column).cast("long").alias("vec_id"), scaled.alias("vector"))
         .distinct()
     )
 

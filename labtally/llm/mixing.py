@@ -105,11 +105,8 @@ def _train(
     )
     totals = counts.agg(F.count("*").alias("used"), *[F.sum(c).alias(c) for c in domains]).first()
     learned = [column for column in domains if totals[column]]
-    log_likelihoods = [
-        F.log((F.col(column) + SMOOTHING) / (totals[column] + SMOOTHING * totals.used)).alias(column)
-        for column in learned
-    ]
-    return counts.select("bucket", *log_likelihoods), learned
+    shares = [(F.col(c) + SMOOTHING) / (totals[c] + SMOOTHING * totals.used) for c in learned]
+    return counts.select("bucket", *map(F.log, shares)).toDF("bucket", *learned), learned
 
 
 def _posteriors(

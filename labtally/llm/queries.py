@@ -81,7 +81,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.sort_array(F.array_distinct(found["label"])), ",")
 
     docs = read_table(spark, data_dir, "documents")
-    counted = docs.select("doc_id", "text", word_count(F.col("text"), LICENSE_WORD).alias("n_words"))
+    counted = docs.withColumn("n_words", word_count(F.col("text"), LICENSE_WORD))
     return scan_licenses(counted).select(
         "doc_id",
         "n_words",

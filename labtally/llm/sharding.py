@@ -106,9 +106,8 @@ def write_shards(
 
 def _with_units(points: DataFrame, max_group_bytes: float) -> DataFrame:
     """Add the `unit` that is never split: the group, or the single row if its group is heavy."""
-    heavy = materialize(
-        points.groupBy("group").agg((F.sum("bytes") > max_group_bytes).alias("heavy")).where("heavy")
-    )
+    is_heavy = (F.sum("bytes") > max_group_bytes).alias("heavy")
+    heavy = materialize(points.groupBy("group").agg(is_heavy).where("heavy"))
     member = F.when(F.col("heavy"), F.col("row_id")).otherwise(-1).alias("member")
     return points.join(F.broadcast(heavy), "group", "left").withColumn(
         "unit", F.struct("group", member)

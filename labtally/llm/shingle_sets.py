@@ -101,7 +101,9 @@ def text_signatures(
             yield pa.record_batch(columns, ["key", "size", "band", "signatures"])
 
 
-def text_sets(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_sets(
+    similarity: Similarity, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """From `key` and `text` to `key`, `size`, a 128-bit `fingerprint` of the set and `shingles`."""
     for keys, sets in _shingled(similarity, batches):
         fingerprints = pa.array(map(xxhash.xxh3_128_digest, sets))

@@ -40,7 +40,8 @@ def url_tokens(url: Column) -> Column:
         found = words_of(F.lower(F.regexp_extract(url, _PARTS, group)), _TOKEN)
         return F.transform(found, lambda token: F.concat(F.lit(mark), token))
 
-    return F.array_distinct(F.concat(of_part(1, "host:"), of_part(2, "path:"), of_part(3, "query:")))
+    parts = of_part(1, "host:"), of_part(2, "path:"), of_part(3, "query:")
+    return F.array_distinct(F.concat(*parts))
 
 
 def host_rules(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFrame:

@@ -80,7 +80,8 @@ def plan_of(rows: DataFrame) -> str:
 
 def scrambled_texts(count: int) -> list[str]:
     """Random runs of the characters that make tokenizers cut: spaces, marks and special strings."""
-    pieces = [*"    \n\t\r\x85\xa0\u2003\u3000aeéßΣя漢😀\u0301'1.,~", "'s", "'ll", "the", "<|endoftext|>"]
+    pieces = [*"    \n\t\r\x85\xa0\u2003\u3000aeéßΣя漢😀\u0301'1.,~"]
+    pieces += ["'s", "'ll", "the", "<|endoftext|>"]
     chance = random.Random(count)
     return ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(count)]
 

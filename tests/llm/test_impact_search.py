@@ -27,7 +27,8 @@ def brute_force(rows, is_query, k):
 
 def test_the_query_equals_brute_force(spark, medium_data):
     rows = read_table(spark, medium_data, "embeddings").select("vec_id", "embedding").collect()
-    assert rows_of(nearest_vectors(spark, medium_data)) == brute_force(rows, lambda n: n % 50 == 0, 5)
+    expected = brute_force(rows, lambda number: number % 50 == 0, 5)
+    assert rows_of(nearest_vectors(spark, medium_data)) == expected
 
 
 @pytest.mark.parametrize("count", [0, 3, 150])
@@ -54,6 +55,7 @@ def test_the_proof_sets_most_rows_aside_but_never_a_best_one(largest):
 
 
 def test_scores_beyond_64_bits_are_refused(spark):
-    vectors = integer_vectors(table(spark, [(1, [1e9]), (2, [1e9])], VECTORS), "id", "embedding", 256)
+    huge = table(spark, [(1, [1e9]), (2, [1e9])], VECTORS)
+    vectors = integer_vectors(huge, "id", "embedding", 256)
     with pytest.raises(Exception, match="lower the scale"):
         top_k_search(vectors, vectors, 1).collect()

@@ -40,7 +40,7 @@ def brute_force(texts, similarity):
             low, high = sorted((labels[a], labels[b]))
             if low != high:
                 labels = [low if label == high else label for label in labels]
-    return [(number, len(sets[number]), label, links[number]) for number, label in enumerate(labels)]
+    return [(n, len(sets[n]), label, links[n]) for n, label in enumerate(labels)]
 
 
 def assert_exact(spark, texts, similarity, **options):

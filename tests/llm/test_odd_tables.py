@@ -49,7 +49,8 @@ def test_other_columns_pass_through_and_results_replace_theirs(spark, result):
 @pytest.fixture(scope="module")
 def folders(spark, tmp_path_factory):
     docs = odd_documents(spark).withColumns({name: F.lit("own") for name in CLASHING})
-    tables = {"odd": docs, "nulls": docs.where("doc_id IS NULL AND text IS NULL"), "empty": docs.limit(0)}
+    nulls = docs.where("doc_id IS NULL AND text IS NULL")
+    tables = {"odd": docs, "nulls": nulls, "empty": docs.limit(0)}
     return [
         (write_corpus(rows, tmp_path_factory.mktemp(name)), rows.count())
         for name, rows in tables.items()

@@ -30,7 +30,8 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     for (_, stage), cases in zip(STAGES, planted):
         docs, kept = materialize(stage(spark, docs, folder)), kept - set(cases)
         assert sorted(row.doc_id for row in docs.collect()) == sorted(kept)
-    assert {(row.text, row.n_chars) for row in docs.collect()} == {(t, len(t)) for t in texts.values()}
+    cleaned = {(row.text, row.n_chars) for row in docs.collect()}
+    assert cleaned == {(text, len(text)) for text in texts.values()}
 
     mixed = STAGES[3][1](spark, docs, folder).collect()
     assert sum(row.lang != "en" for row in mixed) >= 80

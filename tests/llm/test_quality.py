@@ -18,7 +18,8 @@ def measures(text):
 
 def test_measures_equal_brute_force_on_odd_texts(spark):
     long_text = prose(1, 60_000) + " " + prose(1, 20_000)
-    texts = [*ODD_TEXTS, "a a a a a", "a a a a a a", "a b c d e x a b c d e y", "x\n\n\nx\nx ", long_text]
+    texts = [*ODD_TEXTS, "a a a a a", "a a a a a a", "a b c d e x a b c d e y"]
+    texts += ["x\n\n\nx\nx ", "next\x85line", long_text]
     for row in apply_quality_rules(documents(spark, texts)).collect():
         assert tuple(row[name] for name in MEASURES) == measures(row.text)
 

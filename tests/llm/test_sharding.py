@@ -50,14 +50,16 @@ def test_a_grid_is_cut_into_squares_whatever_the_units(spark_as_if_large):
 
 
 def test_medians_are_weighted_by_bytes(spark):
-    rows = [(n, size, float(n), None, str(n)) for n, size in enumerate([60, 30, 30, 20, 20, 10, 10])]
+    sizes = [60, 30, 30, 20, 20, 10, 10]
+    rows = [(n, size, float(n), None, str(n)) for n, size in enumerate(sizes)]
     shards = sharded(spark, rows, shards=3)
     assert [sorted(row.id for row in shards[n]) for n in range(3)] == [[0], [1, 2], [3, 4, 5, 6]]
 
 
 def test_ties_and_a_dominant_repeated_row_are_split_evenly(spark_as_if_large):
     odd = [None, math.nan, math.inf, 1.0]
-    rows = [(None, None, 1.0, 1.0, None)] * 300 + [(n, 1, odd[n % 4], 1.0, str(n)) for n in range(400)]
+    rows = [(None, None, 1.0, 1.0, None)] * 300
+    rows += [(n, 1, odd[n % 4], 1.0, str(n)) for n in range(400)]
     shards = sharded(spark_as_if_large, rows, shards=7)
     assert [len(shards[number]) for number in range(7)] == [100] * 7
 

@@ -35,11 +35,11 @@ ODD_URLS = [
 def brute_force(url):
     host, path = re.match(r"([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = ascii_lower(host)
-    fitting = [
-        (len(rule), rule, verdict)
-        for verdict, rule in URL_RULES
-        if f".{host}".endswith("." + rule.split("/")[0]) and path.startswith(rule[rule.index("/") :])
-    ]
+    fitting = []
+    for verdict, rule in URL_RULES:
+        domain, _, start = rule.partition("/")
+        if f".{host}".endswith(f".{domain}") and path.startswith(f"/{start}"):
+            fitting.append((len(rule), rule, verdict))
     return host, path, *max(fitting, default=(0, None, None))[1:]
 
 
@@ -57,7 +57,7 @@ def test_curated_rules_equal_brute_force(spark_as_if_large, medium_data, tmp_pat
 def test_mined_rules_equal_brute_force(spark):
     chance = random.Random(1)
     baskets = [set(chance.sample("abcdefg", 4)) for _ in range(300)]
-    labels = [{"a", "b"} <= held or {"c", "d", "e"} <= held or chance.random() < 0.1 for held in baskets]
+    labels = [set("ab") <= held or set("cde") <= held or chance.random() < 0.1 for held in baskets]
     urls = [f"x:///{number}/{'/'.join(held)}" for number, held in enumerate(baskets)]
     strong = {}
     for tokens in (t for size in range(1, 5) for t in combinations("abcdefg", size)):
