@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java, white space is the ASCII space and the characters from TAB to CR, and nothing else.
+WORD = r"\S+"
 
 
 def words_of(text: Column, pattern: str = WORD) -> Column:
@@ -28,7 +29,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def document_key(*more: str) -> Column:
-    """A short, never null join key: the `doc_id` and the hashes of `text` and of further columns."""
+    """A short, never null join key: the `doc_id` and the hashes of `text` and `more` columns."""
     hashes = [F.xxhash64(name).alias(f"hash_{index}") for index, name in enumerate(more)]
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"), *hashes)
 
