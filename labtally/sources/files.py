@@ -5,7 +5,7 @@ surplus field that is empty. Files are therefore read as lines here and interpre
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -25,8 +25,9 @@ LINES_PER_PIECE = 2_000_000
 # A line's first fields, followed by all the rest of it. Those that it lacks are null.
 FIELDS = ("field_1", "field_2", "field_3", "field_4", "surplus")
 
-# Spark does not read files or folders with such names.
-_HIDDEN_NAMES = "[_.]*"
+# Spark reads no file or folder whose name starts with a dot, or with `_` unless it holds a `=`.
+_VISIBLE_NAMES = "{[!_.]*,_*=*}"
+_HIDDEN = re.compile(r"\..*|_[^=]*", re.DOTALL)
 # The hidden names that tools leave beside data, and that hold none.
 _MARKER = re.compile(r"_SUCCESS|_temporary|_(started|committed)_\d+|\..*\.crc|\.DS_Store")
 
@@ -187,15 +188,13 @@ def read_files(spark: SparkSession, folder: str) -> FileLines:
 
 def hidden_files(spark: SparkSession, folder: str) -> DataFrame:
     """A row of `FileLines.files` for each file or subfolder that Spark skips, bar markers."""
-
-    def names() -> Iterator[str]:
-        place, level = Location(spark, folder), ""
-        while place.has_any(f"{level}*"):
-            yield from place.names(level + _HIDDEN_NAMES)
-            level += "[!_.]*/"
-
-    found = (name for name in names() if not _MARKER.fullmatch(name.rpartition("/")[2]))
-    rows = ({"file_name": name, "hidden": True} for name in found)
+    place, level, rows = Location(spark, folder), "", []
+    while place.has_any(f"{level}*"):
+        for path in place.names(f"{level}[_.]*"):
+            name = path.rpartition("/")[2]
+            if _HIDDEN.fullmatch(name) and not _MARKER.fullmatch(name):
+                rows.append({"file_name": path, "hidden": True})
+        level += f"{_VISIBLE_NAMES}/"
     return report_frame(spark, rows, _FILES_SCHEMA)
 
 

@@ -76,14 +76,15 @@ def test_files_restored_in_pieces_read_back_exactly(spark_as_if_large, tmp_path)
 def test_hidden_files_are_refused_and_markers_ignored(spark, tmp_path):
     folder = tmp_path / "in [1]"
     markers = ["_SUCCESS", "site/_SUCCESS", "site/_temporary/0/part", "site/.gone.csv.crc"]
-    for name in ["a.csv", "_march.csv", ".march.csv", "site/deep/_b.csv", "_old/c.csv", *markers]:
+    hidden = ["_march.csv", ".march.csv", "site/_day=1/_b.csv", "_old/c.csv"]
+    for name in ["a.csv", "site/_day=1/d.csv", *hidden, *markers]:
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_text(f"{HEADER}\n1")
     found = [row.file_name for row in hidden_files(spark, str(folder)).collect()]
-    assert sorted(found) == [".march.csv", "_march.csv", "_old", "site/deep/_b.csv"]
+    assert sorted(found) == [".march.csv", "_march.csv", "_old", "site/_day=1/_b.csv"]
 
     delivery = read_feed(spark, str(tmp_path), EXPERIMENT_FEED)
-    assert rows_of(delivery.accepted_files) == [("in [1]/a.csv",)]
+    assert rows_of(delivery.accepted_files) == [("in [1]/a.csv",), ("in [1]/site/_day=1/d.csv",)]
     assert rows_of(delivery.rejects.select("reason")) == [("hidden_name",)] * 4
 
 
