@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labtally.llm.batches import ship_library
-from labtally.llm.frames import annotate, document_key, or_empty, unused_name
+from labtally.llm.frames import annotate, document_key, let, or_empty, unused_name
 from labtally.llm.shingle_sets import (
     NO_CORE,
     Similarity,
@@ -42,6 +42,7 @@ BLOCK_SHINGLES = 250_000
 SET_OVERHEAD = 200
 # With fewer sets than this, comparing them is cheaper than finding their centre.
 MIN_CORE_SETS = 50
+CENTRE_VOTERS = 9
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -228,18 +229,19 @@ def _priced_segments(postings: DataFrame, reach: DataFrame) -> DataFrame:
 
 
 def _homes(priced: DataFrame) -> DataFrame:
-    """Per `set_id`, its `home`: the set that leads most of its shared lists.
+    """Per `set_id`, its `home`: go twice to the set that leads most of one's shared lists.
 
     Near copies meet in a great many lists, but have few homes. Each list is handled at its
     leader's home, so that a set travels once for all of them.
     """
-    return (
+    steps = materialize(
         priced.dropna(subset="leader")
         .groupBy("set_id", "leader")
         .count()
         .groupBy("set_id")
-        .agg(F.min_by("leader", F.struct(-F.col("count"), "leader")).alias("home"))
+        .agg(F.min_by("leader", F.struct(-F.col("count"), "leader")).alias("next"))
     )
+    return steps.join(steps.toDF("next", "home"), "next").select("set_id", "home")
 
 
 def _allocate(priced: DataFrame, similarity: Similarity) -> DataFrame:
@@ -284,18 +286,21 @@ def _roles(probes: DataFrame, postings: DataFrame, reach: DataFrame) -> DataFram
 def _cores(sets: DataFrame, homes: DataFrame, similarity: Similarity) -> DataFrame:
     """`set_id`, `core`, `root` and `links` of the sets whose mutual links need no comparison.
 
-    A home's centre holds the shingles that most of its sets have. The Jaccard distance is a metric,
-    so all sets within half the allowed distance of the centre link with each other.
+    The Jaccard distance is a metric, so all sets within half the allowed distance of any one centre
+    link with each other. A home's centre holds the shingles that most of its `CENTRE_VOTERS` have;
+    a poor choice of voters leaves more pairs to compare, and changes no result.
     """
-    crowded = homes.groupBy("home").agg(F.count("*").alias("sets")).where(f"sets >= {MIN_CORE_SETS}")
+    crowded = homes.groupBy("home").count().where(F.col("count") >= MIN_CORE_SETS).select("home")
     members = materialize(sets.join(materialize(lookup_join(homes, crowded, "home")), "set_id"))
+
+    def majority(votes: Column) -> Column:
+        return F.filter(votes, lambda vote, at: vote == F.get(votes, at + CENTRE_VOTERS // 2))
+
+    votes = F.sort_array(F.flatten(F.collect_list("shingles")))
     centres = materialize(
-        members.select("home", "sets", F.explode("shingles").alias("shingle"))
-        .groupBy("home", "sets", "shingle")
-        .count()
-        .where(2 * F.col("count") > F.col("sets"))
+        top_per_group(members, ["home"], ["fingerprint"], CENTRE_VOTERS)
         .groupBy("home")
-        .agg(F.collect_list("shingle").alias("centre"))
+        .agg(F.array_distinct(let(votes, majority)).alias("centre"))
     )
     union = F.size(F.array_union("shingles", "centre")).cast("long")
     differing = 2 * union - F.col("size") - F.size("centre")
