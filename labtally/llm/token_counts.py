@@ -73,7 +73,7 @@ class MergeTable:
     def surviving_symbols(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The length of each row of a ragged array after all merges.
 
-        In every round, each sequence merges all occurrences of its own lowest-ranked pair. Only
+        In every step, each sequence merges all occurrences of its own lowest-ranked pair. Only
         the pairs beside a merge are looked up again, and finished sequences leave the arrays.
         """
         survivors = lengths.copy()
