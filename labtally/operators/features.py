@@ -89,9 +89,10 @@ def pick_compounds(counts: DataFrame, policy: PickPolicy, *keep: str) -> DataFra
 
 def user_activity(totals: DataFrame, counts: DataFrame, policy: PickPolicy) -> DataFrame:
     """One row per experimenter and pick; `compound_id` is null for a user without any list."""
+    figures, source = user_figures(totals), counts
     counts = stored_unless_small(counts)
-    figures = user_figures(totals)
-    rules = stored_unless_small(figures.join(_pick_rules(counts, policy), "user_id", "left"))
+    rules = figures.join(_pick_rules(counts, policy), "user_id", "left")
+    rules = stored_unless_small(rules, source)
     without_list = rules.where(F.col("top_count").isNull()).select(*figures.columns)
     picks = _picks(counts, rules).select(*figures.columns, "compound_id")
     return picks.unionByName(without_list, allowMissingColumns=True)

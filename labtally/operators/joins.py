@@ -36,9 +36,9 @@ def reads_little(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _broadcast_limit(rows)
 
 
-def stored_unless_small(rows: DataFrame) -> DataFrame:
-    """Materialize rows that will be read several times, unless computing them again is cheaper."""
-    return rows if reads_little(rows) else materialize(rows)
+def stored_unless_small(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Materialize rows that are read several times, unless they or their `source` are small."""
+    return rows if reads_little(rows if source is None else source) else materialize(rows)
 
 
 def input_bytes(rows: DataFrame) -> int:

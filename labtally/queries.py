@@ -4,6 +4,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,12 +16,16 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in map(import_module, _PACKAGES):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, value in vars(import_module(entry.name)).items():
-                if _is_query(name, value, entry.name):
-                    found[name] = value
+            found |= queries_of(import_module(entry.name))
     return found
 
 
+def queries_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The queries that one module defines."""
+    members = vars(module).items()
+    return {name: value for name, value in members if _is_query(name, value, module.__name__)}
+
+
 def _is_query(name: str, value: object, module: str) -> bool:
     if name.startswith("_") or not inspect.isfunction(value) or value.__module__ != module:
         return False

@@ -231,8 +231,7 @@ def read_feed(spark: SparkSession, folder: str, feed: Feed, **options) -> Delive
 
 def read_feeds(spark: SparkSession, folders: FeedFolders, **options) -> list[Delivery]:
     """The deliveries of all `FEEDS`, read in one pass. An absent folder counts as empty."""
-    delivered = read_folders(spark, folders)
-    return [parse_feed(files, feed, **options) for files, feed in zip(delivered, FEEDS)]
+    return map_together(spark, partial(parse_feed, **options), read_folders(spark, folders), FEEDS)
 
 
 def restore_feed(spark: SparkSession, data_dir: str, feed: Feed) -> str:
