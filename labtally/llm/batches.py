@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -51,7 +52,10 @@ def slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about `max_bytes`, which bounds working memory."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     starts = np.flatnonzero(np.diff(ends // max_bytes, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    for start, stop in pairwise([*starts, len(texts)]):
+        yield slice(start, stop)
+        # Arrow would otherwise hold on to the freed memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
