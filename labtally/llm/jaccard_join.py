@@ -229,19 +229,21 @@ def _priced_segments(postings: DataFrame, reach: DataFrame) -> DataFrame:
 
 
 def _homes(priced: DataFrame) -> DataFrame:
-    """Per `set_id`, its `home`: go twice to the set that leads most of one's shared lists.
+    """Per `set_id`, a `home` that nearly all of its near copies have too.
 
-    Near copies meet in a great many lists, but have few homes. Each list is handled at its
-    leader's home, so that a set travels once for all of them.
+    Near copies meet in a great many lists. Each list is handled at its leader's home, so that a set
+    travels once for all of them. A set's favourite leads most of its shared lists, and its home is
+    the most common favourite among all who share a list with that one.
     """
-    steps = materialize(
-        priced.dropna(subset="leader")
-        .groupBy("set_id", "leader")
-        .count()
-        .groupBy("set_id")
-        .agg(F.min_by("leader", F.struct(-F.col("count"), "leader")).alias("next"))
-    )
-    return steps.join(steps.toDF("next", "home"), "next").select("set_id", "home")
+
+    def most_common(votes: DataFrame, voter: str, choice: str) -> DataFrame:
+        return votes.groupBy(voter).agg(F.min_by(choice, F.struct(-F.col("count"), choice)))
+
+    followed = materialize(priced.dropna(subset="leader").groupBy("set_id", "leader").count())
+    favourites = materialize(most_common(followed, "set_id", "leader").toDF("set_id", "favourite"))
+    polls = followed.join(favourites, "set_id").groupBy("leader", "favourite").count()
+    winners = most_common(polls, "leader", "favourite").toDF("favourite", "home")
+    return lookup_join(favourites, winners, "favourite").select("set_id", "home")
 
 
 def _allocate(priced: DataFrame, similarity: Similarity) -> DataFrame:
