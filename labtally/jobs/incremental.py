@@ -1,6 +1,6 @@
 """Keep the feature table current by recomputing only the users that new input touches.
 
-Both jobs store each user's figures and picks in an activity table. The feature table is then put
+Both jobs store each user's figures and picks in an activity table. Feature rows are then put
 together from that table and the registers, all of which are far smaller than the experiments.
 """
 

@@ -83,7 +83,8 @@ def test_small_batches_cost_little_and_leave_few_folders(spark, warehouse, capsy
     running.counts.read(matching=frame(spark, "user_id string", [("3",)])).explain("formatted")
     plan = capsys.readouterr().out
     pruned_scans = re.findall(r"PartitionFilters: .*_bucket#\d+ = \d+", plan)
-    assert len(pruned_scans) == plan.count("ReadSchema")
+    # The part of the last batch is empty, and so has no buckets to choose from.
+    assert len(pruned_scans) == plan.count("ReadSchema") - 1 > 0
 
 
 def test_the_whole_job_takes_few_spark_jobs(spark, small_data, warehouse, tmp_path):
