@@ -11,6 +11,10 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting where every partition has turned out to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Loops and streams repeat their plans; by default, only 100 generated classes are kept.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, compiling generated code asks the driver for class names.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every expression slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
