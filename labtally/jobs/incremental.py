@@ -56,9 +56,9 @@ class RunningFeatures:
     none is read twice. Each table records the batches it has taken, so after a stop the same batch
     is simply applied again. With `track_batches`, the feature table gets a `last_batch` column.
 
-    A batch reads only the buckets of its own users, and writes only the feature rows that it
-    changes. The first one after a start or a failure writes the feature table whole, which also
-    takes in any change of the registers.
+    A batch reads only the buckets of its own users and their picks, and writes only the feature
+    rows that it changes. The first one after a start or a failure files the registers by bucket and
+    writes the feature table whole, which also takes in any change of the registers.
     """
 
     def __init__(
@@ -76,6 +76,8 @@ class RunningFeatures:
         self.counts = warehouse.table("running_compound_counts", bucket_by="user_id")
         self.activity = _activity_table(warehouse, "running", policy, bucket_by="user_id")
         self.pickers = warehouse.table("running_pickers", bucket_by="compound_id")
+        self.filed_users = warehouse.table("running_users", bucket_by="user_id")
+        self.filed_compounds = warehouse.table("running_compounds", bucket_by="compound_id")
         self.features = warehouse.features()
         self._in_step = False
 
@@ -107,6 +109,8 @@ class RunningFeatures:
         together(
             self.spark,
             lambda: self.pickers.replace(_summed_pickers(_picks(everyone, sign=1))),
+            lambda: self.filed_users.replace(with_user(self.users)),
+            lambda: self.filed_compounds.replace(self.compounds.dropna(subset="compound_id")),
             lambda: self.features.replace(self._stored_form(rows), batch),
         )
 
@@ -115,17 +119,19 @@ class RunningFeatures:
         touched = activity.select("user_id").distinct()
         before = _picks(self.activity.read(matching=touched), sign=-1)
         shifts = materialize(_summed_pickers(before.union(_picks(activity, sign=1))))
-        together(
+        shifted = shifts.select("compound_id")
+        named = shifted.union(activity.select("compound_id")).distinct()
+        users, compounds, *_ = together(
             self.spark,
+            lambda: materialize(self.filed_users.read(matching=touched)),
+            lambda: materialize(self.filed_compounds.read(matching=named)),
             lambda: self.pickers.append(shifts),
             lambda: self.activity.upsert(activity, batch=batch),
         )
-        shifted = shifts.select("compound_id")
         picked = _summed_pickers(self.pickers.read(matching=shifted))
         unpicked = shifted.join(picked, "compound_id", "anti")
-        users = materialize(lookup_join(self.users, touched, "user_id", "semi"))
-        rows = with_user(attach_details(activity, users, self.compounds)).unionByName(
-            lookup_join(self.compounds, unpicked, "compound_id", "semi"), allowMissingColumns=True
+        rows = with_user(attach_details(activity, users, compounds)).unionByName(
+            lookup_join(compounds, unpicked, "compound_id", "semi"), allowMissingColumns=True
         )
         outdated = shifted.select(_owner(F.lit(None)))
         self.features.upsert(self._stored_form(rows), outdated, batch)

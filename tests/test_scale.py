@@ -13,7 +13,7 @@ from labtally.plans.features import user_features, user_features_most_frequent
 from labtally.plans.mixtures import families, family_links
 from labtally.plans.picks import first_mode_compound
 from labtally.sinks.stored_table import EARLIER_VERSIONS_KEPT, MAX_PARTS, Batch
-from labtally.sources.tables import Inputs
+from labtally.sources.tables import Inputs, read_inputs
 from tests.comparison import assert_same_table, rows_of
 from tests.events import job_count, recorded_events, rows_read_by_task
 from tests.made_up import experiment, frame, write_tables
@@ -87,6 +87,20 @@ def test_small_batches_cost_little_and_leave_few_folders(spark, warehouse, capsy
     assert len(pruned_scans) == plan.count("ReadSchema") - 1 > 0
 
 
+def test_a_later_batch_scans_no_register(spark, small_data, warehouse, tmp_path):
+    users, compounds, experiments = read_inputs(spark, small_data)
+    running = RunningFeatures(warehouse, users, compounds)
+    running.apply(experiments, Batch("job", 0))
+    late = frame(spark, "user_experiments", [experiment("42", "0;0")])
+    with recorded_events(spark, tmp_path) as events:
+        running.apply(late, Batch("job", 1))
+
+    plans = "".join(event.get("physicalPlanDescription", "") for event in events)
+    assert "running_users" in plans and small_data not in plans
+    expected = derive_features(Inputs(users, compounds, experiments.union(late)))
+    assert_same_table(running.features.read(), expected)
+
+
 def test_the_whole_job_takes_few_spark_jobs(spark, small_data, warehouse, tmp_path):
     with recorded_events(spark, tmp_path) as events:
         run_etl(spark, small_data, warehouse)
