@@ -5,16 +5,17 @@ and the tests hold the Spark code to them. `${name}` inside one stands for the s
 """
 
 import re
+from collections.abc import Sequence
 from importlib.resources import files
 
 _PACKAGES = ("plans", "jobs", "streaming")
 
 
-def sql_definition(name: str) -> str:
+def sql_definition(name: str, packages: Sequence[str] = _PACKAGES) -> str:
     """The statement in `<package>/sql/<name>.sql`, with the statements it builds on filled in."""
-    for package in _PACKAGES:
+    for package in packages:
         source = files("labtally") / package / "sql" / f"{name}.sql"
         if source.is_file():
             text = source.read_text(encoding="utf-8")
-            return re.sub(r"\$\{(\w+)\}", lambda used: sql_definition(used[1]), text)
+            return re.sub(r"\$\{(\w+)\}", lambda used: sql_definition(used[1], packages), text)
     raise LookupError(f"There is no SQL definition named {name!r}")

@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # Some tests lose workers far more often than a real application would put up with.
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("labtally-tests", local_cores=8, settings=settings)

@@ -1,9 +1,12 @@
-"""Stop a job at a chosen point, as a crash would."""
+"""Make a job meet what a cluster does to it: a crash at a chosen point, or lost workers."""
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Event
 
 import pytest
+from pyspark.sql import SparkSession
 
 from labtally.sinks.stored_table import StoredTable
 
@@ -22,3 +25,29 @@ def stopped_before_commit(table_name: str) -> Iterator[None]:
         patch.setattr(StoredTable, "commit", failing_commit)
         with pytest.raises(Exception, match="stopped on purpose"):
             yield
+
+
+@contextmanager
+def losing_workers(spark: SparkSession, every_jobs: int = 3) -> Iterator[None]:
+    """Tell the scheduler, every few jobs of the block, that the only worker is gone.
+
+    All shuffle output is then lost, so running stages fail and finished ones are computed again.
+    """
+    context, ended = spark._jsc.sc(), Event()
+    scheduler, host = context.dagScheduler(), context.env().blockManager().blockManagerId().host()
+
+    def keep_losing(jobs_before: int) -> int:
+        losses = 0
+        while not ended.wait(0.01):
+            if scheduler.numTotalJobs() >= jobs_before + every_jobs:
+                scheduler.workerRemoved("worker", host, "lost on purpose")
+                jobs_before, losses = scheduler.numTotalJobs(), losses + 1
+        return losses
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(keep_losing, scheduler.numTotalJobs())
+        try:
+            yield
+        finally:
+            ended.set()
+    assert losses.result() > 0
