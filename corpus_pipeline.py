@@ -3,8 +3,14 @@
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the
 last return the columns of `documents`; other input columns are ignored. An empty table passes
 through every stage as an empty table.
+
+`run` returns the layout of the sequences. `build_training_set`, which is also what running this file
+does, keeps every stage's documents, resumes after a stop and ends with the token ids.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +18,16 @@ from labtally.llm.jaccard_join import drop_near_duplicates
 from labtally.llm.language import has_letter, identify_languages, train_language_model
 from labtally.llm.mixing import mix_to_targets, repeat_by_copies
 from labtally.llm.quality import apply_quality_rules
-from labtally.llm.queries import DOMAIN_WEIGHTS, domain_examples, pack_for_training
+from labtally.llm.queries import (
+    DOMAIN_WEIGHTS,
+    domain_examples,
+    pack_for_training,
+    training_sequences,
+)
 from labtally.llm.shingle_sets import Similarity
+from labtally.llm.stage_tables import StageTables, attrition
 from labtally.scratch import materialize, release
+from labtally.session import build_session
 from labtally.sources.tables import read_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -91,3 +104,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if consumed is not source:
             release(consumed)
     return docs
+
+
+def build_training_set(spark: SparkSession, sf_dir: str, output: str) -> StageTables:
+    """Store each stage's documents, the training `sequences` and an `attrition` report in `output`.
+
+    A repeated call computes only the tables that are still missing.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    tables = StageTables(spark, output, [docs, read_table(spark, sf_dir, "labels")])
+    kept = {"input": docs}
+    for name, stage in STAGES[:-1]:
+        docs = kept[name] = tables.once(name, stage, spark, docs, sf_dir)
+    tables.once("sequences", training_sequences, docs)
+    tables.once("attrition", attrition, kept)
+    return tables
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--data", required=True, help="folder with the tables documents and labels")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a stopped run")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus-pipeline", local_cores=options.local)
+    tables = build_training_set(spark, options.data, options.output)
+    by_stage = tables.table("attrition").read().groupBy("step", "stage")
+    by_stage.agg(*[F.sum(name).alias(name) for name in ("documents", "bytes")]).sort("step").show()
+    print(f"The sequences are in {tables.parquet_folder('sequences')}")
+
+
+if __name__ == "__main__":
+    main()

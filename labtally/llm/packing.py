@@ -71,15 +71,21 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
-    """Training rows: `sequence_id`, `input_ids` padded to `window`, and the pieces' `offsets`."""
+    """Training rows: `sequence_id`, `input_ids` padded to `window`, and the pieces' `offsets`.
+
+    `n_tokens` says where the padding begins, because `pad_id` may be an ordinary token as well.
+    `doc_ids` has each piece's document.
+    """
     ids = F.flatten("pieces.ids")
     return (
         pieces.groupBy("sequence_id")
-        .agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces"))
+        .agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces"))
         .select(
             "sequence_id",
             F.concat(ids, F.array_repeat(F.lit(pad_id), window - F.size(ids))).alias("input_ids"),
             F.col("pieces.offset").alias("offsets"),
+            F.size(ids).alias("n_tokens"),
+            F.col("pieces.doc_id").alias("doc_ids"),
         )
     )
 

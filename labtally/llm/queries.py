@@ -13,7 +13,7 @@ from labtally.llm.jaccard_join import jaccard_groups
 from labtally.llm.language import identify_languages, train_language_model
 from labtally.llm.licenses import COMMON_NAMES, LICENSE_WORD, scan_licenses
 from labtally.llm.mixing import mix_to_targets
-from labtally.llm.packing import pack_documents
+from labtally.llm.packing import assemble_sequences, pack_documents
 from labtally.llm.quality import MEASURES, apply_quality_rules
 from labtally.llm.sharding import assign_shards, category
 from labtally.llm.shingle_sets import Similarity
@@ -21,12 +21,14 @@ from labtally.llm.token_counts import count_tokens
 from labtally.llm.tokenizing import tokenizer_path
 from labtally.llm.url_filters import filter_urls, host_rules, label_from_lists, mine_block_rules
 from labtally.sources.tables import read_table
+from labtally.sql_definitions import sql_definition
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
 PACKING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
+PADDING = 0
 
 # The curated URL rules, and the words that mark a host as gambling, drugs, adult content or spam.
 URL_RULES = (
@@ -44,6 +46,11 @@ DOMAIN_WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.12, LOW_QUALITY: 0.
 DOMAIN_EXAMPLES = 20_000
 
 
+def corpus_sql(name: str) -> str:
+    """The brute-force DuckDB statement `sql/<name>.sql`, for tables whose ids are unique."""
+    return sql_definition(name, ["llm"])
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text measures, its boilerplate per source, and whether it is kept."""
     return apply_quality_rules(read_table(spark, data_dir, "documents")).select(
@@ -132,10 +139,15 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
-def pack_for_training(docs: DataFrame) -> DataFrame:
+def pack_for_training(docs: DataFrame, with_ids: bool = False) -> DataFrame:
     """Where each piece of each document lies among sequences of `SEQUENCE_TOKENS` tokens."""
     tokenizer = tokenizer_path(PACKING_TOKENIZER)
-    return pack_documents(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, with_ids=False)
+    return pack_documents(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, with_ids)
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The padded token ids of the sequences that `pack_for_training` lays out."""
+    return assemble_sequences(pack_for_training(docs, with_ids=True), SEQUENCE_TOKENS, PADDING)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,8 @@ def test_sequences_give_back_every_document(spark, ids_of):
     restored = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         sequence = sequences[piece.sequence_id]
-        assert piece.offset in sequence.offsets
+        assert (piece.offset, piece.doc_id) in zip(sequence.offsets, sequence.doc_ids)
+        assert sequence.input_ids.count(-1) == 64 - sequence.n_tokens
         restored[piece.doc_id] += sequence.input_ids[piece.offset : piece.offset + piece.length]
     assert restored == expected
 

@@ -1,8 +1,23 @@
+from itertools import pairwise
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, remove_unknown_languages, run
+from corpus_pipeline import (
+    DOCUMENT_COLUMNS,
+    STAGES,
+    build_training_set,
+    main,
+    remove_unknown_languages,
+    run,
+)
+from labtally.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER
+from labtally.llm.tokenizing import load_tokenizer, tokenizer_path
 from labtally.scratch import materialize
+from labtally.sources.tables import table_path
+from tests.comparison import rows_of
+from tests.faults import stopped_before_commit
 from tests.llm.corpus import (
     CLASHING,
     DOCUMENTS,
@@ -53,3 +68,32 @@ def test_every_stage_takes_odd_and_empty_tables(spark, tmp_path, name, stage, ro
 def test_without_language_labels_only_letterless_texts_go(spark):
     docs = documents(spark, ["words", "123"]).withColumn("lang", F.lit(None).cast("string"))
     assert [row.text for row in remove_unknown_languages(spark, docs, "").collect()] == ["words"]
+
+
+def test_a_stopped_build_resumes_and_ends_with_the_token_ids(spark, tmp_path, monkeypatch, capsys):
+    texts = [prose(number, 300) for number in range(30)]
+    docs = documents(spark, [*texts, "too short", " ".join(map(str, range(50))), texts[0]])
+    data, output = write_corpus(docs, tmp_path), str(tmp_path / "output")
+    with stopped_before_commit("language_id"):
+        build_training_set(spark, data, output)
+    monkeypatch.delattr("corpus_pipeline.apply_quality_rules")
+    main([f"--data={data}", f"--output={output}"])
+    sequences = spark.read.parquet(capsys.readouterr().out.split()[-1]).collect()
+
+    tables = build_training_set(spark, data, output)
+    tokenizer = load_tokenizer(Path(tokenizer_path(PACKING_TOKENIZER)).read_text(encoding="utf-8"))
+    expected = {
+        row.doc_id: [*tokenizer.encode(row.text, add_special_tokens=False).ids, END_OF_DOCUMENT]
+        for row in tables.table("domain_mixing").read().collect()
+    }
+    assert expected and expected == {
+        doc_id: row.input_ids[start:end]
+        for row in sequences
+        for doc_id, (start, end) in zip(row.doc_ids, pairwise([*row.offsets, row.n_tokens]))
+    }
+    left = tables.table("attrition").read().groupBy("step").sum("documents")
+    assert rows_of(left) == list(enumerate([33, 32, 31, 30, len(expected)]))
+
+    docs.write.mode("append").parquet(table_path(data, "documents"))
+    with pytest.raises(ValueError, match="other input files"):
+        build_training_set(spark, data, output)

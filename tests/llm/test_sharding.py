@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from labtally.llm.queries import shard_assignments
 from labtally.llm.sharding import MAX_GROUP_SHARE, assign_shards, write_shards
+from labtally.scratch import materialize
 from labtally.sources.tables import read_table
 from tests.comparison import rows_of
+from tests.faults import losing_workers
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 
 POINTS = "id long, bytes long, x double, y double, text string"
@@ -31,7 +33,8 @@ def by_shard(found):
 
 def test_the_query_balances_bytes_and_splits_only_heavy_groups(spark, medium_data):
     docs = read_table(spark, medium_data, "documents").collect()
-    result = shard_assignments(spark, medium_data)
+    with losing_workers(spark):
+        result = materialize(shard_assignments(spark, medium_data))
     expected = [(d.doc_id, len(d.text.encode()) + 1, zlib.crc32(d.text.encode())) for d in docs]
     assert [row[:3] for row in rows_of(result)] == sorted(expected)
     shards = by_shard(result)
