@@ -6,13 +6,15 @@ the pigeonhole principle, every partner equals the set on a segment with a point
 deletion away on a segment with two. The join spends the points where the index lists are shortest:
 
 1. A text with H + 1 segments that nobody shares needs no lookup. One count clears most texts.
-2. The others are reduced to distinct sets, whose segments and one-deletion neighbours are indexed.
-3. Each set allocates its points by cost, and probes the lists that they stand for.
+2. The others are reduced to distinct sets. Twins, which differ only in shingles that no other set
+   has, send one delegate, whose segments and one-deletion neighbours are indexed.
+3. Each delegate allocates its points by cost, and probes the lists that they stand for.
 4. Sets meet in cells of bounded size and are compared exactly there. No table holds their pairs.
 
-Exact copies cost linear work, however many there are. So do near copies that all lie close to one
-centre, because the triangle inequality proves their links. The pairs of a large and loose group
-have to be compared; that work is spread over as many cells as it needs.
+Exact copies cost linear work, however many there are. So do pages filled in from one template,
+which are twins, and near copies that all lie close to one centre, because the triangle inequality
+proves their links. In any other large group the pairs have to be compared; that work is spread over
+as many cells as it needs.
 """
 
 from functools import partial
@@ -92,7 +94,8 @@ def _document_groups(docs: DataFrame, similarity: Similarity, block_shingles: in
         )
         members = materialize(suspects.drop("shingles").distinct())
         sets = materialize(_distinct_sets(suspects, members))
-        groups = materialize(_set_groups(sets, _verified_links(sets, similarity, block_shingles)))
+        release(suspects)
+        groups = materialize(_set_groups(sets, _links(sets, similarity, block_shingles)))
 
     documents = members.join(groups, "fingerprint", "left").unionByName(cleared, True)
     first = F.coalesce("first", "key")
@@ -145,8 +148,61 @@ def _distinct_sets(suspects: DataFrame, members: DataFrame) -> DataFrame:
 
 
 @keeps_only_result
-def _verified_links(sets: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+def _links(sets: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """Rows of `set_id`, a `root` that it is connected to, and a part of its number of `links`."""
+    twins, is_delegate = _twins(sets, similarity), F.col("set_id") == F.col("root")
+    weights = twins.where(is_delegate).select("set_id", F.col("all_copies").alias("copies"))
+    delegates = materialize(sets.drop("copies", "first").join(weights, "set_id"))
+    verified = _verified_links(delegates, similarity, block_shingles)
+    totals = verified.groupBy("set_id").agg(F.sum("links")).toDF("root", "outside_links")
+    inherited = F.zeroifnull(F.when(~is_delegate, F.col("outside_links")))
+    return (
+        lookup_join(twins, totals, "root", "left")
+        .select("set_id", "root", (F.col("twin_links") + inherited).alias("links"))
+        .where("links > 0")
+        .unionByName(verified)
+    )
+
+
+@keeps_only_result
+def _twins(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per `set_id`: the delegate `root` of its twins, `all_copies` of them, and its `twin_links`.
+
+    A shingle that only one set has adds to no intersection. Sets of one size that agree on all
+    their other shingles therefore link with the same outsiders, and either all or none of them link
+    with each other. A set that shares too few shingles to link at all gets no row.
+    """
+    private = (
+        sets.select("set_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("set_id").alias("set_id"))
+        .where("holders = 1")
+        .groupBy("set_id")
+        .agg(F.count("*").alias("private"), F.bit_xor("shingle").alias("private_digest"))
+    )
+    digest = F.aggregate("shingles", F.lit(0).cast("long"), lambda so_far, s: so_far.bitwiseXOR(s))
+    size, shared = F.col("size"), F.col("shared")
+    parts = materialize(
+        sets.select("set_id", "size", "copies", digest.alias("digest"))
+        .join(private, "set_id", "left")
+        .withColumn("shared", size - F.zeroifnull("private"))
+        .withColumn("digest", F.col("digest").bitwiseXOR(F.zeroifnull("private_digest")))
+        .where(100 * shared >= similarity.percent * size)
+    )
+    kind = ["size", "shared", "digest"]
+    kinds = parts.groupBy(kind).agg(
+        F.min("set_id").alias("root"), F.sum("copies").alias("all_copies")
+    )
+    twins_link = 100 * shared >= similarity.percent * (2 * size - shared)
+    links = F.when(twins_link, F.col("all_copies") - F.col("copies")).otherwise(0)
+    return lookup_join(parts, kinds, kind).select(
+        "set_id", "root", "all_copies", links.alias("twin_links")
+    )
+
+
+@keeps_only_result
+def _verified_links(sets: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    """The rows of `_links` that the pigeonhole index finds among these sets."""
     postings = materialize(
         sets.select("set_id", "shingles").mapInArrow(
             partial(set_segments, similarity),

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from labtally.llm import jaccard_join
 from labtally.llm.jaccard_join import drop_near_duplicates, jaccard_groups
 from labtally.llm.queries import near_duplicate_groups
 from labtally.llm.shingle_sets import Similarity
@@ -64,9 +65,14 @@ def test_groups_of_near_copies_split_over_many_cells(spark_as_if_large, similari
     assert_exact(spark_as_if_large, texts, similarity, block_shingles=3000)
 
 
-def test_a_huge_group_of_close_copies_is_linked_without_comparing_its_pairs(spark, tmp_path):
+@pytest.mark.parametrize("footers", [1, 10_000])
+def test_a_huge_group_of_close_copies_is_linked_without_comparing_its_pairs(
+    spark, tmp_path, footers
+):
     count, page = 20_000, prose("page", 80) + " {} " + prose("rest", 80)
-    texts = [page.format(f"visit{number}") for number in range(count)] + [prose(1, 160)]
+    # Only pages with the same footer are twins; the others are linked through their centre.
+    texts = [page.format(f"visit{n}") + f" footer{n % footers}" for n in range(count)]
+    texts.append(prose(1, 160))
     with recorded_events(spark, tmp_path) as events:
         groups = jaccard_groups(documents(spark, texts), block_shingles=20_000)
     sizes = rows_of(groups.groupBy("component_id", "n_links").count())
@@ -102,3 +108,26 @@ def test_one_row_of_each_group_stays(spark):
     assert kept == [(None, other), (5, edited(text, 1, 1)), (7, third), (8, None), (9, "")]
     labels = Counter(row[-2:] for row in jaccard_groups(docs).collect())
     assert labels == {(5, 2): 4, (None, 1): 2, (7, 0): 2, (8, 0): 1, (9, 0): 1}
+
+
+def test_pages_from_one_template_are_compared_as_one(spark_as_if_large, monkeypatch):
+    def pages(template, own_words):
+        tails = (" ".join(f"{template}-{n}-{k}" for k in range(own_words)) for n in range(2000))
+        return [f"{prose(template, 100)} {tail}" for tail in tails]
+
+    def counting(sets, *arguments, verify=jaccard_join._verified_links):
+        compared.append(sets.count())
+        return verify(sets, *arguments)
+
+    compared = []
+    monkeypatch.setattr(jaccard_join, "_verified_links", counting)
+    # Pages share 96 shingles. With 12 of their own they just link; with 16, only to a blank page.
+    texts = [*pages("a", 12), *pages("b", 16), *pages("c", 16), prose("b", 100)]
+    texts += [texts[0], texts[2000], texts[4000]]
+    found = jaccard_groups(documents(spark_as_if_large, texts)).sort("doc_id")
+
+    expected = [(0, 2000)] * 2000 + [(2000, 2)] + [(2000, 1)] * 1999
+    expected += [(4000, 1)] + [(number, 0) for number in range(4001, 6000)]
+    expected += [(2000, 2001), (0, 2000), (2000, 2), (4000, 1)]
+    assert found.select("component_id", "n_links").collect() == expected
+    assert compared == [4]
