@@ -8,6 +8,7 @@ salted.
 import math
 import string
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +16,19 @@ from pyspark.sql import functions as F
 
 from labtally.llm.frames import annotate, let, literal_table, or_empty, words_of
 from labtally.operators.joins import lookup_join
-from labtally.scratch import keeps_only_result, materialize, materialize_counted
+from labtally.scratch import (
+    keeps_only_result,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    release,
+)
 
 ALLOW, BLOCK = "allow", "block"
+# FP-growth lists all frequent subsets of a basket. If one is longer than this, the same rules are
+# found level by level.
+SHORT_BASKET = 10
+_RULE_MEASURES = ("confidence", "blocked")
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _TOKEN = r"\p{L}+"
 
@@ -99,14 +110,13 @@ def mine_block_rules(
     min_support: float = 0.001,
     min_urls: int = 3,
     min_confidence: float = 0.9,
-    max_tokens: int = 10,
 ) -> DataFrame:
     """The token combinations that imply `blocked`, as `tokens`, `confidence` and `support`.
 
     A rule needs `min_urls` blocked URLs and `min_support` of all labelled ones behind it. It is
-    dropped if a rule with only some of its tokens qualifies too. The itemsets of a URL grow
-    exponentially, so each enters the mining with its `max_tokens` most telling tokens; confidence
-    and support are then counted again on all tokens of all URLs.
+    dropped if a rule with only some of its tokens qualifies too. So a token that is a rule by
+    itself is part of no other, and stays out of the search for combinations. Twins, tokens that
+    occur in the very same URLs, enter that search as one.
 
     Equal rows count once, and rows with a null `url` or `blocked` are left out.
     """
@@ -117,42 +127,136 @@ def mine_block_rules(
         .select(F.struct("url", "blocked").alias("example"), url_tokens(F.col("url")).alias("all"))
     )
     needed = max(min_urls, math.ceil(min_support * count), 1)
-    confident = materialize(_confident_combinations(examples, needed, min_confidence, max_tokens))
-    implied = _contained_rules(confident.select("tokens", "tokens"), confident)
-    redundant = implied.where("owner != tokens").select(F.col("owner").alias("tokens"))
-    blocked = F.count_if("owner.blocked")
-    return (
-        _contained_rules(examples, materialize(confident.join(redundant, "tokens", "anti")))
-        .groupBy("tokens")
-        .agg((blocked / F.count("*")).alias("confidence"), (blocked / count).alias("support"))
-        .where(F.col("confidence") >= min_confidence)
-    )
-
-
-def _confident_combinations(
-    examples: DataFrame, needed: int, min_confidence: float, max_tokens: int
-) -> DataFrame:
-    """The `tokens` of FP-growth's association rules that lead to the item `BLOCK`."""
     uses = examples.select("example", F.explode("all").alias("token"))
-    blocked = F.count_if("example.blocked")
+    digest = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "example")) for seed in range(2)])
     frequent = materialize(
         uses.groupBy("token")
-        .agg(blocked.alias("blocked"), (1 - blocked / F.count("*")).alias("allowed_share"))
+        .agg(*_label_counts("example.blocked"), digest.alias("urls_digest"))
         .where(F.col("blocked") >= needed)
+        .withColumn("confidence", _confidence())
+    )
+    is_rule = F.col("confidence") >= min_confidence
+    twins = materialize(
+        frequent.where(~is_rule)
+        .groupBy("blocked", "allowed", "urls_digest")
+        .agg(F.min("token").alias("token"), F.collect_list("token").alias("twins"))
+        .select("token", "twins")
     )
-    by_strength = F.sort_array(F.collect_list(F.struct("allowed_share", "token")))["token"]
-    label = F.when(F.col("example.blocked"), F.lit([BLOCK])).otherwise(F.array())
-    baskets, count = materialize_counted(
-        lookup_join(uses, frequent, "token")
+    baskets, measured = materialize_measured(
+        lookup_join(uses, twins.select("token"), "token")
         .groupBy("example")
-        .agg(F.slice(by_strength, 1, max_tokens).alias("tokens"))
-        .select(F.concat("tokens", label).alias("items"))
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        .select("tokens", "example.blocked"),
+        count=F.count("*"),
+        longest=F.max(F.size("tokens")),
     )
-    if not count:
-        return baskets.toDF("tokens")
+    rules = frequent.where(is_rule).select(F.array("token").alias("tokens"), *_RULE_MEASURES)
+    if measured["count"]:
+        if measured["longest"] <= SHORT_BASKET:
+            combined = _rules_by_fp_growth(baskets, measured["count"], needed, min_confidence)
+        else:
+            combined = _rules_by_level(baskets, needed, min_confidence)
+        rules = rules.unionByName(_with_every_twin(combined, twins))
+    return rules.select("tokens", "confidence", (F.col("blocked") / count).alias("support"))
+
+
+def _label_counts(label: str) -> list[Column]:
+    return [F.count_if(label).alias("blocked"), F.count_if(~F.col(label)).alias("allowed")]
+
+
+def _confidence() -> Column:
+    return F.col("blocked") / (F.col("blocked") + F.col("allowed"))
+
+
+def _rules_by_fp_growth(
+    baskets: DataFrame, count: int, needed: int, min_confidence: float
+) -> DataFrame:
+    """The smallest of FP-growth's association rules that lead to the item `BLOCK`."""
+    label = F.when(F.col("blocked"), F.lit([BLOCK])).otherwise(F.array())
     miner = FPGrowth(minSupport=(needed - 0.5) / count, minConfidence=min_confidence)
-    rules = miner.fit(baskets).associationRules.where(F.array_contains("consequent", BLOCK))
-    return rules.select(F.sort_array("antecedent").alias("tokens"))
+    model = miner.fit(baskets.select(F.concat("tokens", label).alias("items")))
+    confident = materialize(
+        model.associationRules.where(F.array_contains("consequent", BLOCK)).select(
+            F.sort_array("antecedent").alias("tokens"),
+            "confidence",
+            F.round(F.col("support") * count).cast("long").alias("blocked"),
+        )
+    )
+    implied = _contained_rules(confident.select("tokens", "tokens"), confident.select("tokens"))
+    redundant = implied.where("owner != tokens").select(F.col("owner").alias("tokens"))
+    return confident.join(redundant, "tokens", "anti")
+
+
+def _rules_by_level(baskets: DataFrame, needed: int, min_confidence: float) -> DataFrame:
+    """The same rules for baskets of any length, from sets that grow by one token a pass.
+
+    A frequent set stays open, and grows, only while it can be part of a smallest rule:
+    - Neither it nor a subset is confident.
+    - Each token keeps out an allowed URL that the others let in. Otherwise any larger set would be
+      at least as frequent and as confident without that token.
+    - One of its distinct baskets is confident, as any larger set's confidence is a mean of theirs.
+
+    A branch holds an open set's `tokens` and the `rest` that follows them in some baskets.
+    """
+    is_rule = _confidence() >= min_confidence
+    sums = [F.sum(name).alias(name) for name in ("blocked", "allowed", "confident_baskets")]
+    branches = materialize(
+        baskets.groupBy(F.col("tokens").alias("rest"))
+        .agg(*_label_counts("blocked"))
+        .withColumn("tokens", F.array().cast("array<string>"))
+        .withColumn("confident_baskets", is_rule.cast("long"))
+        .transform(_one_token_longer)
+    )
+    open_sets, rules = materialize(branches.groupBy("tokens").agg(*sums)), []
+    subsets = F.transform("tokens", lambda token: F.array_except("tokens", F.array(token)))
+    while True:
+        longer = _one_token_longer(branches)
+        candidates = materialize(
+            longer.groupBy("tokens")
+            .agg(*sums)
+            .where((F.col("blocked") >= needed) & (F.col("confident_baskets") > 0))
+        )
+        smaller = open_sets.select("tokens", "allowed").toDF("subset", "subset_allowed")
+        level, measured = materialize_measured(
+            lookup_join(candidates.withColumn("subset", F.explode(subsets)), smaller, "subset")
+            .where("allowed < subset_allowed")
+            .groupBy("tokens", "blocked", "allowed")
+            .count()
+            .where(F.col("count") == F.size("tokens")),
+            open=F.count_if(~is_rule),
+        )
+        rules.append(level.where(is_rule).withColumn("confidence", _confidence()))
+        if not measured["open"]:
+            return reduce(DataFrame.union, rules).select("tokens", *_RULE_MEASURES)
+        open_sets = level.where(~is_rule)
+        growing = lookup_join(longer.where("size(rest) > 0"), open_sets.select("tokens"), "tokens")
+        consumed, branches = branches, materialize(growing.groupBy("tokens", "rest").agg(*sums))
+        release(consumed, candidates)
+
+
+def _one_token_longer(branches: DataFrame) -> DataFrame:
+    """Each branch once per token of its `rest`, with that token added and the later ones left."""
+    moved = {
+        "tokens": F.concat("tokens", F.array("token")),
+        "rest": F.slice("rest", F.col("at") + 2, F.size("rest")),
+    }
+    choices = branches.select("*", F.posexplode("rest").alias("at", "token"))
+    return choices.withColumns(moved).drop("at", "token")
+
+
+def _with_every_twin(rules: DataFrame, twins: DataFrame) -> DataFrame:
+    """Each rule once for every way to choose one of the `twins` of each of its tokens."""
+    rules, measured = materialize_measured(rules, longest=F.max(F.size("tokens")))
+    rules = (
+        lookup_join(rules.withColumn("token", F.explode("tokens")), twins, "token")
+        .groupBy("tokens", *_RULE_MEASURES)
+        .agg(F.collect_list("twins").alias("choices"))
+    )
+    chosen = [f"token_{at}" for at in range(measured["longest"] or 1)]
+    for at, name in enumerate(chosen):
+        rules = rules.withColumn(name, F.explode_outer(F.get("choices", at)))
+    tokens = F.sort_array(F.array_compact(F.array(*chosen)))
+    return rules.select(tokens.alias("tokens"), *_RULE_MEASURES)
 
 
 def _contained_rules(token_sets: DataFrame, rules: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -43,6 +44,15 @@ def brute_force(url):
     return host, path, *max(fitting, default=(0, None, None))[1:]
 
 
+def mined_from(spark, examples, **options):
+    """Each rule's confidence and support, from pairs of a URL's path words and its label."""
+    rows = [(f"x:///{n}/{'/'.join(held)}", blocked) for n, (held, blocked) in enumerate(examples)]
+    mined = mine_block_rules(table(spark, rows, LABELLED), **options).collect()
+    rules = {tuple(token.removeprefix("path:") for token in row.tokens): row[1:] for row in mined}
+    assert len(rules) == len(mined)
+    return rules
+
+
 def test_curated_rules_equal_brute_force(spark_as_if_large, medium_data, tmp_path):
     spark = spark_as_if_large
     urls = ODD_URLS * 2 + [row.url for row in read_table(spark, medium_data, "pages").collect()]
@@ -88,7 +98,37 @@ def test_mined_combinations_judge_unseen_urls_but_yield_to_curated_rules(spark):
 def test_urls_with_many_shared_tokens_do_not_blow_up_the_mining(spark):
     path = "/".join(a + b for a, b in combinations("abcdefghijkl", 2))
     labelled = [(f"x:///{path}/{number}", True) for number in range(5)]
-    assert mine_block_rules(table(spark, labelled, LABELLED)).count() == 10
+    assert mine_block_rules(table(spark, labelled, LABELLED)).count() == 66
+
+
+def test_rules_of_long_urls_equal_brute_force(spark_as_if_large):
+    chance, examples = random.Random(2), []
+    for _ in range(100):
+        held = set(chance.sample("abcdefghijkl", chance.choice([3, 5, 11])))
+        blocked = set("ab") <= held or set("cde") <= held or chance.random() < 0.1
+        # x and y come with a and b, and z is a rule by itself.
+        held |= {twin for token, twin in ("ax", "by") if token in held}
+        held |= {"z"} if blocked and chance.random() < 0.3 else set()
+        examples += [(sorted(held), blocked)] * (1 if blocked else 3)
+    hits, uses, strong = Counter(), Counter(), {}
+    for held, blocked in examples:
+        subsets = [t for size in range(1, len(held) + 1) for t in combinations(held, size)]
+        uses.update(subsets)
+        hits.update(subsets if blocked else [])
+    for tokens in sorted(hits, key=len):
+        confidence = hits[tokens] / uses[tokens]
+        if hits[tokens] >= 3 and confidence >= 0.9 and not any(map(set(tokens).issuperset, strong)):
+            strong[tokens] = (confidence, hits[tokens] / len(examples))
+    assert {("z",), ("a", "b"), ("x", "y")} <= set(strong) and max(map(len, strong)) > 3
+    assert mined_from(spark_as_if_large, examples) == strong
+
+
+def test_a_rule_is_found_at_the_end_of_deep_paths_that_tell_nothing(spark):
+    folders = [a + b for a, b in combinations("abcdefghijkl", 2)]
+    kinds = {"xy": True, "x": False, "y": False}
+    examples = [([*folders[:n], *end], bad) for n in range(67) for end, bad in kinds.items()]
+    examples += [("x", False), ("y", False)] * 200
+    assert mined_from(spark, examples) == {("x", "y"): (1.0, 67 / 601)}
 
 
 @pytest.mark.parametrize("urls", [[], [None, None]])
