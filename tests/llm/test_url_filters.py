@@ -131,6 +131,13 @@ def test_a_rule_is_found_at_the_end_of_deep_paths_that_tell_nothing(spark):
     assert mined_from(spark, examples) == {("x", "y"): (1.0, 67 / 601)}
 
 
+def test_a_rule_yields_only_to_a_smaller_one_that_is_confident_on_all_urls(spark):
+    template = "klmnopqrst"
+    examples = [("ab", True), ("b", False), ("a" + template, False)] * 100
+    examples += [(template, True)] * 300
+    assert mined_from(spark, examples) == {("a", "b"): (1.0, 100 / 600)}
+
+
 @pytest.mark.parametrize("urls", [[], [None, None]])
 def test_without_rules_or_urls(spark, urls):
     mined = mine_block_rules(table(spark, [], LABELLED))
