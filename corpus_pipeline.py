@@ -49,15 +49,28 @@ def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in none of the labelled languages, and fill in a null `lang`.
 
-    Texts without a letter go. If no document has a `lang` to learn from, all others stay.
+    A model has seen every n-gram of the texts it learned from. So the labelled documents are split
+    in two by a hash of the text, which keeps copies together, and each half is judged by the other.
+    Documents without a `lang` are judged by all labelled ones.
+
+    Texts without a letter go. Others stay if there is nothing to judge them by: no document has a
+    `lang`, or none in the other half has theirs.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
-    model = train_language_model(docs)
+    labelled, unlabelled = docs.where("lang IS NOT NULL"), docs.where("lang IS NULL")
+    first, second = (labelled.where(F.pmod(F.xxhash64("text"), 2) == half) for half in range(2))
+    kept = _in_languages_of(first, second).union(_in_languages_of(second, first))
+    return kept if unlabelled.isEmpty() else kept.union(_in_languages_of(unlabelled, labelled))
+
+
+def _in_languages_of(docs: DataFrame, examples: DataFrame) -> DataFrame:
+    model = train_language_model(examples)
     if not model.languages:
         return docs.where(has_letter())
+    without_examples = ~F.col("lang").isin(model.languages) & has_letter()
     return (
         identify_languages(docs, model)
-        .where(F.col("score") >= MIN_LANGUAGE_SCORE)
+        .where((F.col("score") >= MIN_LANGUAGE_SCORE) | without_examples)
         .withColumn("lang", F.coalesce("lang", "lang_pred"))
         .select(*DOCUMENT_COLUMNS)
     )

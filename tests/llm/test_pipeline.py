@@ -70,6 +70,22 @@ def test_without_language_labels_only_letterless_texts_go(spark):
     assert [row.text for row in remove_unknown_languages(spark, docs, "").collect()] == ["words"]
 
 
+def test_a_label_does_not_vouch_for_its_own_text(spark):
+    # Made up for the test: runs of Han and Cyrillic letters, wrongly labelled as English.
+    han, cyrillic = (" ".join(map(chr, range(start, start + 32))) for start in (0x4E00, 0x430))
+    docs = documents(spark, [*(prose(number, 120) for number in range(20)), han, han, cyrillic])
+    kept = remove_unknown_languages(spark, docs, "").collect()
+    assert sorted(row.doc_id for row in kept) == list(range(20))
+
+
+def test_the_only_example_of_a_language_stays_and_labels_others(spark):
+    rows = [(number, prose(number, 120), "en", "s", 0) for number in range(20)]
+    rows += [(20, prose(1, 500, "de"), "de", "s", 0), (21, prose(2, 120, "de"), None, "s", 0)]
+    rows += [(22, "12 + 34", "fr", "s", 0), (23, None, "en", "s", 0)]
+    kept = remove_unknown_languages(spark, table(spark, rows, DOCUMENTS), "").collect()
+    assert sorted((row.doc_id, row.lang) for row in kept) == [*enumerate(["en"] * 20 + ["de"] * 2)]
+
+
 def test_a_stopped_build_resumes_and_ends_with_the_token_ids(spark, tmp_path, monkeypatch, capsys):
     texts = [prose(number, 300) for number in range(30)]
     docs = documents(spark, [*texts, "too short", " ".join(map(str, range(50))), texts[0]])
