@@ -7,7 +7,7 @@ therefore linear in the number of basket members, where the links would be quadr
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labtally.operators.joins import HotKeys, lookup_join
+from labtally.operators.matrix import SparseMatrix
 from labtally.operators.usage import members_of
 from labtally.scratch import materialize_measured, release
 
@@ -27,8 +27,13 @@ def basket_pagerank(
     of themselves, so residuals below a small mix of the two leave an equally small error.
     """
     baskets = baskets.where(F.col("size") > 1)
-    members = members_of(baskets)
-    hot_items = HotKeys(members, "item")
+    with SparseMatrix(baskets.select("items", "weight")) as matrix:
+        return _iterate(members_of(baskets), matrix, damping, tolerance)
+
+
+def _iterate(
+    members: DataFrame, baskets: SparseMatrix, damping: float, tolerance: float
+) -> DataFrame:
     teleport = 1 - damping
     weight, links, score, plain = map(F.col, ("weight", "links", "score", "plain"))
 
@@ -44,13 +49,7 @@ def basket_pagerank(
 
     extrapolation = 1.0
     for passes_done in range(MAX_PASSES):
-        shares = state.select("item", (score / links).alias("share"))
-        totals = lookup_join(members, shares, "item", hot=hot_items).groupBy("basket")
-        received = (
-            members_of(baskets.join(totals.agg(F.sum("share").alias("total")), "basket"))
-            .groupBy("item")
-            .agg(F.sum(weight * F.col("total")).alias("received"))
-        )
+        received = baskets.gram_product(state.select("item", (score / links).alias("received")))
         from_partners = F.col("received") - F.col("own_weight") * score / links
         extrapolated = extrapolation * (plain - F.col("previous")) + F.col("previous")
         state, measured = materialize_measured(
