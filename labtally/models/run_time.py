@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.functions.formulas import atom_count, is_formula
-from labtally.functions.lists import list_digest
+from labtally.functions.lists import SEPARATOR, list_digest
 from labtally.functions.run_times import positive_run_time
 from labtally.functions.times import received_before
 from labtally.operators.joins import HotKeys, lookup_join
+from labtally.operators.matrix import SparseMatrix
 from labtally.operators.usage import compound_uses, distinct_baskets, members_of
 from labtally.scratch import materialize
 from labtally.sources.feeds import EXPERIMENT_FEED
@@ -76,55 +77,78 @@ def fit_run_time_model(
     timed = experiments.where(F.col("experiment_run_time") > 0)
     log_time = F.avg(F.log("experiment_run_time")).alias("log_time")
     baskets = distinct_baskets(timed, per=["user_id"], measures=[log_time])
-    members = members_of(baskets).select("basket", "item")
-    hot_items, hot_users = HotKeys(members, "item"), HotKeys(baskets, "user_id")
-    weight = F.col("weight")
-
-    def with_list_effect(effects: DataFrame) -> DataFrame:
-        means = (
-            lookup_join(members, effects, "item", "left", hot_items)
-            .groupBy("basket")
-            .agg(F.avg(F.zeroifnull("effect")).alias("list_effect"))
+    # An id with a separator is on no list, and could be taken for a user's term.
+    bulk = materialize(_relative_bulk(compounds)).where(~F.col("item").contains(SEPARATOR))
+
+    with SparseMatrix(_terms(baskets)) as terms:
+        with_bulk = terms.product(bulk.toDF("item", "list_effect"))
+        trend = Trend() if baskets.isEmpty() else _fit_trend(with_bulk)
+        first_guesses = bulk.select("item", (F.col("effect") * trend.per_bulk).alias("guess"))
+        weight, excess = F.col("weight"), F.col("log_time") - trend.at(F.col("size"))
+
+        def evidence(rows: DataFrame, share: Column) -> DataFrame:
+            totals = F.sum(share * excess).alias("excess"), F.sum(share).alias("share")
+            return rows.groupBy("item").agg(*totals)
+
+        by_user = baskets.withColumn("item", _user_term()).dropna(subset="item")
+        user_evidence = materialize(evidence(by_user, weight))
+        compound_evidence = materialize(
+            evidence(members_of(baskets), weight / F.col("size"))
+            .join(first_guesses, "item", "full")
+            .fillna(0.0)
         )
-        return materialize(baskets.join(means, "basket", "left").fillna({"list_effect": 0.0}))
-
-    bulk = materialize(_relative_bulk(compounds))
-    fitted = with_list_effect(bulk)
-    trend = _fit_trend(fitted)
-    first_guesses = bulk.select("item", (F.col("effect") * trend.per_bulk).alias("guess"))
-    effects = first_guesses.withColumnRenamed("guess", "effect")
-    fitted = fitted.withColumn("list_effect", F.col("list_effect") * trend.per_bulk)
-    unexplained = F.col("log_time") - trend.at(F.col("size")) - F.col("list_effect")
-
-    def fit_users(rows: DataFrame) -> DataFrame:
-        effect = F.sum(weight * unexplained) / (F.sum(weight) + shrinkage)
-        return materialize(rows.groupBy("user_id").agg(effect.alias("user_effect")))
-
-    users = fit_users(fitted)
-    for _ in range(passes):
-        residuals = lookup_join(fitted, users, "user_id", "left", hot_users).withColumn(
-            "residual", unexplained - F.zeroifnull("user_effect")
-        )
-        effects = materialize(_refit_compounds(residuals, effects, first_guesses, shrinkage))
-        fitted = with_list_effect(effects)
-        users = fit_users(fitted)
-    return RunTimeModel(trend, users, effects)
+
+        effects = first_guesses.withColumnRenamed("guess", "effect")
+        users = materialize(_fit_users(terms, user_evidence, effects, shrinkage))
+        for _ in range(passes):
+            refitted = _refit_compounds(terms, compound_evidence, effects, users, shrinkage)
+            effects = materialize(refitted)
+            users = materialize(_fit_users(terms, user_evidence, effects, shrinkage))
+    users = users.select(F.substr("item", F.lit(len(SEPARATOR) + 1)), "effect")
+    return RunTimeModel(trend, users.toDF("user_id", "user_effect"), effects)
+
+
+def _user_term() -> Column:
+    """A user's name among the model's terms, which no listed compound can have."""
+    return F.concat(F.lit(SEPARATOR), "user_id")
+
+
+def _terms(baskets: DataFrame) -> DataFrame:
+    """Each basket's compounds and user, with the factors by which their effects count."""
+    size, user = F.col("size"), F.array_compact(F.array(_user_term()))
+    factors = F.array_repeat(F.try_divide(F.lit(1.0), size), size)
+    return baskets.select(
+        F.concat(F.coalesce("items", F.array()), user).alias("items"),
+        F.concat(factors, F.array_repeat(F.lit(1.0), F.size(user))).alias("entries"),
+        "weight",
+        "size",
+        "log_time",
+    )
+
+
+def _with_error(terms: SparseMatrix, evidence: DataFrame, effects: DataFrame) -> DataFrame:
+    """Add the `error`: the weighted sum of the residuals that `effects` leave in a term's rows."""
+    explained = terms.gram_product(effects.toDF("item", "explained"))
+    error = F.col("excess") - F.zeroifnull("explained")
+    return evidence.join(explained, "item", "left").withColumn("error", error)
+
+
+def _fit_users(
+    terms: SparseMatrix, evidence: DataFrame, effects: DataFrame, shrinkage: float
+) -> DataFrame:
+    effect = F.col("error") / (F.col("share") + shrinkage)
+    return _with_error(terms, evidence, effects).select("item", effect.alias("effect"))
 
 
 def _refit_compounds(
-    residuals: DataFrame, effects: DataFrame, first_guesses: DataFrame, shrinkage: float
+    terms: SparseMatrix, evidence: DataFrame, effects: DataFrame, users: DataFrame, shrinkage: float
 ) -> DataFrame:
     """Move each effect by the mean residual of its baskets, where short lists count for more."""
-    share = F.col("weight") / F.col("size")
-    evidence = F.col("error") + F.col("share") * F.col("effect")
-    effect = (evidence + shrinkage * F.col("guess")) / (F.col("share") + shrinkage)
+    observed = F.col("error") + F.col("share") * F.zeroifnull("effect")
+    effect = (observed + shrinkage * F.col("guess")) / (F.col("share") + shrinkage)
     return (
-        members_of(residuals)
-        .groupBy("item")
-        .agg(F.sum(share * F.col("residual")).alias("error"), F.sum(share).alias("share"))
-        .join(effects, "item", "full")
-        .join(first_guesses, "item", "left")
-        .fillna(0.0)
+        _with_error(terms, evidence, effects.union(users))
+        .join(effects, "item", "left")
         .select("item", effect.alias("effect"))
     )
 
@@ -145,8 +169,6 @@ def _relative_bulk(compounds: DataFrame) -> DataFrame:
 
 
 def _fit_trend(baskets: DataFrame) -> Trend:
-    if baskets.isEmpty():
-        return Trend()
     features = array_to_vector(F.array(*_size_terms(F.col("size")), "list_effect"))
     regression = LinearRegression(
         labelCol="log_time", weightCol="weight", regParam=1e-3, solver="normal"
