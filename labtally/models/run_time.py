@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.functions.formulas import atom_count, is_formula
-from labtally.functions.lists import SEPARATOR, list_digest
+from labtally.functions.lists import SEPARATOR
 from labtally.functions.run_times import positive_run_time
 from labtally.functions.times import received_before
-from labtally.operators.joins import HotKeys, lookup_join
+from labtally.operators.joins import lookup_join
 from labtally.operators.matrix import SparseMatrix
 from labtally.operators.usage import compound_uses, distinct_baskets, members_of
 from labtally.scratch import materialize
@@ -50,16 +50,16 @@ class RunTimeModel:
 
     def predict(self, experiments: DataFrame) -> DataFrame:
         """Add `predicted_run_time`. An unknown user or compound counts as an average one."""
-        rows = experiments.withColumn("list", list_digest())
-        lists = materialize(rows.select("list", "experiment_compound_ids").distinct())
+        # Writing the table fixes the row numbers, which a recomputation could assign differently.
+        rows = materialize(experiments.withColumn("_row", F.monotonically_increasing_id()))
         effects = self.compounds.withColumnRenamed("item", "compound_id")
-        per_list = materialize(
-            lookup_join(compound_uses(lists, "list"), effects, "compound_id", "left")
-            .groupBy("list")
+        per_row = (
+            lookup_join(compound_uses(rows, "_row"), effects, "compound_id", "left")
+            .groupBy("_row")
             .agg(F.count("*").alias("size"), F.avg(F.zeroifnull("effect")).alias("list_effect"))
         )
-        with_user = lookup_join(rows, self.users, "user_id", "left")
-        with_both = lookup_join(with_user, per_list, "list", "left", HotKeys(rows, "list"))
+        of_user = lookup_join(rows.select("_row", "user_id"), self.users, "user_id")
+        with_both = rows.join(of_user.drop("user_id"), "_row", "left").join(per_row, "_row", "left")
         log_time = self.trend.at(F.zeroifnull("size"))
         log_time += F.zeroifnull("user_effect") + F.zeroifnull("list_effect")
         # No run time is below 1, and six places hide bits that vary with the order of summation.
