@@ -2,16 +2,24 @@
 
 The sides take turns (Barber, 2007). Each node joins the community to which it is tied most
 strongly beyond what that community's volume alone would explain, so hubs do not pull everything
-into one community. Every turn is a join and a sum over the edges.
+into one community. The edges are laid out once per side; a turn moves only the nodes' labels.
 """
 
+from functools import partial, reduce
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labtally.operators.joins import HotKeys, lookup_join
-from labtally.scratch import materialize, materialize_measured, release
+from labtally.operators.joins import lookup_join, sparse_join
+from labtally.operators.matrix import Block, SparseMatrix
+from labtally.scratch import materialize, materialize_counted, materialize_measured, release
+
+# A node with more edges is a hub, whose edges are spread over several rows of about this many.
+HUB_EDGES = 250_000
 
 
 class Communities(NamedTuple):
@@ -22,6 +30,14 @@ class Communities(NamedTuple):
     modularity: float
 
 
+class _Turn(NamedTuple):
+    """One side's new labels, the modularity with them, and the scratch tables that hold them."""
+
+    nodes: DataFrame
+    modularity: float
+    tables: list[DataFrame]
+
+
 def bipartite_communities(
     edges: DataFrame, max_passes: int = 200, min_gain: float = 0.005
 ) -> Communities:
@@ -34,35 +50,97 @@ def bipartite_communities(
     left, right, weight = edges.columns
     edges, measured = materialize_measured(edges, total=F.sum(weight))
     total = float(measured["total"] or 1)
-    hot = {side: HotKeys(edges, side) for side in (left, right)}
+    types = dict(edges.dtypes)
+    gain = F.col("inside") - F.col("degree") * (F.col("volume") / total)
+    gained = F.zeroifnull(F.sum(F.when(~F.col("partial"), gain))) / total
+
+    sizes = F.sum(weight).alias("degree"), F.ceil(F.count("*") / HUB_EDGES).alias("row_count")
+    degrees = {side: materialize(edges.groupBy(side).agg(*sizes)) for side in (left, right)}
+    ties, has_hubs = {}, {}
+    for side, other in ((left, right), (right, left)):
+        hubs, has_hubs[side] = materialize_counted(degrees[side].where("row_count > 1"))
+        ties[side] = materialize(_ties(edges.select(side, other, weight), hubs))
 
-    def choose(side: str, other: str, others: DataFrame) -> DataFrame:
+    def choose(side: str, matrix: SparseMatrix, others: DataFrame) -> _Turn:
         volumes = others.groupBy("community").agg(F.sum("degree").alias("volume"))
-        labels = lookup_join(others.select(other, "community"), volumes, "community")
-        gain = F.col("inside") - F.col("degree") * (F.col("volume") / total)
-        return (
-            lookup_join(with_degree[side], labels, other, hot=hot[other])
-            .groupBy(side, "degree", "community", "volume")
-            .agg(F.sum(weight).alias("inside"))
-            .groupBy(side, "degree")
-            .agg(F.max(F.struct(gain.alias("gain"), "community", "inside")).alias("best"))
-            .select(side, "degree", "best.*")
+        labels = others.select(F.col(others.columns[0]).alias("item"), "community")
+        chosen = matrix.map_blocks(
+            lookup_join(labels, volumes, "community"),
+            partial(_strongest_ties, total=total),
+            f"node {types[side]}, degree bigint, partial boolean, "
+            f"community {types[right]}, volume bigint, inside bigint",
         )
+        parts = [materialize_measured(chosen, gained=gained)]
+        if has_hubs[side]:
+            of_hubs = (
+                parts[0][0]
+                .where("partial")
+                .groupBy("node", "degree", "community", "volume")
+                .agg(F.sum("inside").alias("inside"))
+                .groupBy("node", "degree")
+                .agg(F.max(F.struct(gain, "community", "volume", "inside")).alias("best"))
+                .select("node", "degree", F.lit(False).alias("partial"), "best.*")
+            )
+            parts.append(materialize_measured(of_hubs.select(*chosen.columns), gained=gained))
+        tables = [table for table, _ in parts]
+        nodes = reduce(DataFrame.union, tables).where(~F.col("partial"))
+        nodes = nodes.select(F.col("node").alias(side), "degree", "community", "inside")
+        return _Turn(nodes, sum(measured["gained"] for _, measured in parts), tables)
 
-    degrees = {side: edges.groupBy(side).agg(F.sum(weight).alias("degree")) for side in hot}
-    with_degree = {
-        side: materialize(lookup_join(edges, degrees[side], side, hot=hot[side])) for side in hot
-    }
     right_nodes = degrees[right].withColumn("community", F.col(right))
-    modularity, finished = float("-inf"), ()
-    for _ in range(max_passes):
-        left_nodes = materialize(choose(left, right, right_nodes))
-        right_nodes, measured = materialize_measured(
-            choose(right, left, left_nodes), modularity=F.zeroifnull(F.sum("gain")) / total
-        )
-        release(*finished)
-        finished = left_nodes, right_nodes
-        previous, modularity = modularity, measured["modularity"]
-        if modularity - previous < min_gain:
-            return Communities(left_nodes.drop("gain"), right_nodes.drop("gain"), modularity)
+    modularity, finished = float("-inf"), list(ties.values())
+    with SparseMatrix(ties[left]) as left_ties, SparseMatrix(ties[right]) as right_ties:
+        for _ in range(max_passes):
+            previous = modularity
+            left_nodes, _, left_tables = choose(left, left_ties, right_nodes)
+            right_nodes, modularity, right_tables = choose(right, right_ties, left_nodes)
+            release(*finished)
+            finished = left_tables + right_tables
+            if modularity - previous < min_gain:
+                return Communities(left_nodes, right_nodes, modularity)
     raise ArithmeticError(f"The communities did not settle within {max_passes} passes")
+
+
+def _ties(edges: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Matrix rows of each node's neighbours and weights. A hub has several, all `partial`."""
+    node, other, weight = edges.columns
+    tie = F.struct(F.col(other).alias("item"), F.col(weight).cast("bigint").alias("entry"))
+    return (
+        sparse_join(edges.dropna(subset=node), hubs, node, "left")
+        .withColumn("part", F.pmod(F.xxhash64(other), "row_count"))
+        .repartition(node, "part")
+        .groupBy(node, "part", "degree")
+        .agg(
+            F.collect_list(F.when(F.col(other).isNotNull(), tie)).alias("ties"),
+            F.sum(weight).alias("row_weight"),
+        )
+        .select(
+            F.col(node).alias("node"),
+            F.coalesce("degree", "row_weight").alias("degree"),
+            F.col("part").isNotNull().alias("partial"),
+            F.col("ties.item").alias("items"),
+            F.col("ties.entry").alias("entries"),
+        )
+    )
+
+
+def _strongest_ties(block: Block, labels: pa.Table, total: float) -> pa.Table:
+    """Each row's best community, the greatest among equals; for a `partial` row, all of them."""
+    rank = pc.rank(labels["community"], tiebreaker="dense").to_numpy().astype(np.int64)
+    pair = block.row * (len(rank) + 1) + rank[block.column]
+    order = np.argsort(pair)
+    starts = np.flatnonzero(np.diff(pair[order], prepend=-1))
+    inside = np.add.reduceat(block.value[order], starts)
+    row, column = block.row[order[starts]], block.column[order[starts]]
+
+    degree, volume = block.rows["degree"].to_numpy(), labels["volume"].to_numpy()
+    gain = inside - degree[row] * (volume[column] / total)
+    top_gain = np.full(len(degree), -np.inf)
+    np.maximum.at(top_gain, row, gain)
+    best = np.flatnonzero(gain == top_gain[row])
+    kept = block.rows["partial"].to_numpy()[row]
+    kept[best[np.diff(row[best], append=-1) != 0]] = True
+
+    nodes = {name: block.rows[name].take(row[kept]) for name in ("node", "degree", "partial")}
+    chosen = {name: labels[name].take(column[kept]) for name in ("community", "volume")}
+    return pa.table({**nodes, **chosen, "inside": inside[kept]})

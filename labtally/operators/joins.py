@@ -6,8 +6,8 @@ which is not so in the usual case of joining rows to their own per-key aggregate
 """
 
 import re
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ HOT_SHARE = 0.001
 # Salts are hashed onto partitions, so it takes several per partition to load those evenly.
 SALTS_PER_PARTITION = 8
 MAX_SALTS = 4000
+# The most rows, of 64 bits each, that the broadcast filter of `sparse_join` can have.
+FILTER_WORDS = 1 << 21
 
 # The plan nodes that give a repeated task its rows in the same order again.
 _ORDERLY_NODES = "LogicalRelation LocalRelation Range Project Filter Generate Union".split()
@@ -103,6 +105,44 @@ def lookup_join(
     return salted.join(lookup.withColumn("_salt", copies), [*keys, "_salt"], how).drop("_salt")
 
 
+def sparse_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    join: Callable[..., DataFrame] | None = None,
+) -> DataFrame:
+    """A `lookup_join` in which most `rows` have no match, and are therefore not shuffled.
+
+    A Bloom filter of the lookup's keys sets aside the rows that cannot match. The others go through
+    the exact `join`, so a filter that fills up costs time but changes no result. Both tables are
+    read several times, and should be scans or materialized.
+    """
+    if how not in ("inner", "left", "semi", "anti"):
+        raise ValueError(f"A sparse join cannot be {how!r}")
+    keys = [on] if isinstance(on, str) else list(on)
+    join = join or partial(lookup_join, hot=HotKeys(rows, *keys))
+    if reads_little(rows) or fits_broadcast(lookup):
+        return rows.join(lookup, keys, how)
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        # Equal values of different types have different hashes.
+        return join(rows, lookup, keys, how)
+
+    def bit(shift: int) -> Column:
+        place = F.shiftright(F.xxhash64(*keys), shift).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    word, bits = F.pmod(F.xxhash64(*keys), F.lit(FILTER_WORDS)), bit(48).bitwiseOR(bit(54))
+    words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_match = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    joined = join(marked.where(may_match).drop(*words.columns), lookup, keys, how)
+    if how in ("inner", "semi"):
+        return joined
+    unmatched = marked.where(~may_match).drop(*words.columns)
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 def _scatter(rows: DataFrame) -> Column:
     """A number that differs between a key's rows, even if they all start in one partition.
 
