@@ -67,10 +67,14 @@ class HotKeys:
     @cached_property
     def hashes(self) -> list[int]:
         """Fewer than `1 / HOT_SHARE` numbers, however large the table is."""
-        counts = self.rows.groupBy(F.xxhash64(*self.keys).alias("key_hash")).count()
-        total = counts.agg(F.sum("count")).scalar()
-        hot = counts.where(F.col("count") > F.greatest(total * HOT_SHARE, F.lit(1)))
-        return [row.key_hash for row in hot.select("key_hash").collect()]
+        hashed = self.rows.select(F.xxhash64(*self.keys).alias("key_hash"))
+        # These suspects include every hot key. Counting all keys would shuffle a row for each.
+        found = hashed.freqItems(["key_hash"], HOT_SHARE).toDF("suspects")
+        suspects = F.broadcast(found.select(F.explode("suspects").alias("suspect")))
+        marked = hashed.join(suspects, F.col("key_hash") == F.col("suspect"), "left")
+        counts = dict(marked.groupBy("suspect").count().collect())
+        bar = max(sum(counts.values()) * HOT_SHARE, 1)
+        return [key for key, count in counts.items() if key is not None and count > bar]
 
 
 def lookup_join(
