@@ -26,7 +26,7 @@ from labtally.operators.features import (
     user_totals,
     with_user,
 )
-from labtally.operators.joins import lookup_join
+from labtally.operators.joins import lookup_join, sparse_join
 from labtally.scratch import materialize, scratch_scope
 from labtally.sinks.loading import LoadReport, load_if_changed
 from labtally.sinks.stored_table import Batch, KeyedTable
@@ -241,7 +241,7 @@ class MergedFeatures:
         replaced = lookup_join(merge.stored, ids, "experiment_id", "semi")
         touched = materialize(with_user(replaced.union(records)).select("user_id").distinct())
         theirs = self.experiments.read(matching=touched) if self.experiments.exists() else replaced
-        kept = lookup_join(materialize(theirs), ids, "experiment_id", "anti")
+        kept = sparse_join(materialize(theirs), ids, "experiment_id", "anti")
         activity = activity_of(kept.unionByName(records), self.policy)
         self.activity.upsert(activity, deleted=touched)
 

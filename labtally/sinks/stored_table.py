@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from labtally.filesystem import Location, OwnLocation
-from labtally.operators.joins import HotKeys, lookup_join
+from labtally.operators.joins import HotKeys, lookup_join, sparse_join
 
 MAX_PARTS = 12
 # A reader that has started can finish while this many further versions are committed.
@@ -272,11 +272,17 @@ class KeyedTable(StoredTable):
             return lookup_join(left, right, on, how, hot)
 
         if matching is not None:
-            rows = join(rows, matching, matching.columns, "semi")
+            rows = sparse_join(rows, matching, matching.columns, "semi", join)
         if len(scans) > 1:
             changes = reduce(DataFrame.union, scans[1:])
             newest = changes.groupBy(*self.key).agg(F.max("_part").alias("_newest"))
-            rows = join(rows, newest, self.key, "left")
+            if matching is None:
+                # Nothing replaces a row of the last part, and most earlier rows stay as well.
+                earlier = reduce(DataFrame.union, scans[:-1])
+                rows = sparse_join(earlier, newest, self.key, "left", join)
+                rows = rows.unionByName(scans[-1], allowMissingColumns=True)
+            else:
+                rows = join(rows, newest, self.key, "left")
             rows = rows.where(F.col("_part") == F.coalesce("_newest", "_part"))
         columns = map(quoted, version.columns.names)
         if as_changes:
