@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.concurrency import together
+from labtally.operators.joins import sparse_join
 from labtally.operators.versions import current_experiments, last_per_key
 from labtally.scratch import materialize, scratch_scope
 from labtally.sinks.stored_table import KeyedTable, StoredTable
@@ -90,7 +91,8 @@ def plan_merge(delivery: Delivery, table: KeyedTable) -> Merge:
     )
     same = (F.col("stored_rows") == 1) & F.col("stored_row").eqNullSafe(F.struct(*columns))
     action = F.when(F.col("stored_rows").isNull(), "inserted").when(same, "unchanged")
-    compared = latest.join(per_id, key, "left").withColumn("action", action.otherwise("updated"))
+    compared = sparse_join(latest, per_id, key, "left", DataFrame.join)
+    compared = compared.withColumn("action", action.otherwise("updated"))
     return Merge(materialize(compared.select(*columns, "action")), stored)
 
 
@@ -128,4 +130,5 @@ def upsert_experiments(
         table.replace(latest_experiments(spark, data_dir).select(*feed.columns))
     rejects = warehouse.keyed("current_experiments_rejects", REJECTS_KEY)
     actions = merge_files(restore_feed(spark, data_dir, feed), feed, table, rejects)
-    return table.read().join(actions, feed.key, "left").fillna({"action": "kept"})
+    merged = sparse_join(table.read(), actions, feed.key, "left", DataFrame.join)
+    return merged.fillna({"action": "kept"})
