@@ -22,6 +22,7 @@ from labtally.operators.joins import (
     HotKeys,
     full_join,
     lookup_join,
+    sparse_join,
     stored_unless_small,
     without_match,
 )
@@ -93,9 +94,12 @@ def user_activity(totals: DataFrame, counts: DataFrame, policy: PickPolicy) -> D
     counts = stored_unless_small(counts)
     rules = figures.join(_pick_rules(counts, policy), "user_id", "left")
     rules = stored_unless_small(rules, source)
-    without_list = rules.where(F.col("top_count").isNull()).select(*figures.columns)
-    picks = _picks(counts, rules).select(*figures.columns, "compound_id")
-    return picks.unionByName(without_list, allowMissingColumns=True)
+    # A sole pick is in the rule itself. Only the counts that tie for the top have to be fetched.
+    by_count = F.col("top_count").isNotNull() & F.col("sole_pick").isNull()
+    settled = rules.where(~by_count).select(*figures.columns, "sole_pick")
+    tops = rules.where(by_count).withColumnRenamed("top_count", "use_count")
+    tied = sparse_join(counts, tops, ["user_id", "use_count"])
+    return tied.select(*figures.columns, "compound_id").union(settled)
 
 
 def _pick_rules(counts: DataFrame, policy: PickPolicy) -> DataFrame:
