@@ -8,6 +8,7 @@ from labtally.functions.run_times import mean_run_time, merged_totals, run_total
 from labtally.functions.times import day_of
 from labtally.jobs.incremental import RunningFeatures
 from labtally.operators.features import PickPolicy, user_figures, with_user
+from labtally.operators.joins import sparse_join
 from labtally.operators.usage import compound_uses, with_compound_name
 from labtally.operators.versions import EXPERIMENT_VERSION_ORDER, current_experiments
 from labtally.scratch import materialize
@@ -59,14 +60,14 @@ class CorrectedStats:
     def apply(self, experiments: DataFrame, batch: Batch) -> None:
         version = F.struct(*EXPERIMENT_VERSION_ORDER).alias("version")
         arrived = materialize(current_experiments(experiments).select("experiment_id", version))
-        displaced = self.versions.rows_like(arrived).toDF("experiment_id", "displaced")
-        winners = materialize(
-            arrived.join(displaced, "experiment_id", "left").where(
-                F.col("displaced").isNull() | (F.col("version") > F.col("displaced"))
-            )
-        )
+        stored = materialize(self.versions.rows_like(arrived).toDF("experiment_id", "stored"))
+        # Most experiments are new, and become current without being compared or stored again.
+        contested = materialize(sparse_join(arrived, stored, "experiment_id", join=DataFrame.join))
+        is_newer = F.col("version") > F.col("stored")
+        outdated = contested.where(~is_newer).select("experiment_id")
+        winners = sparse_join(arrived, outdated, "experiment_id", "anti", DataFrame.join)
         signed = winners.select("version.*", F.lit(1).alias("sign")).union(
-            winners.select("displaced.*", F.lit(-1))
+            contested.where(is_newer).select("stored.*", F.lit(-1))
         )
         changes = materialize(with_user(signed).groupBy("user_id").agg(*run_totals(F.col("sign"))))
         totals = (
@@ -75,7 +76,7 @@ class CorrectedStats:
         emptied = F.col("experiment_count") == 0
         # The totals go first: their changes can be worked out only from the old versions.
         self.totals.upsert(totals.where(~emptied), deleted=totals.where(emptied), batch=batch)
-        self.versions.upsert(winners.drop("displaced"), batch=batch)
+        self.versions.upsert(winners, batch=batch)
 
 
 def start_corrected_stats(
