@@ -13,7 +13,7 @@ from labtally.functions.lists import list_digest
 from labtally.functions.run_times import TOTALS, mean_run_time, run_totals
 from labtally.functions.times import day_of, month_of
 from labtally.operators.features import user_figures, with_user
-from labtally.operators.joins import HotKeys, lookup_join
+from labtally.operators.joins import HotKeys, lookup_join, sparse_join
 from labtally.operators.ordering import prior_totals
 from labtally.operators.usage import compound_uses, dated
 from labtally.scratch import materialize
@@ -138,16 +138,15 @@ def features_before_start(experiments: DataFrame) -> DataFrame:
     # A row that is alone in its moment owns all compounds first used then. Only the lists that
     # share a moment have to be looked at one by one.
     shared_moments = materialize(moments.where("shared").select(*moment))
-    sharing = lookup_join(rows, shared_moments, moment, "semi")
+    sharing = sparse_join(rows, shared_moments, moment, "semi")
+    listed = materialize(compound_uses(sharing, *moment, "list").distinct())
     new_on_list = materialize(
-        compound_uses(sharing, *moment, "list")
-        .distinct()
-        .join(first_uses, first_uses.columns)
+        sparse_join(first_uses, listed, first_uses.columns, join=DataFrame.join)
         .groupBy(*moment, "list")
         .agg(F.count("*").alias("own_compounds"))
     )
     new_compounds = F.when(F.col("shared"), F.zeroifnull("own_compounds"))
-    own = lookup_join(
+    own = sparse_join(
         rows.select("experiment_id", *moment, "list"), new_on_list, [*moment, "list"], "left"
     )
     return lookup_join(own, moments, moment, hot=HotKeys(rows, *moment)).select(
