@@ -14,9 +14,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from labtally.concurrency import map_together
 from labtally.functions.conversions import to_decimal, to_integer, with_iso_dates
-from labtally.functions.evaluation import computed_once
 from labtally.operators.joins import lookup_join
-from labtally.scratch import scratch_path
+from labtally.scratch import materialize, scratch_path
 from labtally.sources.files import (
     DELIMITER,
     FIELDS,
@@ -49,6 +48,8 @@ FILE_DEFECTS = (HIDDEN_NAME, MISSING_HEADER, WRONG_HEADER, MISSING_COLUMN)
 # A field and its TAB. Only a field that is quoted from end to end can hold TABs.
 _QUOTED = r'"((?:[^"]++|"")*+)"(,?)'
 _FIELD = rf"({_QUOTED}|[^\t]*)\t"
+# The same, capturing only the content of a field that has no quotes but the outer two.
+_PLAIN_FIELD = r'(?:"(?=[^"]*+"\t))?+((?<=")[^"]*+|[^\t]*+)"?\t'
 
 
 @dataclass(frozen=True)
@@ -138,6 +139,16 @@ def split_fields(line: Column | str, quoted: bool = False) -> Column:
     return F.transform(fields, unquoted)
 
 
+def with_split_fields(lines: DataFrame, quoted: bool = False) -> DataFrame:
+    """Add the `split_fields` of `line` as `fields`, in one match unless it has inner quotes."""
+    if not quoted:
+        return lines.withColumn("fields", split_fields("line"))
+    plain = F.regexp_extract_all(F.concat("line", F.lit(DELIMITER)), F.lit(_PLAIN_FIELD), 1)
+    has_inner_quotes = F.array_join("fields", "").contains('"')
+    fields = F.when(has_inner_quotes, split_fields("line", quoted)).otherwise(F.col("fields"))
+    return lines.withColumn("fields", plain).withColumn("fields", fields)
+
+
 def without_commas(text: Column) -> Column:
     return F.replace(text, F.lit(","), F.lit(""))
 
@@ -184,20 +195,31 @@ def parse_feed(
     lines = _data_lines(delivered, feed, dialect)
     lines = lines.withColumns({name: clean_cell(F.col(name)) for name in feed.columns})
     to_number = to_decimal if dialect.fractional else to_integer
-    typed = {f.name: to_number(F.col(f.name)) for f in feed.schema if f.dataType == LongType()}
+    typed = {f.name: F.col(f"typed_{f.name}") for f in feed.schema if f.dataType == LongType()}
+    lines = lines.withColumns({f"typed_{name}": to_number(F.col(name)) for name in typed})
 
     too_long, lacks_id = F.col("too_long"), F.lit(require_id) & F.col(feed.key).isNull()
     defect = F.when(too_long, EXTRA_FIELDS).when(lacks_id, MISSING_ID)
     for name, number in typed.items():
         is_lost = F.col(name).isNotNull() & number.isNull()
         defect = defect.when(is_lost, NOT_A_NUMBER if dialect.fractional else NOT_AN_INTEGER)
-    judged = lines.select(F.lit(feed.name), "file_name", "line_no", "line", defect.alias("reason"))
 
     if dialect.date_formats and "signup_date" in feed.columns:
         typed["signup_date"] = with_iso_dates(F.col("signup_date"), dialect.date_formats)
-    records = lines.where(~too_long & ~lacks_id).withColumns(typed)
+    parsed = lines.withColumn("reason", defect).select(
+        *[typed.get(name, F.col(name)).alias(name) for name in feed.columns],
+        *DELIVERY_ORDER,
+        (~too_long & ~lacks_id).alias("is_record"),
+        "line",
+        "reason",
+    )
+    if dialect.quoted or dialect.by_name:
+        # These fields are not among the stored ones, so each reader would parse all lines again.
+        faulty_line = F.when(F.col("reason").isNotNull(), F.col("line"))
+        parsed = materialize(parsed.withColumn("line", faulty_line))
+    judged = parsed.select(F.lit(feed.name), "file_name", "line_no", "line", "reason")
     return Delivery(
-        records.select(*feed.columns, *DELIVERY_ORDER),
+        parsed.where("is_record").select(*feed.columns, *DELIVERY_ORDER),
         refused_files(delivered.files, feed, dialect).union(judged.dropna(subset="reason")),
         delivered.files.where(has_expected_header(feed, dialect)).select("file_name"),
     )
@@ -217,8 +239,7 @@ def _data_lines(delivered: FileLines, feed: Feed, dialect: Dialect) -> DataFrame
     layouts = delivered.files.where(accepted).select("file_name", names)
     places = {name: F.array_position("names", name).cast("int") for name in feed.columns}
     return (
-        lookup_join(lines, layouts, "file_name")
-        .withColumn("fields", computed_once(split_fields("line", dialect.quoted)))
+        with_split_fields(lookup_join(lines, layouts, "file_name"), dialect.quoted)
         .withColumns({name: F.try_element_at("fields", place) for name, place in places.items()})
         .withColumn("too_long", F.size("fields") > F.size("names"))
     )

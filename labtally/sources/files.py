@@ -99,7 +99,8 @@ def number_lines(scanned: DataFrame, folders: Sequence[str]) -> list[tuple[FileL
     blocks, paths = materialize_measured(
         raw.groupBy("folder", "path", "block", "modified")
         .agg(
-            F.max("title").alias("title"),
+            # With a collecting aggregate Spark groups by hash; with `max` it sorts all lines.
+            F.array_max(F.collect_set("title")).alias("title"),
             F.min(F.when(is_content, F.col("sequence"))).alias("first"),
             F.count_if(is_content).alias("length"),
             opening.alias("opening"),
@@ -142,7 +143,8 @@ def _stored_lines(scanned: DataFrame) -> DataFrame:
     line, piece = F.col("line"), F.col("piece")
     piece_folder = F.substring_index(F.substring_index("path", "/", -2), "/", 1)
     is_title = line.startswith("piece=") & line.startswith(F.concat(piece, F.lit(" ")))
-    has_line_end = line.endswith("\r") & ~F.col("path").rlike(_PIECE_PATTERN)
+    is_restored = F.col("path").contains("/piece=") & F.col("path").rlike(_PIECE_PATTERN)
+    has_line_end = line.endswith("\r") & ~is_restored
     marked = scanned.withColumn("piece", piece_folder).select(
         *scanned.drop("line").columns,
         F.monotonically_increasing_id().alias("sequence"),
