@@ -13,6 +13,7 @@ from labtally.functions.times import day_of, seconds_between
 from labtally.operators.features import PickPolicy, activity_of, with_user
 from labtally.operators.joins import lookup_join, without_match
 from labtally.operators.quantiles import quartiles
+from labtally.operators.task_size import small_tasks
 from labtally.scratch import materialize
 from labtally.sources.tables import INPUT_TABLES, Inputs, read_experiments, read_inputs
 
@@ -131,7 +132,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     value, rows = F.col("value"), F.col("rows")
     most_frequent = F.min(F.when(value.isNotNull(), F.struct((-rows).alias("negated"), value)))
-    return (
+    profile = (
         _stack(cells(table).withColumn("table_name", F.lit(name)) for name, table in tables.items())
         .groupBy("table_name", "column_name", "value")
         .agg(F.sum("weight").alias("rows"))
@@ -146,6 +147,8 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.zeroifnull(-most_frequent["negated"]).alias("top_count"),
         )
     )
+    with small_tasks(*tables.values()):
+        return materialize(profile)
 
 
 def profile_input_columns(spark: SparkSession, data_dir: str) -> DataFrame:
