@@ -10,6 +10,7 @@ from labtally.functions.times import month_of
 from labtally.operators.features import with_user
 from labtally.operators.joins import lookup_join
 from labtally.operators.ordering import ranked
+from labtally.operators.task_size import small_tasks
 from labtally.operators.usage import basket_members, compound_names, compound_uses
 from labtally.scratch import materialize
 from labtally.sources.tables import read_compounds, read_experiments
@@ -88,6 +89,11 @@ def _valid_formulas(compounds: DataFrame) -> DataFrame:
 
 def group_isomers(experiments: DataFrame, compounds: DataFrame) -> DataFrame:
     """Per composition with several ids, those ids and the experiments that list any of them."""
+    with small_tasks(experiments, compounds):
+        return materialize(_isomers_with_usage(experiments, compounds))
+
+
+def _isomers_with_usage(experiments: DataFrame, compounds: DataFrame) -> DataFrame:
     members = materialize(
         _valid_formulas(compounds)
         .select("item", composition(F.col("formula")).alias("composition"))
