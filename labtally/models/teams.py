@@ -7,7 +7,7 @@ from labtally.functions.times import received_before
 from labtally.operators.communities import Communities, bipartite_communities
 from labtally.operators.joins import lookup_join
 from labtally.operators.ordering import ranked, top_per_group
-from labtally.operators.usage import user_compound_uses
+from labtally.operators.usage import gathered_uses
 from labtally.scratch import materialize
 from labtally.sources.tables import read_experiments
 
@@ -26,7 +26,7 @@ def find_teams(experiments: DataFrame) -> DataFrame:
     `community_id` is the community's smallest user id. `affinity` is the share of the member's
     ties that stay inside; it is low for common reagents and for robots that serve everyone.
     """
-    users, compounds, _ = _communities(user_compound_uses(experiments))
+    users, compounds, _ = _communities(gathered_uses(experiments))
     members = users.select(F.lit("user").alias("kind"), "*").union(
         compounds.select(F.lit("compound"), "*")
     )
@@ -55,7 +55,7 @@ def suggest_compounds(history: DataFrame, count: int = 5) -> DataFrame:
     if that is higher. Of either ranking, a user who has tried n compounds needs only the first
     n + `count` entries, so the best are found without scoring every compound for every user.
     """
-    uses = materialize(user_compound_uses(history))
+    uses = materialize(gathered_uses(history))
     teams = _communities(uses).left
     own_circles = F.array(F.lit("everyone"), F.concat(F.lit("team "), "community"))
     circles = materialize(

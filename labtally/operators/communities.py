@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 
 from labtally.operators.joins import lookup_join, sparse_join
 from labtally.operators.matrix import Block, SparseMatrix
+from labtally.operators.ordering import numbered
+from labtally.operators.task_size import small_tasks
 from labtally.scratch import materialize, materialize_counted, materialize_measured, release
 
 # A node with more edges is a hub, whose edges are spread over several rows of about this many.
 HUB_EDGES = 250_000
+# Hubs are sought in buckets of nodes. It takes this many average ones to hold a hub's edges.
+BUCKETS_PER_HUB = 8
 
 
 class Communities(NamedTuple):
@@ -48,18 +52,26 @@ def bipartite_communities(
     the edges are partitioned.
     """
     left, right, weight = edges.columns
-    edges, measured = materialize_measured(edges, total=F.sum(weight))
+    edges, measured = materialize_measured(edges, total=F.sum(weight), count=F.count("*"))
     total = float(measured["total"] or 1)
     types = dict(edges.dtypes)
     gain = F.col("inside") - F.col("degree") * (F.col("volume") / total)
     gained = F.zeroifnull(F.sum(F.when(~F.col("partial"), gain))) / total
 
-    sizes = F.sum(weight).alias("degree"), F.ceil(F.count("*") / HUB_EDGES).alias("row_count")
-    degrees = {side: materialize(edges.groupBy(side).agg(*sizes)) for side in (left, right)}
-    ties, has_hubs = {}, {}
+    ties, hubs, has_hubs = {}, {}, {}
     for side, other in ((left, right), (right, left)):
-        hubs, has_hubs[side] = materialize_counted(degrees[side].where("row_count > 1"))
-        ties[side] = materialize(_ties(edges.select(side, other, weight), hubs))
+        own = edges.select(side, other, weight).dropna(subset=side)
+        hubs[side], has_hubs[side] = materialize_counted(_hubs(own, measured["count"]))
+        with small_tasks(edges):
+            ties[side] = materialize(_ties(own, hubs[side]))
+    release(edges)
+
+    # Each right node founds a community. Its number is shorter than the id, and sorts alike.
+    number_type = "int" if measured["count"] < 2**31 else "bigint"
+    degrees = ties[right].where(~F.col("partial")).select("node", "degree")
+    degrees = degrees.union(hubs[right].select(right, "degree"))
+    founders = numbered(degrees, ["node"], "community")
+    founders = founders.withColumn("community", F.col("community").cast(number_type))
 
     def choose(side: str, matrix: SparseMatrix, others: DataFrame) -> _Turn:
         volumes = others.groupBy("community").agg(F.sum("degree").alias("volume"))
@@ -68,7 +80,7 @@ def bipartite_communities(
             lookup_join(labels, volumes, "community"),
             partial(_strongest_ties, total=total),
             f"node {types[side]}, degree bigint, partial boolean, "
-            f"community {types[right]}, volume bigint, inside bigint",
+            f"community {number_type}, volume bigint, inside bigint",
         )
         parts = [materialize_measured(chosen, gained=gained)]
         if has_hubs[side]:
@@ -87,8 +99,8 @@ def bipartite_communities(
         nodes = nodes.select(F.col("node").alias(side), "degree", "community", "inside")
         return _Turn(nodes, sum(measured["gained"] for _, measured in parts), tables)
 
-    right_nodes = degrees[right].withColumn("community", F.col(right))
-    modularity, finished = float("-inf"), list(ties.values())
+    right_nodes = founders.select("node", "degree", "community")
+    modularity, finished = float("-inf"), [*ties.values(), *hubs.values()]
     with SparseMatrix(ties[left]) as left_ties, SparseMatrix(ties[right]) as right_ties:
         for _ in range(max_passes):
             previous = modularity
@@ -97,17 +109,42 @@ def bipartite_communities(
             release(*finished)
             finished = left_tables + right_tables
             if modularity - previous < min_gain:
-                return Communities(left_nodes, right_nodes, modularity)
+                named = [_named_after(founders, nodes) for nodes in (left_nodes, right_nodes)]
+                release(*finished)
+                return Communities(*named, modularity)
     raise ArithmeticError(f"The communities did not settle within {max_passes} passes")
 
 
+def _named_after(founders: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Store `nodes` with the id of each community's founder in place of its number."""
+    names = founders.select("community", F.col("node").alias("_founder"))
+    named = lookup_join(nodes, names, "community").withColumn("community", F.col("_founder"))
+    return materialize(named.select(*nodes.columns))
+
+
+def _hubs(edges: DataFrame, edge_count: int) -> DataFrame:
+    """Each hub's `degree` and `row_count`. Only nodes in a bucket that can hold one are counted."""
+    node, _, weight = edges.columns
+    bucket = F.pmod(F.xxhash64(node), F.lit(edge_count * BUCKETS_PER_HUB // HUB_EDGES + 1))
+    # At most one row per `HUB_EDGES` edges.
+    full = edges.groupBy(bucket.alias("_bucket")).count().where(F.col("count") > HUB_EDGES)
+    return (
+        edges.join(F.broadcast(full.select("_bucket")), bucket == F.col("_bucket"), "semi")
+        .groupBy(node)
+        .agg(F.sum(weight).alias("degree"), F.ceil(F.count("*") / HUB_EDGES).alias("row_count"))
+        .where("row_count > 1")
+    )
+
+
 def _ties(edges: DataFrame, hubs: DataFrame) -> DataFrame:
     """Matrix rows of each node's neighbours and weights. A hub has several, all `partial`."""
     node, other, weight = edges.columns
     tie = F.struct(F.col(other).alias("item"), F.col(weight).cast("bigint").alias("entry"))
     return (
-        sparse_join(edges.dropna(subset=node), hubs, node, "left")
+        sparse_join(edges, hubs, node, "left")
         .withColumn("part", F.pmod(F.xxhash64(other), "row_count"))
+        # Side by side, the copies of a node's id compress to almost nothing in the shuffle.
+        .sortWithinPartitions(node)
         .repartition(node, "part")
         .groupBy(node, "part", "degree")
         .agg(

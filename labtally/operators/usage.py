@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from labtally.functions.lists import compound_set
 from labtally.operators.features import with_user
-from labtally.operators.joins import lookup_join
+from labtally.operators.joins import HotKeys, lookup_join, reads_little
 from labtally.scratch import materialize
 
+# Counted pairs take several times the memory of their stored lists.
+TASKS_PER_SCAN = 4
+
 
 def dated(experiments: DataFrame) -> DataFrame:
     """The experiments that have both a user and a start time."""
@@ -33,6 +36,21 @@ def user_compound_uses(experiments: DataFrame) -> DataFrame:
     )
 
 
+def gathered_uses(experiments: DataFrame) -> DataFrame:
+    """`user_compound_uses`, counted after bringing each user's lists together.
+
+    The more users there are, the fewer repeats of a pair meet in one input partition, until every
+    piece of every list is shuffled as a row of its own. Here a list moves whole. Only the pairs of
+    dominant users are still spread over all tasks. `experiments` should be a scan.
+    """
+    if reads_little(experiments):
+        return user_compound_uses(experiments)
+    is_hot = F.xxhash64("user_id").isin(HotKeys(experiments, "user_id").hashes)
+    tasks = TASKS_PER_SCAN * max(experiments.rdd.getNumPartitions(), 1)
+    gathered = user_compound_uses(experiments.where(~is_hot).repartition(tasks, "user_id"))
+    return gathered.union(user_compound_uses(experiments.where(is_hot)))
+
+
 def distinct_baskets(
     experiments: DataFrame,
     per: Sequence[str] = (),

@@ -8,3 +8,9 @@ from labtally.scratch import materialize
 def test_the_edges_are_not_shuffled_in_every_turn(busy_lab, shuffled_by):
     edges = materialize(user_compound_uses(busy_lab.experiments))
     assert shuffled_by(lambda: bipartite_communities(edges)).rows < 4 * edges.count()
+
+
+def test_a_community_bears_the_greatest_id_among_equally_good_founders(spark):
+    rows = [("u", "10", 1), ("u", "9", 1), ("v", "b", 1), ("v", "a", 1), (None, "z", 1)]
+    found = bipartite_communities(spark.createDataFrame(rows, "l string, r string, w bigint"))
+    assert sorted(map(tuple, found.left.collect())) == [("u", 2, "9", 2), ("v", 2, "b", 2)]
